@@ -82,16 +82,11 @@ def effect_by_category(effects: DataFrame) -> DataFrame:
 
 def hit_state_contrast(storms: DataFrame, births: DataFrame) -> DataFrame:
     """Set the change in a storm's namesakes where it hit against the change everywhere else."""
-    by_state = (
-        births_by(births, *NAME_YEAR, "birth_state_code")
-        .groupBy(*NAME_YEAR)
-        .agg(F.collect_list(F.struct("birth_state_code", "births")).alias("by_state"))
-    )
+    by_state = births_by(births, *NAME_YEAR, "birth_state_code")
     storm_years = years_around(storms.where(F.col("states_hit") > 0), COMPARED_YEARS)
     was_hit = F.array_contains("hit_states", F.col("birth_state_code"))
     summed = (
         lookup(storm_years, by_state, NAME_YEAR)
-        .select("*", F.inline_outer("by_state"))
         .groupBy("storm_id", "storm_name")
         .agg(
             *_before_and_after(F.when(was_hit, F.col("births")), "hit"),

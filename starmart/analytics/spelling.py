@@ -7,22 +7,34 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.storms import named
 from starmart.operators.components import connected_components
-from starmart.operators.edits import PATTERN, with_edit_patterns
+from starmart.operators.edits import PATTERN, edit_patterns
 from starmart.operators.joins import lookup
 from starmart.quality.names import births_by
-from starmart.workspace import materialize
+from starmart.workspace import materialize, run_together
+
+
+def _with_ids(names: DataFrame, column: str) -> DataFrame:
+    """Store names with a number each, which stands in for them where rows multiply."""
+    return materialize(names.withColumn(column, F.monotonically_increasing_id()), column)
 
 
 def near_matches(storms: DataFrame, births: DataFrame) -> DataFrame:
     """Pair each storm name with all baby names exactly one edit away."""
-    storm_names = named(storms).groupBy("storm_name").agg(F.count("*").alias("storm_count"))
-    baby_names = births_by(births, "birth_name")
+    uses = named(storms).groupBy("storm_name").agg(F.count("*").alias("storm_count"))
+    storm_names, baby_names = run_together(
+        storms.sparkSession,
+        lambda: _with_ids(uses, "storm_name_id"),
+        lambda: _with_ids(births_by(births, "birth_name"), "birth_name_id"),
+    )
+    pairs = edit_patterns(storm_names, "storm_name", "storm_name_id").join(
+        edit_patterns(baby_names, "birth_name", "birth_name_id"), PATTERN
+    )
     return (
-        with_edit_patterns(storm_names, "storm_name")
-        .join(with_edit_patterns(baby_names, "birth_name"), PATTERN)
-        .where(F.col("storm_name") != F.col("birth_name"))
-        .select("storm_name", "birth_name", "storm_count", "births")
+        pairs.select("storm_name_id", "birth_name_id")
         .distinct()
+        .join(storm_names, "storm_name_id")
+        .join(baby_names, "birth_name_id")
+        .select("storm_name", "birth_name", "storm_count", "births")
     )
 
 
@@ -30,21 +42,16 @@ def spelling_groups(births: DataFrame) -> DataFrame:
     """Group the names that chains of single edits connect, under the one with the most births.
 
     The names of one edit pattern are all linked to each other, so it is enough to link each to
-    the lowest of them.
+    one of them.
     """
-    names = materialize(births_by(births, "birth_name"), "baby_names")
-    lowest = F.min("birth_name").over(Window.partitionBy(*PATTERN))
+    names = _with_ids(births_by(births, "birth_name"), "node")
     links = (
-        with_edit_patterns(names.select("birth_name"), "birth_name")
-        .select(lowest.alias("a"), F.col("birth_name").alias("b"))
+        edit_patterns(names, "birth_name", "node")
+        .select(F.min("node").over(Window.partitionBy(*PATTERN)).alias("a"), F.col("node").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
-    components = connected_components(links).withColumnRenamed("node", "birth_name")
-    members = materialize(
-        names.join(components, "birth_name", "left").withColumn(
-            "component", F.coalesce("component", "birth_name")
-        ),
-        "spelling_members",
+    members = names.join(connected_components(links), "node", "left").select(
+        "birth_name", "births", F.coalesce("component", "node").alias("component")
     )
     groups = members.groupBy("component").agg(
         F.min_by("birth_name", F.struct(-F.col("births"), "birth_name")).alias("main_name"),

@@ -10,7 +10,7 @@ from starmart.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected links `(a, b)` with a `component`, one of its members.
+    """Label each `node` of the undirected links `(a, b)`, both bigint, with its `component`.
 
     In each pass every node joins the member of its neighbourhood with the lowest hash, and the
     links are rewritten between those leaders. A new hash per pass removes a constant share of the
@@ -28,18 +28,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         onward = lookup(leaders, labels.toDF("leader", "final"), ["leader"])
         labels = onward.select("node", F.coalesce("final", "leader").alias("leader"))
-    return labels.toDF("node", "component")
+    return materialize(labels.toDF("node", "component"), "components")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.least(ranked("a"), ranked("b")).alias("lower_end"),
+        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("lower_end"),
+        F.least(rank_a, rank_b).alias("rank"),
     )
-    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("leader"))
+    return ends.groupBy("node").agg(F.min_by("lower_end", "rank").alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -5,22 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PATTERN = ["gap_at", "around_gap"]
+from starmart.workspace import shuffle_partitions
 
-_DIGEST_LENGTH = 64
+PATTERN = ["pattern_high", "pattern_low"]
 
+# In UTF-32 every code point has this many bytes, so cutting a text needs no decoding.
+_WIDTH = 4
 
-def with_edit_patterns(rows: DataFrame, column: str) -> DataFrame:
-    """Repeat each row once per way of opening a gap of one or no character in `column`.
 
-    Two different texts share a pattern (the columns `PATTERN`) exactly if inserting, deleting or
-    replacing one code point turns one into the other. The texts of one pattern differ only in the
-    gap, so there are never more of them than the alphabet has letters, plus one. Long texts take
-    part whole, but travel as a SHA-256 digest so that the patterns' size stays linear in length.
+def edit_patterns(rows: DataFrame, text: str, row_id: str) -> DataFrame:
+    """List, next to `row_id`, every way of opening a gap of one or no character in `text`.
+
+    Two different texts share a pattern exactly if inserting, deleting or replacing one code point
+    turns one into the other. The texts of one pattern differ only in the gap, so there are never
+    more of them than the alphabet has letters, plus one.
+
+    A pattern is a 128-bit hash (the columns `PATTERN`) of all that lies before and after the gap.
+    So texts of any length take part whole, while what is shuffled stays linear in their length.
     """
-    text = F.col(column)
-    gapped = rows.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    gap_at, gap_width = F.shiftright("_gap", 1), F.col("_gap") % 2
-    around = F.concat(F.left(text, gap_at), F.substr(text, gap_at + gap_width + 1))
-    compact = F.when(F.octet_length(around) < _DIGEST_LENGTH, around).otherwise(F.sha2(around, 256))
-    return gapped.withColumns({"gap_at": gap_at, "around_gap": compact}).drop("_gap")
+    # Each row becomes many, so rows are spread over the tasks by number rather than by size.
+    spread = rows.select(row_id, text).repartition(shuffle_partitions(rows.sparkSession), row_id)
+    gapped = spread.withColumn("code", F.encode(text, "UTF-32")).withColumn(
+        "gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
+    )
+    gap_start = _WIDTH * F.shiftright("gap", 1)
+    gap_end = gap_start + _WIDTH * (F.col("gap") % 2)
+    around = F.substring("code", 1, gap_start), F.substr("code", gap_end + 1)
+    halves = [F.xxhash64(F.lit(seed), *around).alias(half) for seed, half in enumerate(PATTERN)]
+    return gapped.select(row_id, *halves)

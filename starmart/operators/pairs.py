@@ -11,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import by_index
 from starmart.operators.joins import is_small
 from starmart.sources.literal import literal_table
-from starmart.workspace import materialize
+from starmart.workspace import materialize, shuffle_partitions
 
 PAIRS_PER_TILE = 250_000
 PAIRS_PER_TASK = 8_000_000
@@ -44,8 +44,7 @@ def fan_out_join(
     if cuts is None:
         return left.join(right, list(keys))
     left, right, tile = _cut(left, right, keys, cuts)
-    # A stated partition count keeps tiles from being merged again because their input is small.
-    spread = left.repartition(_shuffle_partitions(left.sparkSession), *tile)
+    spread = left.repartition(shuffle_partitions(left.sparkSession), *tile)
     return spread.join(right, tile).drop("_band", "_column")
 
 
@@ -75,7 +74,7 @@ def numbered_pairs(
 
     heights = left.groupBy(*tile).agg(F.count("*").alias("_height"))
     reserved, pair_count = _reserve_ids(right.join(heights, tile), right_id, tile)
-    tasks = max(_shuffle_partitions(left.sparkSession), math.ceil(pair_count / PAIRS_PER_TASK))
+    tasks = max(shuffle_partitions(left.sparkSession), math.ceil(pair_count / PAIRS_PER_TASK))
     rank = F.row_number().over(Window.partitionBy(*tile).orderBy(left_id)) - 1
     return (
         left.repartition(tasks, *tile)
@@ -157,7 +156,3 @@ def _reserve_ids(right: DataFrame, right_id: str, tile: Sequence[str]) -> tuple[
     )
     first_id = by_index(F.col("_block"), starts) + F.sum("_height").over(so_far) - F.col("_height")
     return stored.withColumn("_first_id", first_id).drop("_block", "_height"), total
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -62,6 +62,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the session's partition count for shuffles.
+
+    Stating it in `repartition` keeps adaptive execution from merging partitions whose input is
+    small but whose output is large.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", configured))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side and return their results in order.
 
