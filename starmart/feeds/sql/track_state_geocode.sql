@@ -2,7 +2,8 @@
 WITH positions AS (
     SELECT DISTINCT update_id, latitude, longitude
     FROM track_updates
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+    WHERE isfinite(latitude) AND isfinite(longitude)
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
 inside AS (
     SELECT update_id, state_code
     FROM positions JOIN border_edges ON latitude >= least(y1, y2) AND latitude < greatest(y1, y2)

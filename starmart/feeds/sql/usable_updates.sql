@@ -6,4 +6,5 @@ SELECT DISTINCT update_id, issued_at, change_type, trim(storm_id, ' ') AS storm_
 FROM track_updates
 WHERE regexp_full_match(trim(storm_id, ' '), '[A-Z]{2}[0-9]{6}') AND observed_at IS NOT NULL
   AND (change_type = 'delete'
-       OR change_type = 'upsert' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+       OR change_type = 'upsert' AND isfinite(latitude) AND isfinite(longitude)
+          AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)

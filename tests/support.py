@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.definitions import definition
@@ -15,6 +16,11 @@ from starmart.sources.landing import LANDED_SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def on_data(*kinds: str) -> pytest.MarkDecorator:
+    """Run a test with each of these as `data_dir`: small, medium, large, awkward or empty."""
+    return pytest.mark.parametrize("data_dir", kinds, indirect=True)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run a statement over a folder's landed tables; return its Spark column types and its rows."""
     with duckdb.connect() as connection:
