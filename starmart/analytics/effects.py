@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.analytics.storms import named
 from starmart.functions.text import matches
 from starmart.operators.aggregates import exact_median
-from starmart.operators.joins import lookup
+from starmart.operators.joins import keep_listed, lookup
 from starmart.quality.names import births_by
 from starmart.workspace import materialize, run_together
 
@@ -39,7 +39,7 @@ def _before_and_after(value: Column, prefix: str) -> list[Column]:
 
 
 def _with_popularity(storm_years: DataFrame, yearly: DataFrame) -> DataFrame:
-    """Add the name's `births` in the year, 0 if absent, and `all_births`, null if there are none."""
+    """Add the name's `births` that year, 0 if absent, and `all_births`, null if there are none."""
     totals = births_by(yearly, "birth_year").withColumnRenamed("births", "all_births")
     own = lookup(storm_years, yearly, NAME_YEAR).fillna(0, ["births"])
     return lookup(own, totals, ["birth_year"])
@@ -98,7 +98,7 @@ def hit_state_contrast(storms: DataFrame, births: DataFrame) -> DataFrame:
 
 
 def event_study(storms: DataFrame, yearly: DataFrame) -> DataFrame:
-    """Average, by category, a storm name's share each year relative to the year before its storm."""
+    """Average, by category, storm names' yearly shares relative to the year before the storm."""
     share = F.col("births") / F.col("all_births")
     base_share = F.max(F.when(F.col("year_offset") == -1, share)).over(
         Window.partitionBy("storm_id")
@@ -116,6 +116,11 @@ def event_study(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     )
 
 
+def _of_storm_names(yearly: DataFrame, storms: DataFrame) -> DataFrame:
+    """Keep the births of the stored `storms`' names, so that a join shuffles only those."""
+    return keep_listed(yearly, storms.select(F.col("storm_name").alias("birth_name")))
+
+
 def matched_controls(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     """Match each storm name with the never-used name nearest to it in births the year before."""
     storms, yearly = run_together(
@@ -123,11 +128,13 @@ def matched_controls(storms: DataFrame, yearly: DataFrame) -> DataFrame:
         lambda: materialize(named(storms).select("storm_id", "storm_name", "season"), "storms"),
         lambda: materialize(yearly.select(*NAME_YEAR, "births"), "yearly_births"),
     )
-    treated = lookup(years_around(storms, [-1]), yearly, NAME_YEAR, "inner")
-    matched = lookup(treated, _nearest_controls(storms, yearly), ["birth_year", "births"])
-    matched = matched.withColumn("next_year", F.col("season") + 1)
+    own_births = _of_storm_names(yearly, storms)
+    treated = lookup(years_around(storms, [-1]), own_births, NAME_YEAR, "inner")
+    chosen = lookup(treated, _nearest_controls(storms, yearly), ["birth_year", "births"])
+    matched = pairs = materialize(chosen.withColumn("next_year", F.col("season") + 1), "controls")
     for name, births in (("storm_name", "births_after"), ("control_name", "control_after")):
-        matched = lookup(matched, yearly.toDF(name, "next_year", births), [name, "next_year"])
+        key = [name, "next_year"]
+        matched = lookup(matched, keep_listed(yearly.toDF(*key, births), pairs.select(*key)), key)
     has_control = F.col("control_name").isNotNull()
     return matched.select(
         "storm_id",
@@ -173,18 +180,23 @@ def sound_alike_effect(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     Births are totalled per code and the storm's own name is subtracted, so names are never paired.
     """
     plain = "[a-z]+"
-    coded = yearly.where(matches("birth_name", plain)).withColumn(
-        "sound_code", F.soundex("birth_name")
+    plain_storms = storms.where(matches("storm_name", plain))
+    sound_code = F.soundex("birth_name").alias("sound_code")
+    plain_births = yearly.where(matches("birth_name", plain)).select("*", sound_code)
+    storms, coded = run_together(
+        storms.sparkSession,
+        lambda: materialize(plain_storms.select("storm_id", "storm_name", "season"), "storms"),
+        lambda: materialize(plain_births, "coded_births"),
     )
-    coded = materialize(coded, "coded_births")
-    code_years = births_by(coded, "sound_code", "birth_year").withColumnRenamed("births", "all_alike")
+    code_year = ["sound_code", "birth_year"]
+    code_years = births_by(coded, *code_year).withColumnRenamed("births", "all_alike")
     names = coded.select("sound_code", F.col("birth_name").alias("storm_name")).distinct()
 
-    storm_years = years_around(storms.where(matches("storm_name", plain)), COMPARED_YEARS)
-    own = lookup(storm_years, coded.drop("sound_code"), NAME_YEAR)
+    own_births = _of_storm_names(coded.drop("sound_code"), storms)
+    own = lookup(years_around(storms, COMPARED_YEARS), own_births, NAME_YEAR)
     own = own.withColumn("sound_code", F.soundex("storm_name"))
     summed = (
-        lookup(own, code_years, ["sound_code", "birth_year"])
+        lookup(own, code_years, code_year)
         .groupBy("storm_id", "storm_name", "sound_code")
         .agg(*_before_and_after(F.col("all_alike") - F.zeroifnull("births"), "alike"))
     )

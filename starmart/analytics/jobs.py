@@ -27,6 +27,15 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms_by_name_dim(read_landed(spark, data_dir, "storm_tracks"))
 
 
+def _namesake_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    births = landed_births(spark, data_dir)
+    return namesakes.pool_other_names(births, _observations(spark, data_dir))
+
+
+def _namesake_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.yearly_births(_namesake_births(spark, data_dir))
+
+
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_name_lines(read_landed(spark, data_dir, "name_lines"))
 
@@ -50,6 +59,11 @@ def state_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.state_category_pivot(landed_points(spark, data_dir), _states(spark, data_dir))
 
 
+def state_damage_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each hurricane's strength over each state, with the damage the wind scale expects."""
+    return storms.damage_outlook(landed_points(spark, data_dir), _states(spark, data_dir))
+
+
 def concurrent_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of storms that were active in the same basin at the same time."""
     return storms.concurrent_storms(_storms(spark, data_dir))
@@ -70,6 +84,11 @@ def storm_track_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_motion(landed_points(spark, data_dir))
 
 
+def storm_track_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolate the six-hourly reports that were lost from gaps of up to a day in a track."""
+    return tracks.gap_fill(landed_points(spark, data_dir))
+
+
 def rapid_intensification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the moments at which a storm's wind had risen by 30 knots or more within a day."""
     return tracks.rapid_intensification(landed_points(spark, data_dir))
@@ -117,24 +136,24 @@ def storm_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_name_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each storm whether its name became more or less popular for babies afterwards."""
-    effect = effects.name_effect(_storms(spark, data_dir), _yearly(spark, data_dir))
+    effect = effects.name_effect(_storms(spark, data_dir), _namesake_years(spark, data_dir))
     return effect.drop("states_hit")
 
 
 def storm_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether stronger storms, and those that reach land, move their names more."""
-    effect = effects.name_effect(_storms(spark, data_dir), _yearly(spark, data_dir))
+    effect = effects.name_effect(_storms(spark, data_dir), _namesake_years(spark, data_dir))
     return effects.effect_by_category(effect)
 
 
 def storm_hit_state_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the change in a storm's namesakes in the states it hit with all other states."""
-    return effects.hit_state_contrast(_storms(spark, data_dir), landed_births(spark, data_dir))
+    return effects.hit_state_contrast(_storms(spark, data_dir), _namesake_births(spark, data_dir))
 
 
 def storm_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart storm names' popularity from five years before to five years after, by category."""
-    return effects.event_study(_storms(spark, data_dir), _yearly(spark, data_dir))
+    return effects.event_study(_storms(spark, data_dir), _namesake_years(spark, data_dir))
 
 
 def storm_matched_control_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +170,7 @@ def namesakes_in_hit_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the babies given a storm's name in each state it hit, that year and the next."""
     return namesakes.in_hit_states(
         classify(_observations(spark, data_dir), WIND),
-        landed_births(spark, data_dir),
+        _namesake_births(spark, data_dir),
         _states(spark, data_dir),
     )
 
@@ -159,12 +178,12 @@ def namesakes_in_hit_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_births_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the babies named like a storm of their year by decade, gender and category."""
     classified = classify(_observations(spark, data_dir), WIND)
-    return namesakes.births_cube(classified, landed_births(spark, data_dir))
+    return namesakes.births_cube(classified, _namesake_births(spark, data_dir))
 
 
 def name_debuts_after_storm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that first appeared in a state just after a storm bore them."""
-    return namesakes.debuts_after_storm(_storms(spark, data_dir), landed_births(spark, data_dir))
+    return namesakes.debuts_after_storm(_storms(spark, data_dir), _namesake_births(spark, data_dir))
 
 
 def name_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

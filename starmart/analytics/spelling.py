@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.storms import named
+from starmart.operators.bloom import keep_candidates
 from starmart.operators.components import connected_components
 from starmart.operators.edits import PATTERN, edit_patterns
 from starmart.operators.joins import lookup
@@ -26,11 +27,12 @@ def near_matches(storms: DataFrame, births: DataFrame) -> DataFrame:
         lambda: _with_ids(uses, "storm_name_id"),
         lambda: _with_ids(births_by(births, "birth_name"), "birth_name_id"),
     )
-    pairs = edit_patterns(storm_names, "storm_name", "storm_name_id").join(
-        edit_patterns(baby_names, "birth_name", "birth_name_id"), PATTERN
-    )
+    wanted = edit_patterns(storm_names, "storm_name", "storm_name_id")
+    offered = edit_patterns(baby_names, "birth_name", "birth_name_id")
     return (
-        pairs.select("storm_name_id", "birth_name_id")
+        keep_candidates(offered, wanted, PATTERN)
+        .join(wanted, PATTERN)
+        .select("storm_name_id", "birth_name_id")
         .distinct()
         .join(storm_names, "storm_name_id")
         .join(baby_names, "birth_name_id")
@@ -46,9 +48,10 @@ def spelling_groups(births: DataFrame) -> DataFrame:
     one of them.
     """
     names = _with_ids(births_by(births, "birth_name"), "node")
+    first_of_pattern = F.min("node").over(Window.partitionBy(*PATTERN))
     links = (
         edit_patterns(names, "birth_name", "node")
-        .select(F.min("node").over(Window.partitionBy(*PATTERN)).alias("a"), F.col("node").alias("b"))
+        .select(first_of_pattern.alias("a"), F.col("node").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
     members = names.join(connected_components(links), "node", "left").select(

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.storm_ids import basin_of, season_of
-from starmart.functions.time import HOUR, MINUTE, clock
+from starmart.functions.time import MINUTE, REPORT_INTERVAL, clock
 from starmart.operators.intervals import join_containing
 from starmart.operators.joins import lookup
 from starmart.operators.sequences import last_of, max_of, sum_of, with_earlier
-from starmart.plans.wind_scale import MAJOR_CATEGORY, WIND_SCALE
+from starmart.plans.states import with_state_name
+from starmart.plans.wind_scale import MAJOR_CATEGORY, WIND_SCALE, wind_scale_ref
 from starmart.workspace import materialize
 
 # Accumulated cyclone energy counts these types, from this wind, at the six-hourly reports.
@@ -48,14 +49,15 @@ def strongest_by_name_and_year(storms: DataFrame, lags: list[int]) -> DataFrame:
     """Give the highest `storm_category` that a name had `lags` years before each birth year."""
     reached = named(storms).withColumn("lag", F.explode(F.lit(lags)))
     return reached.groupBy(
-        F.col("storm_name").alias("birth_name"), (F.col("season") + F.col("lag")).alias("birth_year")
+        F.col("storm_name").alias("birth_name"),
+        (F.col("season") + F.col("lag")).alias("birth_year"),
     ).agg(F.max("peak_category").alias("storm_category"))
 
 
 def season_summary(points: DataFrame) -> DataFrame:
     """Count storms, hurricanes and landfalls per basin and season, and sum their energy."""
     counts_as_energy = (
-        (clock(F.col("observed_at")) % (6 * HOUR) == 0)
+        (clock(F.col("observed_at")) % REPORT_INTERVAL == 0)
         & F.col("storm_type").isin(*_ENERGY_TYPES)
         & (F.col("wind_kt") >= _ENERGY_MIN_WIND_KT)
     )
@@ -89,6 +91,24 @@ def state_category_pivot(points: DataFrame, states: DataFrame) -> DataFrame:
     return listed.join(tallies, "state_code", "left").fillna(0, list(headings.values()))
 
 
+def damage_outlook(points: DataFrame, states: DataFrame) -> DataFrame:
+    """Describe each hurricane's time over each state, with the damage its category there causes."""
+    strikes = (
+        points.dropna(subset=["storm_state_code", "category"])
+        .groupBy("storm_id", F.col("storm_state_code").alias("state_code"))
+        .agg(
+            F.min("observed_at").alias("arrived_at"),
+            F.max("wind_kt").alias("peak_wind_kt"),
+            F.max("category").alias("category"),
+        )
+    )
+    scale = wind_scale_ref(points.sparkSession).select("category", "brief_damage_description")
+    described = with_state_name(strikes, "state_code", states).join(F.broadcast(scale), "category")
+    return described.select(
+        "storm_id", "state_code", "state_name", "arrived_at", "peak_wind_kt", *scale.columns
+    )
+
+
 def concurrent_storms(storms: DataFrame) -> DataFrame:
     """Pair the storms that were active in one basin at the same instant, each pair once.
 

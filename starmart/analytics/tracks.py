@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import array_literal
-from starmart.functions.geo import great_circle_km
-from starmart.functions.time import DAY, HOUR, clock, seconds_between
+from starmart.functions.geo import great_circle_km, wrap_longitude
+from starmart.functions.time import DAY, HOUR, REPORT_INTERVAL, clock, seconds_between
 from starmart.operators.sequences import Running, last_of, sum_of, with_earlier
 from starmart.workspace import materialize
 
 RAPID_GAIN_KT = 30
 LANDFALL_HORIZON = 20
+LONGEST_FILLED_GAP_HOURS = 24
 
 # Tracks are sorted in stretches of this length. With at most one point a minute, a stretch has at
 # most 43,200 points, even if one storm id should hold most of the table.
@@ -56,19 +57,21 @@ def state_passages(points: DataFrame) -> DataFrame:
     )
 
 
+def _legs(points: DataFrame, *further: str) -> DataFrame:
+    """Give each point but a storm's first the point before it, as a struct `start`."""
+    fix = ("observed_at", "latitude", "longitude", *further)
+    stepped = _along_track(points.select("storm_id", *fix), start=last_of(F.struct(*fix)))
+    return stepped.where(F.col("start").isNotNull())
+
+
 def track_motion(points: DataFrame) -> DataFrame:
     """Measure each storm's distance, speed and time over land from the legs between its points."""
-    fix = ("observed_at", "latitude", "longitude", "storm_state_code")
     start = F.col("start")
-    legs = (
-        _along_track(points.select("storm_id", *fix), start=last_of(F.struct(*fix)))
-        .where(start.isNotNull())
-        .select(
-            "storm_id",
-            great_circle_km(start, F.struct("latitude", "longitude")).alias("km"),
-            seconds_between(start["observed_at"], F.col("observed_at")).alias("seconds"),
-            start["storm_state_code"].isNotNull().alias("on_land"),
-        )
+    legs = _legs(points, "storm_state_code").select(
+        "storm_id",
+        great_circle_km(start, F.struct("latitude", "longitude")).alias("km"),
+        seconds_between(start["observed_at"], F.col("observed_at")).alias("seconds"),
+        start["storm_state_code"].isNotNull().alias("on_land"),
     )
     seconds = F.col("seconds")
     return legs.groupBy("storm_id").agg(
@@ -80,6 +83,33 @@ def track_motion(points: DataFrame) -> DataFrame:
     )
 
 
+def gap_fill(points: DataFrame, longest_gap_hours: int = LONGEST_FILLED_GAP_HOURS) -> DataFrame:
+    """Interpolate position and wind for the six-hourly reports that are missing between points.
+
+    A straight line says little about a gap of more than `longest_gap_hours`, so those stay open.
+    """
+    start = F.col("start")
+    began, ended = clock(start["observed_at"]), clock(F.col("observed_at"))
+    first, last = F.floor(began / REPORT_INTERVAL) + 1, F.ceil(ended / REPORT_INTERVAL) - 1
+    gaps = _legs(points, "wind_kt").where(
+        (first <= last) & (ended - began <= longest_gap_hours * HOUR)
+    )
+    elapsed = F.col("report") * REPORT_INTERVAL - began
+    progress = elapsed / (ended - began)
+
+    def change(measure: str) -> Column:
+        return F.col(measure).cast("double") - start[measure]
+
+    longitude = start["longitude"] + progress * wrap_longitude(change("longitude"))
+    return gaps.withColumn("report", F.explode(F.sequence(first, last))).select(
+        "storm_id",
+        (start["observed_at"] + F.make_dt_interval(secs=elapsed)).alias("observed_at"),
+        (start["latitude"] + progress * change("latitude")).alias("latitude"),
+        wrap_longitude(longitude).alias("longitude"),
+        (start["wind_kt"] + progress * change("wind_kt")).alias("wind_kt"),
+    )
+
+
 def rapid_intensification(points: DataFrame, min_gain_kt: int = RAPID_GAIN_KT) -> DataFrame:
     """Find the points whose wind is `min_gain_kt` above the storm's lowest of the day before."""
     second = F.col("second")
@@ -140,11 +170,11 @@ def landfall_chances(points: DataFrame, horizon: int = LANDFALL_HORIZON) -> Data
 
     def step(chances: np.ndarray) -> DataFrame:
         onward = array_literal(chances.tolist(), "double")
-        landing = F.aggregate(
-            "moves",
-            F.lit(0.0),
-            lambda total, move: total + move["count"] * F.zeroifnull(F.get(onward, move["successor"])),
-        )
+
+        def add_move(total: Column, move: Column) -> Column:
+            return total + move["count"] * F.zeroifnull(F.get(onward, move["successor"]))
+
+        landing = F.aggregate("moves", F.lit(0.0), add_move)
         return moves.withColumn("landfall_chance", landing / F.col("point_count"))
 
     chances = np.zeros(_LAND + 1)
@@ -153,7 +183,7 @@ def landfall_chances(points: DataFrame, horizon: int = LANDFALL_HORIZON) -> Data
         stepped = step(chances).select("cell", "landfall_chance").toArrow()
         chances[stepped["cell"].to_numpy()] = stepped["landfall_chance"].to_numpy()
     return step(chances).select(
-        (F.floor(F.col("cell") / _GRID_COLUMNS) * _CELL_DEGREES - 90).cast("int").alias("cell_latitude"),
+        ((F.col("cell") / _GRID_COLUMNS).cast("int") * _CELL_DEGREES - 90).alias("cell_latitude"),
         (F.col("cell") % _GRID_COLUMNS * _CELL_DEGREES - 180).alias("cell_longitude"),
         "point_count",
         "landfall_chance",

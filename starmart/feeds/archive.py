@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.storm_ids import is_storm_id
 from starmart.functions.text import clean_text, comma_fields, matches
+from starmart.operators.polygons import with_containing_ring
 from starmart.operators.sequences import last_of, with_earlier
+from starmart.quality.storms import track_points
 
 HEADER_FIELDS = ("storm_id", "storm_name", "associated_records")
 OBSERVATION_FIELDS = (
@@ -44,3 +46,12 @@ def flatten_archive(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
         "source_file", "line_no", *[clean_text(field).alias(name) for name, field in fields.items()]
     )
     return flat.withColumn("storm_date", F.regexp_replace("storm_date", "(....)(..)", "$1-$2-"))
+
+
+def archive_points(lines: DataFrame, borders: DataFrame, states: DataFrame) -> DataFrame:
+    """Validate the archive like the storm CSV. It names no states, so they follow from borders."""
+    uncoded = flatten_archive(lines).withColumn("storm_state_code", F.lit(None).cast("string"))
+    points = track_points(uncoded, states)
+    positions = points.drop("storm_state_code")
+    located = with_containing_ring(positions, borders, "state_code", "storm_state_code")
+    return located.select(*points.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.feeds import name_revisions, severity, track_updates
-from starmart.feeds.archive import flatten_archive
+from starmart.feeds.archive import archive_points, flatten_archive
 from starmart.feeds.pair_loads import PairLoads
 from starmart.plans import storms
 from starmart.plans.names import baby_names_fact
@@ -16,7 +16,7 @@ from starmart.quality.storms import landed_points
 from starmart.sources.csv import read_csv
 from starmart.sources.landing import read_landed
 from starmart.sources.parquet import store
-from starmart.sources.raw_files import write_storm_csv
+from starmart.sources.raw_files import STORM_HEADER, write_storm_csv
 from starmart.workspace import run_together, table_folder
 
 SECOND_LOAD_FROM = 2000
@@ -36,7 +36,17 @@ def track_archive_flatten(
     flat = flatten_archive(read_landed(spark, data_dir, "track_archive_lines"))
     path = table_folder(spark, "track_archive", output_dir)
     write_storm_csv(flat, path)
-    return read_csv(spark, path, flat.schema, header=True, line_breaks=True)
+    as_written = flat.withColumnsRenamed(STORM_HEADER).schema
+    return read_csv(spark, path, as_written, header=True, line_breaks=True).toDF(*flat.columns)
+
+
+def archive_track_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the archive as typed points with states, so that analyses reach the early storms."""
+    tables = ("track_archive_lines", "state_borders", "state_list")
+    points = archive_points(*[read_landed(spark, data_dir, name) for name in tables])
+    return store(points, table_folder(spark, "archive_track_points", output_dir))
 
 
 def track_state_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +74,11 @@ def name_count_history(
     return store(history, table_folder(spark, "name_count_history", output_dir))
 
 
+def name_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview, per birth year, how many counts and births the revision feed would change."""
+    return name_revisions.revision_impact(*_counts_and_revisions(spark, data_dir))
+
+
 def track_points_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

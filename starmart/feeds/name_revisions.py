@@ -83,6 +83,25 @@ class NameCountTable:
         return self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)
 
 
+def revision_impact(counts: DataFrame, usable: DataFrame) -> DataFrame:
+    """Count per year the keys that a merge would add, change or remove, and the births it moves."""
+    decided = greatest_row(usable, COUNT_KEY, _ISSUE_ORDER).withColumnRenamed("births", "revised")
+    before = F.col("births")
+    after = F.when(F.col("revision_id").isNull(), before).otherwise(F.col("revised"))
+    return (
+        counts.join(decided, list(COUNT_KEY), "full")
+        .groupBy("birth_year")
+        .agg(
+            F.count_if(before.isNull() & after.isNotNull()).alias("keys_added"),
+            F.count_if(before != after).alias("keys_changed"),
+            F.count_if(before.isNotNull() & after.isNull()).alias("keys_removed"),
+            F.sum(F.zeroifnull(before)).alias("births_before"),
+            F.sum(F.zeroifnull(after)).alias("births_after"),
+        )
+        .where(F.col("keys_added") + F.col("keys_changed") + F.col("keys_removed") > 0)
+    )
+
+
 def count_history(counts: DataFrame, usable: DataFrame) -> DataFrame:
     """List every period in which a key held one count, numbered by `version` in time order.
 
@@ -91,9 +110,8 @@ def count_history(counts: DataFrame, usable: DataFrame) -> DataFrame:
     """
     revised = greatest_row(usable, [*COUNT_KEY, "issued_at"], ["revision_id"]).drop("revision_id")
     revised_keys = usable.select(*COUNT_KEY, F.lit(True).alias("is_revised")).distinct()
-    keys = materialize(
-        counts.select(*COUNT_KEY, "births").join(revised_keys, list(COUNT_KEY), "full"), "count_keys"
-    )
+    originals = counts.select(*COUNT_KEY, "births")
+    keys = materialize(originals.join(revised_keys, list(COUNT_KEY), "full"), "count_keys")
     ends = keys.where("is_revised").select(
         *COUNT_KEY, "births", F.explode(F.lit([_ORIGINAL, _PRESENT])).alias("stage")
     )

@@ -36,12 +36,12 @@ def merge_severity(table: KeyedTable, observations: DataFrame, version: int | No
     """
 
     def compare() -> DataFrame:
-        peaks = peak_winds(classify(observations, WIND))
-        stored = table.read(lambda rows: lookup(rows, peaks, SEVERITY_KEY, "left_semi"))
-        known = stored.withColumnRenamed(WIND, "stored_wind")
+        peaks = materialize(peak_winds(classify(observations, WIND)), "peak_winds")
+        known = table.read(among=peaks.select(*SEVERITY_KEY)).withColumnRenamed(WIND, "stored_wind")
         return materialize(lookup(peaks, known, SEVERITY_KEY), "severity_changes")
 
-    compared, next_id = run_together(table.spark, compare, table.read().count)
+    compared, last_id = run_together(table.spark, compare, lambda: table.highest("severity_id"))
+    next_id = 0 if last_id is None else last_id + 1
     is_known = F.col("severity_id").isNotNull()
     is_stronger = ~F.greatest(WIND, "stored_wind").eqNullSafe(F.col("stored_wind"))
     raised = compared.where(is_known & is_stronger).drop("stored_wind")

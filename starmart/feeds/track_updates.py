@@ -93,7 +93,7 @@ class TrackPointTable:
         key = list(POINT_KEY)
         decided = materialize(deciding_updates(usable_updates(updates)), "decided_updates")
         issue = F.struct(*ISSUE_ORDER)
-        stored = self._table.read(lambda rows: rows.join(decided.select(*key), key, "left_semi"))
+        stored = self._table.read(among=decided.select(*key))
         newer = decided.join(
             stored.select(*key, "storm_state_code", issue.alias("stored_issue")), key, "left"
         ).where(F.col("stored_issue").isNull() | (issue > F.col("stored_issue")))

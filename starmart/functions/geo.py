@@ -23,6 +23,11 @@ def is_on_globe(latitude: Column, longitude: Column) -> Column:
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
+def wrap_longitude(degrees: Column) -> Column:
+    """Bring a longitude, or a difference of two, back into the range from -180 to 180."""
+    return degrees + F.when(degrees > 180, -360).when(degrees < -180, 360).otherwise(0)
+
+
 def great_circle_km(start: Column, end: Column) -> Column:
     """Measure the haversine distance between two structs with `latitude` and `longitude`."""
 

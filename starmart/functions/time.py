@@ -9,6 +9,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Storms are reported on at 00:00, 06:00, 12:00 and 18:00.
+REPORT_INTERVAL = 6 * HOUR
+
 
 def hours(count: int) -> Column:
     """Return an interval that can be added to a timestamp."""

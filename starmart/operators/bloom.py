@@ -1,0 +1,42 @@
+"""Ruling out, before any shuffle, the rows that cannot find a partner in a join.
+
+The other side's keys are summarized in a blocked Bloom filter: each key sets three bits in one
+64-bit word. The filter is a table of at most `FILTER_WORDS` rows however many keys there are, so
+it can always be broadcast. It never rules out a row that has a partner. Of the other rows it lets
+about 1% through at five million keys and more beyond that, which costs time but never a result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.bits import single_bit
+
+FILTER_WORDS = 2**20
+
+
+def mark_candidates(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str, words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add a boolean `name`, false only if no `table` row has equal `keys`; null equals null."""
+    word, mask = _place(F.xxhash64(*keys), words)
+    # Equal numbers of different types hash differently.
+    listed = table.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    summary = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(summary), word == F.col("_word"), "left").select(
+        *rows.columns, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask).alias(name)
+    )
+
+
+def keep_candidates(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows whose `keys` are in `table`, and a few others. An exact join must follow."""
+    return mark_candidates(rows, table, keys, "_candidate").where("_candidate").drop("_candidate")
+
+
+def _place(key_hash: Column, words: int) -> tuple[Column, Column]:
+    """Take a key's word from the low end of its hash, and its three bits from the high end."""
+    first, second, third = (single_bit(F.shiftright(key_hash, by)) for by in (46, 52, 58))
+    return F.pmod(key_hash, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.bits import single_bit
 from starmart.sources.literal import literal_table
 
 
@@ -16,11 +17,10 @@ def missing_ids(table: DataFrame, column: str) -> DataFrame:
     """
     row_count = table.count()
     value = F.col(column)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (value % 64).cast("int"))
     words = (
         table.where(value.between(0, row_count - 1))
         .groupBy(F.shiftright(value, 6))
-        .agg(F.bit_count(F.bit_or(bit)).alias("present"))
+        .agg(F.bit_count(F.bit_or(single_bit(value))).alias("present"))
     )
     expected = F.lit(row_count).cast("bigint")
     return words.agg(

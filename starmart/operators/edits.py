@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.workspace import shuffle_partitions
 
 PATTERN = ["pattern_high", "pattern_low"]
 
-# In UTF-32 every code point has this many bytes, so cutting a text needs no decoding.
-_WIDTH = 4
-
 
 def edit_patterns(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     """List, next to `row_id`, every way of opening a gap of one or no character in `text`.
@@ -21,15 +18,30 @@ def edit_patterns(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     more of them than the alphabet has letters, plus one.
 
     A pattern is a 128-bit hash (the columns `PATTERN`) of all that lies before and after the gap.
-    So texts of any length take part whole, while what is shuffled stays linear in their length.
+    Texts of any length take part whole, at a cost that is linear in their length.
     """
     # Each row becomes many, so rows are spread over the tasks by number rather than by size.
     spread = rows.select(row_id, text).repartition(shuffle_partitions(rows.sparkSession), row_id)
-    gapped = spread.withColumn("code", F.encode(text, "UTF-32")).withColumn(
-        "gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))
+    # A common first letter gives the gap before the text a letter to follow.
+    code_points = F.regexp_extract_all(F.concat(F.lit("^"), text), F.lit("(?s)."), 0)
+    letters = spread.withColumn("length", F.length(text)).select(
+        row_id, "length", F.posexplode(code_points).alias("place", "letter")
     )
-    gap_start = _WIDTH * F.shiftright("gap", 1)
-    gap_end = gap_start + _WIDTH * (F.col("gap") % 2)
-    around = F.substring("code", 1, gap_start), F.substr("code", gap_end + 1)
-    halves = [F.xxhash64(F.lit(seed), *around).alias(half) for seed, half in enumerate(PATTERN)]
-    return gapped.select(row_id, *halves)
+    on_letter, after_letter = zip(*[_gap_hashes(half, row_id) for half in PATTERN])
+    gaps = F.array(F.when(F.col("place") > 0, F.struct(*on_letter)), F.struct(*after_letter))
+    return letters.withColumn("gaps", gaps).select(row_id, F.inline("gaps")).dropna(subset=PATTERN)
+
+
+def _gap_hashes(half: str, row_id: str) -> tuple[Column, Column]:
+    """Hash the text with a gap in place of this letter, and with a gap just after it.
+
+    A letter before the gap is hashed with its place from the start, one after it with its place
+    from the end, and all are combined by XOR. Moving the gap on thus changes only one term.
+    """
+    place = F.col("place")
+    as_before = F.xxhash64(F.lit(half), "letter", place)
+    as_after = F.xxhash64(F.lit(half), "letter", place - F.col("length") - 1)
+    whole_text = Window.partitionBy(row_id)
+    passed = F.bit_xor(as_before.bitwiseXOR(as_after)).over(whole_text.orderBy(place))
+    after_letter = F.bit_xor(as_after).over(whole_text).bitwiseXOR(passed)
+    return after_letter.bitwiseXOR(as_before).alias(half), after_letter.alias(half)

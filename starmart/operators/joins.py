@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.bloom import keep_candidates
+
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 MAX_INLINE_RANGES = 100
 
@@ -34,6 +36,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the rows that equal a row of the stored table `listed` in all of its columns.
+
+    A short list is broadcast. A long one is joined by shuffle, but only with the rows that pass
+    its Bloom filter.
+    """
+    keys = listed.columns
+    if is_small(listed):
+        return lookup(rows, F.broadcast(listed), keys, "left_semi")
+    return lookup(keep_candidates(rows, listed, keys), listed.distinct(), keys, "left_semi")
+
+
 def range_lookup(value: Column, ranges: DataFrame, low: str, high: str, result: str) -> Column:
     """Return `result` of the first row of `ranges` whose inclusive bounds hold `value`, else null.
 

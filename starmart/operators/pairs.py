@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import by_index
-from starmart.operators.joins import is_small
+from starmart.operators.bloom import keep_candidates
 from starmart.sources.literal import literal_table
 from starmart.workspace import materialize, shuffle_partitions
 
@@ -29,7 +29,8 @@ MAX_TILED_KEYS = 20_000
 # Beyond this many cuts per side, tiles grow instead of rows being copied more often.
 MAX_CUTS = 65_536
 
-_IDS_PER_BLOCK = 1_000_000
+# Ids are reserved in this many even blocks side by side; only their totals are collected.
+_ID_BLOCKS = 4096
 
 
 def fan_out_join(
@@ -37,13 +38,13 @@ def fan_out_join(
 ) -> DataFrame:
     """Inner-join two tables that may both repeat `keys`. Null keys match nothing.
 
-    Both sides are read twice, so pass stored tables.
+    `left` should be the larger side. Both are read several times, so pass stored tables.
     """
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    left, right = _matchable(left, right, keys)
     cuts = _plan_cuts(left, right, keys, pairs_per_tile)
     if cuts is None:
         return left.join(right, list(keys))
-    left, right, tile = _cut(left, right, keys, cuts)
+    left, right, tile = _cut(left, right, keys, cuts, left.columns, right.columns)
     spread = left.repartition(shuffle_partitions(left.sparkSession), *tile)
     return spread.join(right, tile).drop("_band", "_column")
 
@@ -59,18 +60,16 @@ def numbered_pairs(
 ) -> DataFrame:
     """Join like `fan_out_join` and number the pairs from 0 without gaps, in a column `name`.
 
-    `left_id` and `right_id` are the sides' own dense ids. The pairs, which far outnumber the
+    `left_id` and `right_id` are the sides' own unique ids. The pairs, which far outnumber the
     input, are never sorted, shuffled or stored for this: each right row reserves as many ids as
     its tile has left rows, and a left row takes the one at its rank in the tile. The same input
     always gives the same ids.
     """
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
-    if is_small(right):
-        left = left.join(F.broadcast(right.select(*keys)), list(keys), "left_semi")
+    left, right = _matchable(left, right, keys)
     tile = list(keys)
     cuts = _plan_cuts(left, right, keys, pairs_per_tile)
     if cuts is not None:
-        left, right, tile = _cut(left, right, keys, cuts)
+        left, right, tile = _cut(left, right, keys, cuts, [left_id], [right_id])
 
     heights = left.groupBy(*tile).agg(F.count("*").alias("_height"))
     reserved, pair_count = _reserve_ids(right.join(heights, tile), right_id, tile)
@@ -85,6 +84,14 @@ def numbered_pairs(
     )
 
 
+def _matchable(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Leave out the rows with null keys, and most of the left rows that have no partner."""
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    return keep_candidates(left, right, keys), right
+
+
 def _plan_cuts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int
 ) -> DataFrame | None:
@@ -121,28 +128,36 @@ def _grid(height: int, width: int, pairs_per_tile: int) -> tuple[int, int]:
 
 
 def _cut(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], cuts: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    cuts: DataFrame,
+    left_salt: Sequence[str],
+    right_salt: Sequence[str],
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Send both sides' rows to their tiles; also return the columns that identify a tile."""
+    """Send rows to their tiles by a hash of the salt; also return the columns that name a tile."""
 
     def count(axis: str) -> Column:
         return F.coalesce(f"{axis}s", F.lit(1))
 
-    def place(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+    def place(side: DataFrame, salt: Sequence[str], own_axis: str, other_axis: str) -> DataFrame:
         measured = side.join(F.broadcast(cuts), F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return measured.select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), count(own_axis)).cast("int").alias(own_axis),
+            F.pmod(F.xxhash64(*salt), count(own_axis)).cast("int").alias(own_axis),
             F.explode(F.sequence(F.lit(0), count(other_axis) - 1)).alias(other_axis),
         )
 
-    tile = [*keys, "_band", "_column"]
-    return place(left, "_band", "_column"), place(right, "_column", "_band"), tile
+    return (
+        place(left, left_salt, "_band", "_column"),
+        place(right, right_salt, "_column", "_band"),
+        [*keys, "_band", "_column"],
+    )
 
 
 def _reserve_ids(right: DataFrame, right_id: str, tile: Sequence[str]) -> tuple[DataFrame, int]:
     """Replace `_height` by its running total `_first_id`; also return the grand total."""
-    block = F.floor(F.col(right_id) / _IDS_PER_BLOCK)
+    block = F.pmod(F.xxhash64(right_id, *tile), F.lit(_ID_BLOCKS))
     stored = materialize(right.withColumn("_block", block), "reserved_ids")
     starts = {}
     total = 0

@@ -53,7 +53,7 @@ def with_earlier(
     blocked = rows.withColumns({"_block": block, **values})
     position = F.struct(*order)
     summaries = blocked.groupBy(*keys, "_block").agg(
-        *[measure.over_group(F.col(name), position).alias(name) for name, measure in measures.items()]
+        *[fold.over_group(F.col(name), position).alias(name) for name, fold in measures.items()]
     )
     seeds = _fold(summaries, keys, ["_block"], measures)
     seeded = blocked.withColumn("_is_row", F.lit(True)).unionByName(

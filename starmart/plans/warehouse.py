@@ -1,4 +1,4 @@
-"""The published warehouse: a folder of headerless CSV files per table, and a ledger of runs."""
+"""The published warehouse: a folder of files per table, and a ledger of runs."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from starmart.plans.wind_scale import WIND_SCALE_SCHEMA
 from starmart.sources import folders
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.literal import literal_table
+from starmart.sources.parquet import store
 
-# The files have no header, so these columns, in this order, are what their readers rely on.
+FILE_FORMATS = ("csv", "parquet")
+
+# CSV files have no header, so these columns, in this order, are what their readers rely on.
 TABLE_SCHEMAS = {
     "state_ref": "state_code string, state_name string, state_id bigint",
     "wind_scale_ref": WIND_SCALE_SCHEMA,
@@ -58,22 +61,28 @@ DENSE_IDS = {
 
 
 class Warehouse:
-    """The tables published below one folder."""
+    """The tables published below one folder, as headerless CSV or, smaller and faster, Parquet."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "csv") -> None:
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.spark = spark
         self.folder = folder
+        self.file_format = file_format
         self.ledger = Ledger(spark, f"{folder}/_ledger")
 
     def publish(self, table: str, rows: DataFrame) -> None:
         """Replace a table's files with `rows`."""
-        write_csv(rows, f"{self.folder}/{table}")
+        write = write_csv if self.file_format == "csv" else store
+        write(rows, f"{self.folder}/{table}")
 
     def read(self, table: str) -> DataFrame:
         """Read a table's files with its schema."""
+        path, schema = f"{self.folder}/{table}", TABLE_SCHEMAS[table]
+        if self.file_format == "parquet":
+            return self.spark.read.schema(schema).parquet(path)
         # Only the states come from a format whose values can hold line breaks.
-        path = f"{self.folder}/{table}"
-        return read_csv(self.spark, path, TABLE_SCHEMAS[table], line_breaks=table == "state_ref")
+        return read_csv(self.spark, path, schema, line_breaks=table == "state_ref")
 
     def inventory(self) -> DataFrame:
         """Count every table's rows and find the span of its dense id, from the published files."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import missing_ids, orphans
@@ -24,10 +24,7 @@ FOREIGN_KEYS = {
 
 
 def audit_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Check that every dense id has no gaps and that every foreign key finds its row.
-
-    State codes are loaded unchecked, so they may show violations. Any other is a defect.
-    """
+    """Check that every dense id has no gaps and that every foreign key finds its row."""
     tables = _checked_columns(warehouse)
 
     def labelled(outcome: DataFrame, table: str, column: str, kind: str) -> DataFrame:
@@ -44,8 +41,13 @@ def audit_warehouse(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, outcomes)
 
 
+def is_defect() -> Column:
+    """Tell whether an audit row shows a defect. Unknown state codes are the sources' own."""
+    return (F.col("violations") > 0) & ~F.col("column_name").endswith("state_code")
+
+
 def _checked_columns(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Parse each table's CSV once, into a narrow table of the columns that the checks read."""
+    """Read each table's files once, into a narrow table of the columns that the checks read."""
     wanted: dict[str, set[str]] = {}
     for table, column in (*DENSE_IDS.items(), *FOREIGN_KEYS, *FOREIGN_KEYS.values()):
         wanted.setdefault(table, set()).add(column)

@@ -60,6 +60,12 @@ def storm_record_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.record_count_check(read_landed(spark, data_dir, "storm_tracks"))
 
 
+def track_state_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per state the track points whose code the borders confirm, refute or find missing."""
+    borders = read_landed(spark, data_dir, "state_borders")
+    return storms.state_agreement(storms.landed_points(spark, data_dir), borders)
+
+
 def storm_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw storm column: missing values, padding, distinct values and extremes."""
     return profile_text_columns(read_landed(spark, data_dir, "storm_tracks"))

@@ -9,6 +9,7 @@ from starmart.functions.geo import signed_degrees
 from starmart.functions.storm_ids import is_storm_id
 from starmart.functions.text import clean_name, clean_text, matches, whole_number
 from starmart.operators.aggregates import greatest_row
+from starmart.operators.polygons import with_containing_ring
 from starmart.operators.projection import compute_once
 from starmart.plans.states import with_state_name
 from starmart.plans.storms import UNNAMED, WIND, clean_storm_rows
@@ -118,3 +119,22 @@ def record_count_check(tracks: DataFrame) -> DataFrame:
         .otherwise("surplus")
     )
     return counted.withColumn("status", status)
+
+
+def state_agreement(points: DataFrame, borders: DataFrame) -> DataFrame:
+    """Check the points' state codes, on which the location dimension rests, against the borders.
+
+    A point with a state's code is confirmed if it lies in that state, and else misplaced. A point
+    in a state that has no code is uncoded.
+    """
+    coded, actual = F.col("storm_state_code"), F.col("actual_code")
+    return (
+        with_containing_ring(points, borders, "state_code", "actual_code")
+        .groupBy(F.coalesce(coded, actual).alias("state_code"))
+        .agg(
+            F.count_if(coded == actual).alias("confirmed_points"),
+            F.count_if(coded.isNotNull() & ~coded.eqNullSafe(actual)).alias("misplaced_points"),
+            F.count_if(coded.isNull()).alias("uncoded_points"),
+        )
+        .where(F.col("state_code").isNotNull())
+    )

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Null is written as an empty cell and empty text as "". Spark reads both as null unless null is
-# spelled in a way that no cell is.
-READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\n<null>\n"}
+# spelled in a way that no cell is. A header is checked against the schema, not just skipped.
+READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\n<null>\n", "enforceSchema": False}
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
@@ -26,7 +26,7 @@ def read_csv(
     header: bool = False,
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV files by column position.
+    """Read CSV files by column position. A `header` that differs from the schema is an error.
 
     Pass `line_breaks` only if cells may hold them, since such files cannot be split among tasks.
     """

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.aggregates import greatest_row
-from starmart.operators.joins import lookup
+from starmart.operators.joins import keep_listed, lookup
 from starmart.sources import folders
 from starmart.sources.literal import literal_table
 
@@ -43,22 +44,32 @@ class KeyedTable:
         committed = self._committed()
         return int(committed[-1].partition("-")[0]) + 1 if committed else 0
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """Return the current rows.
 
-        `narrow` may filter on key columns. It is applied to the files before versions are
-        merged, so that a reader of few keys shuffles only those.
+        `among`, a stored table of some key columns, and `where`, a condition on key columns,
+        narrow the files before versions are merged, so a reader of few keys shuffles only those.
         """
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            files = self._scan(names) if where is None else self._scan(names).where(where)
+            return files if among is None else keep_listed(files, among)
+
         snapshot, changes = self._live()
-        rows = narrow(self._scan(snapshot))
+        rows = scan(snapshot)
         if changes:
-            latest = narrow(self._scan(changes))
+            latest = scan(changes)
             unchanged = lookup(rows, latest, self.keys, "left_anti")
             if len(changes) > 1:
                 latest = greatest_row(latest, self.keys, ["_version"])
             rows = unchanged.unionByName(latest)
         return rows.where("_present").select(*self.columns)
 
+    def highest(self, column: str) -> Any:
+        """Return the greatest value in the files, even if since replaced. Nothing is merged."""
+        snapshot, changes = self._live()
+        return self._scan(snapshot + changes).agg(F.max(column)).first()[0]
+
     def written_in(self, version: int) -> DataFrame:
         """Return the rows that a committed version added or replaced."""
         names = [name for name in self._committed() if name.startswith(_folder(version, ""))]

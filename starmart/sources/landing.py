@@ -43,3 +43,8 @@ LANDED_SCHEMAS = {
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<data_dir>/<table>.parquet`, which may be a file or a folder of files."""
     return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def write_landed(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Replace a landed table by `rows`, which have its columns."""
+    rows.write.mode("overwrite").parquet(f"{data_dir}/{table}.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.csv import read_csv, write_csv
-from starmart.sources.landing import LANDED_SCHEMAS, read_landed
+from starmart.sources.landing import STORM_COLUMNS, read_landed, write_landed
 from starmart.workspace import run_together, scratch_folder
 
 # Field names of the state JSON records, by column.
@@ -23,6 +23,7 @@ STORM_HEADER = {
     "max_sustained_wind_kt": "max_sustained_wind(kt)",
     "minimum_pressure_mbar": "minimum_pressure(mbar)",
 }
+STORM_CSV_SCHEMA = ", ".join(f"`{STORM_HEADER.get(name, name)}` string" for name in STORM_COLUMNS)
 
 # Name files end in .TXT or .txt and may lie in subfolders.
 NAME_FILE_OPTIONS = {"pathGlobFilter": "*.[Tt][Xx][Tt]", "recursiveFileLookup": True}
@@ -45,13 +46,24 @@ def read_state_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_name_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read all name files that `path` matches or contains as one table of `raw_line`."""
-    return spark.read.options(**NAME_FILE_OPTIONS).text(path).toDF("raw_line")
+    """Read all name files that `path` matches or contains as one table of lines."""
+    lines = spark.read.options(**NAME_FILE_OPTIONS).text(path)
+    return lines.select("_metadata.file_name", "value").toDF("source_file", "raw_line")
 
 
 def read_storm_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read storm CSV files, which start with a header, keeping every cell as text."""
-    return read_csv(spark, path, LANDED_SCHEMAS["storm_tracks"], header=True)
+    """Read storm CSV files, keeping every cell as text. An unexpected header is an error."""
+    return read_csv(spark, path, STORM_CSV_SCHEMA, header=True).toDF(*STORM_COLUMNS)
+
+
+def land(spark: SparkSession, sources: RawFiles, data_dir: str) -> None:
+    """Replace the landed states, name lines and storm rows by the contents of raw files."""
+    run_together(
+        spark,
+        lambda: write_landed(read_state_json(spark, sources.states), data_dir, "state_list"),
+        lambda: write_landed(read_name_files(spark, sources.names), data_dir, "name_lines"),
+        lambda: write_landed(read_storm_csv(spark, sources.storms), data_dir, "storm_tracks"),
+    )
 
 
 def write_state_json(states: DataFrame, path: str) -> None:
@@ -67,7 +79,11 @@ def write_name_files(lines: DataFrame, path: str) -> None:
 
     Nothing is shuffled, so a large source is written by as many tasks as read it.
     """
-    lines.write.mode("overwrite").partitionBy("source_file").text(path)
+    line = F.col("raw_line")
+    # A byte order mark that happened to start a file would be lost; a space before it is trimmed.
+    shielded = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
+    files = lines.withColumn("raw_line", shielded).write.partitionBy("source_file")
+    files.mode("overwrite").text(path)
 
 
 def write_storm_csv(tracks: DataFrame, path: str) -> None:

@@ -57,8 +57,8 @@ class NamesakeLines(StoredStream):
 
     def start(self, lines: DataFrame, storms: DataFrame, states: DataFrame) -> list[StreamingQuery]:
         """Match a stream of name lines with a stored storm summary, which each batch reads."""
-        matches = lookup(valid_births(lines, states), years_around(storms, [0, 1]), NAME_YEAR, "inner")
-        flagged = matches.select(
+        storm_years = years_around(storms, [0, 1])
+        flagged = lookup(valid_births(lines, states), storm_years, NAME_YEAR, "inner").select(
             "storm_id",
             "season",
             "peak_category",
@@ -98,7 +98,7 @@ class StormNamesakes(StoredStream):
 
     def start(self, lines: DataFrame, tracks: DataFrame, states: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of name lines and a stream of raw storm rows."""
-        births = valid_births(lines, states).select(F.col("birth_name").alias("storm_name"), "births")
+        births = valid_births(lines, states).withColumnRenamed("birth_name", "storm_name")
         storms = storms_by_name_dim(tracks).select("storm_name", "storm_id").dropna()
         sides = (
             births.unionByName(storms, allowMissingColumns=True)
@@ -113,8 +113,7 @@ class StormNamesakes(StoredStream):
 
     def _pair(self, changed: DataFrame, batch_id: int) -> None:
         commit_batch(self._sides, changed, batch_id)
-        touched = self._sides.written_in(batch_id).select("storm_name").distinct()
-        sides = self._sides.read(lambda rows: lookup(rows, touched, ["storm_name"], "left_semi"))
+        sides = self._sides.read(among=self._sides.written_in(batch_id).select("storm_name"))
         is_storm = F.col("storm_id").isNotNull()
         storms = sides.where(is_storm).select("storm_id", "storm_name")
         totals = lookup(storms, sides.where(~is_storm).drop("storm_id"), ["storm_name"], "inner")

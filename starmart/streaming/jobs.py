@@ -46,7 +46,8 @@ def stream_namesake_lines(
     """Flag arriving name lines whose name a storm bore in the birth year or the year before."""
     stream = deliveries.NamesakeLines(spark, table_folder(spark, "namesake_lines", output_dir))
     summary = named(storm_summary(landed_points(spark, data_dir)))
-    storms = materialize(summary.select("storm_id", "storm_name", "season", "peak_category"), "storms")
+    needed = summary.select("storm_id", "storm_name", "season", "peak_category")
+    storms = materialize(needed, "storms")
     states = read_landed(spark, data_dir, "state_list")
     return _backfilled(stream, data_dir, ["name_lines"], storms=storms, states=states)
 

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starmart.sources.keyed_table import KeyedTable
 
 # Applied unless the session says otherwise. RocksDB keeps state off the heap, and with a change
-# log a batch uploads only the state that it changed.
+# log a batch uploads only the state that it changed. Counting its rows costs a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -18,7 +18,6 @@ from starmart.feeds.track_updates import (
 )
 from starmart.functions.storm_ids import basin_of, season_of
 from starmart.functions.time import HOUR, clock, hours
-from starmart.operators.joins import lookup
 from starmart.plans.wind_scale import classify
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.landing import LANDED_SCHEMAS
@@ -158,13 +157,9 @@ class _StormView(StoredStream, ABC):
         self._history.commit(batch.distinct(), version=batch_id)
         arrived = self._history.written_in(batch_id)
         in_seasons = F.col("season").isin(arrived.agg(F.collect_set("season")).first()[0])
-        touched = arrived.select("storm_id").distinct()
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, touched, ["storm_id"], "left_semi")
-
-        derived = self._derive(self._history.read(lambda rows: of_touched(rows.where(in_seasons))))
-        self._view.commit(derived, self._view.read(of_touched), version=batch_id)
+        touched = arrived.select("storm_id")
+        derived = self._derive(self._history.read(among=touched, where=in_seasons))
+        self._view.commit(derived, deletes=self._view.read(among=touched), version=batch_id)
 
 
 class StormStatus(_StormView):
@@ -182,7 +177,7 @@ class StormStatus(_StormView):
         return usable_updates(updates)
 
     def _derive(self, history: DataFrame) -> DataFrame:
-        point = F.struct("observed_at", "storm_name", "storm_type", "latitude", "longitude", "wind_kt")
+        shown = ("storm_name", "storm_type", "latitude", "longitude", "wind_kt")
         return (
             deciding_updates(history)
             .where(is_upsert())
@@ -190,7 +185,7 @@ class StormStatus(_StormView):
             .agg(
                 F.count("*").alias("point_count"),
                 F.max("wind_kt").alias("peak_wind_kt"),
-                F.max(point).alias("latest"),
+                F.max(F.struct("observed_at", *shown)).alias("latest"),
             )
             .select("storm_id", "point_count", "peak_wind_kt", "latest.*")
         )

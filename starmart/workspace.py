@@ -68,8 +68,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     Stating it in `repartition` keeps adaptive execution from merging partitions whose input is
     small but whose output is large.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", configured))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -49,7 +49,11 @@ WINDS = [0, 20, 33, 34, 50, 63, 64, 82, 83, 95, 96, 112, 113, 136, 137, 160, -99
 # (state, ring number, corners as latitude and longitude): overlapping, concave and island rings.
 RINGS = [
     ("BB", 1, [(18.05, -72.05), (18.05, -69.05), (21.05, -69.05), (21.05, -72.05)]),
-    ("AA", 1, [(20.03, -70.51), (23.97, -70.02), (21.49, -68.53), (23.51, -66.04), (19.52, -66.53)]),
+    (
+        "AA",
+        1,
+        [(20.03, -70.51), (23.97, -70.02), (21.49, -68.53), (23.51, -66.04), (19.52, -66.53)],
+    ),
     ("AA", 2, [(17.13, -67.87), (17.91, -67.83), (17.57, -67.11)]),
     ("ZZ", 1, [(16.03, -73.97), (17.53, -73.91), (16.07, -71.03)]),
 ]

@@ -5,14 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.definitions import definition
 from starmart.sources.landing import LANDED_SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -73,6 +78,17 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(table: DataFrame) -> float:
+    """Return the greatest share of a table's rows that one task of its last stage yields."""
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Map every file below a folder to the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -91,5 +107,6 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
