@@ -29,6 +29,11 @@ def years_around(storms: DataFrame, offsets: Iterable[int]) -> DataFrame:
     )
 
 
+def of_storm_names(births: DataFrame, storms: DataFrame) -> DataFrame:
+    """Keep the births named like one of the stored `storms`, so that a join shuffles only those."""
+    return keep_listed(births, storms.select(F.col("storm_name").alias("birth_name")))
+
+
 def _before_and_after(value: Column, prefix: str) -> list[Column]:
     """Sum `value` over the years before the season and over those after; nothing sums to 0."""
     periods = {"before": F.col("year_offset") < 0, "after": F.col("year_offset") > 0}
@@ -116,11 +121,6 @@ def event_study(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     )
 
 
-def _of_storm_names(yearly: DataFrame, storms: DataFrame) -> DataFrame:
-    """Keep the births of the stored `storms`' names, so that a join shuffles only those."""
-    return keep_listed(yearly, storms.select(F.col("storm_name").alias("birth_name")))
-
-
 def matched_controls(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     """Match each storm name with the never-used name nearest to it in births the year before."""
     storms, yearly = run_together(
@@ -128,7 +128,7 @@ def matched_controls(storms: DataFrame, yearly: DataFrame) -> DataFrame:
         lambda: materialize(named(storms).select("storm_id", "storm_name", "season"), "storms"),
         lambda: materialize(yearly.select(*NAME_YEAR, "births"), "yearly_births"),
     )
-    own_births = _of_storm_names(yearly, storms)
+    own_births = of_storm_names(yearly, storms)
     treated = lookup(years_around(storms, [-1]), own_births, NAME_YEAR, "inner")
     chosen = lookup(treated, _nearest_controls(storms, yearly), ["birth_year", "births"])
     matched = pairs = materialize(chosen.withColumn("next_year", F.col("season") + 1), "controls")
@@ -192,7 +192,7 @@ def sound_alike_effect(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     code_years = births_by(coded, *code_year).withColumnRenamed("births", "all_alike")
     names = coded.select("sound_code", F.col("birth_name").alias("storm_name")).distinct()
 
-    own_births = _of_storm_names(coded.drop("sound_code"), storms)
+    own_births = of_storm_names(coded.drop("sound_code"), storms)
     own = lookup(years_around(storms, COMPARED_YEARS), own_births, NAME_YEAR)
     own = own.withColumn("sound_code", F.soundex("storm_name"))
     summed = (

@@ -34,7 +34,8 @@ def update_fault() -> Column:
     """Name the first reason why a raw update cannot be applied, null if it can."""
     has_position = is_on_globe(F.col("latitude"), F.col("longitude")).eqNullSafe(True)
     return (
-        F.when(~is_storm_id(F.trim("storm_id")).eqNullSafe(True), "bad_id")
+        F.when(F.col("update_id").isNull(), "missing_update_id")
+        .when(~is_storm_id(F.trim("storm_id")).eqNullSafe(True), "bad_id")
         .when(F.col("observed_at").isNull(), "missing_time")
         .when(~F.col("change_type").isin("upsert", "delete").eqNullSafe(True), "bad_change_type")
         .when(is_upsert() & ~has_position, "bad_position")

@@ -29,9 +29,11 @@ def cluster_profiles(rows: DataFrame, key: str, count: int, seed: int = SEED) ->
     alone. The grouping is then the same on every run and on any cluster.
     """
     stored = materialize(rows, "profiles")
-    row_count, width = stored.agg(F.count("*"), F.max(F.size("profile"))).first()
+    extent = stored.agg(F.count("*"), F.min("profile"), F.max("profile"))
+    row_count, lowest, highest = extent.first()
     kept = [name for name in rows.columns if name != "profile"]
-    if not row_count:
+    if lowest == highest:
+        # MLlib fails unless at least two profiles differ.
         return stored.select(*kept, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     vectors = stored.withColumn("features", array_to_vector(F.col("profile")))
@@ -41,7 +43,7 @@ def cluster_profiles(rows: DataFrame, key: str, count: int, seed: int = SEED) ->
     assigned = model.transform(vectors)
 
     centres = assigned.groupBy("cluster_id").agg(
-        F.array(*[F.avg(F.col("profile")[axis]) for axis in range(width)]).alias("centre")
+        F.array(*[F.avg(F.col("profile")[axis]) for axis in range(len(lowest))]).alias("centre")
     )
     squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Sum the sizes of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. As it has no content, it can never be seen half written."""
     file_system, location = _locate(spark, path)

@@ -14,13 +14,17 @@ from starmart.operators.joins import keep_listed, lookup
 from starmart.sources import folders
 from starmart.sources.literal import literal_table
 
+# Changes are folded in at this many commits even if they are small, since readers list them all.
+MAX_UNFOLDED_COMMITS = 512
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot plus the changes made since.
 
     A commit writes only the changed rows, into a folder of its own, and then puts a marker.
     Readers ignore unmarked folders, so a commit that stops midway leaves the table as it was.
-    Every `compact_after` commits the changes are folded into a new snapshot. There may be one
+    Every `compact_after` commits, the changes are folded into a new snapshot if they have grown to
+    half its size, so rewriting costs a fixed multiple of what is committed. There may be one
     writer at a time. Nothing is ever removed; `superseded` lists what a retention job may remove.
     """
 
@@ -93,7 +97,7 @@ class KeyedTable:
         if version < expected:
             return False
         self._write(self._flagged(upserts, deletes), version, "changes" if expected else "snapshot")
-        if len(self._live()[1]) >= self._compact_after:
+        if self._is_due_for_compaction():
             self._write(self._flagged(self.read()), version, "snapshot")
         return True
 
@@ -112,6 +116,15 @@ class KeyedTable:
         start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
         return names[start : start + 1], names[start + 1 :]
 
+    def _is_due_for_compaction(self) -> bool:
+        def size(names: Sequence[str]) -> int:
+            return sum(folders.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names)
+
+        snapshot, changes = self._live()
+        if not changes or len(changes) % self._compact_after:
+            return False
+        return len(changes) >= MAX_UNFOLDED_COMMITS or 2 * size(changes) >= size(snapshot)
+
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return literal_table(self.spark, [], self._file_schema)

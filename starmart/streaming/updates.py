@@ -19,8 +19,10 @@ from starmart.feeds.track_updates import (
 from starmart.functions.storm_ids import basin_of, season_of
 from starmart.functions.time import HOUR, clock, hours
 from starmart.plans.wind_scale import classify
+from starmart.quality.storms import POINT_KEY
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.landing import LANDED_SCHEMAS
+from starmart.streaming.copies import first_deliveries
 from starmart.streaming.stored import StoredStream, commit_batch
 
 LATE_AFTER_HOURS = 48
@@ -43,9 +45,9 @@ class CleanUpdates(StoredStream):
     """Every usable update exactly once, cleaned, and the unusable ones in a quarantine."""
 
     def start(self, updates: DataFrame) -> list[StreamingQuery]:
-        """Sort the feed into the two tables. The state holds only the ids seen so far."""
+        """Sort the feed into the two tables."""
         return [
-            self._append(usable_updates(updates).dropDuplicates(["update_id"]), "updates"),
+            self._append(first_deliveries(usable_updates(updates), "update_id"), "updates"),
             self._append(rejected_updates(updates), "quarantine"),
         ]
 
@@ -71,7 +73,9 @@ class BasinDays(StoredStream):
 
     def start(self, updates: DataFrame) -> list[StreamingQuery]:
         """Count the feed's reports, each once however often it is delivered."""
-        reports = usable_updates(updates).where(is_upsert()).dropDuplicates(["update_id"])
+        delivered = usable_updates(updates).where(is_upsert())
+        needed = delivered.select(*ISSUE_ORDER, *POINT_KEY, "wind_kt")
+        reports = first_deliveries(needed, "update_id")
         # Within a basin a storm is six digits, which bounds the set that a day's state holds.
         storm_number = F.substring("storm_id", 3, 6).cast("int")
         is_late = F.col("issued_at") > F.col("observed_at") + hours(LATE_AFTER_HOURS)

@@ -72,10 +72,15 @@ def assert_matches_sql(table: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(table, expected)
 
 
+def planned(table: DataFrame) -> str:
+    """Return a table's physical plan."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(table: DataFrame) -> str:
     """Run a table's query and return the plan that adaptive execution ended with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(table).split("== Initial Plan ==")[0]
 
 
 def largest_task_share(table: DataFrame) -> float:

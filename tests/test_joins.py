@@ -10,7 +10,7 @@ from starmart.operators.bloom import keep_candidates, mark_candidates
 from starmart.operators.polygons import with_containing_ring
 from starmart.plans.wind_scale import classify
 from starmart.sources.landing import LANDED_SCHEMAS
-from tests.support import NO_BROADCAST, final_plan, rows_of, settings
+from tests.support import NO_BROADCAST, final_plan, planned, rows_of, settings
 
 
 def test_lookup_matches_null_with_null_and_keeps_unmatched_rows(table):
@@ -35,8 +35,7 @@ def test_lookup_in_a_fresh_aggregate_splits_a_hot_key(spark):
 
 def test_only_small_tables_are_marked_for_broadcast(spark):
     def plan(size):
-        joined = spark.range(10**9).join(joins.broadcast_if_small(spark.range(size)), "id")
-        return joined._jdf.queryExecution().executedPlan().toString()
+        return planned(spark.range(10**9).join(joins.broadcast_if_small(spark.range(size)), "id"))
 
     with settings(spark, NO_BROADCAST):
         assert "Broadcast" in plan(100)

@@ -28,7 +28,16 @@ def test_commits_act_like_a_dictionary_across_compactions(table, stored):
         expected = {k: v for k, v in expected.items() if k not in deletes} | upserts
         assert rows_of(stored.read()) == in_order(expected.items())
     assert stored.superseded()
-    assert not any(old in file for old in stored.superseded() for file in stored.read().inputFiles())
+    in_use = stored.read().inputFiles()
+    assert not any(folder in file for folder in stored.superseded() for file in in_use)
+
+
+def test_a_large_snapshot_is_not_rewritten_for_small_changes(table, stored):
+    stored.replace(table(SCHEMA, enumerate(range(50_000))))
+    for key in range(3):
+        stored.commit(table(SCHEMA, [(key, -1)]))
+    assert stored.superseded() == []
+    assert rows_of(stored.read(where=F.col("k") < 4)) == [(0, -1), (1, -1), (2, -1), (3, 3)]
 
 
 def test_a_version_is_committed_only_once(table, stored):

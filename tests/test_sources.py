@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from starmart.plans.names import baby_names_fact
 from starmart.sources import raw_files
 from starmart.sources.csv import read_csv, write_csv
-from starmart.sources.landing import read_landed
+from starmart.sources.landing import LANDED_SCHEMAS, read_landed
 from starmart.sources.parquet import store_divided
 from tests.support import file_states, in_order, on_data, rows_of
 
@@ -42,7 +42,7 @@ def test_staged_files_hold_exactly_the_landed_rows(spark, data_dir, name, read):
 
 
 def test_states_are_written_as_one_json_array_over_several_lines(table, tmp_path):
-    states = table("code string, state string, abbrev string", [("B", "Birch", ""), ("Z", "A", "a")])
+    states = table(LANDED_SCHEMAS["state_list"], [("B", "Birch", ""), ("Z", "A", "a")])
     raw_files.write_state_json(states, str(tmp_path))
     (document,) = [file.read_text() for file in tmp_path.glob("part-*")]
     assert len(document.splitlines()) > 1
