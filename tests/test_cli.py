@@ -9,7 +9,7 @@ from starmart.cli import main
 from tests.support import rows_of
 
 RAW_FILES = {
-    "states.json": '[\n {"State": "Upper Ash",\n  "Abbrev": "",\n  "Code": "AA"}\n]',
+    "state_list.json": '[\n {"State": "Upper Ash",\n  "Abbrev": "",\n  "Code": "AA"}\n]',
     "AA.TXT": "AA,F,2001,Anna,7\nAA,F,2001, ANNA ,5\nAA,M,2001,Bo,9\nAA,M\n",
     "storms.csv": (
         "storm_id,storm_name,associated_records,storm_date,storm_time,rec_identifier,storm_type,"
@@ -25,7 +25,7 @@ def sources(spark, tmp_path):
     """Write the raw files, and a file of the arguments that name them."""
     for name, content in RAW_FILES.items():
         (tmp_path / name).write_text(content)
-    paths = {"states": "states.json", "names": "*.TXT", "storms": "storms.csv"}
+    paths = {"states": "state_list.json", "names": "*.TXT", "storms": "storms.csv"}
     arguments = tmp_path / "sources.args"
     arguments.write_text("".join(f"--{name}={tmp_path / path}\n" for name, path in paths.items()))
     return f"@{arguments}"

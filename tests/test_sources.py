@@ -74,7 +74,7 @@ def test_storm_columns_in_another_order_are_an_error(spark, awkward_dir, tmp_pat
 
 
 def test_a_broken_state_file_is_an_error(spark, tmp_path):
-    (tmp_path / "states.json").write_text('[{"State": "Birch", "Code": ')
+    (tmp_path / "state_list.json").write_text('[{"State": "Birch", "Code": ')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         raw_files.read_state_json(spark, str(tmp_path)).collect()
 
