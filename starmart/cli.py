@@ -13,7 +13,7 @@ from starmart.plans.build import build_warehouse, resume_warehouse
 from starmart.plans.warehouse import FILE_FORMATS, Warehouse
 from starmart.quality.audit import audit_warehouse, is_defect
 from starmart.session import session_builder
-from starmart.sources.raw_files import RawFiles, land
+from starmart.sources.raw_files import USUAL_STORM_LAYOUT, RawFiles, land
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -40,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--states", required=True, help="the JSON array of states")
     sources.add_argument("--names", required=True, help="folder or pattern of the name files")
     sources.add_argument("--storms", required=True, help="file, folder or pattern of storm CSV")
+    sources.add_argument(
+        "--storm-header",
+        type=lambda line: line.split(","),
+        default=USUAL_STORM_LAYOUT,
+        help="the storm files' first line, if they have more columns or another order",
+    )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the published tables")
     warehouse.add_argument("--format", choices=FILE_FORMATS, default="csv")
@@ -71,7 +77,7 @@ def _spark() -> SparkSession:
 
 
 def _sources(options: argparse.Namespace) -> RawFiles:
-    return RawFiles(options.states, options.names, options.storms)
+    return RawFiles(options.states, options.names, options.storms, options.storm_header)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

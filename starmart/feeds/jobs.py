@@ -11,7 +11,7 @@ from starmart.feeds.pair_loads import PairLoads
 from starmart.plans import storms
 from starmart.plans.names import baby_names_fact
 from starmart.plans.wind_scale import classify
-from starmart.quality.names import COUNT_KEY, births_by, landed_births
+from starmart.quality.names import landed_births
 from starmart.quality.storms import landed_points
 from starmart.sources.csv import read_csv
 from starmart.sources.landing import read_landed
@@ -22,11 +22,11 @@ from starmart.workspace import run_together, table_folder
 SECOND_LOAD_FROM = 2000
 
 
-def _counts_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _births_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     usable = name_revisions.usable_revisions(
         read_landed(spark, data_dir, "name_revisions"), read_landed(spark, data_dir, "state_list")
     )
-    return births_by(landed_births(spark, data_dir), *COUNT_KEY), usable
+    return landed_births(spark, data_dir), usable
 
 
 def track_archive_flatten(
@@ -59,9 +59,9 @@ def name_counts_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the name counts by year and merge the revision feed into them."""
-    counts, usable = _counts_and_revisions(spark, data_dir)
+    births, usable = _births_and_revisions(spark, data_dir)
     table = name_revisions.NameCountTable(spark, table_folder(spark, "revised_counts", output_dir))
-    table.load(counts)
+    table.load(births)
     table.merge(usable)
     return table.read()
 
@@ -70,13 +70,13 @@ def name_count_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of each name count with its period, to reproduce earlier analyses."""
-    history = name_revisions.count_history(*_counts_and_revisions(spark, data_dir))
+    history = name_revisions.count_history(*_births_and_revisions(spark, data_dir))
     return store(history, table_folder(spark, "name_count_history", output_dir))
 
 
 def name_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview, per birth year, how many counts and births the revision feed would change."""
-    return name_revisions.revision_impact(*_counts_and_revisions(spark, data_dir))
+    return name_revisions.revision_impact(*_births_and_revisions(spark, data_dir))
 
 
 def track_points_upsert(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starmart.functions.text import clean_name, clean_text
 from starmart.functions.time import DAY, clock
 from starmart.operators.aggregates import greatest_row
+from starmart.operators.joins import keep_listed
 from starmart.operators.sequences import Running, last_of, sum_of, with_earlier
 from starmart.plans.states import with_state_name
-from starmart.quality.names import COUNT_KEY, count_fault, key_fault
+from starmart.quality.names import COUNT_KEY, births_by, count_fault, key_fault
 from starmart.sources.parquet import store_divided
 from starmart.workspace import materialize
 
@@ -54,9 +55,9 @@ class NameCountTable:
         self._spark = spark
         self._path = path
 
-    def load(self, counts: DataFrame) -> None:
-        """Start over from one count per key."""
-        never_revised = counts.select(
+    def load(self, births: DataFrame) -> None:
+        """Start over from valid births, summed per key."""
+        never_revised = births_by(births, *COUNT_KEY).select(
             *COUNT_KEY,
             "births",
             F.lit(None).cast("timestamp_ntz").alias("issued_at"),
@@ -83,13 +84,14 @@ class NameCountTable:
         return self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)
 
 
-def revision_impact(counts: DataFrame, usable: DataFrame) -> DataFrame:
+def revision_impact(births: DataFrame, usable: DataFrame) -> DataFrame:
     """Count per year the keys that a merge would add, change or remove, and the births it moves."""
     decided = greatest_row(usable, COUNT_KEY, _ISSUE_ORDER).withColumnRenamed("births", "revised")
     before = F.col("births")
     after = F.when(F.col("revision_id").isNull(), before).otherwise(F.col("revised"))
     return (
-        counts.join(decided, list(COUNT_KEY), "full")
+        births_by(births, *COUNT_KEY)
+        .join(decided, list(COUNT_KEY), "full")
         .groupBy("birth_year")
         .agg(
             F.count_if(before.isNull() & after.isNotNull()).alias("keys_added"),
@@ -102,23 +104,23 @@ def revision_impact(counts: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
-def count_history(counts: DataFrame, usable: DataFrame) -> DataFrame:
+def count_history(births: DataFrame, usable: DataFrame) -> DataFrame:
     """List every period in which a key held one count, numbered by `version` in time order.
 
     `valid_from` is null for an original count and `valid_to` for a current one. A revision that
-    changes nothing starts no period. Keys that were never revised, which are most, are not sorted.
+    changes nothing starts no period. Keys that were never revised, which are most, get no timeline.
     """
-    revised = greatest_row(usable, [*COUNT_KEY, "issued_at"], ["revision_id"]).drop("revision_id")
-    revised_keys = usable.select(*COUNT_KEY, F.lit(True).alias("is_revised")).distinct()
-    originals = counts.select(*COUNT_KEY, "births")
-    keys = materialize(originals.join(revised_keys, list(COUNT_KEY), "full"), "count_keys")
-    ends = keys.where("is_revised").select(
-        *COUNT_KEY, "births", F.explode(F.lit([_ORIGINAL, _PRESENT])).alias("stage")
+    deciding = greatest_row(usable, [*COUNT_KEY, "issued_at"], ["revision_id"])
+    revised = materialize(deciding.drop("revision_id"), "deciding_revisions")
+    keys = revised.select(*COUNT_KEY)
+    originals = keep_listed(births, keys).unionByName(keys, allowMissingColumns=True)
+    ends = births_by(originals, *COUNT_KEY).withColumn(
+        "stage", F.explode(F.lit([_ORIGINAL, _PRESENT]))
     )
     timeline = revised.withColumn("stage", F.lit(_REVISED)).unionByName(
         ends, allowMissingColumns=True
     )
-    unrevised = keys.where(F.col("is_revised").isNull()).drop("is_revised")
+    unrevised = births_by(births, *COUNT_KEY).join(keys.distinct(), list(COUNT_KEY), "anti")
     return _periods(materialize(timeline, "count_timeline")).unionByName(
         unrevised.withColumn("version", F.lit(1)), allowMissingColumns=True
     )

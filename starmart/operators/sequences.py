@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_UNSPLIT_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -43,14 +45,18 @@ def with_earlier(
     """Add each of `measures`, folded over the earlier rows of the same key; null if there are none.
 
     A key's rows are ordered by `block`, a coarse position such as a month, and then by `order`,
-    which must tell them apart. No task sorts more than one block of a key, or one summary row for
-    each of its blocks: the blocks are summarized, the summaries folded, and each block is then
-    folded on its own, starting from a seed row that stands for all blocks before it.
+    which must tell them apart. If no key has more than `MAX_UNSPLIT_ROWS` rows, this is a plain
+    window. Otherwise no task sorts more than one block of a key, or one summary row for each of
+    its blocks: the blocks are summarized, the summaries folded, and each block is then folded on
+    its own, starting from a seed row that stands for all blocks before it.
 
-    `rows` is read twice, so pass a stored table.
+    `rows` is read several times, so pass a stored table.
     """
     values = {name: measure.value for name, measure in measures.items()}
     blocked = rows.withColumns({"_block": block, **values})
+    if rows.groupBy(*keys).count().where(F.col("count") > MAX_UNSPLIT_ROWS).isEmpty():
+        return _fold(blocked, keys, ["_block", *order], measures).drop("_block")
+
     position = F.struct(*order)
     summaries = blocked.groupBy(*keys, "_block").agg(
         *[fold.over_group(F.col(name), position).alias(name) for name, fold in measures.items()]

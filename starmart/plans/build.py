@@ -81,7 +81,8 @@ class _Run:
     def _named_storms(self) -> DataFrame:
         if "storms_by_name_dim" not in self.pending:
             return self.warehouse.read("storms_by_name_dim")
-        return storms.storms_by_name_dim(read_storm_csv(self.spark, self.sources.storms))
+        tracks = read_storm_csv(self.spark, self.sources.storms, self.sources.storm_layout)
+        return storms.storms_by_name_dim(tracks)
 
     def _observations(self) -> None:
         self._table("storms_by_name_dim", self._named_storms)

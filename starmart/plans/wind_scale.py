@@ -18,44 +18,26 @@ WIND_SCALE_SCHEMA = (
     "sustained_wind_kt string, brief_damage_description string"
 )
 
-# The Saffir-Simpson categories: inclusive bounds in knots (the top one is open), the bounds as a
-# label, and the damage to expect.
-WIND_SCALE = (
-    (1, 64, 82, "64-82", "Power outages that could last a few to several days."),
-    (
-        2,
-        83,
-        95,
-        "83-95",
-        "Near-total power loss is expected with outages that could last from several days to "
-        "weeks.",
-    ),
-    (
-        3,
-        96,
-        112,
-        "96-112",
-        "Electricity and water will be unavailable for several days to weeks after the storm "
-        "passes.",
-    ),
-    (
-        4,
-        113,
-        136,
-        "113-136",
-        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or "
-        "months.",
-    ),
-    (
-        5,
-        137,
-        None,
-        "137+",
-        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or "
-        "months.",
-    ),
+# The Saffir-Simpson categories: inclusive bounds in knots (the top one is open) and their label.
+_BANDS = (
+    (1, 64, 82, "64-82"),
+    (2, 83, 95, "83-95"),
+    (3, 96, 112, "96-112"),
+    (4, 113, 136, "113-136"),
+    (5, 137, None, "137+"),
 )
 
+# The damage to expect in categories 1 to 5.
+_DAMAGE = (
+    "Power outages that could last a few to several days.",
+    "Near-total power loss is expected with outages that could last from several days to weeks.",
+    "Electricity and water will be unavailable for several days to weeks after the storm passes.",
+    "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+    "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+)
+
+WIND_SCALE = tuple((*band, damage) for band, damage in zip(_BANDS, _DAMAGE, strict=True))
+
 
 def wind_scale_ref(spark: SparkSession) -> DataFrame:
     """Return the wind scale as a table."""

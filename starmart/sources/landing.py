@@ -46,5 +46,5 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def write_landed(rows: DataFrame, data_dir: str, table: str) -> None:
-    """Replace a landed table by `rows`, which have its columns."""
-    rows.write.mode("overwrite").parquet(f"{data_dir}/{table}.parquet")
+    """Create a landed table from `rows`, which have its columns. An existing one is an error."""
+    rows.write.parquet(f"{data_dir}/{table}.parquet")

@@ -6,10 +6,12 @@ in the delivery format.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.landing import STORM_COLUMNS, read_landed, write_landed
@@ -23,7 +25,7 @@ STORM_HEADER = {
     "max_sustained_wind_kt": "max_sustained_wind(kt)",
     "minimum_pressure_mbar": "minimum_pressure(mbar)",
 }
-STORM_CSV_SCHEMA = ", ".join(f"`{STORM_HEADER.get(name, name)}` string" for name in STORM_COLUMNS)
+USUAL_STORM_LAYOUT = tuple(STORM_HEADER.get(column, column) for column in STORM_COLUMNS)
 
 # Name files end in .TXT or .txt and may lie in subfolders.
 NAME_FILE_OPTIONS = {"pathGlobFilter": "*.[Tt][Xx][Tt]", "recursiveFileLookup": True}
@@ -31,11 +33,15 @@ NAME_FILE_OPTIONS = {"pathGlobFilter": "*.[Tt][Xx][Tt]", "recursiveFileLookup":
 
 @dataclass(frozen=True)
 class RawFiles:
-    """Where the warehouse's sources lie. Each is a file, a folder or a path pattern."""
+    """Where the warehouse's sources lie. Each is a file, a folder or a path pattern.
+
+    `storm_layout` lists the header cells of the storm files, which may be in any order and more.
+    """
 
     states: str
     names: str
     storms: str
+    storm_layout: Sequence[str] = USUAL_STORM_LAYOUT
 
 
 def read_state_json(spark: SparkSession, path: str) -> DataFrame:
@@ -51,19 +57,28 @@ def read_name_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("_metadata.file_name", "value").toDF("source_file", "raw_line")
 
 
-def read_storm_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read storm CSV files, keeping every cell as text. An unexpected header is an error."""
-    return read_csv(spark, path, STORM_CSV_SCHEMA, header=True).toDF(*STORM_COLUMNS)
+def text_schema(layout: Sequence[str]) -> StructType:
+    """Declare a text column for each header cell."""
+    return StructType([StructField(cell, StringType()) for cell in layout])
+
+
+def read_storm_csv(
+    spark: SparkSession, path: str, layout: Sequence[str] = USUAL_STORM_LAYOUT
+) -> DataFrame:
+    """Read storm CSV files, keeping every cell as text. A header unlike `layout` is an error."""
+    cells = read_csv(spark, path, text_schema(layout), header=True)
+    return cells.toDF(*map(str.strip, layout)).select(*USUAL_STORM_LAYOUT).toDF(*STORM_COLUMNS)
 
 
 def land(spark: SparkSession, sources: RawFiles, data_dir: str) -> None:
-    """Replace the landed states, name lines and storm rows by the contents of raw files."""
-    run_together(
-        spark,
-        lambda: write_landed(read_state_json(spark, sources.states), data_dir, "state_list"),
-        lambda: write_landed(read_name_files(spark, sources.names), data_dir, "name_lines"),
-        lambda: write_landed(read_storm_csv(spark, sources.storms), data_dir, "storm_tracks"),
-    )
+    """Copy the raw files into new landed tables of states, name lines and storm rows."""
+    tables = {
+        "state_list": read_state_json(spark, sources.states),
+        "storm_tracks": read_storm_csv(spark, sources.storms, sources.storm_layout),
+        "name_lines": read_name_files(spark, sources.names),
+    }
+    for table, rows in tables.items():
+        write_landed(rows, data_dir, table)
 
 
 def write_state_json(states: DataFrame, path: str) -> None:
@@ -71,7 +86,7 @@ def write_state_json(states: DataFrame, path: str) -> None:
     record = F.to_json(F.struct(*[F.col(old).alias(new) for old, new in STATE_FIELDS.items()]))
     in_order = F.sort_array(F.collect_list(F.struct("state", "code", record.alias("record"))))
     document = F.format_string("[\n%s\n]", F.array_join(in_order["record"], ",\n"))
-    states.agg(document).write.mode("overwrite").text(path)
+    states.agg(document).write.text(path)
 
 
 def write_name_files(lines: DataFrame, path: str) -> None:
@@ -82,8 +97,7 @@ def write_name_files(lines: DataFrame, path: str) -> None:
     line = F.col("raw_line")
     # A byte order mark that happened to start a file would be lost; a space before it is trimmed.
     shielded = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
-    files = lines.withColumn("raw_line", shielded).write.partitionBy("source_file")
-    files.mode("overwrite").text(path)
+    lines.withColumn("raw_line", shielded).write.partitionBy("source_file").text(path)
 
 
 def write_storm_csv(tracks: DataFrame, path: str) -> None:

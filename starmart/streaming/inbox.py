@@ -11,7 +11,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starmart.sources import csv, folders
 from starmart.sources.landing import LANDED_SCHEMAS, STORM_COLUMNS, read_landed
-from starmart.sources.raw_files import NAME_FILE_OPTIONS, STORM_CSV_SCHEMA, STORM_HEADER
+from starmart.sources.raw_files import (
+    NAME_FILE_OPTIONS,
+    STORM_HEADER,
+    USUAL_STORM_LAYOUT,
+    text_schema,
+)
 from starmart.workspace import run_together
 
 # A backlog is worked off in batches of at most this size.
@@ -31,7 +36,7 @@ def name_line_stream(spark: SparkSession, inbox: str) -> DataFrame:
 
 def storm_row_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Stream the rows of arriving storm CSV files, as text."""
-    reader = _reader(spark).schema(STORM_CSV_SCHEMA).options(**csv.READ_OPTIONS)
+    reader = _reader(spark).schema(text_schema(USUAL_STORM_LAYOUT)).options(**csv.READ_OPTIONS)
     return reader.csv(inbox, header=True).toDF(*STORM_COLUMNS)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 class StoredStream:
@@ -51,17 +54,23 @@ class StoredStream:
         return self._launch(rows.writeStream.outputMode("update").foreachBatch(handle), "batches")
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        conf = self.spark.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        progress = f"{self.folder}/progress/{name}"
         # A query copies the session's settings as it starts, so they can be put back at once.
+        with _state_settings(self.spark):
+            return writer.trigger(**self._trigger).start(checkpointLocation=progress)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, STATE_SETTINGS[key])
         try:
-            progress = f"{self.folder}/progress/{name}"
-            return writer.trigger(**self._trigger).start(checkpointLocation=progress)
+            yield
         finally:
             for key in unset:
-                conf.unset(key)
+                spark.conf.unset(key)
 
 
 def commit_batch(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:

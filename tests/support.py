@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,19 @@ def on_data(*kinds: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("data_dir", kinds, indirect=True)
 
 
+def check_selected_jobs(
+    request: pytest.FixtureRequest, spark: SparkSession, check: Callable[[str], None]
+) -> dict[str, Future]:
+    """Run `check` for the `name` of every selected test that uses the requesting fixture.
+
+    A job on small data leaves most cores idle, so several are run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(check), name) for name in names}
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run a statement over a folder's landed tables; return its Spark column types and its rows."""
     with duckdb.connect() as connection:

@@ -9,10 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import aggregates, checks
+from starmart.operators import aggregates, checks, sequences
 from starmart.operators.gram import gram_matrices
 from starmart.operators.sequences import last_of, max_of, sum_of, with_earlier
-from tests.support import assert_same_rows, final_plan, rows_of, settings
+from tests.support import (
+    NO_COALESCING,
+    assert_same_rows,
+    final_plan,
+    largest_task_share,
+    rows_of,
+    settings,
+)
 
 
 def test_the_greatest_row_is_taken_whole_with_null_lowest(table):
@@ -36,8 +43,10 @@ def test_medians_are_exact_for_odd_and_even_counts(table):
     assert_same_rows(medians, [(k, statistics.median(values)) for k, values in groups.items()])
 
 
+@pytest.mark.parametrize("unsplit_rows", [0, sequences.MAX_UNSPLIT_ROWS])
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_running_values_carry_over_blocks(table, block_size):
+def test_running_values_carry_over_blocks(table, monkeypatch, block_size, unsplit_rows):
+    monkeypatch.setattr(sequences, "MAX_UNSPLIT_ROWS", unsplit_rows)
     draw = Random(2)
     keys, values = ["a", "a", "b", None], [None, None, None, *range(5)]
     rows = [(draw.choice(keys), at, draw.choice(values)) for at in range(-20, 130, 2)]
@@ -59,6 +68,13 @@ def test_running_values_carry_over_blocks(table, block_size):
     assert_same_rows(folded, [(k, at, v, *earlier(k, at)) for k, at, v in rows])
 
 
+def test_the_rows_of_a_hot_key_are_folded_by_many_tasks(spark):
+    rows = spark.range(60_000).withColumn("k", (F.col("id") > 0).cast("int"))
+    with settings(spark, NO_COALESCING):
+        folded = with_earlier(rows, ["k"], F.floor(F.col("id") / 100), ["id"], n=sum_of(F.lit(1)))
+        assert largest_task_share(folded.where("n = id - 1")) < 0.2
+
+
 def test_gram_matrices_add_up_over_tasks_and_batches(spark, table):
     dense = np.random.default_rng(3).integers(0, 3, size=(2, 40, 6)).astype(float)
     rows = [

@@ -6,10 +6,19 @@ import pytest
 
 from starmart.catalog import JOBS
 from starmart.definitions import defined_names, definition
-from tests.support import assert_matches_sql, on_data
+from tests.support import assert_matches_sql, check_selected_jobs
+
+
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def comparisons(request, spark):
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(name))
+
+    return check_selected_jobs(request, spark, compare)
 
 
-@on_data("awkward", "empty")
 @pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(name))
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -1,4 +1,4 @@
-"""Every job, run as on a large cluster, where no table is small enough to be broadcast."""
+"""Every job, run as on a large cluster, where no table counts as small and any key as hot."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import pytest
 
 from starmart.catalog import JOBS
 from starmart.definitions import defined_names, definition
-from starmart.operators import joins
-from tests.support import NO_BROADCAST, assert_matches_sql, planned, settings
+from starmart.operators import joins, sequences
+from tests.support import NO_BROADCAST, assert_matches_sql, check_selected_jobs, planned, settings
 
 ALL_PAIRS_OR_ROW_BY_ROW = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
@@ -17,30 +17,38 @@ ALL_PAIRS_OR_ROW_BY_ROW = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPy
 ONE_TASK_FOR_ALL_ROWS = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """Collect the plan of every table that is written during the test."""
-    plans, frame = [], type(spark.range(0))
+def assert_distributed(table):
+    plan = planned(table)
+    assert not re.search(ALL_PAIRS_OR_ROW_BY_ROW, plan)
+    assert not re.search(ONE_TASK_FOR_ALL_ROWS, plan)
+
+
+@pytest.fixture(scope="module")
+def large_scale_runs(request, spark, awkward_dir):
+    """Run the jobs, checking the plan of every table that they write, and their results."""
+    frame = type(spark.range(0))
     writer_of = frame.write.fget
 
-    def recording_writer(table):
-        plans.append(planned(table))
+    def checked_writer(table):
+        assert_distributed(table)
         return writer_of(table)
 
-    monkeypatch.setattr(frame, "write", property(recording_writer))
-    return plans
+    def check(name):
+        result = JOBS[name](spark, awkward_dir)
+        assert_distributed(result)
+        if name in defined_names():
+            assert_matches_sql(result, awkward_dir, definition(name))
+
+    with settings(spark, NO_BROADCAST), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        patch.setattr(sequences, "MAX_UNSPLIT_ROWS", 0)
+        patch.setattr(frame, "write", property(checked_writer))
+        return check_selected_jobs(request, spark, check)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_stays_right_and_distributed(spark, small_dir, monkeypatch, written_plans, name):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    with settings(spark, NO_BROADCAST):
-        result = JOBS[name](spark, small_dir)
-        if name in defined_names():
-            assert_matches_sql(result, small_dir, definition(name))
-        for plan in (*written_plans, planned(result)):
-            assert not re.search(ALL_PAIRS_OR_ROW_BY_ROW, plan)
-            assert not re.search(ONE_TASK_FOR_ALL_ROWS, plan)
+def test_job_stays_right_and_distributed(large_scale_runs, name):
+    large_scale_runs[name].result()
 
 
 def test_a_window_over_all_rows_would_be_noticed(spark):

@@ -43,8 +43,8 @@ def test_staged_files_hold_exactly_the_landed_rows(spark, data_dir, name, read):
 
 def test_states_are_written_as_one_json_array_over_several_lines(table, tmp_path):
     states = table(LANDED_SCHEMAS["state_list"], [("B", "Birch", ""), ("Z", "A", "a")])
-    raw_files.write_state_json(states, str(tmp_path))
-    (document,) = [file.read_text() for file in tmp_path.glob("part-*")]
+    raw_files.write_state_json(states, str(tmp_path / "out"))
+    (document,) = [file.read_text() for file in tmp_path.glob("out/part-*")]
     assert len(document.splitlines()) > 1
     assert json.loads(document) == [
         {"State": "A", "Abbrev": "a", "Code": "Z"},
@@ -66,11 +66,17 @@ def test_name_files_are_found_by_folder_or_by_pattern(spark, tmp_path):
     assert rows_of(raw_files.read_name_files(spark, f"{tmp_path}/*.TXT")) == expected[:2]
 
 
-def test_storm_columns_in_another_order_are_an_error(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("further", "error"), [([], "header does not conform"), (["radius"], "Header length: 13")]
+)
+def test_other_storm_columns_must_be_declared(spark, awkward_dir, tmp_path, further, error):
     tracks = read_landed(spark, awkward_dir, "storm_tracks")
-    raw_files.write_storm_csv(tracks.select(*reversed(tracks.columns)), str(tmp_path))
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    rearranged = tracks.selectExpr(*[f"1 AS {name}" for name in further], *reversed(tracks.columns))
+    raw_files.write_storm_csv(rearranged, str(tmp_path))
+    with pytest.raises(Py4JJavaError, match=error):
         raw_files.read_storm_csv(spark, str(tmp_path)).collect()
+    layout = [*further, *reversed(raw_files.USUAL_STORM_LAYOUT)]
+    assert rows_of(raw_files.read_storm_csv(spark, str(tmp_path), layout)) == rows_of(tracks)
 
 
 def test_a_broken_state_file_is_an_error(spark, tmp_path):
