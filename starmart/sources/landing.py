@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources import folders
+
 STORM_COLUMNS = (
     "storm_id",
     "storm_name",
@@ -42,9 +46,18 @@ LANDED_SCHEMAS = {
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<data_dir>/<table>.parquet`, which may be a file or a folder of files."""
-    return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(LANDED_SCHEMAS[table]).parquet(_path(data_dir, table))
 
 
 def write_landed(rows: DataFrame, data_dir: str, table: str) -> None:
     """Create a landed table from `rows`, which have its columns. An existing one is an error."""
-    rows.write.parquet(f"{data_dir}/{table}.parquet")
+    rows.write.parquet(_path(data_dir, table))
+
+
+def landed_bytes(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> int:
+    """Sum the stored sizes of landed tables."""
+    return sum(folders.size_in_bytes(spark, _path(data_dir, table)) for table in tables)
+
+
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"

@@ -20,6 +20,9 @@ from starmart.streaming.stored import StoredStream, commit_batch
 class NameTotals(StoredStream):
     """National births and valid lines per year and name."""
 
+    SOURCES = ("name_lines",)
+    TABLE = "name_totals"
+
     @cached_property
     def _totals(self) -> KeyedTable:
         schema = "birth_year int, birth_name string, births bigint, line_count bigint"
@@ -38,6 +41,9 @@ class NameTotals(StoredStream):
 class SeverityDimension(StoredStream):
     """The severity dimension, in which a row keeps for good the id that it got on arrival."""
 
+    SOURCES = ("storm_tracks",)
+    TABLE = "live_severity"
+
     @cached_property
     def _dimension(self) -> KeyedTable:
         return severity_table(self.spark, f"{self.folder}/dimension")
@@ -55,6 +61,9 @@ class SeverityDimension(StoredStream):
 class NamesakeLines(StoredStream):
     """Valid name lines, each with every storm of its name in its birth year or the year before."""
 
+    SOURCES = ("name_lines",)
+    TABLE = "namesake_lines"
+
     def start(self, lines: DataFrame, storms: DataFrame, states: DataFrame) -> list[StreamingQuery]:
         """Match a stream of name lines with a stored storm summary, which each batch reads."""
         births = of_storm_names(valid_births(lines, states), storms)
@@ -86,6 +95,9 @@ class StormNamesakes(StoredStream):
     per storm. Each batch pairs these anew for the names that it touched.
     """
 
+    SOURCES = ("name_lines", "storm_tracks")
+    TABLE = "storm_namesakes"
+
     _SCHEMA = "storm_id string, storm_name string, line_count bigint, births bigint"
 
     @cached_property

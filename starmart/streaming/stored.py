@@ -20,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
 
@@ -29,11 +30,25 @@ class StoredStream:
     A subclass offers `start`, which takes source streams and returns the running queries, and
     `read`, which returns the stored result. Queries work off what has arrived and stop, unless
     `every` is an interval like `"1 minute"`, at which they then keep looking for more.
+
+    The first start fixes for good into how many `partitions` the state is divided. The default is
+    the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
+    # The landed tables whose rows `start` takes, in order, and the usual name of the folder.
+    SOURCES: tuple[str, ...]
+    TABLE: str
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        every: str | None = None,
+        partitions: int | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self._partitions = partitions
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def _table(self, name: str, schema: str, *keys: str) -> KeyedTable:
@@ -56,19 +71,22 @@ class StoredStream:
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         progress = f"{self.folder}/progress/{name}"
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _state_settings(self.spark):
+        with _state_settings(self.spark, self._partitions):
             return writer.trigger(**self._trigger).start(checkpointLocation=progress)
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     with _SETTINGS_LOCK:
+        usual_partitions = spark.conf.get(_PARTITIONS)
         unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
         try:
+            spark.conf.set(_PARTITIONS, partitions or usual_partitions)
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
             yield
         finally:
+            spark.conf.set(_PARTITIONS, usual_partitions)
             for key in unset:
                 spark.conf.unset(key)
 

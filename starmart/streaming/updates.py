@@ -44,6 +44,9 @@ def _hurricane_reports(updates: DataFrame) -> DataFrame:
 class CleanUpdates(StoredStream):
     """Every usable update exactly once, cleaned, and the unusable ones in a quarantine."""
 
+    SOURCES = ("track_updates",)
+    TABLE = "clean_updates"
+
     def start(self, updates: DataFrame) -> list[StreamingQuery]:
         """Sort the feed into the two tables."""
         return [
@@ -63,6 +66,9 @@ class CleanUpdates(StoredStream):
 class BasinDays(StoredStream):
     """Reports, storms, peak wind and late reports per basin and day of observation."""
 
+    SOURCES = ("track_updates",)
+    TABLE = "basin_days"
+
     @cached_property
     def _days(self) -> KeyedTable:
         schema = (
@@ -98,6 +104,9 @@ class BasinDays(StoredStream):
 class CategoryAlerts(StoredStream):
     """For each storm and category, the first issued report that reached that strength."""
 
+    SOURCES = ("track_updates",)
+    TABLE = "category_alerts"
+
     @cached_property
     def _alerts(self) -> KeyedTable:
         schema = (
@@ -129,6 +138,8 @@ class _StormView(StoredStream, ABC):
     touched. That is an ordinary distributed query, so no storm has to fit in one task's state.
     """
 
+    SOURCES = ("track_updates",)
+
     @property
     @abstractmethod
     def _view(self) -> KeyedTable:
@@ -169,6 +180,8 @@ class _StormView(StoredStream, ABC):
 class StormStatus(_StormView):
     """Each storm's latest standing point, with the number and peak wind of all that stand."""
 
+    TABLE = "storm_status"
+
     @cached_property
     def _view(self) -> KeyedTable:
         schema = (
@@ -198,6 +211,8 @@ class StormStatus(_StormView):
 class HurricaneSpells(_StormView):
     """Each storm's unbroken spells of hurricane-strength reports. A late one can join two."""
 
+    TABLE = "hurricane_spells"
+
     @cached_property
     def _view(self) -> KeyedTable:
         schema = (

@@ -115,19 +115,19 @@ def test_a_running_stream_picks_up_new_files(spark, table, open_stream, arrivals
 
 
 @pytest.mark.parametrize(
-    ("job", "kind", "tables"),
+    ("job", "kind"),
     [
-        ("stream_name_totals", deliveries.NameTotals, ["name_lines"]),
-        ("stream_severity_dim", deliveries.SeverityDimension, ["storm_tracks"]),
-        ("stream_storm_name_pairs", deliveries.StormNamesakes, ["name_lines", "storm_tracks"]),
-        ("stream_basin_daily", updates.BasinDays, ["track_updates"]),
-        ("stream_storm_status", updates.StormStatus, ["track_updates"]),
+        ("stream_name_totals", deliveries.NameTotals),
+        ("stream_severity_dim", deliveries.SeverityDimension),
+        ("stream_storm_name_pairs", deliveries.StormNamesakes),
+        ("stream_basin_daily", updates.BasinDays),
+        ("stream_storm_status", updates.StormStatus),
     ],
 )
 def test_a_batch_that_fails_after_storing_is_repeated_without_harm(
-    spark, awkward_dir, open_stream, monkeypatch, job, kind, tables
+    spark, awkward_dir, open_stream, monkeypatch, job, kind
 ):
-    stream, commit = open_stream(kind), KeyedTable.commit
+    stream, tables, commit = open_stream(kind), kind.SOURCES, KeyedTable.commit
     states = read_landed(spark, awkward_dir, "state_list")
     start = partial(stream.start, states=states) if "name_lines" in tables else stream.start
     backfill = partial(inbox.backfill, spark, awkward_dir, tables, stream.folder, start, 4)
