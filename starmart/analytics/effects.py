@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starmart.analytics.storms import named
 from starmart.functions.text import matches
 from starmart.operators.aggregates import exact_median
-from starmart.operators.joins import keep_listed, lookup
+from starmart.operators.bloom import keep_candidates, mark_candidates
+from starmart.operators.joins import lookup
 from starmart.quality.names import births_by
 from starmart.workspace import materialize, run_together
 
@@ -29,9 +30,21 @@ def years_around(storms: DataFrame, offsets: Iterable[int]) -> DataFrame:
     )
 
 
-def of_storm_names(births: DataFrame, storms: DataFrame) -> DataFrame:
-    """Keep the births named like one of the stored `storms`, so that a join shuffles only those."""
-    return keep_listed(births, storms.select(F.col("storm_name").alias("birth_name")))
+def pool_other_names(births: DataFrame, storms: DataFrame) -> DataFrame:
+    """Make `birth_name` null in nearly all rows in which it is no `storm_name` of `storms`.
+
+    Storm names keep their births and totals over all names stay exact, but sums by name now
+    collapse most of the table before they shuffle it.
+    """
+    borne = storms.select(F.col("storm_name").alias("birth_name"))
+    marked = mark_candidates(births, borne, ["birth_name"], "is_candidate")
+    kept_name = F.when(F.col("is_candidate"), F.col("birth_name"))
+    return marked.withColumn("birth_name", kept_name).drop("is_candidate")
+
+
+def drop_other_names(births: DataFrame, storms: DataFrame) -> DataFrame:
+    """Leave out the rows that `pool_other_names` pools, ahead of a join with the storms."""
+    return pool_other_names(births, storms).where(F.col("birth_name").isNotNull())
 
 
 def _before_and_after(value: Column, prefix: str) -> list[Column]:
@@ -128,13 +141,13 @@ def matched_controls(storms: DataFrame, yearly: DataFrame) -> DataFrame:
         lambda: materialize(named(storms).select("storm_id", "storm_name", "season"), "storms"),
         lambda: materialize(yearly.select(*NAME_YEAR, "births"), "yearly_births"),
     )
-    own_births = of_storm_names(yearly, storms)
+    own_births = drop_other_names(yearly, storms)
     treated = lookup(years_around(storms, [-1]), own_births, NAME_YEAR, "inner")
     chosen = lookup(treated, _nearest_controls(storms, yearly), ["birth_year", "births"])
     matched = pairs = materialize(chosen.withColumn("next_year", F.col("season") + 1), "controls")
     for name, births in (("storm_name", "births_after"), ("control_name", "control_after")):
         key = [name, "next_year"]
-        matched = lookup(matched, keep_listed(yearly.toDF(*key, births), pairs.select(*key)), key)
+        matched = lookup(matched, keep_candidates(yearly.toDF(*key, births), pairs, key), key)
     has_control = F.col("control_name").isNotNull()
     return matched.select(
         "storm_id",
@@ -192,7 +205,7 @@ def sound_alike_effect(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     code_years = births_by(coded, *code_year).withColumnRenamed("births", "all_alike")
     names = coded.select("sound_code", F.col("birth_name").alias("storm_name")).distinct()
 
-    own_births = of_storm_names(coded.drop("sound_code"), storms)
+    own_births = drop_other_names(coded.drop("sound_code"), storms)
     own = lookup(years_around(storms, COMPARED_YEARS), own_births, NAME_YEAR)
     own = own.withColumn("sound_code", F.soundex("storm_name"))
     summed = (

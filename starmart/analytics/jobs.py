@@ -29,7 +29,7 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _namesake_births(spark: SparkSession, data_dir: str) -> DataFrame:
     births = landed_births(spark, data_dir)
-    return namesakes.pool_other_names(births, _observations(spark, data_dir))
+    return effects.pool_other_names(births, _observations(spark, data_dir))
 
 
 def _namesake_years(spark: SparkSession, data_dir: str) -> DataFrame:

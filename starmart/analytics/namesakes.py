@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starmart.analytics.effects import NAME_YEAR, years_around
 from starmart.analytics.storms import named, strongest_by_name_and_year
 from starmart.functions.time import decade_of
-from starmart.operators.bloom import mark_candidates
 from starmart.operators.joins import lookup
 from starmart.plans.states import with_state_name
 from starmart.quality.names import births_by
@@ -23,18 +22,6 @@ SHOCK_MIN_BIRTHS = 50
 SHOCK_FACTOR = 2
 
 
-def pool_other_names(births: DataFrame, storm_names: DataFrame) -> DataFrame:
-    """Make `birth_name` null in nearly all rows in which it is no `storm_name` of `storm_names`.
-
-    Storm names keep their births and totals over all names stay exact, but sums by name now
-    collapse most of the table before they shuffle it.
-    """
-    borne = storm_names.select(F.col("storm_name").alias("birth_name"))
-    marked = mark_candidates(births, borne, ["birth_name"], "is_candidate")
-    kept_name = F.when(F.col("is_candidate"), F.col("birth_name"))
-    return marked.withColumn("birth_name", kept_name).drop("is_candidate")
-
-
 def in_hit_states(classified: DataFrame, births: DataFrame, states: DataFrame) -> DataFrame:
     """Count a storm's namesakes in each state it was observed over, that year and the next.
 

@@ -153,7 +153,7 @@ def name_reuse(storms: DataFrame) -> DataFrame:
     traced = with_earlier(
         uses,
         keys=["storm_name"],
-        block=F.col("season"),
+        block=F.struct("season", F.col("first_seen").cast("date").alias("day")),
         order=order,
         earlier_uses=sum_of(F.lit(1)),
         previous=last_of(F.struct("storm_id", "season")),

@@ -19,6 +19,7 @@ NAME_MIN_BIRTHS = 100
 ROUTE_CLUSTERS = 6
 SEED = 42
 
+_MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 250_000
 
 
@@ -37,7 +38,7 @@ def cluster_profiles(rows: DataFrame, key: str, count: int, seed: int = SEED) ->
         return stored.select(*kept, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     vectors = stored.withColumn("features", array_to_vector(F.col("profile")))
-    partitions = math.ceil(row_count / _ROWS_PER_PARTITION)
+    partitions = max(_MIN_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
     k_means = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
     model = k_means.fit(vectors.repartition(partitions, key).sortWithinPartitions(key))
     assigned = model.transform(vectors)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.storm_ids import season_of
 from starmart.functions.time import hours
-from starmart.models.fitting import clamp, feature_vector, is_held_out
-from starmart.models.wind import pressure_deficit
+from starmart.models.fitting import feature_vector, is_held_out
+from starmart.models.wind import plausible_wind, pressure_deficit
 from starmart.operators.joins import lookup
 from starmart.workspace import materialize
 
@@ -26,7 +26,7 @@ def first_days(points: DataFrame) -> DataFrame:
         F.min("observed_at").alias("first_seen"),
         (F.count("category") > 0).alias("became_hurricane"),
     )
-    wind = clamp(F.col("wind_kt"), 0, 200)
+    wind = plausible_wind()
     wind_at = F.when(wind.isNotNull(), F.col("observed_at"))
     return (
         lookup(points, outcomes, ["storm_id"])

@@ -16,6 +16,11 @@ def pressure_deficit(pressure: Column) -> Column:
     return clamp(AMBIENT_PRESSURE_MBAR - pressure, -30, 170)
 
 
+def plausible_wind() -> Column:
+    """Limit `wind_kt` to what is physical."""
+    return clamp(F.col("wind_kt"), 0, 200)
+
+
 def _features() -> Column:
     """Wind grows about as the root of the deficit, and less so at higher latitudes."""
     deficit = pressure_deficit(F.col("pressure_mbar"))
@@ -47,11 +52,11 @@ def estimate_winds(points: DataFrame) -> DataFrame:
     examples = materialize(measured, "wind_examples").withColumn("features", _features())
     lacks_wind = F.col("wind_kt").isNull()
     is_wanted = lacks_wind | is_held_out()
-    training = examples.where(~is_wanted)
+    training = examples.where(~is_wanted).withColumn("label", plausible_wind())
     if training.isEmpty():
         estimated = training.withColumn("prediction", F.lit(0.0))
     else:
-        estimated = fit_linear(training, "wind_kt").transform(examples.where(is_wanted))
+        estimated = fit_linear(training, "label").transform(examples.where(is_wanted))
     return estimated.select(
         "storm_id",
         "observed_at",

@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.bloom import keep_candidates
+from starmart.workspace import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 MAX_INLINE_RANGES = 100
 
+ROWS_PER_SALT = 20_000
+
+# Only the most frequent keys are salted, which bounds the list that is broadcast. Any other key
+# has at most 1/MAX_SALTED_KEYS of all rows.
+MAX_SALTED_KEYS = 20_000
+
 
 def is_small(table: DataFrame) -> bool:
     """Tell whether Spark's size estimate for a stored table allows it to be broadcast."""
@@ -36,11 +43,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Do a left `lookup` for raw rows, of which one key may have any share, in a stored table.
+
+    A small table is broadcast. Otherwise the keys are counted first. A frequent key's rows are
+    then spread over several tasks, by input partition so that copies part too, and its `table`
+    row is sent to each of them.
+    """
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), keys)
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias("_rows"))
+    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"))
+    hot_keys = F.broadcast(materialize(frequent.limit(MAX_SALTED_KEYS), "hot_keys"))
+    wanted = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1))
+    salts = F.least(wanted, F.lit(shuffle_partitions(rows.sparkSession)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        measured = side.join(hot_keys, key_hash == F.col("_key_hash"), "left")
+        return measured.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*keys, "_salt"]).drop("_salt")
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Keep the rows that equal a row of the stored table `listed` in all of its columns.
 
     A short list is broadcast. A long one is joined by shuffle, but only with the rows that pass
-    its Bloom filter.
+    its Bloom filter. Where a join on the same columns follows, `keep_candidates` is enough.
     """
     keys = listed.columns
     if is_small(listed):

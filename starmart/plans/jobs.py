@@ -115,9 +115,7 @@ def storm_observation_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the severity and location ids to each named observation, for drilling down."""
-    observations = _observations(spark, data_dir)
-    _, severity, location = storms.phases_and_dimensions(observations)
-    keyed = storms.with_dimension_ids(classify(observations, storms.WIND), severity, location)
+    keyed = storms.keyed_observations(_observations(spark, data_dir))
     return keyed.select(*_OBSERVATION, "storm_state_code", "severity_id", "location_id")
 
 

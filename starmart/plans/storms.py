@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.storm_ids import basin_of, cyclone_number_of
 from starmart.functions.text import clean_text, whole_number
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, salted_lookup
 from starmart.operators.keys import dense_key
 from starmart.plans.wind_scale import classify
 from starmart.sources.landing import STORM_COLUMNS
@@ -47,16 +47,19 @@ def storms_by_name_dim(tracks: DataFrame) -> DataFrame:
     )
 
 
+def _type_on_land() -> Column:
+    return F.when(F.col("storm_state_code").isNotNull(), F.col("storm_type"))
+
+
 def storm_phases(observations: DataFrame) -> DataFrame:
     """Reduce named observations to the grain of the storm fact, with each phase's highest wind.
 
     A phase is a storm's time at one category in one year, either at sea or as one type over one
     state. Both dimensions and the fact follow from the phases, so observations are shuffled once.
     """
-    type_on_land = F.when(F.col("storm_state_code").isNotNull(), F.col("storm_type"))
     return (
         classify(observations, WIND)
-        .groupBy(*SEVERITY_KEY, type_on_land.alias("storm_type"), "storm_state_code")
+        .groupBy(*SEVERITY_KEY, _type_on_land().alias("storm_type"), "storm_state_code")
         .agg(F.max(WIND).alias(WIND))
     )
 
@@ -82,15 +85,14 @@ def storms_severity_dim(phases: DataFrame) -> DataFrame:
     return dense_key(peak_winds(phases), SEVERITY_KEY, "severity_id")
 
 
-def with_dimension_ids(rows: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
-    """Attach `severity_id` and `location_id` to phases or to classified observations."""
-    graded = lookup(rows, severity.select(*SEVERITY_KEY, "severity_id"), SEVERITY_KEY)
+def _with_dimension_ids(phases: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
+    graded = lookup(phases, severity.select(*SEVERITY_KEY, "severity_id"), SEVERITY_KEY)
     return lookup(graded, location.select(*LOCATION_KEY, "location_id"), LOCATION_KEY)
 
 
 def storms_metadata_fact(phases: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
     """Link each phase to its dimension rows and number the phases in key order."""
-    linked = with_dimension_ids(phases, severity, location).select(
+    linked = _with_dimension_ids(phases, severity, location).select(
         "storm_id",
         "storm_name",
         "storm_year",
@@ -113,6 +115,15 @@ def phases_and_dimensions(observations: DataFrame) -> tuple[DataFrame, DataFrame
     return phases, severity, location
 
 
+def keyed_observations(observations: DataFrame) -> DataFrame:
+    """Attach `severity_id` and `location_id` to named observations, both from their phase."""
+    linked = _with_dimension_ids(*phases_and_dimensions(observations)).drop(WIND)
+    ids = materialize(linked.withColumnRenamed("storm_type", "phase_type"), "phase_ids")
+    in_phases = classify(observations, WIND).withColumn("phase_type", _type_on_land())
+    phase_key = [*SEVERITY_KEY, "phase_type", "storm_state_code"]
+    return salted_lookup(in_phases, ids, phase_key).drop("phase_type")
+
+
 def storm_fact_from_tracks(tracks: DataFrame) -> DataFrame:
     """Derive the storm fact from raw storm rows, through all the steps between."""
     return storms_metadata_fact(*phases_and_dimensions(storms_by_name_dim(tracks)))

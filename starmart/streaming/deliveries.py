@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.analytics.effects import NAME_YEAR, of_storm_names, years_around
+from starmart.analytics.effects import NAME_YEAR, drop_other_names, years_around
 from starmart.feeds.severity import merge_severity, severity_table
 from starmart.operators.joins import lookup
 from starmart.plans.storms import storms_by_name_dim
@@ -66,7 +66,7 @@ class NamesakeLines(StoredStream):
 
     def start(self, lines: DataFrame, storms: DataFrame, states: DataFrame) -> list[StreamingQuery]:
         """Match a stream of name lines with a stored storm summary, which each batch reads."""
-        births = of_storm_names(valid_births(lines, states), storms)
+        births = drop_other_names(valid_births(lines, states), storms)
         flagged = lookup(births, years_around(storms, [0, 1]), NAME_YEAR, "inner").select(
             "storm_id",
             "season",

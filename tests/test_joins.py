@@ -10,7 +10,15 @@ from starmart.operators.bloom import keep_candidates, mark_candidates
 from starmart.operators.polygons import with_containing_ring
 from starmart.plans.wind_scale import classify
 from starmart.sources.landing import LANDED_SCHEMAS
-from tests.support import NO_BROADCAST, final_plan, planned, rows_of, settings
+from tests.support import (
+    NO_BROADCAST,
+    NO_COALESCING,
+    final_plan,
+    largest_task_share,
+    planned,
+    rows_of,
+    settings,
+)
 
 
 def test_lookup_matches_null_with_null_and_keeps_unmatched_rows(table):
@@ -33,6 +41,18 @@ def test_lookup_in_a_fresh_aggregate_splits_a_hot_key(spark):
         assert "skew=true" in final_plan(joins.lookup(rows, rows.groupBy("k").count(), ["k"]))
 
 
+def test_salting_spreads_copies_of_a_row_and_keeps_each_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    key = F.when(F.col("id") % 2 == 1, F.col("id")).alias("k")
+    rows = spark.range(0, 8000, numPartitions=32).select(key)
+    found = spark.range(1000).select(key, F.lit("found").alias("mark")).distinct()
+    with settings(spark, {**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": 32}):
+        salted = joins.salted_lookup(rows, found, ["k"])
+        assert rows_of(salted) == rows_of(joins.lookup(rows, found, ["k"]))
+        assert largest_task_share(salted) < 0.15
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark):
     def plan(size):
         return planned(spark.range(10**9).join(joins.broadcast_if_small(spark.range(size)), "id"))

@@ -41,6 +41,7 @@ def large_scale_runs(request, spark, awkward_dir):
 
     with settings(spark, NO_BROADCAST), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_SALT", 3)
         patch.setattr(sequences, "MAX_UNSPLIT_ROWS", 0)
         patch.setattr(frame, "write", property(checked_writer))
         return check_selected_jobs(request, spark, check)
