@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_name, clean_text
-from starmart.functions.time import DAY, clock
+from starmart.functions.time import HOUR, clock
 from starmart.operators.aggregates import greatest_row
-from starmart.operators.joins import keep_listed
 from starmart.operators.sequences import Running, last_of, sum_of, with_earlier
 from starmart.plans.states import with_state_name
 from starmart.quality.names import COUNT_KEY, births_by, count_fault, key_fault
@@ -44,6 +43,11 @@ def usable_revisions(revisions: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def _years_of(usable: DataFrame) -> list[int]:
+    """Collect the birth years that revisions concern; only 9,000 years are valid."""
+    return usable.agg(F.collect_set("birth_year")).first()[0]
+
+
 class NameCountTable:
     """Stored name counts, divided by year, into which the feed is merged in any order.
 
@@ -68,7 +72,7 @@ class NameCountTable:
     def merge(self, usable: DataFrame) -> None:
         """Apply `usable_revisions`, reading and rewriting only the years that they concern."""
         decided = materialize(greatest_row(usable, COUNT_KEY, _ISSUE_ORDER), "decided_revisions")
-        years = decided.agg(F.collect_set("birth_year")).first()[0]
+        years = _years_of(decided)
         if not years:
             return
         concerned = self._stored().where(F.col("birth_year").isin(years))
@@ -112,15 +116,15 @@ def count_history(births: DataFrame, usable: DataFrame) -> DataFrame:
     """
     deciding = greatest_row(usable, [*COUNT_KEY, "issued_at"], ["revision_id"])
     revised = materialize(deciding.drop("revision_id"), "deciding_revisions")
-    keys = revised.select(*COUNT_KEY)
-    originals = keep_listed(births, keys).unionByName(keys, allowMissingColumns=True)
-    ends = births_by(originals, *COUNT_KEY).withColumn(
+    keys = revised.select(*COUNT_KEY).distinct()
+    originals = births_by(births.where(F.col("birth_year").isin(_years_of(revised))), *COUNT_KEY)
+    ends = keys.join(originals, list(COUNT_KEY), "left").withColumn(
         "stage", F.explode(F.lit([_ORIGINAL, _PRESENT]))
     )
     timeline = revised.withColumn("stage", F.lit(_REVISED)).unionByName(
         ends, allowMissingColumns=True
     )
-    unrevised = births_by(births, *COUNT_KEY).join(keys.distinct(), list(COUNT_KEY), "anti")
+    unrevised = births_by(births, *COUNT_KEY).join(keys, list(COUNT_KEY), "anti")
     return _periods(materialize(timeline, "count_timeline")).unionByName(
         unrevised.withColumn("version", F.lit(1)), allowMissingColumns=True
     )
@@ -148,5 +152,5 @@ def _periods(timeline: DataFrame) -> DataFrame:
 
 
 def _in_time_order(timeline: DataFrame, **measures: Running) -> DataFrame:
-    block = F.struct("stage", clock(F.col("issued_at"), 30 * DAY).alias("month"))
+    block = F.struct("stage", clock(F.col("issued_at"), HOUR).alias("hour"))
     return with_earlier(timeline, COUNT_KEY, block, ["issued_at"], **measures)

@@ -45,8 +45,10 @@ def fan_out_join(
     if cuts is None:
         return left.join(right, list(keys))
     left, right, tile = _cut(left, right, keys, cuts, left.columns, right.columns)
-    spread = left.repartition(shuffle_partitions(left.sparkSession), *tile)
-    return spread.join(right, tile).drop("_band", "_column")
+    # Both sides are spread, since Spark may choose to broadcast either of them.
+    tasks = shuffle_partitions(left.sparkSession)
+    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
+    return joined.drop("_band", "_column")
 
 
 def numbered_pairs(
@@ -78,7 +80,7 @@ def numbered_pairs(
     return (
         left.repartition(tasks, *tile)
         .withColumn("_rank", rank)
-        .join(reserved, tile)
+        .join(reserved.repartition(tasks, *tile), tile)
         .withColumn(name, F.col("_first_id") + F.col("_rank"))
         .drop("_band", "_column", "_rank", "_first_id")
     )

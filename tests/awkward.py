@@ -13,10 +13,10 @@ from random import Random
 LONG_NAME = "Lo" + "ng" * 700
 NAMES = [
     *("Anna", "Anne", "Ann", "Hanna", "Nana", "Bo", "B", "Ob", "Carl", "Karl", "Carol", "Robert"),
-    *("Rupert", "Ashcraft", "Pfister", "Zoë", "Zoë", "Zoe", "Zo\U0001d4b6", "Zoｅ"),
+    *("Rupert", "Ashcraft", "Pfister", "Zoë", "Zoe\u0308", "Zoe", "Zo\U0001d4b6", "Zoｅ"),
 ]
 ODD_NAMES = [
-    *("", " ", " ANNA ", "anna\t", "\tAnna", "Anna ", '"Anna"', 'An"na', "An\\na", "Anna\\"),
+    *("", " ", " ANNA ", "anna\t", "\tAnna", "Anna\u00a0", '"Anna"', 'An"na', "An\\na", "Anna\\"),
     *('"', '""', "#Anna", "null", "NULL", "\\N", "ÉVA", "UNNAMED", LONG_NAME, LONG_NAME + "a"),
 ]
 ODD_NUMBERS = [

@@ -26,7 +26,7 @@ def evaluate(table):
 
 
 def test_cleaning_trims_only_spaces_and_keeps_accents(evaluate):
-    expected = {" Ann ": "ann", "\tAnn": "\tann", "Ann ": "ann ", "ÉVA": "éva"}
+    expected = {" Ann ": "ann", "\tAnn": "\tann", "Ann\u00a0": "ann\u00a0", "ÉVA": "éva"}
     expected |= dict.fromkeys(["", "   ", None])
     assert evaluate(text.clean_name, expected) == expected
 

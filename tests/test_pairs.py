@@ -59,6 +59,13 @@ def test_the_pairs_of_one_key_are_spread_over_the_tasks(spark):
         assert largest_task_share(numbered) < 0.2
 
 
+def test_pairs_are_spread_even_if_the_left_side_is_the_one_broadcast(spark):
+    left = materialize(spark.range(20).selectExpr("id AS a", "1 AS k"), "few")
+    right = materialize(spark.range(0, 20_000, 1, 1).selectExpr("id AS b", "1 AS k"), "many")
+    joined = pairs.fan_out_join(left, right, ["k"], pairs_per_tile=1000)
+    assert largest_task_share(joined) < 0.2
+
+
 def test_points_meet_exactly_the_intervals_that_contain_them(table):
     draw = Random(3)
     points = [(draw.randrange(2), draw.randint(-70, 70)) for _ in range(150)]

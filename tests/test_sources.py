@@ -53,9 +53,9 @@ def test_states_are_written_as_one_json_array_over_several_lines(table, tmp_path
 
 
 def test_a_line_that_starts_with_a_byte_order_mark_survives_staging(spark, land):
-    data_dir = land(name_lines=[("AA.TXT", "﻿AA,F,2001,Anna,5")])
+    data_dir = land(name_lines=[("AA.TXT", "\ufeffAA,F,2001,Anna,5")])
     staged = raw_files.read_name_files(spark, raw_files.stage(spark, data_dir, "name_lines"))
-    assert rows_of(baby_names_fact(staged)) == [(0, 2001, 5, "﻿AA", "F", "anna")]
+    assert rows_of(baby_names_fact(staged)) == [(0, 2001, 5, "\ufeffAA", "F", "anna")]
 
 
 def test_name_files_are_found_by_folder_or_by_pattern(spark, tmp_path):

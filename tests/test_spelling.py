@@ -26,7 +26,7 @@ def sharing_a_pattern(table, texts: list[str]) -> set[tuple[int, int]]:
 
 
 def test_all_short_texts_share_a_pattern_exactly_if_one_edit_apart(table):
-    alphabet = "a^\ń\U0001d4b6"
+    alphabet = "a^\n\u0301\U0001d4b6"
     texts = ["".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)]
     expected = {
         (i, j) for (i, a), (j, b) in combinations(enumerate(texts), 2) if one_edit_apart(a, b)
