@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from starmart.catalog import JOBS
@@ -67,3 +70,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, purpose in listed if purpose.endswith((".", "?"))] == list(JOBS)
+
+
+def test_every_job_is_documented():
+    page = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^- \*\*`(\w+)`", page, re.MULTILINE) == list(JOBS)

@@ -204,3 +204,22 @@ def test_the_counterfactual_finds_a_planted_loss_and_invents_none(table):
     assert (hit.gained_high < 0).all()
     assert hit.births_gained.sum() == pytest.approx(-hit.births_after.sum(), rel=0.05)
     assert 0.82 <= ((spared.gained_low <= 0) & (spared.gained_high >= 0)).mean() <= 0.97
+
+
+def test_the_counterfactual_predicts_names_that_only_had_a_pretend_storm(spark, large_dir):
+    yearly = yearly_births(landed_births(spark, large_dir)).checkpoint()
+    storms = storm_summary(landed_points(spark, large_dir))
+    pretend = (
+        yearly.where("birth_year = 1980 AND pmod(xxhash64(birth_name), 2) = 0")
+        .selectExpr("birth_name AS storm_name", "1981 AS season")
+        .join(storms, "storm_name", "anti")
+    )
+    all_storms = storms.unionByName(pretend, allowMissingColumns=True)
+    found = counterfactual.births_without_storm(all_storms, yearly).where("storm_id IS NULL")
+    tested = found.toPandas()
+
+    def error(guess):
+        return root_mean_square(np.log1p(guess) - np.log1p(tested.births_after))
+
+    assert error(tested.expected_births) < error(tested.births_before)
+    assert ((tested.gained_low <= 0) & (tested.gained_high >= 0)).mean() >= 0.85
