@@ -13,7 +13,7 @@ from starmart.plans.build import build_warehouse, resume_warehouse
 from starmart.plans.warehouse import FILE_FORMATS, Warehouse
 from starmart.quality.audit import audit_warehouse, is_defect
 from starmart.session import session_builder
-from starmart.sources.raw_files import USUAL_STORM_LAYOUT, RawFiles, land
+from starmart.sources.raw_files import USUAL_STORM_LAYOUT, RawFiles, land, read_name_files
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -48,9 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the published tables")
-    warehouse.add_argument("--format", choices=FILE_FORMATS, default="csv")
 
     build = commands.add_parser("build", parents=[sources, warehouse], help=_build.__doc__)
+    build.add_argument("--format", choices=FILE_FORMATS, help="default: as last built, or csv")
     build.add_argument("--resume", action="store_true", help="finish a build that stopped")
     build.set_defaults(command=_build)
 
@@ -77,24 +77,23 @@ def _spark() -> SparkSession:
 
 
 def _sources(options: argparse.Namespace) -> RawFiles:
+    if not read_name_files(_spark(), options.names).inputFiles():
+        raise SystemExit(f"{options.names} holds no .TXT files")
     return RawFiles(options.states, options.names, options.storms, options.storm_header)
 
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_spark(), options.warehouse, options.format)
-
-
 def _build(options: argparse.Namespace) -> int:
     """Build the eight warehouse tables from raw files."""
     run = resume_warehouse if options.resume else build_warehouse
-    report = run(_sources(options), _warehouse(options))
+    report = run(_sources(options), Warehouse(_spark(), options.warehouse, options.format))
     print(f"published {len(report.published)} tables in {report.seconds:.1f} s")
     return 0
 
 
 def _audit(options: argparse.Namespace) -> int:
     """Check a warehouse's ids and foreign keys; the status is 1 if they have a defect."""
-    checks = audit_warehouse(_warehouse(options)).withColumn("is_defect", is_defect()).collect()
+    audit = audit_warehouse(Warehouse(_spark(), options.warehouse))
+    checks = audit.withColumn("is_defect", is_defect()).collect()
     for table, column, kind, rows_checked, violations, _ in checks:
         print(f"{table}.{column} ({kind}): {violations} violations in {rows_checked} rows")
     return int(any(check["is_defect"] for check in checks))

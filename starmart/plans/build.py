@@ -15,7 +15,7 @@ from starmart.plans.namesakes import storms_baby_names_fact
 from starmart.plans.states import state_ref
 from starmart.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from starmart.plans.wind_scale import wind_scale_ref
-from starmart.sources.raw_files import RawFiles, read_name_files, read_state_json, read_storm_csv
+from starmart.sources.raw_files import RawFiles, open_sources
 from starmart.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,9 @@ class BuildReport:
 
 def build_warehouse(sources: RawFiles, warehouse: Warehouse) -> BuildReport:
     """Build and publish all tables, replacing those of any earlier build."""
-    warehouse.ledger.start_run(new_build=True)
-    return _Run(sources, warehouse, tuple(TABLE_SCHEMAS)).publish_pending()
+    run = _Run(sources, warehouse, tuple(TABLE_SCHEMAS))
+    warehouse.ledger.start_run(warehouse.file_format, new_build=True)
+    return run.publish_pending()
 
 
 def resume_warehouse(sources: RawFiles, warehouse: Warehouse) -> BuildReport:
@@ -43,16 +44,20 @@ def resume_warehouse(sources: RawFiles, warehouse: Warehouse) -> BuildReport:
     pending = tuple(table for table in TABLE_SCHEMAS if table not in finished)
     if not pending:
         return BuildReport((), 0.0)
-    warehouse.ledger.start_run(new_build=False)
-    return _Run(sources, warehouse, pending).publish_pending()
+    run = _Run(sources, warehouse, pending)
+    warehouse.ledger.start_run(warehouse.file_format, new_build=False)
+    return run.publish_pending()
 
 
 class _Run:
-    """One run of a build. The state, name and storm tables are made side by side."""
+    """One run of a build. The state, name and storm tables are made side by side.
+
+    The sources are opened first, so that a mistaken path leaves the warehouse as it was.
+    """
 
     def __init__(self, sources: RawFiles, warehouse: Warehouse, pending: tuple[str, ...]) -> None:
         self.spark = warehouse.spark
-        self.sources = sources
+        self.sources = open_sources(self.spark, sources)
         self.warehouse = warehouse
         self.pending = pending
 
@@ -74,24 +79,19 @@ class _Run:
         return rows
 
     def _reference_tables(self) -> None:
-        states = self.sources.states
-        self._table("state_ref", lambda: state_ref(read_state_json(self.spark, states)))
+        self._table("state_ref", lambda: state_ref(self.sources["state_list"]))
         self._table("wind_scale_ref", lambda: wind_scale_ref(self.spark))
 
     def _named_storms(self) -> DataFrame:
         if "storms_by_name_dim" not in self.pending:
             return self.warehouse.read("storms_by_name_dim")
-        tracks = read_storm_csv(self.spark, self.sources.storms, self.sources.storm_layout)
-        return storms.storms_by_name_dim(tracks)
+        return storms.storms_by_name_dim(self.sources["storm_tracks"])
 
     def _observations(self) -> None:
         self._table("storms_by_name_dim", self._named_storms)
 
     def _names_fact(self) -> DataFrame:
-        names = self.sources.names
-        return self._table(
-            "baby_names_fact", lambda: baby_names_fact(read_name_files(self.spark, names))
-        )
+        return self._table("baby_names_fact", lambda: baby_names_fact(self.sources["name_lines"]))
 
     def _storm_fact(self) -> DataFrame:
         if _FROM_PHASES.isdisjoint(self.pending):

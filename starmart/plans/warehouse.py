@@ -61,15 +61,18 @@ DENSE_IDS = {
 
 
 class Warehouse:
-    """The tables published below one folder, as headerless CSV or, smaller and faster, Parquet."""
+    """The tables published below one folder, as headerless CSV or, smaller and faster, Parquet.
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "csv") -> None:
-        if file_format not in FILE_FORMATS:
+    Unless `file_format` is given, it is that of the folder's latest build, or else CSV.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str | None = None) -> None:
+        if file_format and file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.spark = spark
         self.folder = folder
-        self.file_format = file_format
         self.ledger = Ledger(spark, f"{folder}/_ledger")
+        self.file_format = file_format or self.ledger.file_format() or "csv"
 
     def publish(self, table: str, rows: DataFrame) -> None:
         """Replace a table's files with `rows`."""
@@ -109,28 +112,32 @@ class Warehouse:
 class Ledger:
     """A durable record of which tables of the latest build are complete.
 
-    It is a folder of empty files named `<build>.<run>.<event>`. A run puts one when it starts,
-    and one after each table that it has written whole. A new build thus voids all earlier records
-    with a single file, before it touches any table.
+    It is a folder of empty files named `<build>.<run>.<event>`. A run's first event is its file
+    format, and each further one a table that it has written whole. A new build thus voids all
+    earlier records with a single file, before it touches any table.
     """
 
-    _STARTED = "started"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
 
     def finished(self) -> dict[str, int]:
         """Map each complete table to the run, counted from 1, that published it."""
-        return {event: run for run, event in self._latest()[1] if event != self._STARTED}
+        return {event: run for run, event in self._latest()[1] if event in TABLE_SCHEMAS}
+
+    def file_format(self) -> str | None:
+        """Return the format of the latest build, if there is one."""
+        return next((event for _, event in self._latest()[1] if event in FILE_FORMATS), None)
 
-    def start_run(self, new_build: bool) -> None:
+    def start_run(self, file_format: str, new_build: bool) -> None:
         """Record the start of a new build, or of one more run of the latest build."""
         build, events = self._latest()
         if new_build or not events:
-            self._put(build + 1, 1, self._STARTED)
+            self._put(build + 1, 1, file_format)
+        elif file_format == self.file_format():
+            self._put(build, max(events)[0] + 1, file_format)
         else:
-            self._put(build, max(events)[0] + 1, self._STARTED)
+            raise ValueError(f"a build begun as {self.file_format()} cannot go on as {file_format}")
 
     def record(self, table: str) -> None:
         """Record that the current run has published `table`."""

@@ -70,14 +70,20 @@ def read_storm_csv(
     return cells.toDF(*map(str.strip, layout)).select(*USUAL_STORM_LAYOUT).toDF(*STORM_COLUMNS)
 
 
-def land(spark: SparkSession, sources: RawFiles, data_dir: str) -> None:
-    """Copy the raw files into new landed tables of states, name lines and storm rows."""
+def open_sources(spark: SparkSession, sources: RawFiles) -> dict[str, DataFrame]:
+    """Read the sources, by landed table name. A wrong path or storm header fails at once."""
     tables = {
         "state_list": read_state_json(spark, sources.states),
         "storm_tracks": read_storm_csv(spark, sources.storms, sources.storm_layout),
         "name_lines": read_name_files(spark, sources.names),
     }
-    for table, rows in tables.items():
+    tables["storm_tracks"].head()
+    return tables
+
+
+def land(spark: SparkSession, sources: RawFiles, data_dir: str) -> None:
+    """Copy the raw files into new landed tables of states, name lines and storm rows."""
+    for table, rows in open_sources(spark, sources).items():
         write_landed(rows, data_dir, table)
 
 

@@ -51,6 +51,12 @@ def test_build_resume_and_audit(sources, tmp_path, capsys):
     assert main(["audit", warehouse]) == 1
 
 
+def test_a_folder_without_name_files_is_refused(sources, tmp_path):
+    (tmp_path / "none").mkdir()
+    with pytest.raises(SystemExit, match="no .TXT files"):
+        main(["build", sources, f"--names={tmp_path / 'none'}", f"--warehouse={tmp_path / 'out'}"])
+
+
 def test_land_and_run_a_job(spark, sources, tmp_path):
     data, tables, result = (f"--{name}={tmp_path / name}" for name in ("data", "tables", "result"))
     assert main(["land", sources, data]) == 0

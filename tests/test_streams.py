@@ -12,7 +12,7 @@ from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.landing import LANDED_SCHEMAS, read_landed
 from starmart.sources.raw_files import write_storm_csv
 from starmart.streaming import deliveries, inbox, jobs, updates
-from tests.landed import STATES, at, track, update
+from tests.landed import STATES, at, line, track, update
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -151,6 +151,14 @@ def test_running_a_backfill_again_adds_nothing(spark, small_dir, tmp_path, job):
         assert_is_complete(job, getattr(jobs, job)(spark, small_dir, str(tmp_path)), small_dir)
 
 
+def test_a_job_that_is_run_again_takes_in_new_files_from_its_inbox(spark, land, tmp_path):
+    data_dir = land(name_lines=[line("Anna", 2001, 5)])
+    jobs.stream_name_totals(spark, data_dir, str(tmp_path))
+    (tmp_path / "name_totals/inbox/name_lines/late.TXT").write_text("BB,M,2001,ANNA,7\n")
+    totals = jobs.stream_name_totals(spark, data_dir, str(tmp_path))
+    assert rows_of(totals) == [(2001, "anna", 12, 2)]
+
+
 def assert_is_complete(job, result, data_dir):
     if job != "stream_severity_dim":
         assert_matches_sql(result, data_dir, definition(job))

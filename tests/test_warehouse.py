@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.definitions import defined_names, definition
@@ -63,7 +67,7 @@ def test_a_build_publishes_all_tables(spark, sources, awkward_dir, tmp_path, fil
     report = build_warehouse(sources, warehouse)
     assert report.published == tuple(TABLE_SCHEMAS)
     assert all(any((tmp_path / table).glob(f"*.{file_format}")) for table in TABLE_SCHEMAS)
-    assert_is_whole(warehouse, awkward_dir)
+    assert_is_whole(Warehouse(spark, str(tmp_path)), awkward_dir)
 
 
 def test_a_second_build_leaves_nothing_of_the_first(spark, sources, tiny_sources, tmp_path):
@@ -122,3 +126,18 @@ def test_the_audit_finds_a_lost_row_and_what_referred_to_it(spark, tiny_sources,
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="file_format"):
         Warehouse(spark, str(tmp_path), "xml")
+
+
+def test_a_build_cannot_be_resumed_in_another_format(spark, sources, tmp_path):
+    Warehouse(spark, str(tmp_path)).ledger.start_run("parquet", new_build=True)
+    with pytest.raises(ValueError, match="begun as parquet"):
+        resume_warehouse(sources, Warehouse(spark, str(tmp_path), "csv"))
+
+
+def test_a_mistaken_source_stops_a_build_before_it_writes(spark, sources, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        build_warehouse(replace(sources, storms=str(tmp_path / "missing")), warehouse)
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        build_warehouse(replace(sources, storms=sources.states), warehouse)
+    assert file_states(tmp_path) == {}
