@@ -27,7 +27,7 @@ def near_matches(storms: DataFrame, births: DataFrame) -> DataFrame:
         lambda: _with_ids(uses, "storm_name_id"),
         lambda: _with_ids(births_by(births, "birth_name"), "birth_name_id"),
     )
-    wanted = edit_patterns(storm_names, "storm_name", "storm_name_id")
+    wanted = materialize(edit_patterns(storm_names, "storm_name", "storm_name_id"), "patterns")
     offered = edit_patterns(baby_names, "birth_name", "birth_name_id")
     return (
         keep_candidates(offered, wanted, PATTERN)

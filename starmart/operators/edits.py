@@ -41,7 +41,8 @@ def _gap_hashes(half: str, row_id: str) -> tuple[Column, Column]:
     place = F.col("place")
     as_before = F.xxhash64(F.lit(half), "letter", place)
     as_after = F.xxhash64(F.lit(half), "letter", place - F.col("length") - 1)
-    whole_text = Window.partitionBy(row_id)
-    passed = F.bit_xor(as_before.bitwiseXOR(as_after)).over(whole_text.orderBy(place))
+    so_far = Window.partitionBy(row_id).orderBy(place)
+    whole_text = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passed = F.bit_xor(as_before.bitwiseXOR(as_after)).over(so_far)
     after_letter = F.bit_xor(as_after).over(whole_text).bitwiseXOR(passed)
     return after_letter.bitwiseXOR(as_before).alias(half), after_letter.alias(half)

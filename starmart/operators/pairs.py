@@ -19,7 +19,7 @@ from starmart.operators.bloom import keep_candidates
 from starmart.sources.literal import literal_table
 from starmart.workspace import materialize, shuffle_partitions
 
-PAIRS_PER_TILE = 250_000
+PAIRS_PER_TILE = 50_000
 PAIRS_PER_TASK = 8_000_000
 
 # Only the largest keys are tiled, which bounds the list that is broadcast. Any other key has at
