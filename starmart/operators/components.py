@@ -15,7 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node joins the member of its neighbourhood with the lowest hash, and the
     links are rewritten between those leaders. A new hash per pass removes a constant share of the
     nodes on average, so passes are logarithmic in number even for long chains, and each is smaller
-    than the last. Every pass is stored, which keeps plans short and survives executor loss.
+    than the last. The first two passes rank by the nodes themselves, which at once settles cliques
+    and stars around their smallest node. Every pass is stored, which keeps plans short and
+    survives executor loss.
     """
     links = materialize(links.select("a", "b"), "links")
     passes = []
@@ -32,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed > 1 else F.col(end) for end in "ab")
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("lower_end"),
