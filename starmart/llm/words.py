@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import from_binaries
+from starmart.llm.batches import bounds_of, from_binaries, ranges, scramble
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_ALPHANUMERICS = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -66,7 +69,7 @@ def code_points(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return points, np.append(0, np.flatnonzero(points == ord(" ")) + 1)
 
 
-def map_characters(points: np.ndarray, value_of, dtype: type) -> np.ndarray:
+def map_characters(points: np.ndarray, value_of: Callable[[str], int], dtype: type) -> np.ndarray:
     """Apply a function of one character to code points, calling it once per distinct one."""
     seen = np.bincount(points)
     present = np.flatnonzero(seen)
@@ -80,3 +83,25 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
+
+
+def windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """List each text's runs of `width` words as starts, lengths and bounds.
+
+    A text with fewer words, but not none, has a single shorter window.
+    """
+    counts = np.diff(bounds)
+    n_windows = np.maximum(counts - width + 1, counts > 0)
+    lengths = np.repeat(np.minimum(counts, width), n_windows)
+    return ranges(bounds[:-1], n_windows), lengths, bounds_of(n_windows)
+
+
+def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Combine the unsigned 64-bit hashes of the words in each window."""
+    hashes = np.zeros(len(starts), np.uint64)
+    running = word_hashes
+    for length in range(1, lengths.max(initial=0) + 1):
+        complete = np.flatnonzero(lengths == length)
+        hashes[complete] = running[starts[complete]]
+        running = running[:-1] * _ODD_MULTIPLIER + word_hashes[length:]
+    return scramble(hashes)
