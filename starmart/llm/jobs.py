@@ -5,12 +5,111 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import line_dedup, sharding
+from starmart.llm import (
+    decontamination,
+    fertility,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    sharding,
+    url_filter,
+)
 from starmart.llm.tables import join_by_id, one_per_id, read_table, stored
+from starmart.llm.vocabularies import Vocabulary
+from starmart.sources.literal import literal_table
 from starmart.workspace import table_folder
 
 SHARDS = 24
 
+TRAINING_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+# In plain documents every token bears loss, so that limit is the length of a sequence.
+SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=256, loss_tokens=4096)
+
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+
+# The crawl policy, as host, path and verdict. What no rule fits is allowed.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and tell where each piece lies."""
+    vocabulary = Vocabulary.load(TRAINING_VOCABULARY, tokenizer_dir)
+    return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary).drop("ids")
+
+
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Pack documents under `SEQUENCE_LIMITS`; each piece has its token ids and their checksum."""
+    examples = packing.document_examples(docs, vocabulary, END_OF_DOCUMENT)
+    return packing.pack(examples, SEQUENCE_LIMITS).select(
+        F.col("example_id").alias("doc_id"),
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Judge every document by the base rules and by the fertility bands of its language."""
+    vocabularies = [Vocabulary.load(name, tokenizer_dir) for name in FERTILITY_VOCABULARIES]
+    measured = fertility.measure(read_table(spark, sf_dir, "documents"), vocabularies)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return fertility.judge(measured, fertility.fit_bands(measured)).select(
+        "doc_id", *counts, "base_failed", "kept", "script", *fertility.MEASURES, "out_of_band"
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Infer a wrapper for each host, and extract the main text of every page with it."""
+    pages = read_table(spark, sf_dir, "pages")
+    texts = html_extraction.extract(pages, html_extraction.infer_wrappers(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    found = language_id.identify(F.col("text"), language_id.train(docs.where(~held_out)))
+    judged = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return judged.select("doc_id", "held_out", "found.*")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their five-word shingles, or are so chained."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge the URL of every page by the longest rule of the crawl policy that fits it."""
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, sf_dir, "pages"), rules)
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's words in 13-word phrases of the benchmark, and digest the items."""
+    docs, benchmark = (read_table(spark, sf_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.find_passages(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
+
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds, and digest what is left of each document."""
