@@ -31,15 +31,17 @@ _NOISY_WORDS = 20
 class Band(NamedTuple):
     """How a measure's bands are made."""
 
-    least_reach: float  # a fitted band extends at least this far from the median
+    below: float  # a fitted band reaches at least this far below the median,
+    above: float  # and this far above it
     low: float  # the bounds where too few documents are alike to fit a band
     high: float
 
 
+# Long tokens, few raw bytes and varied tokens are seldom a fault, so those sides are lenient.
 MEASURES = {
-    "chars_per_token": Band(least_reach=0.45, low=0.4, high=8.0),
-    "byte_fallback_share": Band(least_reach=0.08, low=0.0, high=0.9),
-    "token_entropy": Band(least_reach=0.09, low=0.45, high=1.0),
+    "chars_per_token": Band(below=0.3, above=2.0, low=0.4, high=8.0),
+    "byte_fallback_share": Band(below=1.0, above=0.08, low=0.0, high=0.9),
+    "token_entropy": Band(below=0.06, above=1.0, low=0.45, high=1.0),
 }
 
 
@@ -92,8 +94,12 @@ def fit_bands(measured: DataFrame, spreads: float = 5, least_documents: int = 12
 
     def band(name: str) -> Column:
         low, median, high = (F.col(name)[quartile] for quartile in range(3))
-        reach = F.greatest(spreads * (high - low) / 1.35, F.lit(MEASURES[name].least_reach))
-        return F.struct((median - reach).alias("low"), (median + reach).alias("high")).alias(name)
+        reach, least = spreads * (high - low) / 1.35, MEASURES[name]
+        return F.struct(
+            median.alias("median"),
+            F.greatest(reach, F.lit(least.below)).alias("below"),
+            F.greatest(reach, F.lit(least.above)).alias("above"),
+        ).alias(name)
 
     usable = measured.where(~_base_failed()).select("script", "lang", "n_words", *MEASURES)
     levels = F.array_distinct(F.array("lang", F.lit(None)))
@@ -122,8 +128,8 @@ def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
 
     def objection(name: str) -> Column:
         band, value = F.coalesce("bands", "wider")[name], F.col(name)
-        distance = F.abs(2 * value - band["low"] - band["high"])
-        beyond_fitted = distance > (band["high"] - band["low"]) * widening
+        deviation = (value - band["median"]) / widening
+        beyond_fitted = ~deviation.between(-band["below"], band["above"])
         beyond_wide = ~value.between(MEASURES[name].low, MEASURES[name].high)
         return F.when(F.coalesce(beyond_fitted, beyond_wide), name)
 
