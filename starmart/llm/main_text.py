@@ -19,6 +19,9 @@ _PROSE = _PARAGRAPHS | {"ul", "ol", "dl", "li", "dt", "dd"}
 # well begin or end alike, so plain paragraphs and headings need more evidence.
 _TEMPLATE_PAGES, _TEMPLATE_PAGES_FOR_PARAGRAPHS = 3, 20
 
+# Template text counts a little, since all of a host's pages may be copies of one article.
+_TEMPLATE_WEIGHT = 0.05
+
 
 def main_text(page: Term) -> str:
     """Join the article's blocks by single spaces. `page` may have been matched with a wrapper."""
@@ -74,24 +77,25 @@ def _varying(slot: Term, parent: Term) -> list[Block]:
 
 def _candidates(path: list[Term], bonus: float) -> Iterator[tuple[float, list[Term]]]:
     """Score the container at the end of `path` and those in it, by their own text per visit."""
-    container, own, inner = path[-1], 0.0, []
+    container = path[-1]
     if _tag(container) in ("article", "main") and not container.repeated:
         bonus *= 100 if _holds(container, "h1") else 3
-    waiting = list(container.children)
-    while waiting:
-        term = waiting.pop()
-        if not term.children:
-            is_template = term.pages > 1 and len(term.fixed or ()) >= len(term.blocks)
-            own += (term.chars - term.link_chars) / term.pages * (0.05 if is_template else 1)
-        elif _is_furniture(term, path[0]):
+    usual, own = container.model or container, 0.0
+    for slot in _parts(usual, path[0]):
+        is_template = slot.pages > 1 and len(slot.fixed) * slot.pages >= slot.visits
+        own += (slot.chars - slot.link_chars) * (_TEMPLATE_WEIGHT if is_template else 1)
+    yield bonus * own / usual.visits, path
+    for term in _parts(container, path[0]):
+        if term.children:
+            yield from _candidates([*path, term], bonus)
+
+
+def _parts(container: Term, page: Term) -> Iterator[Term]:
+    """Yield the slots of a container's running text, and the containers that interrupt it."""
+    for term in container.children:
+        if term.children and _is_furniture(term, page):
             continue
-        elif _flows(term):
-            waiting += term.children
-        else:
-            inner.append(term)
-    yield bonus * own * container.pages / container.visits, path
-    for term in reversed(inner):
-        yield from _candidates([*path, term], bonus)
+        yield from _parts(term, page) if term.children and _flows(term) else [term]
 
 
 def _flows(term: Term) -> bool:

@@ -39,8 +39,9 @@ class Term:
         "fixed",  # for a slot, the hashes of the blocks that all those pages had
         "children",
         "blocks",  # for a slot of a single page, its text
+        "model",  # for a term of a single page, the wrapper's term that it matched
     )
-    _STORED = __slots__[:-2]
+    _STORED = __slots__[:-3]
 
     def __init__(self, symbol: str, children: list[Term], block: Block | None = None) -> None:
         self.symbol = self.opening = symbol
@@ -53,6 +54,7 @@ class Term:
         self.chars, self.link_chars = (len(block.text), block.link_chars) if block else (0, 0)
         self.fixed: list[int] | None = None
         self.children, self.blocks = children, [block] if block else []
+        self.model: Term | None = None
 
     def __str__(self) -> str:
         inner = " ".join(map(str, self.children))
@@ -149,6 +151,7 @@ def generalize(wrapper: Term, sample: Term, same_page: bool = False) -> None:
 
 def match(page: Term, wrapper: Term) -> None:
     """Give the terms of `page` what the wrapper knows about them. Unknown ones keep their own."""
+    page.model = wrapper
     page.repeated |= wrapper.repeated
     page.pages, page.visits, page.fixed = wrapper.pages, wrapper.visits, wrapper.fixed
     page.chars, page.link_chars = wrapper.chars, wrapper.link_chars
