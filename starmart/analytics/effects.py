@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from starmart.analytics.storms import named
 from starmart.functions.text import matches
 from starmart.operators.aggregates import exact_median
-from starmart.operators.bloom import keep_candidates, mark_candidates
-from starmart.operators.joins import lookup
+from starmart.operators.joins import distinct_keys, is_small, keep_candidates, lookup
 from starmart.quality.names import births_by
 from starmart.workspace import materialize, run_together
 
@@ -31,23 +30,25 @@ def years_around(storms: DataFrame, offsets: Iterable[int]) -> DataFrame:
 
 
 def pool_other_names(births: DataFrame, storms: DataFrame) -> DataFrame:
-    """Make `birth_name` null in nearly all rows in which it is no `storm_name` of `storms`.
+    """Make `birth_name` null where no storm has it, if the storm names are few enough to broadcast.
 
     Storm names keep their births and totals over all names stay exact, but sums by name now
     collapse most of the table before they shuffle it.
     """
-    borne = storms.select(F.col("storm_name").alias("birth_name"))
-    marked = mark_candidates(births, borne, ["birth_name"], "is_candidate")
-    kept_name = F.when(F.col("is_candidate"), F.col("birth_name"))
-    return marked.withColumn("birth_name", kept_name).drop("is_candidate")
+    borne = distinct_keys(storms, ["storm_name"])
+    if not is_small(borne):
+        return births
+    matched = births.join(F.broadcast(borne), F.col("birth_name") == F.col("storm_name"), "left")
+    return matched.withColumn("birth_name", F.col("storm_name")).drop("storm_name")
 
 
 def drop_other_names(births: DataFrame, storms: DataFrame) -> DataFrame:
     """Leave out the rows that `pool_other_names` pools, ahead of a join with the storms."""
-    return pool_other_names(births, storms).where(F.col("birth_name").isNotNull())
+    borne = storms.select(F.col("storm_name").alias("birth_name"))
+    return keep_candidates(births, borne, ["birth_name"])
 
 
-def _before_and_after(value: Column, prefix: str) -> list[Column]:
+def before_and_after(value: Column, prefix: str) -> list[Column]:
     """Sum `value` over the years before the season and over those after; nothing sums to 0."""
     periods = {"before": F.col("year_offset") < 0, "after": F.col("year_offset") > 0}
     return [
@@ -69,8 +70,8 @@ def name_effect(storms: DataFrame, yearly: DataFrame) -> DataFrame:
         _with_popularity(years_around(storms, COMPARED_YEARS), yearly)
         .groupBy("storm_id", "storm_name", "season", "peak_category", "states_hit")
         .agg(
-            *_before_and_after(F.col("births"), "births"),
-            *_before_and_after(F.col("all_births"), "all"),
+            *before_and_after(F.col("births"), "births"),
+            *before_and_after(F.col("all_births"), "all"),
         )
     )
     before = F.try_divide("births_before", "all_before")
@@ -107,8 +108,8 @@ def hit_state_contrast(storms: DataFrame, births: DataFrame) -> DataFrame:
         lookup(storm_years, by_state, NAME_YEAR)
         .groupBy("storm_id", "storm_name")
         .agg(
-            *_before_and_after(F.when(was_hit, F.col("births")), "hit"),
-            *_before_and_after(F.when(~was_hit, F.col("births")), "other"),
+            *before_and_after(F.when(was_hit, F.col("births")), "hit"),
+            *before_and_after(F.when(~was_hit, F.col("births")), "other"),
         )
     )
     changes = [F.try_divide(f"{side}_after", f"{side}_before") for side in ("hit", "other")]
@@ -211,7 +212,7 @@ def sound_alike_effect(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     summed = (
         lookup(own, code_years, code_year)
         .groupBy("storm_id", "storm_name", "sound_code")
-        .agg(*_before_and_after(F.col("all_alike") - F.zeroifnull("births"), "alike"))
+        .agg(*before_and_after(F.col("all_alike") - F.zeroifnull("births"), "alike"))
     )
     counted = lookup(summed, names.groupBy("sound_code").count(), ["sound_code"])
     counted = lookup(counted, names.withColumn("itself", F.lit(1)), ["sound_code", "storm_name"])

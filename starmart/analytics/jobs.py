@@ -4,23 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics import effects, estimates, names, namesakes, spelling, storms, tracks
+from starmart.analytics import (
+    crossings,
+    effects,
+    estimates,
+    names,
+    namesakes,
+    placebos,
+    spelling,
+    storms,
+    tracks,
+)
 from starmart.plans.names import parse_name_lines
 from starmart.plans.storms import WIND, storm_phases, storms_by_name_dim
 from starmart.plans.wind_scale import classify
-from starmart.quality.names import landed_births
-from starmart.quality.storms import landed_points
+from starmart.quality.names import base_births
+from starmart.quality.storms import base_points
 from starmart.sources.landing import read_landed
 from starmart.sources.parquet import store
 from starmart.workspace import table_folder
 
 
 def _storms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storms.storm_summary(landed_points(spark, data_dir))
+    return storms.storm_summary(base_points(spark, data_dir))
 
 
 def _yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return names.yearly_births(landed_births(spark, data_dir))
+    return names.yearly_births(base_births(spark, data_dir))
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +38,7 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _namesake_births(spark: SparkSession, data_dir: str) -> DataFrame:
-    births = landed_births(spark, data_dir)
+    births = base_births(spark, data_dir)
     return effects.pool_other_names(births, _observations(spark, data_dir))
 
 
@@ -51,17 +61,17 @@ def storm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each basin's seasons by storms, hurricanes, landfalls and cyclone energy."""
-    return storms.season_summary(landed_points(spark, data_dir))
+    return storms.season_summary(base_points(spark, data_dir))
 
 
 def state_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate how many storms reached each state at each hurricane category."""
-    return storms.state_category_pivot(landed_points(spark, data_dir), _states(spark, data_dir))
+    return storms.state_category_pivot(base_points(spark, data_dir), _states(spark, data_dir))
 
 
 def state_damage_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each hurricane's strength over each state, with the damage the wind scale expects."""
-    return storms.damage_outlook(landed_points(spark, data_dir), _states(spark, data_dir))
+    return storms.damage_outlook(base_points(spark, data_dir), _states(spark, data_dir))
 
 
 def concurrent_storms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,62 +86,68 @@ def storm_name_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_state_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each storm's passages over states, with times, strength and whether it came by sea."""
-    return tracks.state_passages(landed_points(spark, data_dir))
+    return tracks.state_passages(base_points(spark, data_dir))
+
+
+def storm_path_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay each storm's path over the borders, finding also the states crossed between reports."""
+    borders = read_landed(spark, data_dir, "state_borders")
+    return crossings.path_crossings(base_points(spark, data_dir), borders)
 
 
 def storm_track_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far and how fast each storm travelled, and how long it stayed over land."""
-    return tracks.track_motion(landed_points(spark, data_dir))
+    return tracks.track_motion(base_points(spark, data_dir))
 
 
 def storm_track_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate the six-hourly reports that were lost from gaps of up to a day in a track."""
-    return tracks.gap_fill(landed_points(spark, data_dir))
+    return tracks.gap_fill(base_points(spark, data_dir))
 
 
 def rapid_intensification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the moments at which a storm's wind had risen by 30 knots or more within a day."""
-    return tracks.rapid_intensification(landed_points(spark, data_dir))
+    return tracks.rapid_intensification(base_points(spark, data_dir))
 
 
 def landfall_chance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the chance that a storm at sea reaches a state within twenty reports."""
-    return tracks.landfall_chances(landed_points(spark, data_dir))
+    return tracks.landfall_chances(base_points(spark, data_dir))
 
 
 def national_name_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every name's national births, share and rank per year and gender, and last year's."""
-    return names.national_trends(landed_births(spark, data_dir))
+    return names.national_trends(base_births(spark, data_dir))
 
 
 def top_names_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five most given names for each state, year and gender."""
-    return names.top_names(landed_births(spark, data_dir), _states(spark, data_dir))
+    return names.top_names(base_births(spark, data_dir), _states(spark, data_dir))
 
 
 def name_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each name's first, peak and last year, longest run, spread and gender split."""
-    return names.lifecycles(landed_births(spark, data_dir))
+    return names.lifecycles(base_births(spark, data_dir))
 
 
 def name_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how concentrated or varied naming is in each state and year."""
-    return names.diversity(landed_births(spark, data_dir))
+    return names.diversity(base_births(spark, data_dir))
 
 
 def state_naming_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which states name their babies alike in each decade, to choose fair comparisons."""
-    return names.state_similarity(landed_births(spark, data_dir), _states(spark, data_dir))
+    return names.state_similarity(base_births(spark, data_dir), _states(spark, data_dir))
 
 
 def name_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group baby names into families of spelling variants."""
-    return spelling.spelling_groups(landed_births(spark, data_dir))
+    return spelling.spelling_groups(base_births(spark, data_dir))
 
 
 def storm_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the baby names one letter away from a storm's, which the exact name join misses."""
-    return spelling.near_matches(_storms(spark, data_dir), landed_births(spark, data_dir))
+    return spelling.near_matches(_storms(spark, data_dir), base_births(spark, data_dir))
 
 
 def storm_name_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +162,11 @@ def storm_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.effect_by_category(effect)
 
 
+def storm_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each storm's effect against chance, among similarly popular names that no storm bore."""
+    return placebos.effect_significance(_storms(spark, data_dir), _yearly(spark, data_dir))
+
+
 def storm_hit_state_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the change in a storm's namesakes in the states it hit with all other states."""
     return effects.hit_state_contrast(_storms(spark, data_dir), _namesake_births(spark, data_dir))
@@ -188,7 +209,7 @@ def name_debuts_after_storm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the name join keeps and loses: names of storms, of babies, and of both."""
-    return namesakes.match_coverage(_observations(spark, data_dir), landed_births(spark, data_dir))
+    return namesakes.match_coverage(_observations(spark, data_dir), base_births(spark, data_dir))
 
 
 def latest_storm_before_birth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,14 +226,14 @@ def approx_distinct_names(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the different names per state and decade, from stored sketches that roll up."""
-    sketches = estimates.name_sketches(landed_births(spark, data_dir))
+    sketches = estimates.name_sketches(base_births(spark, data_dir))
     stored = store(sketches, table_folder(spark, "name_sketches", output_dir))
     return estimates.roll_up_sketches(stored)
 
 
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of name popularity per year and gender."""
-    return estimates.popularity_quantiles(landed_births(spark, data_dir))
+    return estimates.popularity_quantiles(base_births(spark, data_dir))
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,4 +249,4 @@ def approx_name_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def births_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable weighted sample of name counts that covers every state and decade."""
-    return estimates.stratified_sample(landed_births(spark, data_dir))
+    return estimates.stratified_sample(base_births(spark, data_dir))

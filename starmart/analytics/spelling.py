@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.storms import named
-from starmart.operators.bloom import keep_candidates
 from starmart.operators.components import connected_components
 from starmart.operators.edits import PATTERN, edit_patterns
-from starmart.operators.joins import lookup
+from starmart.operators.joins import keep_candidates, lookup
 from starmart.quality.names import births_by
 from starmart.workspace import materialize, run_together
 

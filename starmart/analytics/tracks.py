@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import array_literal
@@ -57,7 +57,7 @@ def state_passages(points: DataFrame) -> DataFrame:
     )
 
 
-def _legs(points: DataFrame, *further: str) -> DataFrame:
+def track_legs(points: DataFrame, *further: str) -> DataFrame:
     """Give each point but a storm's first the point before it, as a struct `start`."""
     fix = ("observed_at", "latitude", "longitude", *further)
     stepped = _along_track(points.select("storm_id", *fix), start=last_of(F.struct(*fix)))
@@ -67,7 +67,7 @@ def _legs(points: DataFrame, *further: str) -> DataFrame:
 def track_motion(points: DataFrame) -> DataFrame:
     """Measure each storm's distance, speed and time over land from the legs between its points."""
     start = F.col("start")
-    legs = _legs(points, "storm_state_code").select(
+    legs = track_legs(points, "storm_state_code").select(
         "storm_id",
         great_circle_km(start, F.struct("latitude", "longitude")).alias("km"),
         seconds_between(start["observed_at"], F.col("observed_at")).alias("seconds"),
@@ -91,7 +91,7 @@ def gap_fill(points: DataFrame, longest_gap_hours: int = LONGEST_FILLED_GAP_HOUR
     start = F.col("start")
     began, ended = clock(start["observed_at"]), clock(F.col("observed_at"))
     first, last = F.floor(began / REPORT_INTERVAL) + 1, F.ceil(ended / REPORT_INTERVAL) - 1
-    gaps = _legs(points, "wind_kt").where(
+    gaps = track_legs(points, "wind_kt").where(
         (first <= last) & (ended - began <= longest_gap_hours * HOUR)
     )
     elapsed = F.col("report") * REPORT_INTERVAL - began

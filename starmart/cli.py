@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from starmart import catalog
+from starmart.feeds.archive import archive_storm_rows
+from starmart.plans.backfill import add_storms
 from starmart.plans.build import build_warehouse, resume_warehouse
-from starmart.plans.warehouse import FILE_FORMATS, Warehouse
+from starmart.plans.warehouse import FILE_FORMATS, UnfinishedBuild, Warehouse
 from starmart.quality.audit import audit_warehouse, is_defect
 from starmart.session import session_builder
-from starmart.sources.raw_files import USUAL_STORM_LAYOUT, RawFiles, land, read_name_files
+from starmart.sources.landing import read_landed
+from starmart.sources.raw_files import RawFiles, land, read_name_files
+from starmart.streaming.launch import STREAM_KINDS, follow
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -24,7 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"{options.job} keeps no tables of its own; use --result to save its rows")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except UnfinishedBuild as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,10 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--names", required=True, help="folder or pattern of the name files")
     sources.add_argument("--storms", required=True, help="file, folder or pattern of storm CSV")
     sources.add_argument(
-        "--storm-header",
-        type=lambda line: line.split(","),
-        default=USUAL_STORM_LAYOUT,
-        help="the storm files' first line, if they have more columns or another order",
+        "--further-columns", action="store_true", help="keep the storm files' unusual columns"
     )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the published tables")
@@ -57,6 +61,19 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", parents=[warehouse], help=_audit.__doc__)
     audit.set_defaults(command=_audit)
 
+    backfill = commands.add_parser("backfill", parents=[warehouse], help=_backfill.__doc__)
+    backfill.add_argument("--data", required=True, help="folder of the archive and the borders")
+    backfill.add_argument("--load", default="track_archive", help="each name is taken in once")
+    backfill.set_defaults(command=_backfill)
+
+    following = commands.add_parser("follow", help=_follow.__doc__)
+    following.add_argument("stream", choices=STREAM_KINDS)
+    following.add_argument("--inbox", required=True, help="folder with a subfolder per source")
+    following.add_argument("--data", required=True, help="folder of the tables to look up in")
+    following.add_argument("--tables", required=True, help="folder for results and progress")
+    following.add_argument("--every", help="keep looking at an interval like '1 minute'")
+    following.set_defaults(command=_follow)
+
     landing = commands.add_parser("land", parents=[sources], help=_land.__doc__)
     landing.add_argument("--data", required=True, help="folder for the landed tables")
     landing.set_defaults(command=_land)
@@ -79,7 +96,7 @@ def _spark() -> SparkSession:
 def _sources(options: argparse.Namespace) -> RawFiles:
     if not read_name_files(_spark(), options.names).inputFiles():
         raise SystemExit(f"{options.names} holds no .TXT files")
-    return RawFiles(options.states, options.names, options.storms, options.storm_header)
+    return RawFiles(options.states, options.names, options.storms, options.further_columns)
 
 
 def _build(options: argparse.Namespace) -> int:
@@ -99,6 +116,23 @@ def _audit(options: argparse.Namespace) -> int:
     return int(any(check["is_defect"] for check in checks))
 
 
+def _backfill(options: argparse.Namespace) -> int:
+    """Add the storms of the track archive to a warehouse, all or nothing, keeping every id."""
+    archive = [read_landed(_spark(), options.data, t) for t in ("track_archive_lines", "state_borders")]
+    warehouse = Warehouse(_spark(), options.warehouse)
+    added = add_storms(warehouse, archive_storm_rows(*archive), options.load)
+    print(f"added {options.load}" if added else f"{options.load} was added before")
+    return 0
+
+
+def _follow(options: argparse.Namespace) -> int:
+    """Keep a stream's tables current from the files that arrive in an inbox."""
+    stream = STREAM_KINDS[options.stream](_spark(), options.tables, options.every)
+    for query in follow(stream, options.inbox, options.data):
+        query.awaitTermination()
+    return 0
+
+
 def _land(options: argparse.Namespace) -> int:
     """Copy raw files, unchanged, into the Parquet tables that jobs read."""
     land(_spark(), _sources(options), options.data)

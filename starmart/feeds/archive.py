@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from starmart.functions.storm_ids import is_storm_id
 from starmart.functions.text import clean_text, comma_fields, matches
 from starmart.operators.polygons import with_containing_ring
 from starmart.operators.sequences import last_of, with_earlier
-from starmart.quality.storms import track_points
+from starmart.quality.storms import essential_cells, track_points
 
 HEADER_FIELDS = ("storm_id", "storm_name", "associated_records")
 OBSERVATION_FIELDS = (
@@ -48,6 +51,18 @@ def flatten_archive(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
     return flat.withColumn("storm_date", F.regexp_replace("storm_date", "(....)(..)", "$1-$2-"))
 
 
+def archive_storm_rows(lines: DataFrame, borders: DataFrame) -> DataFrame:
+    """Present all observations as raw storm rows. The usable ones get the state beneath them."""
+    cells = essential_cells()
+    usable = reduce(and_, [cell.isNotNull() for cell in cells.values()])
+    positions = flatten_archive(lines).select(
+        F.struct(*HEADER_FIELDS, *OBSERVATION_FIELDS).alias("row"),
+        *[F.when(usable, cells[axis]).alias(axis) for axis in ("latitude", "longitude")],
+    )
+    located = with_containing_ring(positions, borders, "state_code", "storm_state_code")
+    return located.select("row.*", "storm_state_code")
+
+
 def archive_points(lines: DataFrame, borders: DataFrame, states: DataFrame) -> DataFrame:
     """Validate the archive like the storm CSV. It names no states, so they follow from borders."""
     uncoded = flatten_archive(lines).withColumn("storm_state_code", F.lit(None).cast("string"))

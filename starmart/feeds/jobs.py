@@ -102,7 +102,8 @@ def severity_dim_upsert(
     observations = storms.storms_by_name_dim(read_landed(spark, data_dir, "storm_tracks"))
     usable = track_updates.usable_updates(read_landed(spark, data_dir, "track_updates"))
     table = severity.severity_table(spark, table_folder(spark, "updated_severity", output_dir))
-    table.replace(storms.storms_severity_dim(classify(observations, storms.WIND)))
+    dimension = storms.storms_severity_dim(classify(observations, storms.WIND))
+    table.replace(dimension, next_id=dimension.count())
     first_new_id = severity.merge_severity(table, severity.reported_observations(usable))
     return table.read().withColumn("is_new", F.col("severity_id") >= first_new_id)
 

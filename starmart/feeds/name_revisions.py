@@ -11,6 +11,7 @@ from starmart.operators.aggregates import greatest_row
 from starmart.operators.sequences import Running, last_of, sum_of, with_earlier
 from starmart.plans.states import with_state_name
 from starmart.quality.names import COUNT_KEY, births_by, count_fault, key_fault
+from starmart.sources import folders
 from starmart.sources.parquet import store_divided
 from starmart.workspace import materialize
 
@@ -53,6 +54,9 @@ class NameCountTable:
 
     A key remembers the revision that decided it, even a delete, so an older revision that arrives
     in a later merge changes nothing, and a merge can safely be run again.
+
+    A load or merge writes its years to a new folder and then puts a marker. Each year is read from
+    the latest marked folder that has it, so a merge that stops midway changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -67,7 +71,7 @@ class NameCountTable:
             F.lit(None).cast("timestamp_ntz").alias("issued_at"),
             F.lit(None).cast("bigint").alias("revision_id"),
         )
-        store_divided(never_revised, self._path, "birth_year")
+        self._commit(never_revised, "load")
 
     def merge(self, usable: DataFrame) -> None:
         """Apply `usable_revisions`, reading and rewriting only the years that they concern."""
@@ -77,15 +81,32 @@ class NameCountTable:
             return
         concerned = self._stored().where(F.col("birth_year").isin(years))
         merged = greatest_row(concerned.unionByName(decided), COUNT_KEY, _ISSUE_ORDER)
-        store_divided(merged, self._path, "birth_year", keep_others=True)
+        self._commit(merged, "merge")
 
     def read(self) -> DataFrame:
         """Return the standing counts, each with the id of the revision that decided it, if any."""
         standing = self._stored().where(F.col("births").isNotNull())
         return standing.select(*COUNT_KEY, "births", "revision_id")
 
+    def _versions(self) -> list[str]:
+        return folders.list_names(self._spark, f"{self._path}/_commits")
+
+    def _commit(self, rows: DataFrame, kind: str) -> None:
+        version = f"{len(self._versions()):09d}-{kind}"
+        store_divided(rows, f"{self._path}/version={version}", "birth_year")
+        folders.put_marker(self._spark, f"{self._path}/_commits/{version}")
+
     def _stored(self) -> DataFrame:
-        return self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)
+        years = {}
+        for version in reversed(self._versions()):
+            folder = f"{self._path}/version={version}"
+            for name in folders.list_names(self._spark, folder):
+                if name.startswith("birth_year="):
+                    years.setdefault(name, f"{folder}/{name}")
+            if version.endswith("load"):
+                break
+        reader = self._spark.read.schema(_STORED_SCHEMA).option("basePath", self._path)
+        return reader.parquet(*years.values()).drop("version")
 
 
 def revision_impact(births: DataFrame, usable: DataFrame) -> DataFrame:
@@ -117,14 +138,15 @@ def count_history(births: DataFrame, usable: DataFrame) -> DataFrame:
     deciding = greatest_row(usable, [*COUNT_KEY, "issued_at"], ["revision_id"])
     revised = materialize(deciding.drop("revision_id"), "deciding_revisions")
     keys = revised.select(*COUNT_KEY).distinct()
-    originals = births_by(births.where(F.col("birth_year").isin(_years_of(revised))), *COUNT_KEY)
+    counts = materialize(births_by(births, *COUNT_KEY), "name_counts")
+    originals = counts.where(F.col("birth_year").isin(_years_of(revised)))
     ends = keys.join(originals, list(COUNT_KEY), "left").withColumn(
         "stage", F.explode(F.lit([_ORIGINAL, _PRESENT]))
     )
     timeline = revised.withColumn("stage", F.lit(_REVISED)).unionByName(
         ends, allowMissingColumns=True
     )
-    unrevised = births_by(births, *COUNT_KEY).join(keys, list(COUNT_KEY), "anti")
+    unrevised = counts.join(keys, list(COUNT_KEY), "anti")
     return _periods(materialize(timeline, "count_timeline")).unionByName(
         unrevised.withColumn("version", F.lit(1)), allowMissingColumns=True
     )

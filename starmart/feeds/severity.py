@@ -12,7 +12,7 @@ from starmart.plans.storms import SEVERITY_KEY, WIND, peak_winds
 from starmart.plans.warehouse import TABLE_SCHEMAS
 from starmart.plans.wind_scale import classify
 from starmart.sources.keyed_table import KeyedTable
-from starmart.workspace import materialize, run_together
+from starmart.workspace import materialize
 
 
 def severity_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,18 +34,14 @@ def merge_severity(table: KeyedTable, observations: DataFrame, version: int | No
     A known key keeps its id and takes the higher wind. New keys take the next ids, in key order.
     Only rows that change are written, so merging the same observations again writes none.
     """
-
-    def compare() -> DataFrame:
-        peaks = materialize(peak_winds(classify(observations, WIND)), "peak_winds")
-        known = table.read(among=peaks.select(*SEVERITY_KEY)).withColumnRenamed(WIND, "stored_wind")
-        return materialize(lookup(peaks, known, SEVERITY_KEY), "severity_changes")
-
-    compared, last_id = run_together(table.spark, compare, lambda: table.highest("severity_id"))
-    next_id = 0 if last_id is None else last_id + 1
+    peaks = materialize(peak_winds(classify(observations, WIND)), "peak_winds")
+    known = table.read(among=peaks.select(*SEVERITY_KEY)).withColumnRenamed(WIND, "stored_wind")
+    compared = materialize(lookup(peaks, known, SEVERITY_KEY), "severity_changes")
+    next_id = table.next_id()
     is_known = F.col("severity_id").isNotNull()
     is_stronger = ~F.greatest(WIND, "stored_wind").eqNullSafe(F.col("stored_wind"))
     raised = compared.where(is_known & is_stronger).drop("stored_wind")
     unknown = compared.where(~is_known).select(*SEVERITY_KEY, WIND)
     added = dense_key(unknown, SEVERITY_KEY, "severity_id", start=next_id)
-    table.commit(added.unionByName(raised), version=version)
+    table.commit(added.unionByName(raised), version=version, next_id=next_id + added.count())
     return next_id

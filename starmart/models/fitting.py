@@ -32,6 +32,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def fit_linear(training: DataFrame, label: str) -> LinearRegressionModel:
+def fit_linear(training: DataFrame, label: str, weight: str = "") -> LinearRegressionModel:
     """Fit `label` to `features` by least squares, summing the normal equations in one pass."""
-    return LinearRegression(labelCol=label, solver="normal", regParam=_RIDGE).fit(training)
+    regression = LinearRegression(labelCol=label, weightCol=weight, solver="normal", regParam=_RIDGE)
+    return regression.fit(training)

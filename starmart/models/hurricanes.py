@@ -13,7 +13,7 @@ from starmart.functions.storm_ids import season_of
 from starmart.functions.time import hours
 from starmart.models.fitting import feature_vector, is_held_out
 from starmart.models.wind import plausible_wind, pressure_deficit
-from starmart.operators.joins import lookup
+from starmart.operators.joins import salted_lookup
 from starmart.workspace import materialize
 
 EVIDENCE_HOURS = 24
@@ -29,7 +29,7 @@ def first_days(points: DataFrame) -> DataFrame:
     wind = plausible_wind()
     wind_at = F.when(wind.isNotNull(), F.col("observed_at"))
     return (
-        lookup(points, outcomes, ["storm_id"])
+        salted_lookup(points, materialize(outcomes, "outcomes"), ["storm_id"])
         .where(F.col("observed_at") <= F.col("first_seen") + hours(EVIDENCE_HOURS))
         .groupBy(*outcomes.columns)
         .agg(

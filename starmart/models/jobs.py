@@ -6,34 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics.names import yearly_births
 from starmart.analytics.storms import storm_summary
-from starmart.models import clusters, counterfactual, forecast, hurricanes, panel, wind
-from starmart.quality.names import landed_births
-from starmart.quality.storms import landed_points
+from starmart.models import clusters, counterfactual, forecast, hurricanes, panel, positions, wind
+from starmart.quality.names import base_births
+from starmart.quality.storms import base_points
 
 
 def _storms_and_yearly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    storms = storm_summary(landed_points(spark, data_dir))
-    return storms, yearly_births(landed_births(spark, data_dir))
+    storms = storm_summary(base_points(spark, data_dir))
+    return storms, yearly_births(base_births(spark, data_dir))
 
 
 def wind_from_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn wind from pressure and position, so that more observations can be classified."""
-    return wind.estimate_winds(landed_points(spark, data_dir))
+    return wind.estimate_winds(base_points(spark, data_dir))
 
 
 def hurricane_early_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from a storm's first day whether it will become a hurricane."""
-    return hurricanes.hurricane_chances(landed_points(spark, data_dir))
+    return hurricanes.hurricane_chances(base_points(spark, data_dir))
+
+
+def storm_position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past tracks where a storm will be a day later, tested on held-out seasons."""
+    return positions.forecast_positions(base_points(spark, data_dir))
 
 
 def storm_track_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster storms into families of similar routes, by where they began and ended."""
-    return clusters.route_clusters(landed_points(spark, data_dir))
+    return clusters.route_clusters(base_points(spark, data_dir))
 
 
 def name_trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster names by their popularity over the decades, to find those that moved together."""
-    return clusters.name_trend_clusters(landed_births(spark, data_dir))
+    return clusters.name_trend_clusters(base_births(spark, data_dir))
 
 
 def name_births_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,53 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.effects import NAME_YEAR
 from starmart.analytics.storms import strongest_by_name_and_year
-from starmart.functions.arrays import by_index
-from starmart.operators.gram import gram_matrices
 from starmart.plans.wind_scale import MAJOR_CATEGORY
+from starmart.quality.names import LAST_YEAR
 from starmart.sources.literal import literal_table
 from starmart.workspace import materialize
 
 EXPOSURES = ("below_hurricane", "hurricane", "major")
 
-# Positions in the matrices of cross products: the exposures, the outcome, then the years.
+# The terms are the exposures and then the outcome.
 _OUTCOME = len(EXPOSURES)
-_FIRST_YEAR = _OUTCOME + 1
+_TERMS = range(_OUTCOME + 1)
+
+# The error of the effects is about the square of this share, which is left of the residuals.
+_TOLERANCE = 1e-7
 
 
 def exposure_effects(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     """Regress log births on last year's storm exposure, with fixed effects for names and years.
 
-    There are too many names for a column each, so every name's mean is subtracted instead, which
-    by the Frisch-Waugh-Lovell theorem gives the same fit. Spark sums the cross products that
-    remain, and only those, one per two years, are collected. The solution is exact, not iterated.
-    An effect that the data do not determine is null.
+    By the Frisch-Waugh-Lovell theorem, it is enough to clear each term of both kinds of effect. A
+    name's mean is simply subtracted. The year effects are found by conjugate gradients, each step
+    being a distributed sum, so the driver holds only a few numbers per year. An effect that the
+    data do not determine is null.
     """
-    observations = materialize(_observations(storms, yearly), "panel")
-    cells = observations.groupBy("birth_year", "exposure").agg(F.count("*"), F.sum("outcome"))
-    cells = cells.collect()
-    years = sorted({cell["birth_year"] for cell in cells})
-    positions = {year: position for position, year in enumerate(years, _FIRST_YEAR)}
-
-    plain = np.zeros((_FIRST_YEAR + len(years),) * 2)
-    for year, exposure, count, outcome in cells:
-        terms = [positions[year]] if exposure is None else [positions[year], exposure]
-        plain[np.ix_(terms, terms)] += count
-        plain[terms, _OUTCOME] += outcome
-    of_means = gram_matrices(_name_vectors(observations, positions)).toPandas()
-    demeaned = plain.copy()
-    demeaned[of_means["i"], of_means["j"]] -= of_means["product"]
-
-    counts = plain.diagonal()
-    effects = _solve(demeaned, counts)
+    raw = [*(F.col("exposure").eqNullSafe(n).cast("int") for n in range(_OUTCOME)), F.col("outcome")]
+    terms = F.array(*[term - F.avg(term).over(Window.partitionBy("birth_name")) for term in raw])
+    panel = materialize(_observations(storms, yearly).withColumn("terms", terms), "panel")
+    spans = panel.groupBy("birth_name").agg(F.sort_array(F.collect_list("birth_year")).alias("years"))
+    spans = materialize(spans.groupBy("years").count(), "name_years")
+
+    term = F.col("terms")
+    by_year = panel.groupBy("birth_year").agg(
+        F.count("*"),
+        F.array(*[F.sum(exposed) for exposed in raw[:_OUTCOME]]),
+        F.array(*[F.sum(term[i]) for i in _TERMS]),
+        F.array(*[F.array(*[F.sum(term[i] * term[j]) for j in _TERMS]) for i in _TERMS]),
+    )
+    sizes, sums = np.ones((LAST_YEAR + 1, 1)), np.zeros((LAST_YEAR + 1, len(_TERMS)))
+    counts, products = np.zeros(_OUTCOME, int), np.zeros((len(_TERMS),) * 2)
+    for year, size, exposed, summed, multiplied in by_year.collect():
+        sizes[year], sums[year] = size, summed
+        counts += exposed
+        products += multiplied
+
+    levels, left = _conjugate_gradients(partial(_demeaned_sums, spans), sums, sizes, products.diagonal())
+    effects = _solve(products - sums.T @ levels - levels.T @ left, counts)
     return literal_table(
         storms.sparkSession,
-        [(name, int(counts[term]), effects[term]) for term, name in enumerate(EXPOSURES)],
+        zip(EXPOSURES, counts, effects),
         "exposure string, observation_count bigint, effect double",
     )
 
@@ -60,29 +71,55 @@ def _observations(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     return exposed.select(*NAME_YEAR, exposure.alias("exposure"), F.log("births").alias("outcome"))
 
 
-def _name_vectors(observations: DataFrame, positions: dict[int, int]) -> DataFrame:
-    """Sum each name's terms, scaled so that a vector's square is what demeaning takes away."""
-    sums = [F.count_if(F.col("exposure") == term).cast("double") for term in range(_OUTCOME)]
-    per_name = observations.groupBy("birth_name").agg(
-        F.array(*sums, F.sum("outcome")).alias("sums"),
-        F.collect_list(by_index(F.col("birth_year"), positions).cast("int")).alias("years"),
-    )
-    values = F.concat("sums", F.array_repeat(F.lit(1.0), F.size("years")))
-    return per_name.select(
-        F.lit(0).alias("group"),
-        F.concat(F.lit(list(range(_FIRST_YEAR))), "years").alias("positions"),
-        F.transform(values, lambda value: value / F.sqrt(F.size("years"))).alias("values"),
-    )
+def _demeaned_sums(spans: DataFrame, levels: np.ndarray) -> np.ndarray:
+    """Give each observation its year's `levels`, subtract each name's mean, and sum by year."""
+
+    # Nested and self-contained, so that executors can run it without this package installed.
+    def add_up(batches):
+        sums = np.zeros_like(levels)
+        for batch in batches:
+            years = batch["years"].flatten().to_numpy()
+            span = batch["years"].value_parent_indices().to_numpy()
+            names, lengths = batch["count"].to_numpy()[span], np.bincount(span)
+            for total, level in zip(sums.T, levels.T):
+                apart = level[years] - (np.bincount(span, level[years]) / lengths)[span]
+                total += np.bincount(years, names * apart, len(total))
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"year": seen, "sums": pa.array(list(sums[seen]), pa.list_(pa.float64()))})
+
+    partial_sums = spans.mapInArrow(add_up, "year long, sums array<double>")
+    totals = partial_sums.groupBy("year").agg(*[F.sum(F.col("sums")[i]) for i in _TERMS])
+    sums = np.zeros_like(levels)
+    for year, *summed in totals.collect():
+        sums[year] = summed
+    return sums
+
+
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], targets: np.ndarray, sizes: np.ndarray, scale: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve `apply(levels) = targets` for each column, and return the levels and what is left."""
+    levels, left = np.zeros_like(targets), targets
+    direction, energy = left / sizes, (left**2 / sizes).sum(axis=0)
+    for _ in range(2 * len(targets)):
+        unsolved = energy > _TOLERANCE**2 * np.maximum(scale, 1)
+        if not unsolved.any():
+            return levels, left
+        image = apply(direction)
+        step = unsolved * energy / np.where(unsolved, (direction * image).sum(axis=0), 1)
+        levels, left = levels + step * direction, left - step * image
+        earlier, energy = np.where(unsolved, energy, np.inf), (left**2 / sizes).sum(axis=0)
+        direction = left / sizes + energy / earlier * direction
+    raise ArithmeticError("the year effects did not converge")
 
 
 def _solve(products: np.ndarray, counts: np.ndarray) -> list[float | None]:
     """Solve the singular normal equations; a term that can vary at no cost gets None."""
-    terms = np.arange(len(counts)) != _OUTCOME
-    scale = 1 / np.sqrt(np.maximum(counts[terms], 1))
-    strengths, directions = np.linalg.eigh(products[np.ix_(terms, terms)] * np.outer(scale, scale))
+    scale = 1 / np.sqrt(np.maximum(counts, 1))
+    strengths, directions = np.linalg.eigh(products[:_OUTCOME, :_OUTCOME] * np.outer(scale, scale))
     is_fixed = strengths > 1e-10
     fixed, free = directions[:, is_fixed], directions[:, ~is_fixed]
-    along = fixed.T @ (products[terms, _OUTCOME] * scale) / strengths[is_fixed]
+    along = fixed.T @ (products[:_OUTCOME, _OUTCOME] * scale) / strengths[is_fixed]
     solution = scale * (fixed @ along)
     leeway = np.linalg.norm(free, axis=1)
     return [float(value) if slack < 1e-7 else None for value, slack in zip(solution, leeway)]

@@ -9,6 +9,7 @@ from starmart.models.fitting import clamp, feature_vector, fit_linear, is_held_o
 from starmart.workspace import materialize
 
 AMBIENT_PRESSURE_MBAR = 1013
+STRONGEST_WIND_KT = 200
 
 
 def pressure_deficit(pressure: Column) -> Column:
@@ -17,8 +18,8 @@ def pressure_deficit(pressure: Column) -> Column:
 
 
 def plausible_wind() -> Column:
-    """Limit `wind_kt` to what is physical."""
-    return clamp(F.col("wind_kt"), 0, 200)
+    """Limit `wind_kt` to what is physical, for use as a feature."""
+    return clamp(F.col("wind_kt"), 0, STRONGEST_WIND_KT)
 
 
 def _features() -> Column:
@@ -52,11 +53,13 @@ def estimate_winds(points: DataFrame) -> DataFrame:
     examples = materialize(measured, "wind_examples").withColumn("features", _features())
     lacks_wind = F.col("wind_kt").isNull()
     is_wanted = lacks_wind | is_held_out()
-    training = examples.where(~is_wanted).withColumn("label", plausible_wind())
+    # Winds are learned as reported, but one beyond any storm's counts the less, the wilder it is.
+    doubt = F.greatest(F.col("wind_kt") / STRONGEST_WIND_KT, F.lit(1.0))
+    training = examples.where(~is_wanted).withColumn("trust", doubt**-2)
     if training.isEmpty():
         estimated = training.withColumn("prediction", F.lit(0.0))
     else:
-        estimated = fit_linear(training, "label").transform(examples.where(is_wanted))
+        estimated = fit_linear(training, "wind_kt", "trust").transform(examples.where(is_wanted))
     return estimated.select(
         "storm_id",
         "observed_at",

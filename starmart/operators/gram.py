@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_POSITIONS = 2048
+
+
 def gram_matrices(vectors: DataFrame) -> DataFrame:
     """Sum the outer products of each group's vectors with themselves.
 
@@ -17,7 +20,7 @@ def gram_matrices(vectors: DataFrame) -> DataFrame:
     products of their values there.
 
     Each task multiplies its own vectors as dense blocks and emits one partial matrix per group,
-    so a group may have any number of vectors, but should have at most a few thousand positions.
+    so a group may have any number of vectors, but a position beyond `MAX_POSITIONS` is an error.
     """
 
     # Nested and self-contained, so that executors can run it without this package installed.
@@ -28,6 +31,8 @@ def gram_matrices(vectors: DataFrame) -> DataFrame:
             for group in np.unique(groups):
                 members = batch.filter(pa.array(groups == group))
                 positions = members["positions"].flatten().to_numpy()
+                if positions.max(initial=0) >= MAX_POSITIONS:
+                    raise ValueError(f"positions must be below {MAX_POSITIONS}")
                 entries = members["positions"].value_parent_indices().to_numpy(), positions
                 earlier = sums.get(group, np.zeros((2, 0, 0)))
                 known = earlier.shape[1]

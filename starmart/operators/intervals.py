@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.aggregates import greatest_row
+from starmart.operators.joins import salted_lookup
 from starmart.operators.pairs import fan_out_join
+from starmart.workspace import materialize
+
+CELL = ("_level", "_cell")
 
 
 def join_containing(
@@ -21,10 +26,40 @@ def join_containing(
 
     Both sides are read several times, so pass stored tables.
     """
+    top_level = widest_level(intervals, low, high)
+    located, covers = in_cells(points, point, top_level), covering_cells(intervals, low, high, top_level)
+    return fan_out_join(located, covers, [*keys, *CELL]).drop(*CELL)
+
+
+def range_lookup(rows: DataFrame, value: Column, ranges: DataFrame, low: str, high: str) -> DataFrame:
+    """Attach the other columns of the range whose inclusive bounds hold the whole number `value`.
+
+    A null bound is open, and a row in no range gets nulls. Where ranges overlap, the one that
+    starts last counts. There may be any number of ranges, since only the distinct values are
+    matched with them. `rows` is read several times.
+    """
+    valued = rows.withColumn("_value", value.cast("bigint"))
+    values = materialize(valued.select("_value").dropna().distinct(), "values")
+    least, most = (F.lit(end or 0) for end in values.agg(F.min("_value"), F.max("_value")).first())
+    closed = ranges.withColumns({"_low": F.greatest(low, least), "_high": F.least(high, most)})
+    found = join_containing(values, closed, [], "_value", "_low", "_high")
+    found = greatest_row(found, ["_value"], [low]).drop(low, high, "_low", "_high")
+    return salted_lookup(valued, materialize(found, "value_ranges"), ["_value"]).drop("_value")
+
+
+def widest_level(intervals: DataFrame, low: str, high: str) -> int:
+    """Return the exponent of the widest cell that fits into one of the intervals."""
     longest = intervals.agg(F.max(F.col(high) - F.col(low) + 1)).first()[0]
-    top_level = max(longest or 1, 1).bit_length() - 1
-    level = F.explode(F.sequence(F.lit(0), F.lit(top_level)))
+    return max(longest or 1, 1).bit_length() - 1
 
+
+def in_cells(points: DataFrame, point: str, top_level: int) -> DataFrame:
+    """Repeat each row for the `CELL` of every width in which its point lies."""
+    return _at_levels(points, top_level).withColumn("_cell", _cell(F.col(point)))
+
+
+def covering_cells(intervals: DataFrame, low: str, high: str, top_level: int) -> DataFrame:
+    """Repeat each row for every `CELL` of the fewest that cover its interval exactly."""
     first_inside = _cell(F.col(low) - 1) + 1
     first_beyond = _cell(F.col(high) + 1)
     # Cells that pair up into a wider one are left to the next level.
@@ -32,13 +67,12 @@ def join_containing(
         F.when(_is_odd(first_inside), first_inside),
         F.when(_is_odd(first_beyond), first_beyond - 1),
     )
-    covers = (
-        intervals.withColumn("_level", level)
-        .where(first_inside < first_beyond)
-        .withColumn("_cell", F.explode(unpaired))
-    )
-    located = points.withColumn("_level", level).withColumn("_cell", _cell(F.col(point)))
-    return fan_out_join(located, covers, [*keys, "_level", "_cell"]).drop("_level", "_cell")
+    levels = _at_levels(intervals, top_level).where(first_inside < first_beyond)
+    return levels.withColumn("_cell", F.explode(F.array_compact(unpaired)))
+
+
+def _at_levels(rows: DataFrame, top_level: int) -> DataFrame:
+    return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
 
 
 def _cell(position: Column) -> Column:

@@ -7,18 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.bloom import keep_candidates
 from starmart.workspace import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-MAX_INLINE_RANGES = 100
-
 ROWS_PER_SALT = 20_000
 
-# Only the most frequent keys are salted, which bounds the list that is broadcast. Any other key
-# has at most 1/MAX_SALTED_KEYS of all rows.
-MAX_SALTED_KEYS = 20_000
-
 
 def is_small(table: DataFrame) -> bool:
     """Tell whether Spark's size estimate for a stored table allows it to be broadcast."""
@@ -54,8 +47,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
         return lookup(rows, F.broadcast(table), keys)
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias("_rows"))
-    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"))
-    hot_keys = F.broadcast(materialize(frequent.limit(MAX_SALTED_KEYS), "hot_keys"))
+    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT)
+    hot_keys = broadcast_if_small(materialize(frequent, "hot_keys"))
     wanted = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1))
     salts = F.least(wanted, F.lit(shuffle_partitions(rows.sparkSession)))
 
@@ -69,31 +62,21 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Keep the rows that equal a row of the stored table `listed` in all of its columns.
+    """Keep the rows that equal a row of the stored table `listed` in all of its columns."""
+    sized = F.broadcast(listed) if is_small(listed) else listed.distinct()
+    return lookup(rows, sized, listed.columns, "left_semi")
 
-    A short list is broadcast. A long one is joined by shuffle, but only with the rows that pass
-    its Bloom filter. Where a join on the same columns follows, `keep_candidates` is enough.
-    """
-    keys = listed.columns
-    if is_small(listed):
-        return lookup(rows, F.broadcast(listed), keys, "left_semi")
-    return lookup(keep_candidates(rows, listed, keys), listed.distinct(), keys, "left_semi")
+
+def distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the distinct `keys` of a table, so that their size is known."""
+    return materialize(table.select(*keys).distinct(), "keys")
 
 
-def range_lookup(value: Column, ranges: DataFrame, low: str, high: str, result: str) -> Column:
-    """Return `result` of the first row of `ranges` whose inclusive bounds hold `value`, else null.
+def keep_candidates(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with `table`, drop rows without a partner if that takes no shuffle.
 
-    A null bound is open. `ranges` is a short classification table. It becomes one CASE
-    expression, so that classifying needs no join and also works on streams. For long tables of
-    ranges, see `starmart.operators.intervals`.
+    It does not if the table's distinct keys are few enough to broadcast, even where the table is
+    large. Otherwise all rows go on to the join, which Spark may give a runtime filter of its own.
     """
-    bands = ranges.take(MAX_INLINE_RANGES + 1)
-    if len(bands) > MAX_INLINE_RANGES:
-        raise ValueError(f"range_lookup takes at most {MAX_INLINE_RANGES} ranges")
-    found = F.lit(None).cast(ranges.schema[result].dataType)
-    for band in reversed(bands):
-        within = value.isNotNull() if band[low] is None else value >= band[low]
-        if band[high] is not None:
-            within &= value <= band[high]
-        found = F.when(within, band[result]).otherwise(found)
-    return found
+    listed = distinct_keys(table, keys)
+    return keep_listed(rows, listed) if is_small(listed) else rows

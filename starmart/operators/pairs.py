@@ -15,35 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import by_index
-from starmart.operators.bloom import keep_candidates
-from starmart.sources.literal import literal_table
+from starmart.operators.joins import broadcast_if_small, distinct_keys, keep_listed
 from starmart.workspace import materialize, shuffle_partitions
 
 PAIRS_PER_TILE = 50_000
 PAIRS_PER_TASK = 8_000_000
 
-# Only the largest keys are tiled, which bounds the list that is broadcast. Any other key has at
-# most 1/MAX_TILED_KEYS of all pairs and is joined whole.
-MAX_TILED_KEYS = 20_000
-
-# Beyond this many cuts per side, tiles grow instead of rows being copied more often.
-MAX_CUTS = 65_536
-
-# Ids are reserved in this many even blocks side by side; only their totals are collected.
-_ID_BLOCKS = 4096
-
 
 def fan_out_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
     """Inner-join two tables that may both repeat `keys`. Null keys match nothing.
 
-    `left` should be the larger side. Both are read several times, so pass stored tables.
+    `left` should be the larger side, and is read once. `right` should be a stored table.
     """
     left, right = _matchable(left, right, keys)
     cuts = _plan_cuts(left, right, keys, pairs_per_tile)
-    if cuts is None:
-        return left.join(right, list(keys))
     left, right, tile = _cut(left, right, keys, cuts, left.columns, right.columns)
     # Both sides are spread, since Spark may choose to broadcast either of them.
     tasks = shuffle_partitions(left.sparkSession)
@@ -68,10 +55,8 @@ def numbered_pairs(
     always gives the same ids.
     """
     left, right = _matchable(left, right, keys)
-    tile = list(keys)
     cuts = _plan_cuts(left, right, keys, pairs_per_tile)
-    if cuts is not None:
-        left, right, tile = _cut(left, right, keys, cuts, [left_id], [right_id])
+    left, right, tile = _cut(left, right, keys, cuts, [left_id], [right_id])
 
     heights = left.groupBy(*tile).agg(F.count("*").alias("_height"))
     reserved, pair_count = _reserve_ids(right.join(heights, tile), right_id, tile)
@@ -89,15 +74,15 @@ def numbered_pairs(
 def _matchable(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Leave out the rows with null keys, and most of the left rows that have no partner."""
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
-    return keep_candidates(left, right, keys), right
+    """Leave out the rows with null keys, and store the left rows that have a partner."""
+    right = right.dropna(subset=list(keys))
+    return materialize(keep_listed(left, distinct_keys(right, keys)), "matching_rows"), right
 
 
 def _plan_cuts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int
-) -> DataFrame | None:
-    """Decide into how many bands and columns each large key is cut; None if no key is large.
+) -> DataFrame:
+    """Store into how many bands and columns each key of more than one tile is cut.
 
     Keys are measured by their hash. Two keys with one hash are merely cut alike.
     """
@@ -105,28 +90,21 @@ def _plan_cuts(
     sides = left.select(key_hash, F.lit(True).alias("is_left")).unionByName(
         right.select(key_hash, F.lit(False).alias("is_left"))
     )
-    # A key that one side lacks makes no pairs, but its rows are still shuffled.
+    # A key that the left side lacks makes no pairs, but its rows are still shuffled.
     sizes = sides.groupBy("_key_hash").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("height"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("width"),
+        F.greatest(F.count_if("is_left"), F.lit(1)).cast("double").alias("height"),
+        F.count_if(~F.col("is_left")).alias("width"),
     )
-    area = F.col("height").cast("double") * F.col("width")
-    large = sizes.where(area > pairs_per_tile).orderBy(area.desc(), "_key_hash")
-    cuts = [
-        (key, *_grid(height, width, pairs_per_tile))
-        for key, height, width in large.take(MAX_TILED_KEYS)
-    ]
-    if not cuts:
-        return None
-    return literal_table(left.sparkSession, cuts, "_key_hash bigint, _bands int, _columns int")
-
-
-def _grid(height: int, width: int, pairs_per_tile: int) -> tuple[int, int]:
-    """Count bands and columns for tiles as square as they can be, which copies the fewest rows."""
-    tile_width = min(width, max(math.isqrt(pairs_per_tile), pairs_per_tile // height))
-    tile_height = pairs_per_tile // tile_width
-    bands, columns = math.ceil(height / tile_height), math.ceil(width / tile_width)
-    return min(bands, MAX_CUTS), min(columns, MAX_CUTS)
+    # Tiles are as square as they can be, which copies the fewest rows.
+    height, width = F.col("height"), F.col("width")
+    widest = F.greatest(F.lit(math.isqrt(pairs_per_tile)), F.floor(pairs_per_tile / height))
+    tile_width = F.least(width, widest)
+    cuts = sizes.where(height * width > pairs_per_tile).select(
+        "_key_hash",
+        F.ceil(height / F.floor(pairs_per_tile / tile_width)).cast("int").alias("_bands"),
+        F.ceil(width / tile_width).cast("int").alias("_columns"),
+    )
+    return broadcast_if_small(materialize(cuts, "cuts"))
 
 
 def _cut(
@@ -143,7 +121,7 @@ def _cut(
         return F.coalesce(f"{axis}s", F.lit(1))
 
     def place(side: DataFrame, salt: Sequence[str], own_axis: str, other_axis: str) -> DataFrame:
-        measured = side.join(F.broadcast(cuts), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        measured = side.join(cuts, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return measured.select(
             *side.columns,
             F.pmod(F.xxhash64(*salt), count(own_axis)).cast("int").alias(own_axis),
@@ -158,9 +136,14 @@ def _cut(
 
 
 def _reserve_ids(right: DataFrame, right_id: str, tile: Sequence[str]) -> tuple[DataFrame, int]:
-    """Replace `_height` by its running total `_first_id`; also return the grand total."""
-    block = F.pmod(F.xxhash64(right_id, *tile), F.lit(_ID_BLOCKS))
-    stored = materialize(right.withColumn("_block", block), "reserved_ids")
+    """Replace `_height` by its running total `_first_id`; also return the grand total.
+
+    The totals run in even blocks side by side. There are as many blocks as rows in each, so both a
+    task's block and the list of block totals grow only with the root of the rows.
+    """
+    stored = materialize(right, "reserved_ids")
+    blocks = F.lit(math.isqrt(stored.count()) + 1)
+    stored = stored.withColumn("_block", F.pmod(F.xxhash64(right_id, *tile), blocks))
     starts = {}
     total = 0
     for index, height in sorted(stored.groupBy("_block").sum("_height").collect()):

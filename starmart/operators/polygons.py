@@ -20,12 +20,34 @@ def with_containing_ring(points: DataFrame, rings: DataFrame, label: str, name:
     """
     cells = broadcast_if_small(materialize(_rings_by_cell(rings, label), "ring_cells"))
     located = points.withColumns(dict(zip(_CELL, [F.floor("latitude"), F.floor("longitude")])))
-    containing = F.filter("_rings", lambda ring: F.size(F.filter(ring["edges"], _crosses)) % 2 == 1)
+    position = F.col("latitude"), F.col("longitude")
+    containing = F.filter("_rings", lambda ring: encloses(ring["edges"], *position))
     return located.join(cells, _CELL, "left").select(
         *points.columns, F.array_min(containing[label]).alias(name)
     )
 
 
+def edges_of(vertices: Column) -> Column:
+    """List a ring's edges as structs of two vertices, `start` and `end`."""
+
+    def edge_from(start: Column, index: Column) -> Column:
+        end = F.get(vertices, (index + 1) % F.size(vertices))
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    return F.transform(vertices, edge_from)
+
+
+def encloses(edges: Column, y: Column, x: Column) -> Column:
+    """Tell whether a ray east from latitude `y` and longitude `x` crosses an odd number of edges."""
+
+    def is_crossed(edge: Column) -> Column:
+        y1, x1 = edge["start"]["latitude"], edge["start"]["longitude"]
+        y2, x2 = edge["end"]["latitude"], edge["end"]["longitude"]
+        return ((y1 > y) != (y2 > y)) & (x < x1 + (x2 - x1) * F.try_divide(y - y1, y2 - y1))
+
+    return F.size(F.filter(edges, is_crossed)) % 2 == 1
+
+
 def _rings_by_cell(rings: DataFrame, label: str) -> DataFrame:
     """List per cell the rings whose box touches it, with the edges that a ray from it can cross."""
     vertices = F.col("vertices")
@@ -34,10 +56,6 @@ def _rings_by_cell(rings: DataFrame, label: str) -> DataFrame:
         values = vertices[axis]
         return F.sequence(F.floor(F.array_min(values)), F.floor(F.array_max(values)))
 
-    def edge_from(start: Column, index: Column) -> Column:
-        end = F.get(vertices, (index + 1) % F.size(vertices))
-        return F.struct(start.alias("start"), end.alias("end"))
-
     def touches_row(edge: Column) -> Column:
         ends = edge["start"]["latitude"], edge["end"]["latitude"]
         return F.col("_cell_row").between(F.floor(F.least(*ends)), F.floor(F.greatest(*ends)))
@@ -47,7 +65,7 @@ def _rings_by_cell(rings: DataFrame, label: str) -> DataFrame:
         return eastmost >= F.col("_cell_column")
 
     return (
-        rings.withColumns({"edges": F.transform(vertices, edge_from), "columns": span("longitude")})
+        rings.withColumns({"edges": edges_of(vertices), "columns": span("longitude")})
         .withColumn("_cell_row", F.explode(span("latitude")))
         .withColumn("edges", F.filter("edges", touches_row))
         .withColumn("_cell_column", F.explode("columns"))
@@ -55,10 +73,3 @@ def _rings_by_cell(rings: DataFrame, label: str) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.collect_list(F.struct(label, "edges")).alias("_rings"))
     )
-
-
-def _crosses(edge: Column) -> Column:
-    y, x = F.col("latitude"), F.col("longitude")
-    y1, x1 = edge["start"]["latitude"], edge["start"]["longitude"]
-    y2, x2 = edge["end"]["latitude"], edge["end"]["longitude"]
-    return ((y1 > y) != (y2 > y)) & (x < x1 + (x2 - x1) * F.try_divide(y - y1, y2 - y1))

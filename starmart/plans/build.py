@@ -52,7 +52,8 @@ def resume_warehouse(sources: RawFiles, warehouse: Warehouse) -> BuildReport:
 class _Run:
     """One run of a build. The state, name and storm tables are made side by side.
 
-    The sources are opened first, so that a mistaken path leaves the warehouse as it was.
+    The sources are opened first, so that a mistaken path leaves the warehouse as it was. Each is
+    parsed once.
     """
 
     def __init__(self, sources: RawFiles, warehouse: Warehouse, pending: tuple[str, ...]) -> None:
@@ -63,7 +64,7 @@ class _Run:
 
     def publish_pending(self) -> BuildReport:
         started = time.monotonic()
-        run_together(self.spark, self._reference_tables, self._observations, self._main_fact)
+        run_together(self.spark, self._reference_tables, self._main_fact)
         report = BuildReport(self.pending, time.monotonic() - started)
         log.info("published %d tables in %.1f s", len(report.published), report.seconds)
         return report
@@ -71,7 +72,7 @@ class _Run:
     def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         """Return a table's rows, deriving and publishing them unless an earlier run did."""
         if name not in self.pending:
-            return self.warehouse.read(name)
+            return self.warehouse.read_files(name)
         rows = derive()
         self.warehouse.publish(name, rows)
         self.warehouse.ledger.record(name)
@@ -82,21 +83,15 @@ class _Run:
         self._table("state_ref", lambda: state_ref(self.sources["state_list"]))
         self._table("wind_scale_ref", lambda: wind_scale_ref(self.spark))
 
-    def _named_storms(self) -> DataFrame:
-        if "storms_by_name_dim" not in self.pending:
-            return self.warehouse.read("storms_by_name_dim")
-        return storms.storms_by_name_dim(self.sources["storm_tracks"])
-
-    def _observations(self) -> None:
-        self._table("storms_by_name_dim", self._named_storms)
-
     def _names_fact(self) -> DataFrame:
         return self._table("baby_names_fact", lambda: baby_names_fact(self.sources["name_lines"]))
 
     def _storm_fact(self) -> DataFrame:
+        named = storms.storms_by_name_dim(self.sources["storm_tracks"])
+        observations = self._table("storms_by_name_dim", lambda: materialize(named, "observations"))
         if _FROM_PHASES.isdisjoint(self.pending):
-            return self.warehouse.read("storms_metadata_fact")
-        phases = materialize(storms.storm_phases(self._named_storms()), "storm_phases")
+            return self.warehouse.read_files("storms_metadata_fact")
+        phases = materialize(storms.storm_phases(observations), "storm_phases")
         severity, location = run_together(
             self.spark,
             lambda: self._table("storms_severity_dim", lambda: storms.storms_severity_dim(phases)),

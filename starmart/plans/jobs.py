@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.plans import names, namesakes, states, storms
 from starmart.plans.build import build_warehouse
 from starmart.plans.warehouse import Warehouse
-from starmart.plans.wind_scale import classify
+from starmart.plans.wind_scale import classify, wind_scale_ref, with_scale_row
 from starmart.sources import raw_files
 from starmart.sources.landing import read_landed
 from starmart.sources.parquet import store_divided
@@ -108,9 +108,8 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def storm_observation_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each named observation's category and wind range, null if it has none."""
-    band = ("category", "sustained_wind_kt")
-    classified = classify(_observations(spark, data_dir), storms.WIND, band)
-    return classified.select(*_OBSERVATION, storms.WIND, *band)
+    classified = with_scale_row(_observations(spark, data_dir), storms.WIND, wind_scale_ref(spark))
+    return classified.select(*_OBSERVATION, storms.WIND, "category", "sustained_wind_kt")
 
 
 def storm_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_text, comma_fields, whole_number
 from starmart.operators.keys import dense_key
+from starmart.workspace import materialize
 
 LINE_FIELDS = ("birth_state_code", "gender", "birth_year", "birth_name", "popularity")
 
@@ -29,7 +30,9 @@ def parse_name_lines(lines: DataFrame) -> DataFrame:
 
 def baby_names_fact(lines: DataFrame) -> DataFrame:
     """Keep every line, also bad and repeated ones, numbered by year, name, count, state, gender."""
-    return dense_key(parse_name_lines(lines).select(*_FACT_COLUMNS), _FACT_ORDER, "baby_name_id")
+    # Stored first, since numbering samples its input and would otherwise parse every line twice.
+    parsed = materialize(parse_name_lines(lines).select(*_FACT_COLUMNS), "parsed_lines")
+    return dense_key(parsed, _FACT_ORDER, "baby_name_id")
 
 
 def baby_names_as_text(lines: DataFrame) -> DataFrame:

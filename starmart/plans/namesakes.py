@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.pairs import numbered_pairs
+from starmart.operators.pairs import PAIRS_PER_TILE, numbered_pairs
 
 
-def storms_baby_names_fact(names: DataFrame, storms: DataFrame) -> DataFrame:
+def storms_baby_names_fact(
+    names: DataFrame, storms: DataFrame, pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
     """Pair the rows of the names fact and the storm fact by name, whatever their years or states.
 
     Both facts grow with the data, so neither is assumed to fit in memory, and a popular name's
@@ -21,6 +23,7 @@ def storms_baby_names_fact(names: DataFrame, storms: DataFrame) -> DataFrame:
         left_id="baby_name_id",
         right_id="storm_meta_id",
         name="storm_baby_name_id",
+        pairs_per_tile=pairs_per_tile,
     )
     return pairs.select(
         "storm_baby_name_id",

@@ -19,7 +19,7 @@ WIND = "max_sustained_wind_kt"
 LOCATION_KEY = ("storm_id", "storm_name", "storm_type", "storm_state_code")
 SEVERITY_KEY = ("storm_id", "storm_name", "storm_year", "category")
 
-_FACT_ORDER = ("storm_id", "storm_name", "storm_year", "severity_id", "location_id")
+FACT_ORDER = ("storm_id", "storm_name", "storm_year", "severity_id", "location_id")
 
 
 def clean_storm_rows(tracks: DataFrame) -> DataFrame:
@@ -35,15 +35,23 @@ def clean_storm_rows(tracks: DataFrame) -> DataFrame:
 
 
 def storms_by_name_dim(tracks: DataFrame) -> DataFrame:
-    """Keep the observations of named storms, cleaned, with year, cyclone number and basin."""
+    """Keep the observations of named storms, cleaned, with year, cyclone number and basin.
+
+    Any further columns follow as cleaned text, unless they have the name of a derived one.
+    """
     named = clean_storm_rows(tracks).where(F.col("storm_name") != UNNAMED)
-    return named.withColumns(
-        {
-            WIND: F.col(WIND).cast("float"),
-            "storm_year": whole_number(F.trim(F.substring_index("storm_date", "-", 1))),
-            "cyclone_num": cyclone_number_of("storm_id"),
-            "basin": basin_of("storm_id"),
-        }
+    derived = {
+        "storm_year": whole_number(F.trim(F.substring_index("storm_date", "-", 1))),
+        "cyclone_num": cyclone_number_of("storm_id"),
+        "basin": basin_of("storm_id"),
+    }
+    further = {
+        name: clean_text(F.col("`" + name.replace("`", "``") + "`"))
+        for name in tracks.columns
+        if name.lower() not in (*STORM_COLUMNS, *derived)
+    }
+    return named.withColumn(WIND, F.col(WIND).cast("float")).select(
+        *STORM_COLUMNS, *[value.alias(name) for name, value in (derived | further).items()]
     )
 
 
@@ -64,15 +72,19 @@ def storm_phases(observations: DataFrame) -> DataFrame:
     )
 
 
-def storms_location_dim(phases: DataFrame) -> DataFrame:
-    """Number the states that each storm passed over as each type. Observations serve as well."""
-    locations = (
+def latest_years(phases: DataFrame) -> DataFrame:
+    """Find the last year in which each storm was over each state as each type."""
+    return (
         phases.where(F.col("storm_state_code").isNotNull())
         .groupBy(*LOCATION_KEY)
         .agg(F.max("storm_year").alias("storm_year"))
         .select("storm_id", "storm_name", "storm_year", "storm_type", "storm_state_code")
     )
-    return dense_key(locations, LOCATION_KEY, "location_id")
+
+
+def storms_location_dim(phases: DataFrame) -> DataFrame:
+    """Number the `latest_years` in key order. Observations serve as well as phases."""
+    return dense_key(latest_years(phases), LOCATION_KEY, "location_id")
 
 
 def peak_winds(phases: DataFrame) -> DataFrame:
@@ -90,9 +102,9 @@ def _with_dimension_ids(phases: DataFrame, severity: DataFrame, location: DataFr
     return lookup(graded, location.select(*LOCATION_KEY, "location_id"), LOCATION_KEY)
 
 
-def storms_metadata_fact(phases: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
-    """Link each phase to its dimension rows and number the phases in key order."""
-    linked = _with_dimension_ids(phases, severity, location).select(
+def linked_phases(phases: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
+    """Link each phase to its dimension rows, which gives the storm fact but for its id."""
+    return _with_dimension_ids(phases, severity, location).select(
         "storm_id",
         "storm_name",
         "storm_year",
@@ -101,7 +113,11 @@ def storms_metadata_fact(phases: DataFrame, severity: DataFrame, location: DataF
         "location_id",
         "storm_state_code",
     )
-    return dense_key(linked, _FACT_ORDER, "storm_meta_id")
+
+
+def storms_metadata_fact(phases: DataFrame, severity: DataFrame, location: DataFrame) -> DataFrame:
+    """Number the `linked_phases` in key order."""
+    return dense_key(linked_phases(phases, severity, location), FACT_ORDER, "storm_meta_id")
 
 
 def phases_and_dimensions(observations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+import uuid
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.plans.wind_scale import WIND_SCALE_SCHEMA
 from starmart.sources import folders
 from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.literal import literal_table
 from starmart.sources.parquet import store
+from starmart.workspace import run_together
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -60,6 +65,16 @@ DENSE_IDS = {
 }
 
 
+# An extension may change rows of these, and so holds them whole. Of the others it holds new rows.
+REWRITTEN_TABLES = ("storms_location_dim", "storms_severity_dim")
+
+_EXTENSION = "with-"
+
+
+class UnfinishedBuild(RuntimeError):
+    """The latest build has not published all tables, so they may not agree with each other."""
+
+
 class Warehouse:
     """The tables published below one folder, as headerless CSV or, smaller and faster, Parquet.
 
@@ -75,31 +90,68 @@ class Warehouse:
         self.file_format = file_format or self.ledger.file_format() or "csv"
 
     def publish(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's files with `rows`."""
+        """Replace a table's files with `rows`. Columns beyond the declared ones are recorded."""
+        self.write_files(rows, f"{self.folder}/{table}")
+        if len(rows.columns) > len(StructType.fromDDL(TABLE_SCHEMAS[table])):
+            rows.limit(0).write.parquet(f"{self.folder}/{table}/_columns/table")
+
+    def extend(self, load: str, tables: dict[str, DataFrame]) -> None:
+        """Add a load's rows to several tables, which become visible together or not at all.
+
+        They lie in a subfolder of each table that counts only once the ledger names it.
+        """
+        if not re.fullmatch(r"\w+", load):
+            raise ValueError(f"a load is named with letters, digits and underscores, not {load!r}")
+        name = f"{load}-{uuid.uuid4().hex}"
+        writes = [
+            partial(self.write_files, rows, f"{self.folder}/{table}/_extensions/{name}")
+            for table, rows in tables.items()
+        ]
+        run_together(self.spark, *writes)
+        self.ledger.record_extension(name)
+
+    def write_files(self, rows: DataFrame, path: str) -> None:
+        """Replace the contents of `path` with `rows` in the warehouse's format."""
         write = write_csv if self.file_format == "csv" else store
-        write(rows, f"{self.folder}/{table}")
+        write(rows, path)
 
     def read(self, table: str) -> DataFrame:
-        """Read a table's files with its schema."""
-        path, schema = f"{self.folder}/{table}", TABLE_SCHEMAS[table]
+        """Read one table; see `snapshot`."""
+        return self.snapshot(table)[table]
+
+    def snapshot(self, *tables: str) -> dict[str, DataFrame]:
+        """Read tables, by default all, as of one moment. An unfinished build is an error."""
+        if missing := self.ledger.unfinished():
+            raise UnfinishedBuild(f"{self.folder} lacks {', '.join(missing)}; resume its build")
+        extensions = self.ledger.extensions()
+        return {table: self.read_files(table, *extensions) for table in tables or TABLE_SCHEMAS}
+
+    def read_files(self, table: str, *extensions: str) -> DataFrame:
+        """Read a table's files with its schema, whatever the state of the build."""
+        folder, schema = f"{self.folder}/{table}", TABLE_SCHEMAS[table]
+        if folders.is_folder(self.spark, f"{folder}/_columns"):
+            schema = self.spark.read.parquet(f"{folder}/_columns/table").schema
+        added = [f"{folder}/_extensions/{name}" for name in extensions]
+        paths = [folder, *(path for path in added if folders.is_folder(self.spark, path))]
+        paths = paths[-1:] if table in REWRITTEN_TABLES else paths
         if self.file_format == "parquet":
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(*paths)
         # Only the states come from a format whose values can hold line breaks.
-        return read_csv(self.spark, path, schema, line_breaks=table == "state_ref")
+        return read_csv(self.spark, paths, schema, line_breaks=table == "state_ref")
 
     def inventory(self) -> DataFrame:
         """Count every table's rows and find the span of its dense id, from the published files."""
 
-        def measure(table: str) -> DataFrame:
+        def measure(table: str, rows: DataFrame) -> DataFrame:
             own_id = F.col(DENSE_IDS[table]) if table in DENSE_IDS else F.lit(None).cast("bigint")
-            return self.read(table).agg(
+            return rows.agg(
                 F.lit(table).alias("table_name"),
                 F.count("*").alias("row_count"),
                 F.min(own_id).alias("min_id"),
                 F.max(own_id).alias("max_id"),
             )
 
-        return reduce(DataFrame.unionByName, map(measure, TABLE_SCHEMAS))
+        return reduce(DataFrame.unionByName, starmap(measure, self.snapshot().items()))
 
     def provenance(self) -> DataFrame:
         """Count every table's rows, and tell which run of the finished build published it."""
@@ -114,7 +166,8 @@ class Ledger:
 
     It is a folder of empty files named `<build>.<run>.<event>`. A run's first event is its file
     format, and each further one a table that it has written whole. A new build thus voids all
-    earlier records with a single file, before it touches any table.
+    earlier records with a single file, before it touches any table. An extension of the finished
+    build is a run with a single event.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -125,6 +178,16 @@ class Ledger:
         """Map each complete table to the run, counted from 1, that published it."""
         return {event: run for run, event in self._latest()[1] if event in TABLE_SCHEMAS}
 
+    def unfinished(self) -> list[str]:
+        """List the tables that the latest build has yet to publish; none if no build has begun."""
+        events = {event for _, event in self._latest()[1]}
+        return [table for table in TABLE_SCHEMAS if events and table not in events]
+
+    def extensions(self) -> list[str]:
+        """Name the latest build's extensions, oldest first, each as `<load>-<attempt>`."""
+        events = [event for _, event in sorted(self._latest()[1])]
+        return [event.removeprefix(_EXTENSION) for event in events if event.startswith(_EXTENSION)]
+
     def file_format(self) -> str | None:
         """Return the format of the latest build, if there is one."""
         return next((event for _, event in self._latest()[1] if event in FILE_FORMATS), None)
@@ -144,6 +207,11 @@ class Ledger:
         build, events = self._latest()
         self._put(build, max(events)[0], table)
 
+    def record_extension(self, name: str) -> None:
+        """Record that all files of an extension are written."""
+        build, events = self._latest()
+        self._put(build, max(events)[0] + 1, _EXTENSION + name)
+
     def _latest(self) -> tuple[int, list[tuple[int, str]]]:
         """Return the latest build's number, 0 if there is none, and its (run, event) records."""
         records = [name.split(".") for name in folders.list_names(self._spark, self._folder)]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import range_lookup
+from starmart.operators.intervals import range_lookup
 from starmart.sources.literal import literal_table
 
 HURRICANE = "HU"
@@ -18,44 +16,61 @@ WIND_SCALE_SCHEMA = (
     "sustained_wind_kt string, brief_damage_description string"
 )
 
-# The Saffir-Simpson categories: inclusive bounds in knots (the top one is open) and their label.
-_BANDS = (
-    (1, 64, 82, "64-82"),
-    (2, 83, 95, "83-95"),
-    (3, 96, 112, "96-112"),
-    (4, 113, 136, "113-136"),
-    (5, 137, None, "137+"),
-)
-
-# The damage to expect in categories 1 to 5.
-_DAMAGE = (
-    "Power outages that could last a few to several days.",
-    "Near-total power loss is expected with outages that could last from several days to weeks.",
-    "Electricity and water will be unavailable for several days to weeks after the storm passes.",
-    "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
-    "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+# The Saffir-Simpson categories: inclusive bounds in knots (the top one is open), their label, and
+# the damage to expect.
+WIND_SCALE = (
+    (1, 64, 82, "64-82", "Power outages that could last a few to several days."),
+    (
+        2,
+        83,
+        95,
+        "83-95",
+        "Near-total power loss is expected with outages that could last from several days to weeks.",
+    ),
+    (
+        3,
+        96,
+        112,
+        "96-112",
+        "Electricity and water will be unavailable for several days to weeks after the storm passes.",
+    ),
+    (
+        4,
+        113,
+        136,
+        "113-136",
+        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+    ),
+    (
+        5,
+        137,
+        None,
+        "137+",
+        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+    ),
 )
 
-WIND_SCALE = tuple((*band, damage) for band, damage in zip(_BANDS, _DAMAGE, strict=True))
-
 
 def wind_scale_ref(spark: SparkSession) -> DataFrame:
     """Return the wind scale as a table."""
     return literal_table(spark, WIND_SCALE, WIND_SCALE_SCHEMA)
 
 
-def classify(rows: DataFrame, wind: str, columns: Sequence[str] = ("category",)) -> DataFrame:
-    """Add `columns` of the wind scale row that holds `wind`.
+def classify(rows: DataFrame, wind: str) -> DataFrame:
+    """Add the `category` that holds `wind`, by an expression that also works on streams.
 
-    They are null below the scale, and whenever `storm_type` is not a hurricane's: other storms
-    can have such winds too, but have no category.
+    It is null below the scale, and whenever `storm_type` is not a hurricane's: other storms can
+    have such winds too, but have no category.
     """
-    scale = wind_scale_ref(rows.sparkSession)
-    bounds = "min_sustained_wind_kt", "max_sustained_wind_kt"
-    is_hurricane = F.col("storm_type") == HURRICANE
-    return rows.withColumns(
-        {
-            column: F.when(is_hurricane, range_lookup(F.col(wind), scale, *bounds, column))
-            for column in columns
-        }
-    )
+    knots, found = F.col(wind), F.lit(None).cast("int")
+    for category, low, high, *_ in WIND_SCALE:
+        within = knots >= low if high is None else knots.between(low, high)
+        found = F.when(within, category).otherwise(found)
+    return rows.withColumn("category", F.when(F.col("storm_type") == HURRICANE, found))
+
+
+def with_scale_row(rows: DataFrame, wind: str, scale: DataFrame) -> DataFrame:
+    """Classify like `classify`, but by a table of any number of bands, and add all they say."""
+    bounds = {"min_sustained_wind_kt": "_from", "max_sustained_wind_kt": "_to"}
+    knots = F.when(F.col("storm_type") == HURRICANE, F.col(wind))
+    return range_lookup(rows, knots, scale.withColumnsRenamed(bounds), *bounds.values())

@@ -24,7 +24,10 @@ FOREIGN_KEYS = {
 
 
 def audit_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Check that every dense id has no gaps and that every foreign key finds its row."""
+    """Check that every dense id has no gaps and that every foreign key finds its row.
+
+    A warehouse whose latest build is unfinished is refused, since its tables may be of two builds.
+    """
     tables = _checked_columns(warehouse)
 
     def labelled(outcome: DataFrame, table: str, column: str, kind: str) -> DataFrame:
@@ -52,8 +55,10 @@ def _checked_columns(warehouse: Warehouse) -> dict[str, DataFrame]:
     for table, column in (*DENSE_IDS.items(), *FOREIGN_KEYS, *FOREIGN_KEYS.values()):
         wanted.setdefault(table, set()).add(column)
 
+    published = warehouse.snapshot(*wanted)
+
     def extract(table: str) -> DataFrame:
-        return materialize(warehouse.read(table).select(*sorted(wanted[table])), table)
+        return materialize(published[table].select(*sorted(wanted[table])), table)
 
     extracted = run_together(warehouse.spark, *[partial(extract, table) for table in wanted])
     return dict(zip(wanted, extracted))

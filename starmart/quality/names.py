@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.projection import compute_once
 from starmart.plans.names import LINE_FIELDS, parse_name_lines
 from starmart.plans.states import with_state_name
-from starmart.sources.landing import read_landed
+from starmart.sources.landing import read_derived, read_landed
 
 COUNT_KEY = ("birth_state_code", "gender", "birth_year", "birth_name")
 
@@ -62,6 +62,12 @@ def landed_births(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_births(lines, read_landed(spark, data_dir, "state_list"))
 
 
+def base_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the births for analyses: the folder's stored counts, or else its `landed_births`."""
+    counts = read_derived(spark, data_dir, "name_counts", "name_lines")
+    return landed_births(spark, data_dir) if counts is None else counts.select(*COUNT_KEY, "births")
+
+
 def births_by(births: DataFrame, *keys: Column | str) -> DataFrame:
     """Sum `births` per combination of `keys`."""
     return births.groupBy(*keys).agg(F.sum("births").alias("births"))

@@ -14,7 +14,7 @@ from starmart.operators.projection import compute_once
 from starmart.plans.states import with_state_name
 from starmart.plans.storms import UNNAMED, WIND, clean_storm_rows
 from starmart.plans.wind_scale import classify
-from starmart.sources.landing import read_landed
+from starmart.sources.landing import read_derived, read_landed
 
 POINT_KEY = ("storm_id", "observed_at")
 REPORTED = ("storm_name", "storm_type", "latitude", "longitude", "wind_kt", "pressure_mbar")
@@ -31,7 +31,7 @@ _PREFERENCE = (
 )
 
 
-def _essentials() -> dict[str, Column]:
+def essential_cells() -> dict[str, Column]:
     """Read the five raw cells that a usable row needs. Each is null if it cannot be read."""
     storm_id, date, time = F.trim("storm_id"), F.trim("storm_date"), F.trim("storm_time")
     return {
@@ -58,7 +58,7 @@ def clean_measurements(rows: DataFrame) -> DataFrame:
 
 def track_points(tracks: DataFrame, states: DataFrame) -> DataFrame:
     """Turn the usable storm rows into typed, classified points, one per storm and minute."""
-    essentials = _essentials()
+    essentials = essential_cells()
     readable = compute_once(tracks.withColumns(essentials), list(essentials))
     hhmm = F.col("time")
     time_of_day = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
@@ -84,9 +84,22 @@ def landed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_points(tracks, read_landed(spark, data_dir, "state_list"))
 
 
+def base_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the points for analyses: the folder's stored ones, or else its `landed_points`.
+
+    If the folder has `archive_track_points`, those of other storms or times are added.
+    """
+    points = read_derived(spark, data_dir, "storm_track_points", "storm_tracks")
+    points = landed_points(spark, data_dir) if points is None else points
+    archive = read_derived(spark, data_dir, "archive_track_points", "track_archive_lines")
+    if archive is None:
+        return points
+    return points.unionByName(archive.join(points, list(POINT_KEY), "left_anti"))
+
+
 def rejected_rows(tracks: DataFrame) -> DataFrame:
     """Keep the unusable storm rows as they came, with all their faults as `reasons`."""
-    faults = [F.when(value.isNull(), f"bad_{name}") for name, value in _essentials().items()]
+    faults = [F.when(value.isNull(), f"bad_{name}") for name, value in essential_cells().items()]
     checked = compute_once(tracks.withColumn("reasons", F.concat_ws(",", *faults)), ["reasons"])
     return checked.where(F.col("reasons") != "")
 

@@ -1,34 +1,124 @@
-"""Folders of CSV files in a dialect that returns every value as it was written."""
+"""Folders of CSV files: our own, read by position, and deliveries, read by their headers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.arrays import array_literal
+from starmart.functions.text import matches
+from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.projection import compute_once
+from starmart.workspace import materialize
+
 # Quotes are doubled as in RFC 4180. Nothing is stripped, since Spark's stripping would also
 # take the tabs that belong to a value.
-WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Readers drop a U+FEFF that starts a file. Spark quotes a first cell that looks like a comment, so
+# naming U+FEFF as the comment sign keeps it from ever starting a line.
+_WRITE_OPTIONS = {**_DIALECT, "comment": "﻿"}
 
 # Null is written as an empty cell and empty text as "". Spark reads both as null unless null is
 # spelled in a way that no cell is. A header is checked against the schema, not just skipped.
-READ_OPTIONS = {**WRITE_OPTIONS, "nullValue": "\n<null>\n", "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\n<null>\n", "enforceSchema": False}
 
+# With a separator and a quote that no line can hold, the CSV reader yields whole lines, and unlike
+# the text reader it leaves out each file's header.
+_WHOLE_LINES = {"sep": "\r\r", "quote": "\r", "escape": "\r", "header": True}
 
-def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
-    """Replace the contents of `path` with `rows`, one file per task."""
-    rows.write.mode("overwrite").options(header=header, **WRITE_OPTIONS).csv(path)
+_QUOTED = r' *+"(?:[^"]++|"")*+" *+'
+
+
+def write_csv(rows: DataFrame, path: str, header: bool = False, by: Sequence[str] = ()) -> None:
+    """Replace the contents of `path` with `rows`, one file per task and value of `by`."""
+    writer = rows.write.mode("overwrite").partitionBy(*by)
+    writer.options(header=header, **_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str,
     header: bool = False,
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV files by column position. A `header` that differs from the schema is an error.
+    """Read what `write_csv` wrote, unchanged. A `header` that differs from the schema is an error.
 
     Pass `line_breaks` only if cells may hold them, since such files cannot be split among tasks.
     """
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
     return reader.csv(path, header=header, multiLine=line_breaks)
+
+
+def read_by_header(
+    spark: SparkSession, path: str | list[str], expected: Sequence[str], further: bool = False
+) -> DataFrame:
+    """Read CSV files of any layouts as text columns, found by each file's own header.
+
+    The result has the `expected` columns, and with `further` then all others. A column that a file
+    lacks is null in its rows, but a file with none of the expected ones is an error. Header names
+    are trimmed and match in any case. Spaces outside quotes do not hide the quotes, and all else
+    stays as it is. Cells hold no line breaks, so large files are shared among tasks.
+
+    A first pass, which parses nothing, finds the headers. Only the distinct ones are collected.
+    """
+    headers = materialize(_headers(spark, path), "csv_headers")
+    layouts = sorted(header for (header,) in headers.select("header").distinct().collect())
+    names = {name.lower(): name for name in expected}
+    places = []
+    for layout in map(_header_names, layouts):
+        if not {name.lower() for name in layout} & {name.lower() for name in expected}:
+            raise ValueError(f"the CSV header {layout} names none of {list(expected)}")
+        places.append({name.lower(): at for at, name in reversed(list(enumerate(layout)))})
+        for name in filter(None, layout if further else []):
+            names.setdefault(name.lower(), name)
+
+    lines = _files(spark).schema("line string").options(**_WHOLE_LINES).csv(path)
+    lines = lines.select("line", F.col("_metadata.file_path").alias("file"))
+    layout_no = F.lit(0)
+    if len(layouts) > 1:
+        number = (F.array_position(F.lit(layouts), F.col("header")) - 1).cast("int")
+        numbers = headers.select("file", number.alias("layout_no"))
+        lines, layout_no = lookup(lines, broadcast_if_small(numbers), ["file"]), F.col("layout_no")
+
+    def cell(name: str) -> Column:
+        positions = array_literal([place.get(name, -1) for place in places or [{}]], "int")
+        return _unquoted(F.get("cells", F.get(positions, layout_no)))
+
+    split = compute_once(lines.withColumn("cells", _cells(F.col("line"))), ["cells"])
+    return split.select(*map(cell, names)).toDF(*names.values())
+
+
+def _files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Find each file's first line that is not blank, which is the one that the CSV reader skips."""
+    lines = _files(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
+    numbered = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")
+    )
+    return numbered.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+
+
+def _header_names(header: str) -> list[str]:
+    cells = re.findall(r'(?: *"((?:[^"]|"")*)" *|([^,]*)),', f"{header},")
+    return [(quoted.replace('""', '"') or plain).strip() for quoted, plain in cells]
+
+
+def _cells(line: Column) -> Column:
+    """Split at the commas outside quotes. Most lines have no quote, and need no pattern."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquoted(cell: Column) -> Column:
+    bare = F.trim(cell)
+    inner = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.contains('"') & matches(cell, _QUOTED), inner).when(cell != "", cell)

@@ -18,6 +18,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether `path` is a folder, and not a file, a pattern or missing."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def last_changed(spark: SparkSession, path: str) -> int:
+    """Return when a file, or the newest entry of a folder, was written, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return max((entry.getModificationTime() for entry in file_system.listStatus(location)), default=0)
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Sum the sizes of all files below a folder."""
     file_system, location = _locate(spark, folder)
@@ -44,6 +56,12 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. Callers pass only folders that they made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within its file system."""
     file_system, location = _locate(spark, source)

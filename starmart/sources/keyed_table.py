@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,40 @@ from starmart.operators.aggregates import greatest_row
 from starmart.operators.joins import keep_listed, lookup
 from starmart.sources import folders
 from starmart.sources.literal import literal_table
+from starmart.sources.parquet import store_divided
 
 # Changes are folded in at this many commits even if they are small, since readers list them all.
 MAX_UNFOLDED_COMMITS = 512
 
+# A commit is divided into as many buckets as keep each at about this size.
+BUCKET_BYTES = 32 * 1024**2
+
+
+class _Commit(NamedTuple):
+    """What a marker's name says. Commits sort by version, and a snapshot after what it folds."""
+
+    version: int
+    kind: str
+    buckets: int
+    next_id: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.version:012d}-{self.kind}-{self.buckets}"
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot plus the changes made since.
 
     A commit writes only the changed rows, into a folder of its own, and then puts a marker.
     Readers ignore unmarked folders, so a commit that stops midway leaves the table as it was.
+    Folders are divided into buckets of bounded size by a hash of the first key, so what a reader
+    of a few keys opens does not grow with the table.
+
     Every `compact_after` commits, the changes are folded into a new snapshot if they have grown to
     half its size, so rewriting costs a fixed multiple of what is committed. There may be one
-    writer at a time. Nothing is ever removed; `superseded` lists what a retention job may remove.
+    writer at a time. It removes its own folders once they are two snapshots old; `superseded`
+    lists what earlier writers have left for a retention job.
     """
 
     def __init__(
@@ -39,28 +60,35 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
         self._file_schema = f"{schema}, _version bigint, _present boolean"
         self._compact_after = compact_after
+        self._written: list[_Commit] = []
 
     def next_version(self) -> int:
         """Return the version after the last committed one, 0 for a new table."""
+        return max((commit.version + 1 for commit in self._committed()), default=0)
+
+    def next_id(self) -> int:
+        """Return the first free surrogate id as writers have recorded it, without reading rows."""
         committed = self._committed()
-        return int(committed[-1].partition("-")[0]) + 1 if committed else 0
+        return committed[-1].next_id if committed else 0
 
-    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
         """Return the current rows.
 
-        `among`, a stored table of some key columns, and `where`, a condition on key columns,
-        narrow the files before versions are merged, so a reader of few keys shuffles only those.
+        `among` is a stored table of the first key and perhaps further ones. Only its buckets are
+        opened, and only its keys are merged.
         """
+        live = self._live()
+        touched = None if among is None else self._touched(among, live)
 
-        def scan(names: Sequence[str]) -> DataFrame:
-            files = self._scan(names) if where is None else self._scan(names).where(where)
+        def scan(commits: Sequence[_Commit]) -> DataFrame:
+            files = self._scan(commits, touched)
             return files if among is None else keep_listed(files, among)
 
-        snapshot, changes = self._live()
-        rows = scan(snapshot)
+        rows, changes = scan(live[:1]), live[1:]
         if changes:
             latest = scan(changes)
             unchanged = lookup(rows, latest, self.keys, "left_anti")
@@ -69,23 +97,21 @@ class KeyedTable:
             rows = unchanged.unionByName(latest)
         return rows.where("_present").select(*self.columns)
 
-    def highest(self, column: str) -> Any:
-        """Return the greatest value in the files, even if since replaced. Nothing is merged."""
-        snapshot, changes = self._live()
-        return self._scan(snapshot + changes).agg(F.max(column)).first()[0]
-
     def written_in(self, version: int) -> DataFrame:
         """Return the rows that a committed version added or replaced."""
-        names = [name for name in self._committed() if name.startswith(_folder(version, ""))]
-        return self._scan(names[:1]).where("_present").select(*self.columns)
+        commits = [commit for commit in self._committed() if commit.version == version]
+        return self._scan(commits[:1]).where("_present").select(*self.columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, next_id: int = 0) -> None:
         """Make `rows` the whole of the table."""
-        version = self.next_version()
-        self._write(self._flagged(rows), version, "snapshot")
+        self._write(self._flagged(rows), _Commit(self.next_version(), "snapshot", 1, next_id))
 
     def commit(
-        self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
+        self,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        version: int | None = None,
+        next_id: int = 0,
     ) -> bool:
         """Remove the keys of `deletes`, then add or replace `upserts`, which has no key twice.
 
@@ -96,40 +122,70 @@ class KeyedTable:
         version = expected if version is None else version
         if version < expected:
             return False
-        self._write(self._flagged(upserts, deletes), version, "changes" if expected else "snapshot")
+        commit = _Commit(version, "changes" if expected else "snapshot", 1, next_id)
+        self._write(self._flagged(upserts, deletes), commit)
         if self._is_due_for_compaction():
-            self._write(self._flagged(self.read()), version, "snapshot")
+            self._remove_own_before(self._live()[0].version)
+            self._write(self._flagged(self.read()), commit._replace(kind="snapshot"))
         return True
 
     def superseded(self) -> list[str]:
         """List the folders of versions before the current snapshot, which no new reader needs."""
-        snapshot = self._live()[0]
-        cutoff = snapshot[0].partition("-")[0] if snapshot else ""
-        return [f"{self.path}/{name}" for name in self._committed() if name < cutoff]
+        cutoff = min((commit.version for commit in self._live()), default=0)
+        return [self._path_of(commit) for commit in self._committed() if commit.version < cutoff]
+
+    def _path_of(self, commit: _Commit) -> str:
+        return f"{self.path}/{commit.folder}"
 
-    def _committed(self) -> list[str]:
-        return folders.list_names(self.spark, f"{self.path}/_commits")
+    def _marker_of(self, commit: _Commit) -> str:
+        return f"{self.path}/_commits/{commit.folder}-{commit.next_id}"
 
-    def _live(self) -> tuple[list[str], list[str]]:
+    def _committed(self) -> list[_Commit]:
+        names = (name.split("-") for name in folders.list_names(self.spark, f"{self.path}/_commits"))
+        return [_Commit(int(version), kind, *map(int, rest)) for version, kind, *rest in names]
+
+    def _live(self) -> list[_Commit]:
         """Return the newest snapshot, if there is one, and the changes after it."""
-        names = self._committed()
-        start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return names[start : start + 1], names[start + 1 :]
+        commits = self._committed()
+        snapshots = (at for at, commit in enumerate(commits) if commit.kind == "snapshot")
+        return commits[max(snapshots, default=0) :]
 
-    def _is_due_for_compaction(self) -> bool:
-        def size(names: Sequence[str]) -> int:
-            return sum(folders.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names)
+    def _size(self, *commits: _Commit) -> int:
+        return sum(folders.size_in_bytes(self.spark, self._path_of(commit)) for commit in commits)
 
-        snapshot, changes = self._live()
+    def _is_due_for_compaction(self) -> bool:
+        snapshot, *changes = self._live()
         if not changes or len(changes) % self._compact_after:
             return False
-        return len(changes) >= MAX_UNFOLDED_COMMITS or 2 * size(changes) >= size(snapshot)
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+        return len(changes) >= MAX_UNFOLDED_COMMITS or 2 * self._size(*changes) >= self._size(snapshot)
+
+    def _remove_own_before(self, version: int) -> None:
+        while self._written and self._written[0].version < version:
+            commit = self._written.pop(0)
+            folders.remove(self.spark, self._marker_of(commit))
+            folders.remove(self.spark, self._path_of(commit))
+
+    def _bucket(self, buckets: int) -> Column:
+        first_key = F.col(self.keys[0]).cast(self._fields[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(first_key), F.lit(buckets))
+
+    def _touched(self, among: DataFrame, commits: Sequence[_Commit]) -> set[int]:
+        """Find the keys' buckets in the finest division. Counts are powers of two, so it tells all."""
+        finest = max((commit.buckets for commit in commits), default=1)
+        return {0} if finest == 1 else set(among.agg(F.collect_set(self._bucket(finest))).first()[0])
+
+    def _scan(self, commits: Sequence[_Commit], touched: set[int] | None = None) -> DataFrame:
+        paths = []
+        for commit in commits:
+            if touched is None:
+                paths.append(self._path_of(commit))
+                continue
+            wanted = {f"bucket={bucket % commit.buckets}" for bucket in touched}
+            present = folders.list_names(self.spark, self._path_of(commit))
+            paths += [f"{self._path_of(commit)}/{name}" for name in present if name in wanted]
+        if not paths:
             return literal_table(self.spark, [], self._file_schema)
-        paths = [f"{self.path}/{name}" for name in names]
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
+        return self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)
 
     def _flagged(self, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         rows = upserts.select(*self.columns, F.lit(True).alias("_present"))
@@ -139,15 +195,15 @@ class KeyedTable:
         both = rows.unionByName(removals, allowMissingColumns=True)
         return greatest_row(both, self.keys, ["_present"])
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = _folder(version, kind)
-        versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        # Sorted files have tight statistics, so filters on the leading key skip most pages.
-        sorted_rows = versioned.sortWithinPartitions(*self.keys)
-        sorted_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        folders.put_marker(self.spark, f"{self.path}/_commits/{name}")
-
-
-def _folder(version: int, kind: str) -> str:
-    """Name a commit so that names sort by version, and a snapshot after the changes it folds."""
-    return f"{version:012d}-{kind}"
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        """Write the rows as one bucket, which measures them, and divide them if they are many."""
+        versioned = rows.withColumn("_version", F.lit(commit.version).cast("bigint"))
+        versioned.write.mode("overwrite").parquet(f"{self._path_of(commit)}/bucket=0")
+        buckets = 1 << (self._size(commit) // BUCKET_BYTES).bit_length()
+        if buckets > 1:
+            whole, commit = commit, commit._replace(buckets=buckets)
+            divided = self._scan([whole]).withColumn("bucket", self._bucket(buckets))
+            store_divided(divided, self._path_of(commit), "bucket")
+            folders.remove(self.spark, self._path_of(whole))
+        folders.put_marker(self.spark, self._marker_of(commit))
+        self._written.append(commit)

@@ -49,6 +49,20 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMAS[table]).parquet(_path(data_dir, table))
 
 
+def read_derived(spark: SparkSession, data_dir: str, table: str, source: str) -> DataFrame | None:
+    """Read a table that a job has stored in the data folder itself; None if there is none.
+
+    It is an error if the table is incomplete, or older than the landed table that is its `source`.
+    """
+    path = f"{data_dir}/{table}"
+    if not folders.is_folder(spark, path):
+        return None
+    done = folders.list_names(spark, f"{path}/_SUCCESS")
+    if not done or folders.last_changed(spark, f"{path}/_SUCCESS") < landed_at(spark, data_dir, source):
+        raise RuntimeError(f"{path} is incomplete or older than {source}; run {table} again")
+    return spark.read.parquet(path)
+
+
 def write_landed(rows: DataFrame, data_dir: str, table: str) -> None:
     """Create a landed table from `rows`, which have its columns. An existing one is an error."""
     rows.write.parquet(_path(data_dir, table))
@@ -59,5 +73,10 @@ def landed_bytes(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> i
     return sum(folders.size_in_bytes(spark, _path(data_dir, table)) for table in tables)
 
 
+def landed_at(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Return when a landed table last got a file, in milliseconds."""
+    return folders.last_changed(spark, _path(data_dir, table))
+
+
 def _path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"

@@ -11,16 +11,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_divided(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> DataFrame:
+def store_divided(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Store `rows` in one folder per value of `column`, null included, and return the table.
 
-    With `keep_others`, the folders of values that `rows` lacks stay untouched. Rows are
-    rebalanced first, so a rare value gets one file and a dominant value is written by many tasks.
+    Rows are rebalanced first, so a rare value gets one file and a dominant value many.
     """
     (
         rows.hint("rebalance", column)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(column)
         .parquet(path)
     )

@@ -6,17 +6,19 @@ in the delivery format.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.sources.csv import read_csv, write_csv
+from starmart.sources import folders
+from starmart.sources.csv import read_by_header, write_csv
 from starmart.sources.landing import STORM_COLUMNS, read_landed, write_landed
 from starmart.workspace import run_together, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Field names of the state JSON records, by column.
 STATE_FIELDS = {"state": "State", "abbrev": "Abbrev", "code": "Code"}
 
@@ -27,21 +29,22 @@ STORM_HEADER = {
 }
 USUAL_STORM_LAYOUT = tuple(STORM_HEADER.get(column, column) for column in STORM_COLUMNS)
 
-# Name files end in .TXT or .txt and may lie in subfolders.
-NAME_FILE_OPTIONS = {"pathGlobFilter": "*.[Tt][Xx][Tt]", "recursiveFileLookup": True}
+# A folder may hold the other sources too. Its name files end in .TXT, or that and a compression's
+# suffix, in any case.
+_NAME_FILES = "*.[Tt][Xx][Tt]{,.gz,.bz2,.zst,.lz4,.snappy,.deflate}"
 
 
 @dataclass(frozen=True)
 class RawFiles:
     """Where the warehouse's sources lie. Each is a file, a folder or a path pattern.
 
-    `storm_layout` lists the header cells of the storm files, which may be in any order and more.
+    With `further_columns`, the storm files' columns beyond the usual twelve are carried along.
     """
 
     states: str
     names: str
     storms: str
-    storm_layout: Sequence[str] = USUAL_STORM_LAYOUT
+    further_columns: bool = False
 
 
 def read_state_json(spark: SparkSession, path: str) -> DataFrame:
@@ -51,34 +54,37 @@ def read_state_json(spark: SparkSession, path: str) -> DataFrame:
     return states.toDF(*STATE_FIELDS).select("code", "state", "abbrev")
 
 
-def read_name_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read all name files that `path` matches or contains as one table of lines."""
-    lines = spark.read.options(**NAME_FILE_OPTIONS).text(path)
-    return lines.select("_metadata.file_name", "value").toDF("source_file", "raw_line")
+def name_file_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """Return the reader options that find all that a file or pattern names, or a folder's name files."""
+    chosen = {"pathGlobFilter": _NAME_FILES} if folders.is_folder(spark, path) else {}
+    return {"recursiveFileLookup": True, **chosen}
 
 
-def text_schema(layout: Sequence[str]) -> StructType:
-    """Declare a text column for each header cell."""
-    return StructType([StructField(cell, StringType()) for cell in layout])
+def read_name_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read name files as one table of lines. A folder's other files are named in a warning."""
+    lines = spark.read.options(**name_file_options(spark, path)).text(path)
+    everything = spark.read.text(path, recursiveFileLookup=True)
+    if skipped := sorted(set(everything.inputFiles()) - set(lines.inputFiles())):
+        log.warning("%d files are not read as name files, such as %s", len(skipped), skipped[:5])
+    return lines.select("_metadata.file_name", "value").toDF("source_file", "raw_line")
 
 
-def read_storm_csv(
-    spark: SparkSession, path: str, layout: Sequence[str] = USUAL_STORM_LAYOUT
-) -> DataFrame:
-    """Read storm CSV files, keeping every cell as text. A header unlike `layout` is an error."""
-    cells = read_csv(spark, path, text_schema(layout), header=True)
-    return cells.toDF(*map(str.strip, layout)).select(*USUAL_STORM_LAYOUT).toDF(*STORM_COLUMNS)
+def read_storm_csv(spark: SparkSession, path: str | list[str], further: bool = False) -> DataFrame:
+    """Read storm CSV files of any layouts as text, with their `further` columns if asked to."""
+    cells = read_by_header(spark, path, [*USUAL_STORM_LAYOUT, *STORM_HEADER], further)
+    # A file may also spell the wind and the pressure as the tables do.
+    either = {cell: F.coalesce(cells[cell], cells[column]) for column, cell in STORM_HEADER.items()}
+    cells = cells.withColumns(either).drop(*STORM_HEADER)
+    return cells.toDF(*STORM_COLUMNS, *cells.columns[len(STORM_COLUMNS) :])
 
 
 def open_sources(spark: SparkSession, sources: RawFiles) -> dict[str, DataFrame]:
     """Read the sources, by landed table name. A wrong path or storm header fails at once."""
-    tables = {
+    return {
         "state_list": read_state_json(spark, sources.states),
-        "storm_tracks": read_storm_csv(spark, sources.storms, sources.storm_layout),
+        "storm_tracks": read_storm_csv(spark, sources.storms, sources.further_columns),
         "name_lines": read_name_files(spark, sources.names),
     }
-    tables["storm_tracks"].head()
-    return tables
 
 
 def land(spark: SparkSession, sources: RawFiles, data_dir: str) -> None:
@@ -95,20 +101,20 @@ def write_state_json(states: DataFrame, path: str) -> None:
     states.agg(document).write.text(path)
 
 
-def write_name_files(lines: DataFrame, path: str) -> None:
-    """Write name lines as text, in a folder per source file.
+def write_name_files(lines: DataFrame, path: str, by: str = "source_file") -> None:
+    """Replace the contents of `path` with name lines as text, in a folder per value of `by`.
 
     Nothing is shuffled, so a large source is written by as many tasks as read it.
     """
     line = F.col("raw_line")
     # A byte order mark that happened to start a file would be lost; a space before it is trimmed.
     shielded = F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
-    lines.withColumn("raw_line", shielded).write.partitionBy("source_file").text(path)
+    lines.select(by, shielded).write.mode("overwrite").partitionBy(by).text(path)
 
 
-def write_storm_csv(tracks: DataFrame, path: str) -> None:
-    """Write storm rows as CSV with the header that deliveries have."""
-    write_csv(tracks.withColumnsRenamed(STORM_HEADER), path, header=True)
+def write_storm_csv(tracks: DataFrame, path: str, by: str | None = None) -> None:
+    """Write storm rows as CSV with the header that deliveries have, in a folder per value of `by`."""
+    write_csv(tracks.withColumnsRenamed(STORM_HEADER), path, header=True, by=[by] if by else [])
 
 
 _WRITERS = {

@@ -14,13 +14,16 @@ from starmart.operators.joins import lookup
 from starmart.plans.storms import storms_by_name_dim
 from starmart.quality.names import name_counts, valid_births
 from starmart.sources.keyed_table import KeyedTable
+from starmart.streaming.inbox import storm_rows
 from starmart.streaming.stored import StoredStream, commit_batch
+from starmart.workspace import materialize
 
 
 class NameTotals(StoredStream):
     """National births and valid lines per year and name."""
 
     SOURCES = ("name_lines",)
+    LOOKUPS = ("states",)
     TABLE = "name_totals"
 
     @cached_property
@@ -48,10 +51,13 @@ class SeverityDimension(StoredStream):
     def _dimension(self) -> KeyedTable:
         return severity_table(self.spark, f"{self.folder}/dimension")
 
-    def start(self, tracks: DataFrame) -> list[StreamingQuery]:
-        """Merge a stream of raw storm rows into the dimension."""
-        merge = partial(merge_severity, self._dimension)
-        return [self._each_batch(storms_by_name_dim(tracks), merge)]
+    def start(self, storm_files: DataFrame) -> list[StreamingQuery]:
+        """Merge a stream of storm CSV files into the dimension."""
+
+        def merge(files: DataFrame, batch_id: int) -> None:
+            merge_severity(self._dimension, storms_by_name_dim(storm_rows(files)), batch_id)
+
+        return [self._each_batch(storm_files, merge)]
 
     def read(self) -> DataFrame:
         """Return the dimension so far."""
@@ -62,6 +68,7 @@ class NamesakeLines(StoredStream):
     """Valid name lines, each with every storm of its name in its birth year or the year before."""
 
     SOURCES = ("name_lines",)
+    LOOKUPS = ("storms", "states")
     TABLE = "namesake_lines"
 
     def start(self, lines: DataFrame, storms: DataFrame, states: DataFrame) -> list[StreamingQuery]:
@@ -91,11 +98,12 @@ class StormNamesakes(StoredStream):
     """Each storm's namesake totals, whichever of the two sources arrives first.
 
     A join of the two streams would have to keep every line and observation forever. Instead both
-    feed one aggregate, which holds a row per name (its totals, under a null `storm_id`) and a row
+    feed one table, which holds a row per name (its totals, under a null `storm_id`) and a row
     per storm. Each batch pairs these anew for the names that it touched.
     """
 
     SOURCES = ("name_lines", "storm_tracks")
+    LOOKUPS = ("states",)
     TABLE = "storm_namesakes"
 
     _SCHEMA = "storm_id string, storm_name string, line_count bigint, births bigint"
@@ -108,23 +116,30 @@ class StormNamesakes(StoredStream):
     def _totals(self) -> KeyedTable:
         return self._table("totals", self._SCHEMA, "storm_id", "storm_name")
 
-    def start(self, lines: DataFrame, tracks: DataFrame, states: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of name lines and a stream of raw storm rows."""
-        births = valid_births(lines, states).withColumnRenamed("birth_name", "storm_name")
-        storms = storms_by_name_dim(tracks).select("storm_name", "storm_id").dropna()
-        sides = (
-            births.unionByName(storms, allowMissingColumns=True)
-            .groupBy(*self._sides.keys)
-            .agg(F.count("births").alias("line_count"), F.sum("births").alias("births"))
-        )
-        return [self._each_batch(sides, self._pair)]
+    def start(
+        self, lines: DataFrame, storm_files: DataFrame, states: DataFrame
+    ) -> list[StreamingQuery]:
+        """Follow a stream of name lines and a stream of storm CSV files."""
+        births = valid_births(lines, states).select(F.col("birth_name").alias("storm_name"), "births")
+        arrivals = births.unionByName(storm_files, allowMissingColumns=True)
+        return [self._each_batch(arrivals, self._pair)]
 
     def read(self) -> DataFrame:
         """Return the totals so far, for the storms that have a namesake."""
         return self._totals.read()
 
-    def _pair(self, changed: DataFrame, batch_id: int) -> None:
-        commit_batch(self._sides, changed, batch_id)
+    def _pair(self, arrivals: DataFrame, batch_id: int) -> None:
+        arrived = materialize(name_counts(arrivals, ["storm_name", "path"]), "arrivals")
+        names = arrived.where(F.col("path").isNull()).drop("path")
+        earlier = self._sides.read(among=names.select("storm_name")).where(F.col("storm_id").isNull())
+        observations = storms_by_name_dim(storm_rows(arrived.dropna(subset=["path"])))
+        changed = (
+            earlier.unionByName(names, allowMissingColumns=True)
+            .unionByName(observations.select(*self._sides.keys).dropna(), allowMissingColumns=True)
+            .groupBy(*self._sides.keys)
+            .agg(*[F.sum(total).alias(total) for total in ("line_count", "births")])
+        )
+        self._sides.commit(changed, version=batch_id)
         sides = self._sides.read(among=self._sides.written_in(batch_id).select("storm_name"))
         is_storm = F.col("storm_id").isNotNull()
         storms = sides.where(is_storm).select("storm_id", "storm_name")

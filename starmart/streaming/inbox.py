@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -9,14 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from starmart.sources import csv, folders
-from starmart.sources.landing import LANDED_SCHEMAS, STORM_COLUMNS, read_landed
-from starmart.sources.raw_files import (
-    NAME_FILE_OPTIONS,
-    STORM_HEADER,
-    USUAL_STORM_LAYOUT,
-    text_schema,
-)
+from starmart.sources import folders, raw_files
+from starmart.sources.landing import LANDED_SCHEMAS, landed_at, landed_bytes, read_landed
+from starmart.sources.literal import literal_table
 from starmart.workspace import run_together
 
 # A backlog is worked off in batches of at most this size.
@@ -31,13 +27,22 @@ def _reader(spark: SparkSession) -> DataStreamReader:
 
 def name_line_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Stream the `raw_line` of arriving name files."""
-    return _reader(spark).options(**NAME_FILE_OPTIONS).text(inbox).toDF("raw_line")
+    options = raw_files.name_file_options(spark, inbox)
+    return _reader(spark).options(**options).text(inbox).toDF("raw_line")
 
 
-def storm_row_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """Stream the rows of arriving storm CSV files, as text."""
-    reader = _reader(spark).schema(text_schema(USUAL_STORM_LAYOUT)).options(**csv.READ_OPTIONS)
-    return reader.csv(inbox, header=True).toDF(*STORM_COLUMNS)
+def storm_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """Stream the `path` of arriving storm CSV files, each of which may have its own layout."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return _reader(spark).format("binaryFile").schema(schema).load(inbox).select("path")
+
+
+def storm_rows(files: DataFrame) -> DataFrame:
+    """Read the files of one batch of a `storm_file_stream` by their headers."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    if not paths:
+        return literal_table(files.sparkSession, [], LANDED_SCHEMAS["storm_tracks"])
+    return raw_files.read_storm_csv(files.sparkSession, paths)
 
 
 def track_update_stream(spark: SparkSession, inbox: str) -> DataFrame:
@@ -47,7 +52,7 @@ def track_update_stream(spark: SparkSession, inbox: str) -> DataFrame:
 
 STREAMS = {
     "name_lines": name_line_stream,
-    "storm_tracks": storm_row_stream,
+    "storm_tracks": storm_file_stream,
     "track_updates": track_update_stream,
 }
 
@@ -63,15 +68,24 @@ def backfill(
     """Bring a stream up to date with landed tables, by delivering them to inboxes in `folder`.
 
     `start` takes one stream per table. It is called anew for each delivery, so the stream stops
-    after every one and resumes from its saved progress. Running a backfill again continues it.
+    after every one and resumes from its saved progress. Running a backfill again continues it,
+    but is refused if a landed table has changed: its new rows could not be told from the old.
     """
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
 
     def prepare(table: str) -> None:
-        if not folders.list_names(spark, f"{inbox}/{table}"):
+        state = f"{landed_bytes(spark, data_dir, [table])}-{landed_at(spark, data_dir, table)}"
+        taken = folders.list_names(spark, f"{folder}/_taken/{table}")
+        if not taken:
             rows = read_landed(spark, data_dir, table)
             _write_deliveries(table, rows, f"{waiting}/{table}", deliveries)
             folders.make(spark, f"{inbox}/{table}")
+            folders.put_marker(spark, f"{folder}/_taken/{table}/{state}")
+        elif taken != [state]:
+            raise RuntimeError(
+                f"{table} has changed since it was taken in; "
+                f"put new files in {inbox}/{table}, or start in a new folder"
+            )
 
     run_together(spark, *[partial(prepare, table) for table in tables])
     streams = [STREAMS[table](spark, f"{inbox}/{table}") for table in tables]
@@ -87,11 +101,9 @@ def backfill(
 def _write_deliveries(table: str, rows: DataFrame, path: str, deliveries: int) -> None:
     """Deal all rows out to `deliveries` folders in one pass, in the table's delivery format."""
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    layout = {"mode": "overwrite", "partitionBy": "delivery"}
     if table == "name_lines":
-        dealt.drop("source_file").write.save(path, "text", **layout)
+        raw_files.write_name_files(dealt, path, by="delivery")
     elif table == "storm_tracks":
-        headed = dealt.withColumnsRenamed(STORM_HEADER)
-        headed.write.save(path, "csv", header=True, **layout, **csv.WRITE_OPTIONS)
+        raw_files.write_storm_csv(dealt, path, by="delivery")
     else:
-        dealt.write.save(path, "parquet", **layout)
+        dealt.write.parquet(path, mode="overwrite", partitionBy="delivery")

@@ -2,103 +2,70 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics.storms import named, storm_summary
-from starmart.quality.storms import landed_points
-from starmart.sources.landing import landed_bytes, read_landed
 from starmart.streaming import deliveries, updates
-from starmart.streaming.inbox import backfill
-from starmart.streaming.stored import StoredStream
-from starmart.workspace import materialize, shuffle_partitions, table_folder
-
-INPUT_BYTES_PER_PARTITION = 256 * 1024**2
-
-
-def _backfilled(
-    kind: type[StoredStream],
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    **lookups: DataFrame,
-) -> DataFrame:
-    # Spark never merges state partitions, and each costs a commit per batch. So there are no more
-    # than the cores, unless the input calls for it.
-    needed = landed_bytes(spark, data_dir, kind.SOURCES) // INPUT_BYTES_PER_PARTITION
-    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
-    stream = kind(spark, table_folder(spark, kind.TABLE, output_dir), partitions=partitions)
-    backfill(spark, data_dir, kind.SOURCES, stream.folder, partial(stream.start, **lookups))
-    return stream.read()
+from starmart.streaming.launch import backfilled
 
 
 def stream_name_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep national totals per name and year current as name files arrive."""
-    states = read_landed(spark, data_dir, "state_list")
-    return _backfilled(deliveries.NameTotals, spark, data_dir, output_dir, states=states)
+    return backfilled(deliveries.NameTotals, spark, data_dir, output_dir)
 
 
 def stream_severity_dim(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain the severity dimension as storm CSV files arrive, never changing an id."""
-    return _backfilled(deliveries.SeverityDimension, spark, data_dir, output_dir)
+    return backfilled(deliveries.SeverityDimension, spark, data_dir, output_dir)
 
 
 def stream_namesake_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Flag arriving name lines whose name a storm bore in the birth year or the year before."""
-    summary = named(storm_summary(landed_points(spark, data_dir)))
-    needed = summary.select("storm_id", "storm_name", "season", "peak_category")
-    lookups = {
-        "storms": materialize(needed, "storms"),
-        "states": read_landed(spark, data_dir, "state_list"),
-    }
-    return _backfilled(deliveries.NamesakeLines, spark, data_dir, output_dir, **lookups)
+    return backfilled(deliveries.NamesakeLines, spark, data_dir, output_dir)
 
 
 def stream_storm_name_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each storm's namesake totals current while storm rows and name lines both arrive."""
-    states = read_landed(spark, data_dir, "state_list")
-    return _backfilled(deliveries.StormNamesakes, spark, data_dir, output_dir, states=states)
+    return backfilled(deliveries.StormNamesakes, spark, data_dir, output_dir)
 
 
 def stream_track_updates_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate and clean the storm update feed, storing each update exactly once."""
-    return _backfilled(updates.CleanUpdates, spark, data_dir, output_dir)
+    return backfilled(updates.CleanUpdates, spark, data_dir, output_dir)
 
 
 def stream_storm_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each storm's latest position and peak wind current under corrections and withdrawals."""
-    return _backfilled(updates.StormStatus, spark, data_dir, output_dir)
+    return backfilled(updates.StormStatus, spark, data_dir, output_dir)
 
 
 def stream_basin_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track daily storm activity per basin, and how many reports were issued late."""
-    return _backfilled(updates.BasinDays, spark, data_dir, output_dir)
+    return backfilled(updates.BasinDays, spark, data_dir, output_dir)
 
 
 def stream_hurricane_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each storm's hurricane-strength reports into unbroken spells as they arrive."""
-    return _backfilled(updates.HurricaneSpells, spark, data_dir, output_dir)
+    return backfilled(updates.HurricaneSpells, spark, data_dir, output_dir)
 
 
 def stream_category_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise one alert per storm and category, for the first report that reached that strength."""
-    return _backfilled(updates.CategoryAlerts, spark, data_dir, output_dir)
+    return backfilled(updates.CategoryAlerts, spark, data_dir, output_dir)

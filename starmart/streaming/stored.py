@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.sources.keyed_table import KeyedTable
+from starmart.workspace import scratch_scope
 
-# Applied unless the session says otherwise. RocksDB keeps state off the heap, and with a change
-# log a batch uploads only the state that it changed. Counting its rows costs a read per write.
+# Applied unless the session says otherwise; batch queries do not read them. RocksDB keeps state off
+# the heap, and with a change log a batch uploads only the state that it changed. Counting its rows
+# costs a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,7 +22,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
 
@@ -31,24 +32,18 @@ class StoredStream:
     `read`, which returns the stored result. Queries work off what has arrived and stop, unless
     `every` is an interval like `"1 minute"`, at which they then keep looking for more.
 
-    The first start fixes for good into how many `partitions` the state is divided. The default is
-    the session's number of shuffle partitions.
+    The first start divides the state for good into the session's number of shuffle partitions.
     """
 
-    # The landed tables whose rows `start` takes, in order, and the usual name of the folder.
+    # The sources that `start` takes, in order, the stored tables that it takes by name, and the
+    # usual name of the folder.
     SOURCES: tuple[str, ...]
+    LOOKUPS: tuple[str, ...] = ()
     TABLE: str
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        every: str | None = None,
-        partitions: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self._partitions = partitions
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def _table(self, name: str, schema: str, *keys: str) -> KeyedTable:
@@ -66,27 +61,29 @@ class StoredStream:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows to `handle`, which must bear being repeated."""
-        return self._launch(rows.writeStream.outputMode("update").foreachBatch(handle), "batches")
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
+        return self._launch(rows.writeStream.outputMode("update").foreachBatch(run), "batches")
 
     def _launch(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         progress = f"{self.folder}/progress/{name}"
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _state_settings(self.spark, self._partitions):
+        with _state_settings(self.spark):
             return writer.trigger(**self._trigger).start(checkpointLocation=progress)
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     with _SETTINGS_LOCK:
-        usual_partitions = spark.conf.get(_PARTITIONS)
         unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         try:
-            spark.conf.set(_PARTITIONS, partitions or usual_partitions)
             for key in unset:
                 spark.conf.set(key, STATE_SETTINGS[key])
             yield
         finally:
-            spark.conf.set(_PARTITIONS, usual_partitions)
             for key in unset:
                 spark.conf.unset(key)
 

@@ -16,7 +16,7 @@ from starmart.feeds.track_updates import (
     rejected_updates,
     usable_updates,
 )
-from starmart.functions.storm_ids import basin_of, season_of
+from starmart.functions.storm_ids import basin_of
 from starmart.functions.time import HOUR, clock, hours
 from starmart.plans.wind_scale import classify
 from starmart.quality.storms import POINT_KEY
@@ -155,14 +155,11 @@ class _StormView(StoredStream, ABC):
 
     @cached_property
     def _history(self) -> KeyedTable:
-        # With the season first, a batch about current storms skips the pages of earlier seasons.
-        schema = f"season int, {_UPDATE_SCHEMA}"
-        return self._table("history", schema, "season", "storm_id", "update_id")
+        return self._table("history", _UPDATE_SCHEMA, "storm_id", "update_id")
 
     def start(self, updates: DataFrame) -> list[StreamingQuery]:
         """Keep the view current."""
-        relevant = self._relevant(updates).withColumn("season", season_of("storm_id"))
-        return [self._each_batch(relevant, self._refresh)]
+        return [self._each_batch(self._relevant(updates), self._refresh)]
 
     def read(self) -> DataFrame:
         """Return the view so far."""
@@ -170,10 +167,8 @@ class _StormView(StoredStream, ABC):
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         self._history.commit(batch.distinct(), version=batch_id)
-        arrived = self._history.written_in(batch_id)
-        in_seasons = F.col("season").isin(arrived.agg(F.collect_set("season")).first()[0])
-        touched = arrived.select("storm_id")
-        derived = self._derive(self._history.read(among=touched, where=in_seasons))
+        touched = self._history.written_in(batch_id).select("storm_id")
+        derived = self._derive(self._history.read(among=touched))
         self._view.commit(derived, deletes=self._view.read(among=touched), version=batch_id)
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources import folders
 
 _RUN_ID = uuid.uuid4().hex
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +40,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder for intermediate data, which is removed when the application ends."""
     root = f"{shared_folder(spark)}/starmart-scratch-{_RUN_ID}"
     folders.make_temporary(spark, root)
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or root}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate data as soon as it ends, as a long-running stream must."""
+    folder = scratch_folder(spark, "scope")
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folders.remove(spark, folder)
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -78,5 +93,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     If one fails, the others still run to their end before the failure is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
     return [step.result() for step in running]

@@ -9,6 +9,7 @@ import pytest
 
 from starmart.catalog import JOBS
 from starmart.cli import main
+from starmart.streaming.deliveries import NameTotals
 from tests.support import rows_of
 
 RAW_FILES = {
@@ -66,6 +67,15 @@ def test_land_and_run_a_job(spark, sources, tmp_path):
         assert rows_of(spark.read.parquet(str(tmp_path / folder))) == expected
 
 
+def test_a_stream_follows_files_where_they_lie(spark, land, tmp_path):
+    (tmp_path / "in" / "name_lines").mkdir(parents=True)
+    (tmp_path / "in" / "name_lines" / "AA.TXT").write_text(RAW_FILES["AA.TXT"])
+    places = [f"--inbox={tmp_path}/in", f"--data={land()}", f"--tables={tmp_path}/out"]
+    assert main(["follow", "name_totals", *places]) == 0
+    totals = NameTotals(spark, f"{tmp_path}/out").read()
+    assert rows_of(totals) == [(2001, "anna", 12, 2), (2001, "bo", 9, 1)]
+
+
 def test_a_folder_for_tables_is_refused_if_the_job_keeps_none(capsys):
     with pytest.raises(SystemExit):
         main(["run", "storm_summary", "--data=landed", "--tables=tables"])

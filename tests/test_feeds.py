@@ -38,7 +38,7 @@ def test_revisions_merge_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     assert_matches_sql(stored.read(), awkward_dir, definition("name_counts_upsert"))
 
 
-def test_only_years_with_a_usable_revision_are_rewritten(spark, land, tmp_path):
+def test_a_merge_rewrites_only_revised_years_and_all_or_none(spark, land, tmp_path, monkeypatch):
     data_dir = land(
         name_lines=[line("Anna", year, 5) for year in (2000, 2001, 2002)],
         name_revisions=[
@@ -48,9 +48,14 @@ def test_only_years_with_a_usable_revision_are_rewritten(spark, land, tmp_path):
         ],
     )
     stored, usable = loaded_counts(spark, data_dir, tmp_path)
-    untouched = file_states(tmp_path / "birth_year=2000")
+    loaded, untouched = rows_of(stored.read()), file_states(tmp_path).items()
+    with monkeypatch.context() as outage:
+        outage.setattr(folders, "put_marker", lambda *_: None)
+        stored.merge(usable)
+    assert rows_of(stored.read()) == loaded
     stored.merge(usable)
-    assert untouched and file_states(tmp_path / "birth_year=2000") == untouched
+    assert untouched < file_states(tmp_path).items()
+    assert len(list(tmp_path.rglob("birth_year=2000"))) == 1
     standing = stored.read().select("birth_year", "births", "revision_id")
     assert rows_of(standing) == [(2000, 5, None), (2001, 9, 2)]
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import joins
-from starmart.operators.bloom import keep_candidates, mark_candidates
 from starmart.operators.polygons import with_containing_ring
 from starmart.plans.wind_scale import classify
 from starmart.sources.landing import LANDED_SCHEMAS
@@ -70,16 +69,10 @@ def test_listed_rows_are_kept_once_with_or_without_broadcast(table, monkeypatch,
     assert rows_of(joins.keep_listed(rows, listed)) == [(None, 3), ("a", 1), ("a", 2)]
 
 
-def test_the_bloom_filter_keeps_all_partners_and_few_others(spark):
-    listed = spark.range(0, 200_000, 10).select(F.col("id").cast("int"))
-    kept = {row.id for row in keep_candidates(spark.range(200_000), listed, ["id"]).collect()}
-    assert kept >= set(range(0, 200_000, 10))
-    assert len(kept) < 20_100
-
-
-def test_an_overfull_bloom_filter_still_loses_no_partner(spark):
-    marked = mark_candidates(spark.range(5000), spark.range(5000), ["id"], "kept", words=2)
-    assert marked.where("kept").count() == 5000
+@pytest.mark.parametrize(("limit", "kept"), [(joins.BROADCAST_LIMIT_BYTES, 10), (0, 100)])
+def test_rows_without_a_partner_go_early_only_if_the_keys_are_few(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    assert joins.keep_candidates(spark.range(100), spark.range(0, 100, 10), ["id"]).count() == kept
 
 
 def test_hurricanes_are_classified_at_every_edge_of_the_scale(table):
@@ -90,11 +83,6 @@ def test_hurricanes_are_classified_at_every_edge_of_the_scale(table):
     assert set(rows_of(classify(reports, "wind"))) == expected
 
 
-def test_range_lookup_refuses_a_long_table_rather_than_cut_it(spark):
-    with pytest.raises(ValueError, match="at most"):
-        joins.range_lookup(F.lit(1), spark.range(joins.MAX_INLINE_RANGES + 1), "id", "id", "id")
-
-
 def test_positions_find_concave_rings_islands_and_the_lowest_of_overlaps(table):
     rings = [
         ("BB", 1, [(0, 0), (0, 6), (6, 6), (6, 4), (2, 4), (2, 2), (6, 2), (6, 0)]),

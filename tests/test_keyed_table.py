@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.sources import folders
+from starmart.sources import folders, keyed_table
 from starmart.sources.keyed_table import KeyedTable
 from tests.support import in_order, rows_of
 
@@ -37,7 +37,7 @@ def test_a_large_snapshot_is_not_rewritten_for_small_changes(table, stored):
     for key in range(3):
         stored.commit(table(SCHEMA, [(key, -1)]))
     assert stored.superseded() == []
-    assert rows_of(stored.read(where=F.col("k") < 4)) == [(0, -1), (1, -1), (2, -1), (3, 3)]
+    assert rows_of(stored.read().where(F.col("k") < 4)) == [(0, -1), (1, -1), (2, -1), (3, 3)]
 
 
 def test_a_version_is_committed_only_once(table, stored):
@@ -60,5 +60,22 @@ def test_reads_can_be_narrowed_to_some_keys(table, stored):
     stored.replace(table(SCHEMA, [(None, 0), (1, 0), (2, 0)]))
     stored.commit(table(SCHEMA, [(1, 1), (3, 1)]))
     assert rows_of(stored.read(among=table("k int", zip([None, 1])))) == [(None, 0), (1, 1)]
-    assert rows_of(stored.read(where=F.col("k") > 1)) == [(2, 0), (3, 1)]
     assert rows_of(stored.written_in(1)) == [(1, 1), (3, 1)]
+
+
+def test_reading_one_key_opens_only_its_bucket(table, stored, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    stored.replace(table(SCHEMA, enumerate(range(50_000))), next_id=7)
+    stored.commit(table(SCHEMA, [(key, -key) for key in range(0, 50_000, 5)]), next_id=9)
+    assert stored.next_id() == 9 and len(stored.read().inputFiles()) > 32
+    for key, value in ((14, 14), (15, -15)):
+        found = stored.read(among=table("k bigint", [(key,)]))
+        assert rows_of(found) == [(key, value)] and len(found.inputFiles()) == 2
+
+
+def test_a_writer_removes_its_own_old_versions_and_no_others(spark, table, stored, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).replace(table(SCHEMA, [(0, 0)]))
+    for version in range(1, 10):
+        stored.commit(table(SCHEMA, [(1, version)]))
+    assert sorted({int(folder.name[:12]) for folder in tmp_path.glob("0*")}) == [0, 6, 7, 8, 9]
+    assert rows_of(stored.read()) == [(0, 0), (1, 9)]

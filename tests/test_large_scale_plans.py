@@ -8,7 +8,8 @@ import pytest
 
 from starmart.catalog import JOBS
 from starmart.definitions import defined_names, definition
-from starmart.operators import joins, sequences
+from starmart.operators import joins, pairs
+from starmart.sources import keyed_table
 from tests.support import NO_BROADCAST, assert_matches_sql, check_selected_jobs, planned, settings
 
 ALL_PAIRS_OR_ROW_BY_ROW = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -27,7 +28,7 @@ def assert_distributed(table):
 def large_scale_runs(request, spark, awkward_dir):
     """Run the jobs, checking the plan of every table that they write, and their results."""
     frame = type(spark.range(0))
-    writer_of = frame.write.fget
+    writer_of, plan_cuts = frame.write.fget, pairs._plan_cuts
 
     def checked_writer(table):
         assert_distributed(table)
@@ -42,7 +43,8 @@ def large_scale_runs(request, spark, awkward_dir):
     with settings(spark, NO_BROADCAST), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_SALT", 3)
-        patch.setattr(sequences, "MAX_UNSPLIT_ROWS", 0)
+        patch.setattr(pairs, "_plan_cuts", lambda *given: plan_cuts(*given[:-1], pairs_per_tile=40))
+        patch.setattr(keyed_table, "BUCKET_BYTES", 8192)
         patch.setattr(frame, "write", property(checked_writer))
         return check_selected_jobs(request, spark, check)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -185,6 +186,41 @@ def test_an_effect_that_cannot_be_told_from_its_year_is_null(spark, land):
     assert rows_of(effects) == expected
 
 
+def test_the_panel_takes_every_valid_year_with_only_vectors_on_the_driver(spark, land):
+    lines = [
+        line(name, year, (1 + year % 7) * (1 if (name, year) == ("Anna", 2002) else 4))
+        for name in ("Anna", "Bo")
+        for year in range(1000, 10_000)
+    ]
+    data_dir = land(name_lines=lines, storm_tracks=[track()])
+    tracemalloc.start()
+    effects = rows_of(jobs.storm_effect_panel(spark, data_dir))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert effects[1] == ("hurricane", 1, pytest.approx(-np.log(4))) and peak_bytes < 50e6
+
+
+def test_position_forecasts_beat_repeating_the_last_day(spark, medium_dir):
+    query = """
+        SELECT now.storm_id, now.observed_at, later.latitude, later.longitude,
+               2 * now.latitude - before.latitude, 2 * now.longitude - before.longitude
+        FROM defined now JOIN defined before USING (storm_id) JOIN defined later USING (storm_id)
+        WHERE before.observed_at = now.observed_at - INTERVAL 1 DAY
+          AND later.observed_at = now.observed_at + INTERVAL 1 DAY AND now.storm_id[5:8]::INT % 5 = 0
+        ORDER BY ALL"""
+    repeated = defined_rows(medium_dir, "storm_track_points", query)
+    forecasts = rows_of(jobs.storm_position_forecast(spark, medium_dir))
+    assert [row[:4] for row in forecasts] == [row[:4] for row in repeated]
+
+    def mean_error(rows):
+        y, x, to_y, to_x = np.radians([row[2:] for row in rows]).T
+        cosine = np.sin(y) * np.sin(to_y) + np.cos(y) * np.cos(to_y) * np.cos(to_x - x)
+        return np.arccos(cosine.clip(max=1)).mean()
+
+    assert mean_error(forecasts) < 0.7 * mean_error(repeated)
+    assert all(abs(row[4]) <= 90 and abs(row[5]) <= 180 for row in forecasts)
+
+
 def test_the_counterfactual_finds_a_planted_loss_and_invents_none(table):
     draw = Random(1)
     halved, harmless = range(40), range(40, 240)

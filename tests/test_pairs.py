@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import pairs
-from starmart.operators.intervals import join_containing
+from starmart.operators.intervals import join_containing, range_lookup
 from starmart.workspace import materialize
-from tests.support import NO_BROADCAST, largest_task_share, rows_of, settings
+from tests.support import NO_BROADCAST, in_order, largest_task_share, rows_of, settings
 
 KEYS = ["hot"] * 6 + ["warm"] * 2 + ["cold", None]
 LEFT = list(enumerate(Random(1).choices([*KEYS, "left only"], k=120)))
@@ -45,10 +45,10 @@ def test_pair_ids_do_not_depend_on_partitioning(sides):
     assert numbered(*sides) == numbered(*[side.repartition(5) for side in sides])
 
 
-def test_large_keys_beyond_those_that_are_tiled_keep_all_pairs(sides, monkeypatch):
-    monkeypatch.setattr(pairs, "MAX_TILED_KEYS", 1)
-    joined = pairs.fan_out_join(*sides, ["key"], pairs_per_tile=10)
-    assert rows_of(joined.select("a", "b", "key")) == EXPECTED
+def test_every_large_key_is_tiled_however_many_there_are(spark):
+    rows = spark.range(60_000).select((F.col("id") % 30_000).alias("k"))
+    cuts = pairs._plan_cuts(rows, rows, ["k"], pairs_per_tile=1)
+    assert rows_of(cuts.groupBy("_bands", "_columns").count()) == [(2, 2, 30_000)]
 
 
 def test_the_pairs_of_one_key_are_spread_over_the_tasks(spark):
@@ -83,3 +83,17 @@ def test_points_meet_exactly_the_intervals_that_contain_them(table):
     expected = [(k, at, *span) for k, at in points for j, *span in spans if j == k]
     contained = sorted(row for row in expected if row[2] <= row[1] <= row[3])
     assert rows_of(joined.select("k", "at", "low", "high")) == contained
+
+
+@pytest.mark.parametrize("count", [5, 1000])
+def test_any_number_of_ranges_classifies_alike(table, count):
+    bands = [(10 * n if n else None, 10 * n + 7 if n < count - 1 else None, n) for n in range(count)]
+    values = [None, -(10**9), 10**9, 12, *range(0, 10 * count, 3)]
+
+    def band(value):
+        fitting = (n for low, high, n in bands if (low or -(10**10)) <= value <= (high or 10**10))
+        return None if value is None else next(fitting, None)
+
+    ranges = table("low int, high int, band int", bands)
+    found = range_lookup(table("v int", zip(values)), F.col("v"), ranges, "low", "high")
+    assert rows_of(found) == in_order((value, band(value)) for value in values)

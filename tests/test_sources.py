@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from itertools import product
 
@@ -9,11 +10,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from starmart.plans.names import baby_names_fact
+from starmart.plans.storms import storms_by_name_dim
 from starmart.sources import raw_files
 from starmart.sources.csv import read_csv, write_csv
-from starmart.sources.landing import LANDED_SCHEMAS, read_landed
+from starmart.sources.landing import LANDED_SCHEMAS, STORM_COLUMNS, read_landed
 from starmart.sources.parquet import store_divided
-from tests.support import file_states, in_order, on_data, rows_of
+from tests.support import in_order, on_data, rows_of, settings
 
 
 def test_csv_returns_every_mix_of_troublesome_characters(spark, table, tmp_path):
@@ -58,25 +60,51 @@ def test_a_line_that_starts_with_a_byte_order_mark_survives_staging(spark, land)
     assert rows_of(baby_names_fact(staged)) == [(0, 2001, 5, "\ufeffAA", "F", "anna")]
 
 
-def test_name_files_are_found_by_folder_or_by_pattern(spark, tmp_path):
-    for name in ("AA.TXT", "BB.txt", "storms.csv"):
-        (tmp_path / name).write_bytes(b"one\r\n\r\n")
-    expected = [("AA.TXT", ""), ("AA.TXT", "one"), ("BB.txt", ""), ("BB.txt", "one")]
-    assert rows_of(raw_files.read_name_files(spark, str(tmp_path))) == expected
-    assert rows_of(raw_files.read_name_files(spark, f"{tmp_path}/*.TXT")) == expected[:2]
+def test_a_first_cell_keeps_its_byte_order_mark(spark, table, tmp_path):
+    rows = [("\ufeffKV012001", None), ("\ufeff", "")]
+    write_csv(table("a string, b string", rows), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), "a string, b string")) == in_order(rows)
 
 
-@pytest.mark.parametrize(
-    ("further", "error"), [([], "header does not conform"), (["radius"], "Header length: 13")]
-)
-def test_other_storm_columns_must_be_declared(spark, awkward_dir, tmp_path, further, error):
-    tracks = read_landed(spark, awkward_dir, "storm_tracks")
-    rearranged = tracks.selectExpr(*[f"1 AS {name}" for name in further], *reversed(tracks.columns))
-    raw_files.write_storm_csv(rearranged, str(tmp_path))
-    with pytest.raises(Py4JJavaError, match=error):
-        raw_files.read_storm_csv(spark, str(tmp_path)).collect()
-    layout = [*further, *reversed(raw_files.USUAL_STORM_LAYOUT)]
-    assert rows_of(raw_files.read_storm_csv(spark, str(tmp_path), layout)) == rows_of(tracks)
+def test_a_pattern_takes_every_file_and_a_folder_names_what_it_skips(spark, tmp_path, caplog):
+    for name in ("AA.TXT", "CC.txt", "DD.TXT.1", "storms.csv"):
+        (tmp_path / name).write_bytes(b"one\r\n\r\n")
+    (tmp_path / "BB.TXT.gz").write_bytes(gzip.compress(b"one\r\n\r\n"))
+
+    def lines_of(*names):
+        return [(name, line) for name in names for line in ("", "one")]
+
+    by_pattern = raw_files.read_name_files(spark, f"{tmp_path}/*.TXT*")
+    assert rows_of(by_pattern) == lines_of("AA.TXT", "BB.TXT.gz", "DD.TXT.1") and not caplog.text
+    by_folder = raw_files.read_name_files(spark, str(tmp_path))
+    assert rows_of(by_folder) == lines_of("AA.TXT", "BB.TXT.gz", "CC.txt")
+    assert "DD.TXT.1" in caplog.text and "storms.csv" in caplog.text
+
+
+def test_storm_columns_are_found_by_each_files_padded_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(
+        "\ufeffstorm_id, storm_name, associated_records, max_sustained_wind(kt), r.34\r\n"
+        'KV012001, "ANNA", 1, 70, 5\r\n'
+        'KV022001, "BO, JR" , 3, 80, " a, ""b"" "\r\n'
+        'KV032001, "UNNAMED", 1, 90, 5\r\n'
+        "\r\n"
+        'KV042001, \tCY\t , , , 6" 2\r\n'
+    )
+    other = b'\n note , "STORM_NAME" ,storm_id\n#x,Di,KV052001,surplus\nnote,storm_name\n'
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(other))
+    (tmp_path / "empty.csv").touch()
+    assert raw_files.read_storm_csv(spark, str(tmp_path)).columns == list(STORM_COLUMNS)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 64}):
+        named = storms_by_name_dim(raw_files.read_storm_csv(spark, str(tmp_path), further=True))
+        assert named.columns[-3:] == ["basin", "note", "r.34"]
+        assert rows_of(named.select(*STORM_COLUMNS[:3], STORM_COLUMNS[9], "note", "`r.34`")) == [
+            (None, "storm_name", None, None, "note", None),
+            ("KV012001", "anna", 1, 70.0, None, "5"),
+            ("KV022001", "bo, jr", 3, 80.0, None, 'a, "b"'),
+            ("KV042001", "\tcy\t", None, None, None, '6" 2'),
+            ("KV052001", "di", None, None, "#x", None),
+        ]
 
 
 def test_a_broken_state_file_is_an_error(spark, tmp_path):
@@ -85,10 +113,8 @@ def test_a_broken_state_file_is_an_error(spark, tmp_path):
         raw_files.read_state_json(spark, str(tmp_path)).collect()
 
 
-def test_a_divided_table_keeps_null_and_can_replace_single_parts(table, tmp_path):
+def test_a_divided_table_keeps_null_and_replaces_all_earlier_parts(table, tmp_path):
     schema = "year int, name string"
-    store_divided(table(schema, [(None, "a"), (1, "b"), (2, "c")]), str(tmp_path), "year")
-    untouched = file_states(tmp_path / "year=1")
-    stored = store_divided(table(schema, [(2, "d")]), str(tmp_path), "year", keep_others=True)
-    assert rows_of(stored) == [(None, "a"), (1, "b"), (2, "d")]
-    assert file_states(tmp_path / "year=1") == untouched
+    store_divided(table(schema, [(1, "b"), (2, "c")]), str(tmp_path), "year")
+    stored = store_divided(table(schema, [(None, "a"), (2, "d")]), str(tmp_path), "year")
+    assert rows_of(stored) == [(None, "a"), (2, "d")]

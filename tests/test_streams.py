@@ -7,7 +7,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart import workspace
 from starmart.definitions import definition
+from starmart.sources import folders, keyed_table
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.landing import LANDED_SCHEMAS, read_landed
 from starmart.sources.raw_files import write_storm_csv
@@ -92,7 +94,7 @@ def test_a_severity_row_keeps_its_id_as_later_files_arrive(spark, table, open_st
 
     def dimension(delivery, *rows):
         write_storm_csv(table(LANDED_SCHEMAS["storm_tracks"], rows), str(arrivals / delivery))
-        stream.start(inbox.storm_row_stream(spark, str(arrivals)))[0].awaitTermination()
+        stream.start(inbox.storm_file_stream(spark, str(arrivals)))[0].awaitTermination()
         return rows_of(stream.read().select("severity_id", "storm_id", "max_sustained_wind_kt"))
 
     assert dimension("first", track(id="Z", wind=None)) == [(0, "Z", None)]
@@ -100,6 +102,49 @@ def test_a_severity_row_keeps_its_id_as_later_files_arrive(spark, table, open_st
     assert later == [(0, "Z", 30), (1, None, 70)]
 
 
+def test_storm_files_of_any_layout_arrive_and_leave_no_scratch(spark, open_stream, arrivals):
+    stream = open_stream(deliveries.SeverityDimension)
+    scratch = workspace.scratch_folder(spark, "unused").rpartition("/")[0]
+    before = folders.list_names(spark, scratch)
+    files = {"a [1].csv": ' storm_name , storm_id\n "BO, JR" , B\n', "b.csv": "storm_id,storm_name\nA,Cy\n"}
+    for name, content in files.items():
+        (arrivals / name).write_text(content)
+        stream.start(inbox.storm_file_stream(spark, str(arrivals)))[0].awaitTermination()
+        assert folders.list_names(spark, scratch) == before
+    assert [row[:3] for row in rows_of(stream.read())] == [(0, "B", "bo, jr"), (1, "A", "cy")]
+
+
+def test_a_batch_of_one_row_opens_only_its_own_buckets(open_stream, deliver, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 8192)
+    stream, opened, scan = open_stream(updates.StormStatus), [], KeyedTable._scan
+    deliver(stream, *[update(n, n, n, id=f"KV{n:06}") for n in range(5000)])
+
+    def watched(*given):
+        opened.append(scan(*given))
+        return opened[-1]
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched)
+    status = deliver(stream, update(5000, 6000, 7, id="KV000007", wind=99))
+    *by_the_batch, snapshot, _ = [files.count() for files in opened]
+    assert snapshot == 5000 and sum(by_the_batch) < 1000
+    assert rows_of(status.where("wind_kt = 99").select("storm_id")) == [("KV000007",)]
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_name_totals", "stream_namesake_lines", "stream_storm_name_pairs"]
+)
+def test_a_line_with_a_byte_order_mark_stays_invalid(spark, land, job):
+    lines = [line("Anna", 2001, 5, state="\ufeffAA"), line("Anna", 2001, 7)]
+    (row,) = rows_of(getattr(jobs, job)(spark, land(name_lines=lines, storm_tracks=[track()])))
+    assert 7 in row
+
+
+def test_a_rerun_on_a_changed_landed_table_is_refused(spark, land, tmp_path):
+    jobs.stream_name_totals(spark, land(name_lines=[line("Anna", 2001, 5)]), str(tmp_path))
+    with pytest.raises(RuntimeError, match="name_lines has changed"):
+        jobs.stream_name_totals(spark, land(name_lines=[line("Bo", 2001, 5)] * 2), str(tmp_path))
+
+
 def test_a_running_stream_picks_up_new_files(spark, table, open_stream, arrivals):
     stream = open_stream(deliveries.NameTotals, every="100 milliseconds")
     states = table(LANDED_SCHEMAS["state_list"], STATES)

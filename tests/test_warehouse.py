@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.definitions import defined_names, definition
 from starmart.plans import jobs
+from starmart.plans.backfill import add_storms
 from starmart.plans.build import build_warehouse, resume_warehouse
-from starmart.plans.warehouse import FILE_FORMATS, TABLE_SCHEMAS, Warehouse
-from starmart.plans.wind_scale import WIND_SCALE
+from starmart.plans.namesakes import storms_baby_names_fact
+from starmart.plans.warehouse import FILE_FORMATS, TABLE_SCHEMAS, UnfinishedBuild, Warehouse
 from starmart.quality.audit import audit_warehouse, is_defect
+from starmart.sources import folders
+from starmart.sources.landing import LANDED_SCHEMAS
 from starmart.sources.raw_files import stage_all
 from tests.landed import line, track
 from tests.support import assert_matches_sql, file_states, on_data, rows_of
@@ -52,7 +54,13 @@ def assert_is_main_fact(fact, data_dir):
 def assert_is_whole(warehouse, data_dir):
     for table in set(TABLE_SCHEMAS) & set(defined_names()):
         assert_matches_sql(warehouse.read(table), data_dir, definition(table))
-    assert rows_of(warehouse.read("wind_scale_ref")) == list(WIND_SCALE)
+    assert [(*band[:4], band[4].split()[0]) for band in rows_of(warehouse.read("wind_scale_ref"))] == [
+        (1, 64, 82, "64-82", "Power"),
+        (2, 83, 95, "83-95", "Near-total"),
+        (3, 96, 112, "96-112", "Electricity"),
+        (4, 113, 136, "113-136", "Catastrophic"),
+        (5, 137, None, "137+", "Catastrophic"),
+    ]
     assert_is_main_fact(warehouse.read("storms_baby_names_fact"), data_dir)
 
 
@@ -68,6 +76,8 @@ def test_a_build_publishes_all_tables(spark, sources, awkward_dir, tmp_path, fil
     assert report.published == tuple(TABLE_SCHEMAS)
     assert all(any((tmp_path / table).glob(f"*.{file_format}")) for table in TABLE_SCHEMAS)
     assert_is_whole(Warehouse(spark, str(tmp_path)), awkward_dir)
+    facts = warehouse.snapshot("baby_names_fact", "storms_metadata_fact").values()
+    assert_is_main_fact(storms_baby_names_fact(*facts, pairs_per_tile=9), awkward_dir)
 
 
 def test_a_second_build_leaves_nothing_of_the_first(spark, sources, tiny_sources, tmp_path):
@@ -98,6 +108,9 @@ def test_a_resumed_build_keeps_finished_tables_and_ends_whole(
     with pytest.raises(OSError, match="outage"):
         build_warehouse(sources, failing)
     finished = {table: file_states(tmp_path / table) for table in warehouse.ledger.finished()}
+    for use in (audit_warehouse, lambda mixed: mixed.read("state_ref")):
+        with pytest.raises(UnfinishedBuild, match=fails_at):
+            use(warehouse)
 
     report = resume_warehouse(sources, warehouse)
     assert fails_at in report.published
@@ -123,6 +136,49 @@ def test_the_audit_finds_a_lost_row_and_what_referred_to_it(spark, tiny_sources,
     ]
 
 
+def test_a_backfill_continues_the_ids_and_shows_all_or_nothing(
+    spark, table, tiny_sources, tmp_path, monkeypatch
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    build_warehouse(tiny_sources, warehouse)
+    before = rows_of(warehouse.inventory())
+    older = [
+        track(wind=80),
+        track(wind=90, state="AA"),
+        track(id="AB011920", name="BO", date="1920-01-01", state="BB"),
+    ]
+    older = table(LANDED_SCHEMAS["storm_tracks"], older)
+    with monkeypatch.context() as outage:
+        outage.setattr(folders, "put_marker", lambda *_: None)
+        add_storms(warehouse, older, "older")
+    assert rows_of(warehouse.inventory()) == before
+
+    assert add_storms(warehouse, older, "older") and not add_storms(warehouse, older, "older")
+    after = {name: rows_of(rows) for name, rows in warehouse.snapshot().items()}
+    assert len(after["storms_by_name_dim"]) == 5
+    assert after["storms_severity_dim"] == [
+        (0, "KV012001", "anna", 2001, 1, 80.0),
+        (1, "AB011920", "bo", 1920, 1, 70.0),
+        (2, "KV012001", "anna", 2001, 2, 90.0),
+    ]
+    assert after["storms_location_dim"] == [
+        (0, "KV012001", "anna", 2001, "HU", "AA"),
+        (1, "AB011920", "bo", 1920, "HU", "BB"),
+    ]
+    assert after["storms_metadata_fact"] == [
+        (0, "KV012001", "anna", 2001, 0, 1, None, None),
+        (1, "KV012001", "anna", 2001, 0, 1, 0, "AA"),
+        (2, "AB011920", "bo", 1920, 1, 1, 1, "BB"),
+        (3, "KV012001", "anna", 2001, 2, 2, 0, "AA"),
+    ]
+    pairs = after["storms_baby_names_fact"]
+    assert [pair[0] for pair in pairs] == list(range(7))
+    assert sorted(pair[1:3] for pair in pairs[4:]) == [(0, 3), (1, 3), (2, 2)]
+
+    build_warehouse(tiny_sources, warehouse)
+    assert rows_of(warehouse.inventory()) == before and not list(tmp_path.rglob("_extensions"))
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="file_format"):
         Warehouse(spark, str(tmp_path), "xml")
@@ -138,6 +194,6 @@ def test_a_mistaken_source_stops_a_build_before_it_writes(spark, sources, tmp_pa
     warehouse = Warehouse(spark, str(tmp_path))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         build_warehouse(replace(sources, storms=str(tmp_path / "missing")), warehouse)
-    with pytest.raises(Py4JJavaError, match="CSV header"):
+    with pytest.raises(ValueError, match="CSV header"):
         build_warehouse(replace(sources, storms=sources.states), warehouse)
     assert file_states(tmp_path) == {}
