@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20
 
 # Charged per row, so that a chunk of empty texts is bounded too.
-_ROW_BYTES = 16
+ROW_BYTES = 16
 
 
 def chunks(
@@ -21,7 +21,7 @@ def chunks(
     held, room = [], limit
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        bounds = bounds_of(sizes.astype(np.int64) + _ROW_BYTES)
+        bounds = bounds_of(sizes.astype(np.int64) + ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(len(batch), int(np.searchsorted(bounds, bounds[start] + room)))

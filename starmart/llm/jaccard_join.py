@@ -14,25 +14,17 @@ No step samples or caps anything. Shingles are compared by 64-bit hashes, and se
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import bounds_of, chunks, row_sums, run_starts, to_lists
+from starmart.llm.shingles import ranked_sets
 from starmart.llm.tables import join_by_id, one_per_id, stored
 from starmart.llm.voronoi import REGION_LOAD, Search, join_regions
-from starmart.llm.words import split_words, window_hashes, windows
 from starmart.operators.components import connected_components
 from starmart.operators.joins import lookup
 
-# Step 1 looks at this much more of each set than it must, so that a few shared lines do not pass.
-_EXTRA_PERCENT = 10
-
 
 class SimilarPairs(NamedTuple):
     """A join's result, with copies not expanded into pairs."""
@@ -75,83 +67,30 @@ def similar_pairs(
     return SimilarPairs(membership, links.distinct())
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted, distinct shingle hashes of each text, and their bounds."""
-    words = split_words(texts, fold=True)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.spellings()), np.uint64)
-    starts, lengths, bounds = windows(words.bounds, width)
-    hashes = window_hashes(word_hashes[words.codes], starts, lengths).view(np.int64)
-    for text_hashes in np.split(hashes, bounds[1:-1]):
-        text_hashes.sort()
-    distinct = run_starts(hashes)
-    distinct[bounds[bounds < len(hashes)]] = True
-    return hashes[distinct], bounds_of(row_sums(distinct, bounds))
-
-
 def _join(docs: DataFrame, width: int, search: Search) -> tuple[DataFrame, DataFrame]:
     if not 0 < search.percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    loners = stored(_loners(_sets(docs, width), search.percent), "loners")
-    others = stored(_sets(join_by_id(docs, loners.select("doc_id"), "left_anti"), width), "sets")
+    sets = stored(ranked_sets(docs, width, search.percent), "sets")
+    may_link = F.col("fingerprint").isNotNull()
+    candidates = sets.where(may_link)
 
-    distinct = others.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles")
-    distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
-    distinct = stored(distinct, "distinct_sets")
+    alike = [F.first(name).alias(name) for name in ("n_shared", "centrality", "rarest")]
+    distinct = candidates.groupBy("fingerprint", "n_shingles")
+    distinct = stored(distinct.agg(F.min("doc_id").alias("doc_id"), *alike), "distinct_sets")
     leaders = distinct.select("fingerprint", F.col("doc_id").alias("representative"))
-    membership = (
-        lookup(others.drop("shingles"), leaders, ["fingerprint"])
-        .unionByName(loners, allowMissingColumns=True)
-        .select("doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative"))
+    led = lookup(candidates, leaders, ["fingerprint"], "inner")
+    membership = led.select("doc_id", "n_shingles", "representative").union(
+        sets.where(~may_link).select("doc_id", "n_shingles", "doc_id")
     )
 
-    members = _first_regions(distinct, search.percent).join(distinct, "doc_id")
-    members = stored(members.select("region", "doc_id", "shingles", "centrality"), "members")
-    return membership, join_regions(members, search)
-
-
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            hashes, bounds = shingle_sets(chunk["text"], width)
-            digests = map(xxhash.xxh3_128_digest, np.split(hashes, bounds[1:-1]))
-            columns = {
-                "doc_id": chunk["doc_id"],
-                "n_shingles": np.diff(bounds),
-                "fingerprint": pa.array(digests, pa.binary()),
-                "shingles": to_lists(hashes, bounds),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "doc_id long, n_shingles long, fingerprint binary, shingles array<long>"
-    return docs.mapInArrow(shingle, schema)
-
-
-def _share(size: Column, percent: int) -> Column:
-    """Return `percent` of `size`, rounded up."""
-    return ((size * percent + 99) / 100).cast("long")
-
-
-def _loners(sets: DataFrame, percent: int) -> DataFrame:
-    """Return `doc_id, n_shingles` of documents that certainly have no link.
-
-    A set of `n` shares at least `m = percent of n` with a partner, whose size is at least `m`. In
-    hash order, their k-th common shingle is thus among the first `n - m + k` of each. So if every
-    set lists an extra tenth of itself, a linked set finds a tenth of `m` in other lists.
-    """
-    size = F.col("n_shingles")
-    least = _share(size, percent)
-    listed = F.least(size, size - least + _share(size, _EXTRA_PERCENT))
-    lists = sets.select("doc_id", size, F.explode(F.slice("shingles", 1, listed)).alias("shingle"))
-    holders = lists.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min(size).alias("n_shingles")
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id", size).count()
-    return own.where(listed - F.col("count") < _share(least, _EXTRA_PERCENT)).drop("count")
+    regions = _first_regions(distinct, search.percent)
+    members = join_by_id(candidates.select("doc_id", "shingles", "centrality"), regions, "inner")
+    return membership, join_regions(stored(members, "members"), search)
 
 
 def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Return `region, doc_id, centrality` such that any two linked sets share a region.
+    """Return `region, doc_id` such that any two linked sets share a region.
 
     With all sets ordered rarest shingle first, take the first shingle that two linked sets have in
     common. Their whole overlap lies from there on, so each has enough shingles left at that point,
@@ -159,29 +98,15 @@ def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     shingle and size class, which also keeps a shingle that most sets have from gathering them all.
     """
     size = F.col("n_shingles")
-    postings = sets.select("doc_id", size, F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    ranked = (
-        lookup(postings, frequencies, ["shingle"], "inner")
-        .groupBy("doc_id", size)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
-            (F.sum("count") / F.sqrt(size)).alias("centrality"),
-        )
-        .withColumn("n_shared", F.size("shared"))
-    )
-    n_rarest = F.greatest(F.col("n_shared") - _share(size, percent) + 1, F.lit(0))
     size_classes = F.sequence(F.length(F.bin(size)), F.length(F.bin(F.floor(size * 100 / percent))))
     rarest = (
-        ranked.select("*", F.posexplode(F.slice("shared", 1, n_rarest)).alias("rank", "shingle"))
+        sets.select("doc_id", size, "n_shared", F.posexplode("rarest").alias("rank", "shingle"))
         .withColumn("left", F.col("n_shared") - F.col("rank"))
-        .select("shingle", F.explode(size_classes).alias("class"), "doc_id", size, "left", "centrality")
+        .select("shingle", F.explode(size_classes).alias("class"), "doc_id", size, "left")
     )
-    rarest = stored(rarest, "rarest_shingles")
-
     pivots = rarest.groupBy("shingle", "class").agg(
         F.min("doc_id").alias("region"), F.min(size).alias("smallest"), F.count("*").alias("sets")
     )
     met = lookup(rarest, pivots.where(F.col("sets") > 1), ["shingle", "class"], "inner")
     enough_left = (100 + percent) * F.col("left") >= percent * (size + F.col("smallest"))
-    return met.where(enough_left).select("region", "doc_id", "centrality").distinct()
+    return met.where(enough_left).select("region", "doc_id").distinct()

@@ -58,13 +58,11 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def join_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join wide rows with a stored table of narrow ones on `doc_id`, without sorting the former.
+    """Join wide rows with narrow ones on `doc_id`, without sorting the former.
 
-    `facts` is broadcast if its measured size is within the session's limit for that. Otherwise
-    each task hashes its share of `facts` and streams the wide rows past it.
+    `facts` grows with the documents and is never broadcast. Each task hashes its share of it and
+    streams the wide rows past.
     """
-    limit = docs.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    joined = docs.join(facts.hint("broadcast" if size <= limit else "shuffle_hash"), "doc_id", how)
+    joined = docs.join(facts.hint("shuffle_hash"), "doc_id", how)
     added = joined.columns[len(docs.columns) :]
     return joined.select(*map(column, docs.columns + added))
