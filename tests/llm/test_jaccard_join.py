@@ -83,7 +83,7 @@ def test_pivots_cut_a_region_of_distinct_clusters_and_lose_no_link(table, monkey
     )
     steps, store = [], voronoi.stored
     monkeypatch.setattr(voronoi, "stored", lambda rows, step: steps.append(step) or store(rows, step))
-    links = voronoi.join_regions(members, voronoi.Search(80, True, region_load=25_000))
+    links = voronoi.join_regions(members, voronoi.Search(80, True, region_load=12_000))
     assert rows_of(links.distinct()) == all_links(sets)
     assert steps.count("cells") >= 2
 
