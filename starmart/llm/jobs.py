@@ -40,28 +40,35 @@ URL_RULES = (
 )
 
 
-def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and tell where each piece lies."""
     vocabulary = Vocabulary.load(TRAINING_VOCABULARY, tokenizer_dir)
-    return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary).drop("ids")
+    return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary, with_ids=False)
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Pack documents under `SEQUENCE_LIMITS`; each piece has its token ids and their checksum."""
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = True) -> DataFrame:
+    """Pack documents under `SEQUENCE_LIMITS`; each piece has the checksum of its token ids."""
+    ids = ["ids"] if with_ids else []
     examples = packing.document_examples(docs, vocabulary, END_OF_DOCUMENT)
-    return packing.pack(examples, SEQUENCE_LIMITS).select(
+    pieces = packing.cut(examples, SEQUENCE_LIMITS).select(
         F.col("example_id").alias("doc_id"),
         "start",
         "length",
         F.crc32("ids").alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"),
-        "sequence_id",
-        "offset",
-        "ids",
+        "loss_tokens",
+        *ids,
+    )
+    return packing.place(pieces, SEQUENCE_LIMITS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *ids
     )
 
 
-def document_quality(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_quality(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Judge every document by the base rules and by the fertility bands of its language."""
     vocabularies = [Vocabulary.load(name, tokenizer_dir) for name in FERTILITY_VOCABULARIES]
     measured = fertility.measure(read_table(spark, sf_dir, "documents"), vocabularies)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import bounds_of, chunks, owners, to_binaries
+from starmart.llm.tables import column, unused_name
 from starmart.llm.vocabularies import Encoder, Ragged, Vocabulary
 
 POOL_PIECES = 1024
@@ -49,9 +50,10 @@ def document_examples(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> D
 
     A null or empty text gives `end_id` alone.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder()
+        encoder = shared.value.encoder
         for chunk in chunks(batches):
             ids = to_binaries(*_ended(encoder, chunk["text"], end_id))
             mask = pa.nulls(len(chunk), pa.binary())
@@ -68,9 +70,10 @@ def dialogue_examples(
     Every turn ends with `end_id`, and only the turns of `trained_role` bear loss. Null or no turns
     give an example without tokens.
     """
+    shared = dialogues.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder()
+        encoder = shared.value.encoder
         for batch in batches:
             turns = batch["turns"].flatten()
             ids, turn_bounds = _ended(encoder, pc.struct_field(turns, "text"), end_id)
@@ -84,36 +87,72 @@ def dialogue_examples(
 
 
 def pack(examples: DataFrame, limits: Limits, pool_pieces: int = POOL_PIECES) -> DataFrame:
-    """Place every token of `examples` in exactly one sequence, and return a row per piece.
+    """Put every token of `examples` in exactly one sequence: `cut` them, and `place` the pieces.
 
-    The columns are `example_id, start, length, example_tokens, loss_tokens, ids, loss_mask,
-    sequence_id, offset`. An example is cut only if it breaks a limit by itself. Offsets run from 0
-    without gaps, and the pieces of a sequence are adjacent rows.
+    Examples with null or no ids give no piece. Repeated rows are each packed, a null `example_id`
+    is carried along, other columns are ignored, and an empty table gives no rows.
+    """
+    return place(cut(examples, limits), limits, pool_pieces)
+
+
+def cut(examples: DataFrame, limits: Limits) -> DataFrame:
+    """Cut the examples that break a limit by themselves, and leave each other one a single piece.
+
+    The columns are `example_id, start, length, example_tokens, loss_tokens, ids, loss_mask`.
+    """
+
+    def bearing_loss(tokens: Column) -> Column:
+        ones = F.replace(F.col("loss_mask").cast("string"), F.lit("\0"))
+        return F.coalesce(F.octet_length(ones), tokens).cast("long")
+
+    tokens = (F.length("ids") / 4).cast("long")
+    whole = F.when(bearing_loss(tokens) <= limits.loss_tokens, limits.tokens)
+    sized = examples.where(tokens > 0).select(
+        F.col("example_id").cast("long"),
+        "ids",
+        "loss_mask",
+        tokens.alias("example_tokens"),
+        whole.otherwise(min(limits.tokens, limits.loss_tokens)).alias("step"),
+    )
+    start, step, tokens = F.col("start"), F.col("step"), F.col("example_tokens")
+    pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, step))).withColumns(
+        {
+            "length": F.least(step, tokens - start),
+            "ids": F.substring("ids", (4 * start + 1).cast("int"), 4 * step),
+            "loss_mask": F.substring("loss_mask", (start + 1).cast("int"), step),
+        }
+    )
+    loss = bearing_loss(F.col("length")).alias("loss_tokens")
+    return pieces.select("example_id", "start", "length", tokens, loss, "ids", "loss_mask")
+
+
+def place(pieces: DataFrame, limits: Limits, pool_pieces: int = POOL_PIECES) -> DataFrame:
+    """Add `sequence_id` and `offset` to pieces whose `length` and `loss_tokens` are within limits.
+
+    Offsets run from 0 without gaps, and the pieces of a sequence are adjacent rows. All columns
+    travel with their piece, so leave out the ids where only the layout is wanted.
 
     One shuffle by hash gives every task the same mix of lengths, however the input is ordered, and
     a fixed order, so a task that is run again gives the same sequences. A task chooses among about
     `pool_pieces` pieces at a time, and offers those of its poorest sequences to the next pool.
-
-    Examples with null or no ids give no piece. Repeated rows are each packed, a null `example_id`
-    is carried along, other columns are ignored, and an empty table gives no rows.
     """
     capacity = np.array(astuple(limits))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
-        for pieces, bounds in _fill_pools(batches, capacity, pool_pieces):
+        for placed, bounds in _fill_pools(batches, capacity, pool_pieces):
             sequence = owners(bounds)
-            before = bounds_of(pieces["length"].to_numpy())
+            before = bounds_of(placed["length"].to_numpy())
             offset = before[:-1] - before[bounds[sequence]]
-            pieces = pieces.append_column("sequence_id", pa.array(next_id + sequence))
-            yield pieces.append_column("offset", pa.array(offset))
+            placed = placed.append_column("sequence_id", pa.array(next_id + sequence))
+            yield placed.append_column("offset", pa.array(offset))
             next_id += len(bounds) - 1
 
-    pieces = _cut(examples, limits)
-    schema = ", ".join(map(" ".join, pieces.dtypes)) + ", sequence_id long, offset long"
-    draw = F.xxhash64("example_id", "start", "ids", "loss_mask")
-    dealt = pieces.withColumn("draw", draw).repartition("draw").sortWithinPartitions("draw")
-    return dealt.drop("draw").mapInArrow(place, schema)
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
+    draw = unused_name(pieces, "draw")
+    drawn = pieces.withColumn(draw, F.xxhash64(*map(column, pieces.columns)))
+    return drawn.repartition(draw).sortWithinPartitions(draw).drop(draw).mapInArrow(fill, schema)
 
 
 def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
@@ -142,32 +181,6 @@ def _ended(encoder: Encoder, texts: pa.Array, end_id: int) -> Ragged:
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def _cut(examples: DataFrame, limits: Limits) -> DataFrame:
-    def bearing_loss(tokens: Column) -> Column:
-        ones = F.replace(F.col("loss_mask").cast("string"), F.lit("\0"))
-        return F.coalesce(F.octet_length(ones), tokens).cast("long")
-
-    tokens = (F.length("ids") / 4).cast("long")
-    whole = F.when(bearing_loss(tokens) <= limits.loss_tokens, limits.tokens)
-    sized = examples.where(tokens > 0).select(
-        F.col("example_id").cast("long"),
-        "ids",
-        "loss_mask",
-        tokens.alias("example_tokens"),
-        whole.otherwise(min(limits.tokens, limits.loss_tokens)).alias("step"),
-    )
-    start, step, tokens = F.col("start"), F.col("step"), F.col("example_tokens")
-    pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, step))).withColumns(
-        {
-            "length": F.least(step, tokens - start),
-            "ids": F.substring("ids", (4 * start + 1).cast("int"), 4 * step),
-            "loss_mask": F.substring("loss_mask", (start + 1).cast("int"), step),
-        }
-    )
-    loss = bearing_loss(F.col("length")).alias("loss_tokens")
-    return pieces.select("example_id", "start", "length", tokens, loss, "ids", "loss_mask")
-
-
 def _fill_pools(
     batches: Iterable[pa.RecordBatch], capacity: np.ndarray, size: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

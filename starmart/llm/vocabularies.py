@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import base64
+import functools
 import itertools
 import os
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -18,11 +20,17 @@ import tokenizers
 from starmart.llm.batches import bounds_of, from_binaries, to_binaries
 from starmart.llm.words import Words, split_words
 
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 48 << 20
+
+# A call to a tokenizer costs more than a word, so words go in together.
+_WORDS_PER_CALL = 256
 
 # The split pattern that goes with the byte-level rank files.
 _RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Latin-1 letters, alone or up to a punctuation mark. Most words of European prose are like this.
+_PLAIN_WORD = r'^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?)"].*)?$'
+
 Ragged = tuple[np.ndarray, np.ndarray]
 
 
@@ -39,17 +47,49 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.suffix, path.read_bytes())
 
+    @functools.cached_property
     def encoder(self) -> Encoder:
-        """Open the tokenizer. A task does so once."""
+        """The opened tokenizer. That of a broadcast vocabulary lasts through a worker's tasks."""
         kinds = {".json": _JsonEncoder, ".model": _PieceEncoder, ".tiktoken": _RankEncoder}
         return kinds[self.kind](self.content)
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.kind, self.content)
+
+
+class WordCache:
+    """Remembers the ids of words, and starts afresh once it holds `CACHE_BYTES`."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._known = self._empty()
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """Return the ids of each of the distinct `words`, as a byte string."""
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = self._empty()
+        asked = pc.index_in(self._known["word"], words)
+        found = asked.drop_null().to_numpy()
+        place = np.full(len(words), -1)
+        place[found] = np.arange(len(found))
+        new = np.flatnonzero(place < 0)
+        place[new] = np.arange(len(found), len(words))
+
+        fresh = words.take(new)
+        ids = [*self._known["ids"].filter(asked.is_valid()).chunks, self._encode(fresh)]
+        self._known = pa.concat_tables([self._known, pa.table({"word": fresh, "ids": ids[-1]})])
+        return pa.concat_arrays(ids).take(place)
+
+    @staticmethod
+    def _empty() -> pa.Table:
+        return pa.schema({"word": pa.large_binary(), "ids": pa.binary()}).empty_table()
+
 
 class Encoder:
     """Turns text into unsigned 32-bit ids, given with the bounds of each text's ids."""
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        self._words = WordCache(self._encode_distinct)
         ids, bounds = self._encode(["Two  words,\n\tor 3", "Two", "words,", "or", "3"])
         self._drops_white_space = np.array_equal(ids[: bounds[1]], ids[bounds[1] :])
 
@@ -57,36 +97,31 @@ class Encoder:
         """Return just the ids that the tokenizer gives each whole text; null has none."""
         if self._drops_white_space:
             return self.encode_words(split_words(texts))
-        return self._encode(_decoded(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()))
+        return self._encode(_decoded(texts))
 
     def encode_words(self, words: Words) -> Ragged:
         """Return the ids of each text's words, each encoded as it is after a single space."""
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, spellings), object, len(spellings))
-        new = np.flatnonzero(np.equal(encoded, None))
-        if len(new):
-            fresh = to_binaries(*self._encode_words(_decoded(spellings[new])))
-            encoded[new] = fresh.to_numpy(zero_copy_only=False)
-            self._known.update(zip(spellings[new], encoded[new]))
-        ids, bounds = from_binaries(pa.array(encoded, pa.large_binary()).take(words.codes), "<u4")
+        encoded = self._words.ids_of(words.vocabulary).cast(pa.large_binary())
+        ids, bounds = from_binaries(encoded.take(words.codes), "<u4")
         return ids, bounds[words.bounds]
 
+    @property
     def fallback_ids(self) -> np.ndarray:
-        """Mark the ids that stand for raw bytes, because a character has no token of its own."""
+        """Marks the ids that stand for raw bytes, because a character has no token of its own."""
         raise NotImplementedError
 
     def _encode(self, texts: list[str]) -> Ragged:
         raise NotImplementedError
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_each(self, words: list[str]) -> Ragged:
         return self._encode([f" {word}" for word in words])
 
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        return _in_calls(self._encode_each, words)
+
 
 class _JsonEncoder(Encoder):
     _DIVIDER = "\x01"
-    _WORDS_PER_CALL = 256
 
     def __init__(self, content: bytes) -> None:
         # Spark already runs one task per core.
@@ -95,27 +130,61 @@ class _JsonEncoder(Encoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         super().__init__()
+        self._divider, _ = self._encode([self._DIVIDER])
+        self._stems = None
+        if getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._try_stems()
 
+    @functools.cached_property
     def fallback_ids(self) -> np.ndarray:
         ids = [[index] for index in range(self._tokenizer.get_vocab_size())]
         return np.array(["�" in text for text in self._tokenizer.decode_batch(ids)])
 
     def _encode(self, texts: list[str]) -> Ragged:
-        encode = self._tokenizer.encode_batch_fast
-        return _ragged([encode([text], add_special_tokens=False)[0].ids for text in texts])
-
-    def _encode_words(self, words: list[str]) -> Ragged:
-        """A call costs more than a word, so words go in together and are told apart by dividers."""
-        divider, _ = self._encode([self._DIVIDER])
-        if not self._drops_white_space or len(divider) != 1:
-            return super()._encode_words(words)
-        calls = range(0, len(words), self._WORDS_PER_CALL)
-        glue = f" {self._DIVIDER} "
-        ids, _ = self._encode([glue.join([*words[at : at + calls.step], ""]) for at in calls])
-        ends = np.flatnonzero(ids == divider)
-        if len(ends) != len(words):
-            return super()._encode_words(words)
-        return ids[ids != divider], np.append(0, ends - np.arange(len(ends)))
+        return _ragged([_ids(self._tokenizer, text) for text in texts])
+
+    def _encode_each(self, words: list[str]) -> Ragged:
+        """Encode the words as one text, if dividers can tell their ids apart."""
+        if self._drops_white_space and len(self._divider) == 1:
+            ids, _ = self._encode([f" {self._DIVIDER} ".join([*words, ""])])
+            ends = np.flatnonzero(ids == self._divider)
+            if len(ends) == len(words):
+                return ids[ids != self._divider], np.append(0, ends - np.arange(len(ends)))
+        return super()._encode_each(words)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """Encode the stem of `Word` and `word,` only once, where that gives the same ids."""
+        if self._stems is None:
+            return super()._encode_distinct(words)
+        stems, rests = pc.extract_regex(words.view(pa.large_string()), _PLAIN_WORD).flatten()
+        stems = pc.utf8_lower(stems).fill_null("").cast(words.type).dictionary_encode()
+        rests = pc.coalesce(rests.cast(words.type), words).dictionary_encode()
+        return pc.binary_join_element_wise(
+            self._stems.ids_of(stems.dictionary).take(stems.indices),
+            super()._encode_distinct(rests.dictionary).take(rests.indices),
+            b"",
+        )
+
+    def _try_stems(self) -> None:
+        """Let lower-case stems skip the normalizer and the split pattern, if a trial allows it."""
+        model, splitters = self._tokenizer.model, tokenizers.pre_tokenizers
+        bare = tokenizers.Tokenizer(model)
+        to_bytes = splitters.ByteLevel(add_prefix_space=False, use_regex=False)
+        bare.pre_tokenizer = splitters.Sequence([splitters.WhitespaceSplit(), to_bytes])
+        tokens = map(bare.id_to_token, range(bare.get_vocab_size()))
+        ends_word = np.array([token.endswith(model.end_of_word_suffix) for token in tokens])
+
+        def encode(stems: list[str]) -> Ragged:
+            ids = np.array(_ids(bare, " ".join(stems)), "<u4")
+            bounds = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
+            return ids, bounds[bounds_of(list(map(bool, stems)))]
+
+        trial = "Plain ÉtÉs, größer?! it's x;y (z) 3.14 no:1 so\"... end)"
+        trial = pa.array(trial.split(), pa.large_binary())
+        expected = self._encode_distinct(trial)
+        self._stems = WordCache(functools.partial(_in_calls, encode))
+        if self._encode_distinct(trial) != expected:
+            self._stems = None
 
 
 class _PieceEncoder(Encoder):
@@ -123,37 +192,62 @@ class _PieceEncoder(Encoder):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         super().__init__()
 
+    @functools.cached_property
     def fallback_ids(self) -> np.ndarray:
         return np.array(self._model.is_byte(list(range(self._model.get_piece_size()))))
 
     def _encode(self, texts: list[str]) -> Ragged:
         return _ragged(self._model.encode(texts, num_threads=1))
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
         """The model puts a space before every text by itself."""
-        return self._encode(words)
+        return to_binaries(*self._encode(_decoded(words)))
 
 
 class _RankEncoder(Encoder):
     def __init__(self, content: bytes) -> None:
         lines = map(bytes.split, content.splitlines())
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(self._encoding.n_vocab)), pa.binary())
+        self._token_bytes = np.diff(from_binaries(self._tokens)[1])
         super().__init__()
 
+    @functools.cached_property
     def fallback_ids(self) -> np.ndarray:
-        marks = np.zeros(self._encoding.n_vocab, bool)
-        marks[list(self._ranks.values())] = ["�" in text for text in _decoded(self._ranks)]
-        return marks
+        return np.array(["�" in text for text in _decoded(self._tokens)])
 
     def _encode(self, texts: list[str]) -> Ragged:
         return _ragged(list(map(self._encoding.encode_ordinary, texts)))
 
+    def _encode_each(self, words: list[str]) -> Ragged:
+        """No token spans two words, unless one holds white space that is not ASCII."""
+        text = " ".join(["", *words])
+        if text.split() != words:
+            return super()._encode_each(words)
+        ids, _ = self._encode([text])
+        word_bounds = bounds_of([len(word.encode()) + 1 for word in words])
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
+
+
+def _ids(tokenizer: tokenizers.Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _in_calls(encode: Callable[[list[str]], Ragged], words: pa.Array) -> pa.Array:
+    texts = _decoded(words)
+    calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
+    encoded = [to_binaries(*encode(call)) for call in calls]
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks()
+
 
-def _decoded(strings: Iterable[bytes]) -> list[str]:
-    return [string.decode(errors="replace") for string in strings]
+def _decoded(strings: pa.Array) -> list[str]:
+    """Null is empty, and bytes that are not UTF-8 are replaced."""
+    raw = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [string.decode(errors="replace") for string in raw]
 
 
 def _ragged(rows: list[list[int]]) -> Ragged:

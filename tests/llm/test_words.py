@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from starmart.llm import vocabularies
 from starmart.llm.batches import chunks, groups
-from starmart.llm.vocabularies import Vocabulary
+from starmart.llm.vocabularies import Vocabulary, WordCache
 from starmart.llm.words import ASCII_NON_ALPHANUMERICS, split_words
 from tests.llm.support import ODD_TEXTS
 
@@ -44,7 +45,7 @@ def test_chunks_and_groups_keep_every_row_in_order():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_texts_get_just_the_ids_of_the_tokenizer(name):
     vocabulary = Vocabulary.load(name)
-    tokenizer, encoder = Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder()
+    tokenizer, encoder = Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder
     for texts in (ODD_TEXTS[:6], ODD_TEXTS, [None], ["Word " * 700 + "x" * 3000]):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert rows(*encoder.encode_texts(pa.array(texts, pa.string()))) == expected
@@ -53,12 +54,45 @@ def test_texts_get_just_the_ids_of_the_tokenizer(name):
 def test_words_get_the_pieces_of_a_single_spaced_text():
     vocabulary, text = Vocabulary.load("piece_bpe_32k.model"), "The 3 cafés, 𐍈 and 漢字."
     expected = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content).encode(text)
-    assert rows(*vocabulary.encoder().encode_words(split_words(pa.array([text])))) == [expected]
+    assert rows(*vocabulary.encoder.encode_words(split_words(pa.array([text])))) == [expected]
 
 
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"])
 def test_only_rare_characters_fall_back_to_bytes(name):
-    encoder = Vocabulary.load(name).encoder()
+    encoder = Vocabulary.load(name).encoder
     ids, bounds = encoder.encode_texts(pa.array(["plain words", "𐍈𐍈𐍈"]))
-    plain, rare = rows(encoder.fallback_ids()[ids], bounds)
+    plain, rare = rows(encoder.fallback_ids[ids], bounds)
     assert not any(plain) and np.mean(rare) > 0.9
+
+
+@pytest.fixture(scope="module")
+def word_ends():
+    vocabulary = Vocabulary.load("word_bpe_49k.json")
+    return Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder
+
+
+PIECES = [*"aZsßÉÿ×Σİ9 \n\xa0\u0301\x01.,;:!?)\"'<|", "'re", "<|endoftext|>", "</w>"]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
+def test_stems_and_remembered_words_change_no_id(word_ends, texts):
+    tokenizer, encoder = word_ends
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert rows(*encoder.encode_texts(pa.array(texts, pa.string()))) == expected
+
+
+def test_a_full_word_cache_starts_afresh(monkeypatch):
+    monkeypatch.setattr(vocabularies, "CACHE_BYTES", 50)
+    encoded = []
+    cache = WordCache(lambda new: encoded.extend(new.to_pylist()) or new.cast(pa.binary()))
+    for words in ([b"a", b"b"], [b"c" * 20, b"a"], [b"a"]):
+        assert cache.ids_of(pa.array(words, pa.large_binary())).to_pylist() == words
+    assert encoded == [b"a", b"b", b"c" * 20, b"a"]
+
+
+def test_words_of_a_rank_file_do_not_depend_on_their_neighbours():
+    for text in ("It's 3.14, café 😀 ok", "odd\xa0 \xa0space"):
+        encoder = Vocabulary.load("byte_bpe_50k.tiktoken").encoder
+        alone, _ = encoder.encode_texts(pa.array([f" {word}" for word in text.split(" ")]))
+        assert encoder.encode_words(split_words(pa.array([text])))[0].tolist() == alone.tolist()
