@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starmart.llm import decontamination, jaccard_join, jobs, language_id, line_dedup
 from starmart.llm.tables import join_by_id, one_per_id, read_table, stored
 from starmart.llm.vocabularies import Vocabulary
+from starmart.operators.joins import broadcast_if_small
+from starmart.workspace import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
     docs = one_per_id(docs)
     groups = jaccard_join.near_duplicate_groups(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return join_by_id(docs, copies, "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     docs = one_per_id(docs)
     found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(decontamination.is_contaminated()))
+    hit = stored(found.where(decontamination.is_contaminated()).select("doc_id"), "contaminated")
+    return docs.join(broadcast_if_small(hit), docs["doc_id"] == hit["doc_id"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,12 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    What a stage stores along the way is removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
-
-
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return join_by_id(docs, stored(dropped.select("doc_id"), "dropped"), "left_anti")
