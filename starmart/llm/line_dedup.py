@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import join_by_id, one_per_id, stored, unused_name
-from starmart.llm.words import WHITE_SPACE, lower_ascii
+from starmart.llm.words import WHITE_SPACE
 from starmart.workspace import shuffle_partitions
 
 
@@ -88,7 +88,7 @@ def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE.decode())))
     counts = F.length("line") >= min_length
     keyed = lines.where(counts | (F.col("position") == 0)).withColumn(
-        "key", F.when(counts, lower_ascii(F.col("line")))
+        "key", F.when(counts, _caseless(F.col("line")))
     )
     halves = [
         F.when(F.col("key").isNotNull(), F.xxhash64(F.lit(half), "key")).alias(half)
@@ -97,6 +97,15 @@ def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
     return keyed.select(*halves, "doc_id", "position", "n_lines")
 
 
+def _caseless(line: Column) -> Column:
+    """Give a text that is equal for two lines just if they differ at most in the case of A to Z.
+
+    Read as Latin-1, the only other bytes that `lower` changes are those that begin two-byte
+    characters, which stay distinct by their length. This is far cheaper than `translate`.
+    """
+    return F.lower(F.decode(line.cast("binary"), "ISO-8859-1"))
+
+
 def _later_occurrences(lines: DataFrame) -> DataFrame:
     """Return `doc_id, position` of the lines whose hash a document with a smaller id has.
 

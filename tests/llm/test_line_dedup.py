@@ -71,3 +71,10 @@ def test_hashes_are_range_partitioned_and_no_step_runs_python(table, monkeypatch
 def test_the_job_matches_its_definition(spark, medium_dir):
     result = jobs.deduplicated_lines(spark, medium_dir)
     assert_matches_definition(result, medium_dir, "deduplicated_lines")
+
+
+def test_only_the_case_of_a_to_z_is_ignored(table):
+    letters = [chr(point) for point in (*range(0x80, 0x800), *range(0x2000, 0x2200))]
+    texts = [f"a long line {letter}." for letter in letters] + ["A LONG LINE é."]
+    bitmaps = keep_bitmaps(table(DOCS, enumerate(texts)))
+    assert [row.doc_id for row in bitmaps.where("n_dropped > 0").collect()] == [len(letters)]
