@@ -75,7 +75,7 @@ def test_every_link_between_different_sets_is_listed(table, corpus):
 
 def test_pivots_cut_a_region_of_distinct_clusters_and_lose_no_link(table, monkeypatch):
     rng = random.Random(6)
-    starts = [1000 * rng.randrange(6) + rng.randrange(70) for _ in range(400)]
+    starts = [1000 * rng.randrange(12) + rng.randrange(12) for _ in range(400)]
     sets = {key: frozenset(range(start, start + 30)) for key, start in enumerate(starts)}
     members = table(
         "region long, doc_id long, shingles array<long>, centrality double",
@@ -83,7 +83,7 @@ def test_pivots_cut_a_region_of_distinct_clusters_and_lose_no_link(table, monkey
     )
     steps, store = [], voronoi.stored
     monkeypatch.setattr(voronoi, "stored", lambda rows, step: steps.append(step) or store(rows, step))
-    links = voronoi.join_regions(members, voronoi.Search(80, True, region_load=12_000))
+    links = voronoi.join_regions(members, voronoi.Search(80, True, region_load=25_000))
     assert rows_of(links.distinct()) == all_links(sets)
     assert steps.count("cells") >= 2
 
