@@ -71,7 +71,7 @@ def find_passages(
 
 
 def is_contaminated(percent: int = 5) -> Column:
-    """Tell for a row of `find_passages` whether `percent` or more of its words, and any, are hit."""
+    """Tell from `find_passages` whether any, and at least `percent`, of a text's words are hit."""
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
 
 
@@ -98,7 +98,8 @@ def _search_block(docs: DataFrame, items: pa.Table, width: int, shard_bytes: int
             words = _words(shard["text"])
             spans, hits = _search_shard(words, item_words, starts, lengths, item_of)
             listed = np.searchsorted(hits[0], np.arange(len(shard) + 1))
-            columns = [shard["doc_id"], words.counts, spans, to_lists(item_ids.take(hits[1]), listed)]
+            held_items = to_lists(item_ids.take(hits[1]), listed)
+            columns = [shard["doc_id"], words.counts, spans, held_items]
             yield pa.record_batch(columns, ["doc_id", "n_words", "spans", "item_ids"])
 
     schema = f"doc_id long, n_words long, spans {_SPANS}, item_ids array<string>"

@@ -153,7 +153,7 @@ def _fertility(
 
 
 def _entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut each text into equal windows, and relate their summed entropy to the greatest possible."""
+    """Cut each text into equal windows, and relate their summed entropy to its maximum."""
     tokens = np.diff(bounds)
     n_windows = np.maximum((tokens + ENTROPY_WINDOW // 2) // ENTROPY_WINDOW, 1)
     of_text = bounds_of(n_windows)

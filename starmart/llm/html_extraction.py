@@ -42,7 +42,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return _fold((host, Term.loads(text)) for host, text in _rows(batches, "host", "wrapper"))
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html")
-    wrappers = hosted.where((F.col("host") != "") & (F.col("html") != "")).mapInArrow(from_pages, _WRAPPERS)
+    usable = hosted.where((F.col("host") != "") & (F.col("html") != ""))
+    wrappers = usable.mapInArrow(from_pages, _WRAPPERS)
     group = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS))
     for keys in (["host", group], ["host"]):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
@@ -74,15 +75,18 @@ def extract(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
                         opened[wrapper] = Term.loads(wrapper)
                     match(page, opened[wrapper])
                 texts.append(main_text(page))
-            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            keys = chunk.select(["page_id", "url"])
+            yield keys.append_column("text", pa.array(texts, pa.string()))
 
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
+    hosted = pages.select(
+        F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host")
+    )
     wrapped = lookup(hosted, wrappers, ["host"]).drop("host")
     return wrapped.mapInArrow(read, "page_id long, url string, text string")
 
 
 def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[list[str]]:
-    """Yield the named texts of each row. Null is empty, and bytes that are not UTF-8 are replaced."""
+    """Yield the named texts of each row. Null is empty, and invalid UTF-8 is replaced."""
     for batch in batches:
         for row in zip(*(batch[name].cast(pa.large_binary()) for name in names)):
             yield [(value.as_py() or b"").decode(errors="replace") for value in row]

@@ -93,7 +93,9 @@ def text_ngrams(texts: pa.Array) -> TextNgrams:
     counted = ngrams != 0
     encoded = pa.array(ngrams[counted]).dictionary_encode()
     spelled = encoded.indices.to_numpy(), bounds_of(row_sums(counted, bounds))
-    return TextNgrams(encoded.dictionary.to_numpy(), *spelled, words.codes, words.bounds, has_letter)
+    return TextNgrams(
+        encoded.dictionary.to_numpy(), *spelled, words.codes, words.bounds, has_letter
+    )
 
 
 def _symbol(character: str) -> int:

@@ -120,8 +120,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count n-grams by language and fold, adding up within the task as far as memory allows."""
 
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by(_COUNT_KEYS, use_threads=False)
-        return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+        grouped = pa.concat_tables(tables).group_by(_COUNT_KEYS, use_threads=False)
+        sums = grouped.aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "count"}).to_batches()
 
     held = []
     for chunk in chunks(batches):

@@ -14,6 +14,7 @@ from starmart.llm.wrappers import GROUP, Term, block_hash
 
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"}
 _PROSE = _PARAGRAPHS | {"ul", "ol", "dl", "li", "dt", "dd"}
+_FRAMES = {"div", "form", "section", "article", "main"}
 
 # Text is part of the template if so many pages, all that have its slot, agree on it. Articles may
 # well begin or end alike, so plain paragraphs and headings need more evidence.
@@ -58,7 +59,7 @@ def _is_furniture(term: Term, page: Term) -> bool:
     """A frame around the article may be named after what else it holds, like `with-sidebar`."""
     if not term.symbol.startswith(FURNITURE):
         return False
-    if _tag(term)[1:] not in ("div", "form", "section", "article", "main") or not _holds(term, "h1", "main"):
+    if _tag(term)[1:] not in _FRAMES or not _holds(term, "h1", "main"):
         return True
     return not _holds(term, "main") and 2 * _prose(term) < _prose(page)
 
@@ -139,7 +140,7 @@ def _is_mostly_links(term: Term) -> bool:
 
 
 def _title(page: Term, before: int) -> list[Block]:
-    """Find the last main heading before the article that is neither furniture nor the site's name."""
+    """Find the last main heading before the article that is not furniture or the site's name."""
     titles, waiting = [], [page]
     while waiting:
         term = waiting.pop()

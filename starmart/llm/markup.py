@@ -47,7 +47,8 @@ _ENDS = {
 
 # The elements, and the words in classes, ids and roles, by which sites name their furniture.
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form header label menu nav object select svg video".split()
+    "aside audio button canvas dialog footer form header label menu nav object select svg "
+    "video".split()
 )
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
@@ -90,7 +91,8 @@ def tokens(page: str) -> Iterator[str | Block | None]:
                     depth_of[open_tags.pop()] -= 1
                     yield CLOSE
             elif not closes and tag not in _BREAKS:
-                while open_tags and open_tags[-1] in _ENDS.get(tag, () if tag in _INLINE else ("p",)):
+                ended = _ENDS.get(tag, () if tag in _INLINE else ("p",))
+                while open_tags and open_tags[-1] in ended:
                     depth_of[open_tags.pop()] -= 1
                     yield CLOSE
                 if not attributes.endswith("/"):
@@ -137,5 +139,6 @@ def _opening(tag: str, attributes: str) -> str:
     keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
     names = " ".join(values.get(key, "") for key in keys)
     words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
-    furniture = tag in _FURNITURE_TAGS or _is_hidden(values) or not _FURNITURE_WORDS.isdisjoint(words)
+    named_so = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    furniture = named_so or _is_hidden(values)
     return FURNITURE * furniture + " ".join([tag, *words])

@@ -115,7 +115,8 @@ def cut(examples: DataFrame, limits: Limits) -> DataFrame:
         whole.otherwise(min(limits.tokens, limits.loss_tokens)).alias("step"),
     )
     start, step, tokens = F.col("start"), F.col("step"), F.col("example_tokens")
-    pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0), tokens - 1, step))).withColumns(
+    starts = F.sequence(F.lit(0), tokens - 1, step)
+    pieces = sized.withColumn("start", F.explode(starts)).withColumns(
         {
             "length": F.least(step, tokens - start),
             "ids": F.substring("ids", (4 * start + 1).cast("int"), 4 * step),

@@ -94,7 +94,9 @@ def place(records: DataFrame, key: str, loads: SlotLoads, shard_of: np.ndarray)
         slots.append((slot, shard, filled[shard]))
         filled[shard] += count
     first = unused_name(records, "first_position")
-    layout = literal_table(records.sparkSession, slots, f"virtual_slot int, shard int, {first} long")
+    layout = literal_table(
+        records.sparkSession, slots, f"virtual_slot int, shard int, {first} long"
+    )
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(column(key)))
     return (
         records.drop("shard", "position")

@@ -79,7 +79,9 @@ def _key(labels: Column, path: Column | None = None) -> Column:
 def _intervals(rules: DataFrame) -> DataFrame:
     """Give each rule the prefix of its keys, and each rule for a path the `depth` of its host."""
     usable = rules.select(
-        lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
+        lower_ascii(F.col("host")).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        "verdict",
     ).where((F.col("host") != "") & F.col("verdict").isNotNull())
     labels, for_a_path = _labels(F.col("host")), ~F.col("path").isin("", "/")
     return (

@@ -125,7 +125,8 @@ def _place(crowd: DataFrame, depth: int, search: Search) -> DataFrame:
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (run for batch in batches for run in groups([batch.sort_by("region")], "region")):
+        runs = (run for batch in batches for run in groups([batch.sort_by("region")], "region"))
+        for run in runs:
             overlaps, size_sums = _compare(run["shingles"], run["pivots"][0].values)
             distances = 1 - overlaps / (size_sums - overlaps)
             rows, cells = np.nonzero(voronoi_cells(distances, search.window))
@@ -217,7 +218,9 @@ def _link_matrix(sets: pa.Array, search: Search) -> np.ndarray:
         incidence = np.zeros((len(sets), min(width, n_columns - first)), np.float32)
         incidence[rows[part], columns[part] - first] = 1
         np.add(overlaps, incidence @ incidence.T, out=overlaps, casting="unsafe")
-    return np.stack([search.links(row.astype(np.int64), sizes + size) for row, size in zip(overlaps, sizes)])
+    return np.stack(
+        [search.links(row.astype(np.int64), sizes + size) for row, size in zip(overlaps, sizes)]
+    )
 
 
 def _stars(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,10 @@ ITEMS = "item_id long, text string"
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([1, 2, 2, 70_000]), max_size=150), st.lists(st.integers(0, 3), min_size=1))
+@given(
+    st.lists(st.sampled_from([1, 2, 2, 70_000]), max_size=150),
+    st.lists(st.integers(0, 3), min_size=1),
+)
 def test_the_index_finds_every_occurrence(text, phrase):
     ended = [*text, 0]
     assert list(suffix_array(np.array(ended))) == sorted(range(len(ended)), key=lambda i: ended[i:])
@@ -38,7 +41,9 @@ def words_of(text):
 def test_passages_match_brute_force_however_shards_and_blocks_are_cut(table, sizes):
     rng = random.Random(5)
     passage = prose(rng, 60).split()
-    items = [" ".join(passage[at : at + size]) for at, size in [(0, 30), (20, 30), (0, 13), (52, 4)]]
+    items = [
+        " ".join(passage[at : at + size]) for at, size in [(0, 30), (20, 30), (0, 13), (52, 4)]
+    ]
     items = [*enumerate([*items, *ODD_TEXTS, "la " * 20, prose(rng, 90)], 5), (5, items[0])]
     texts = [*ODD_TEXTS, "la " * 30_000, " ".join(passage[:7]), " ".join(passage[7:14])]
     for _ in range(60):
@@ -52,31 +57,43 @@ def test_passages_match_brute_force_however_shards_and_blocks_are_cut(table, siz
 
     found = by_id(find_passages(table(DOCS, enumerate(texts)), table(ITEMS, items), **sizes))
     for doc_id, words in enumerate(map(words_of, texts)):
-        runs = [(at, size) for size in set(map(len, phrases)) for at in range(len(words) - size + 1)]
+        runs = [
+            (at, size) for size in set(map(len, phrases)) for at in range(len(words) - size + 1)
+        ]
         runs = [(at, size) for at, size in runs if tuple(words[at : at + size]) in phrases]
         hit = sorted({at + step for at, size in runs for step in range(size)})
         row = found[doc_id]
         assert (row.n_words, row.n_hit) == (len(words), len(hit))
         assert [at for span in row.spans for at in range(span.first_word, span.end_word)] == hit
         assert all(a.end_word < b.first_word for a, b in zip(row.spans, row.spans[1:]))
-        assert row.item_ids == sorted({i for at, n in runs for i in phrases[tuple(words[at : at + n])]})
+        assert row.item_ids == sorted(
+            {i for at, n in runs for i in phrases[tuple(words[at : at + n])]}
+        )
 
 
 def test_spans_are_cut_out_and_a_twentieth_contaminates(table):
     texts = ["é: Red, FOX é red fox red fox.", "red fox" + " x" * 38, "red fox" + " x" * 39, None]
     docs = table(f"{DOCS}, spans int", [(key, text, 0) for key, text in enumerate(texts)] * 2)
-    found = find_passages(docs, table(ITEMS, [(None, "red fox")])).join(docs.drop("spans"), "doc_id")
+    found = find_passages(docs, table(ITEMS, [(None, "red fox")])).join(
+        docs.drop("spans"), "doc_id"
+    )
     cut = without_spans(F.col("text"), F.col("spans"))
     rows = by_id(found.select("doc_id", is_contaminated(), "item_ids", cut).distinct())
-    assert [rows[key][1:3] for key in range(4)] == [(True, []), (True, []), (False, []), (False, [])]
+    assert [rows[key][1:3] for key in range(4)] == [
+        (True, []), (True, []), (False, []), (False, [])
+    ]
     assert (rows[0][3], rows[3][3]) == ("é:  é .", None)
 
 
 def test_empty_tables_and_null_ids(table):
     docs = table(DOCS, [(1, "some words"), (None, "some words")])
-    assert [tuple(row) for row in find_passages(docs, table(ITEMS, [])).collect()] == [(1, 2, [], [], 0)]
+    assert [tuple(row) for row in find_passages(docs, table(ITEMS, [])).collect()] == [
+        (1, 2, [], [], 0)
+    ]
     assert find_passages(table(DOCS, []), table(ITEMS, [(1, "some")])).collect() == []
 
 
 def test_the_job_matches_its_definition(spark, small_dir):
-    assert_matches_definition(jobs.benchmark_overlap(spark, small_dir), small_dir, "benchmark_overlap")
+    assert_matches_definition(
+        jobs.benchmark_overlap(spark, small_dir), small_dir, "benchmark_overlap"
+    )

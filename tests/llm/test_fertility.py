@@ -42,12 +42,16 @@ def plain_counts(text):
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.sampled_from(ODD_TEXTS), min_size=1))
 def test_base_counts_match_brute_force(texts):
     array = pa.array(texts, pa.string())
-    assert list(zip(*base_counts(array, split_words(array)).values())) == list(map(plain_counts, texts))
+    assert list(zip(*base_counts(array, split_words(array)).values())) == list(
+        map(plain_counts, texts)
+    )
 
 
 def test_the_script_is_that_of_most_words():
     words = split_words(pa.array(["one 2 (два) три", "漢字 12", "12 !", None, "b я", "b"]))
-    assert main_scripts(words).to_pylist() == ["CYRILLIC", "CJK", "NONE", "NONE", "CYRILLIC", "LATIN"]
+    assert main_scripts(words).to_pylist() == [
+        "CYRILLIC", "CJK", "NONE", "NONE", "CYRILLIC", "LATIN"
+    ]
 
 
 def test_measures_of_hand_worked_texts(table, pieces):

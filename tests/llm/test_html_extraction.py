@@ -25,12 +25,15 @@ LAYOUTS = [
     "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>"
     "<p>By someone</p></header>{body}<aside>{ad}</aside><form><label>Mail</label></form></article>"
     "<section id=comments>{comments}</section></main><footer>{notice}</footer>",
-    "<form><div class='page with-sidebar'><div class=topMenu>{menu}</div><div class=post><h1>{title}"
+    "<form><div class='page with-sidebar'><div class=topMenu>{menu}</div>"
+    "<div class=post><h1>{title}"
     "</h1><div class=text>{body}<div class=ad-slot>{ad}</div></div></div></div></form>",
     "<div class=q>{menu}</div><div class=w><p>{notice}</div><div class=e><h1>{title}</h1>{body}"
-    "<div class=r>Tell your friends</div><div class=t>{menu}</div></div><div class=y>{comments}</div>",
+    "<div class=r>Tell your friends</div><div class=t>{menu}</div></div>"
+    "<div class=y>{comments}</div>",
     "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td><font>{notice}</font></table>",
-    "<div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div>{notice}</div>",
+    "<div><div>{menu}</div><div><h1>{title}</h1>{body}</div>"
+    "<div>{comments}</div><div>{notice}</div>",
 ]
 
 
@@ -42,7 +45,9 @@ def make_page(rng, layout, n_blocks):
         title=title,
         body="".join(rng.choice(shapes).format(block) for block in blocks),
         menu="<ul>" + "".join(f"<li><a href=/>{prose(rng, 3)}</a>" for _ in range(9)) + "</ul>",
-        comments="".join(comment.format(prose(rng, 1), prose(rng, 40)) for _ in range(rng.randrange(9))),
+        comments="".join(
+            comment.format(prose(rng, 1), prose(rng, 40)) for _ in range(rng.randrange(9))
+        ),
         notice="This site keeps a record of every visit. " * 40,
         ad=prose(rng, 20),
     )

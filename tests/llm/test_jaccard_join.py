@@ -62,7 +62,9 @@ def test_groups_match_brute_force(spark, table, corpus, region_load):
     rows = [(*row, "clash") for row in [*corpus.items(), (3, corpus[3]), (None, corpus[3])]]
     with settings(spark, NO_BROADCAST):
         docs = table(f"{DOCS}, shingles string", rows)
-        assert rows_of(near_duplicate_groups(docs, region_load=region_load)) == expected_groups(corpus)
+        assert rows_of(
+            near_duplicate_groups(docs, region_load=region_load)
+        ) == expected_groups(corpus)
 
 
 def test_every_link_between_different_sets_is_listed(table, corpus):
@@ -82,7 +84,9 @@ def test_pivots_cut_a_region_of_distinct_clusters_and_lose_no_link(table, monkey
         [(0, key, sorted(values), 1.0) for key, values in sets.items()],
     )
     steps, store = [], voronoi.stored
-    monkeypatch.setattr(voronoi, "stored", lambda rows, step: steps.append(step) or store(rows, step))
+    monkeypatch.setattr(
+        voronoi, "stored", lambda rows, step: steps.append(step) or store(rows, step)
+    )
     links = voronoi.join_regions(members, voronoi.Search(80, True, region_load=25_000))
     assert rows_of(links.distinct()) == all_links(sets)
     assert steps.count("cells") >= 2

@@ -39,7 +39,9 @@ def test_ngrams_start_anew_in_each_word():
 
 def test_probabilities_sum_to_one_and_favour_symbols_seen_after_many_others():
     counts = {"aaax": 50, "bbby": 1, "cccy": 1, "dddy": 2, "aaay": 1}
-    model = KneserNey(np.array(list(map(packed, counts)), np.uint64), np.array(list(counts.values())))
+    model = KneserNey(
+        np.array(list(map(packed, counts)), np.uint64), np.array(list(counts.values()))
+    )
     for context in ("aaa", "zaa", "zzz"):
         chances = np.exp2(-model.bits(np.arange(2**16, dtype=np.uint64) + packed(context + "\0")))
         assert chances.sum() == pytest.approx(1)
@@ -50,7 +52,9 @@ def test_probabilities_sum_to_one_and_favour_symbols_seen_after_many_others():
 def test_unseen_texts_are_named_and_noise_is_rejected(labelled, bound):
     rng, model = random.Random(9), train(labelled, **bound)
     cases = [(prose(rng, size, lang), lang) for lang in SYLLABLES for size in [8] * 30 + [50_000]]
-    found = model.predict(pa.array([text.upper() if "ß" not in text else text for text, _ in cases]))
+    found = model.predict(
+        pa.array([text.upper() if "ß" not in text else text for text, _ in cases])
+    )
     assert found.field("lang_pred").to_pylist() == [lang for _, lang in cases]
     assert not any(found.field("rejected").to_pylist())
 

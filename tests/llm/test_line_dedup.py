@@ -33,7 +33,9 @@ def test_hot_lines_and_long_and_odd_texts_match_brute_force(spark, table):
     texts.append("\n".join(f"the line number {n}" if n % 2 else pool[0] for n in range(60_000)))
     owner, expected = {}, {}
     for doc_id, text in enumerate(texts):
-        keyed = [(line.encode().strip().lower().decode(), line) for line in (text or "").split("\n")]
+        keyed = [
+            (line.encode().strip().lower().decode(), line) for line in (text or "").split("\n")
+        ]
         kept = [ln for key, ln in keyed if len(key) < 10 or owner.setdefault(key, doc_id) == doc_id]
         expected[doc_id] = text and "\n".join(kept)
     with settings(spark, NO_BROADCAST | NO_COALESCING):

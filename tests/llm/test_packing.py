@@ -56,7 +56,10 @@ def test_instruction_data_round_trips_within_all_limits(table):
         rebuilt[piece.example_id] = ids + piece.ids, mask + piece.loss_mask
     assert rebuilt == examples
     used = np.array(
-        [np.sum([(p.length, 1, p.loss_tokens) for p in held], axis=0) for held in sequences_of(pieces)]
+        [
+            np.sum([(p.length, 1, p.loss_tokens) for p in held], axis=0)
+            for held in sequences_of(pieces)
+        ]
     )
     assert (used <= (128, 6, 60)).all()
     assert len(used) <= 1.15 * (used.sum(axis=0) / (128, 6, 60)).max()

@@ -60,5 +60,8 @@ def test_no_documents_give_no_sequences(spark, table, tmp_path, passage):
 
 
 def test_rows_that_share_an_id_are_one_document(table):
-    docs = table("doc_id long, text string, row int", [(1, "a", 9), (1, "b", 1), (1, "b", 2), (2, None, 0)] * 2)
+    docs = table(
+        "doc_id long, text string, row int",
+        [(1, "a", 9), (1, "b", 1), (1, "b", 2), (2, None, 0)] * 2,
+    )
     assert rows_of(one_per_id(docs)) == [(1, "b", 2), (2, None, 0)]

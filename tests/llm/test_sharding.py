@@ -26,7 +26,9 @@ def test_the_job_gives_24_gapless_shards_of_nearly_equal_bytes(spark, medium_dir
     placed = by_id(jobs.document_shards(spark, medium_dir))
     docs = by_id(read_table(spark, medium_dir, "documents"))
     assert {key: (row["size"], row.text_crc32) for key, row in placed.items()} == {
-        key: (len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode())) for key, doc in docs.items()
+        key: (
+            len(doc.text.encode()) + 8, zlib.crc32(doc.text.encode())
+        ) for key, doc in docs.items()
     }
     assert_gapless((row.shard, row.slot) for row in placed.values())
     totals = np.bincount(*zip(*[(row.shard, row["size"]) for row in placed.values()]))
@@ -66,5 +68,7 @@ def test_null_and_repeated_keys_are_all_placed_and_written(spark, table, tmp_pat
     placed = place(records, "id", loads, SlotMap(spark, f"{tmp_path}/map").rebalance(loads, 3))
     write_shards(placed, f"{tmp_path}/shards")
     written = spark.read.schema(placed.schema).parquet(f"{tmp_path}/shards")
-    assert rows_of(written.select("id", "bytes", "first_position")) == rows_of(records.drop("shard"))
+    assert rows_of(written.select("id", "bytes", "first_position")) == rows_of(
+        records.drop("shard")
+    )
     assert_gapless(written.select("shard", "position").collect())

@@ -30,7 +30,9 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
         (tmp_path / name).write_bytes(np.array(ids, dtype).tobytes() + b"\x02" * bool(tail))
 
     counts = count_tokens(spark, str(tmp_path), 2, dtype, block_tokens)
-    assert rows_of(counts.withColumn("file", F.substring_index("file", "/", -1))) == sorted(expected)
+    assert rows_of(counts.withColumn("file", F.substring_index("file", "/", -1))) == sorted(
+        expected
+    )
 
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):

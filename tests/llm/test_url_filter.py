@@ -14,7 +14,9 @@ PAGES, RULES = "page_id long, url string", "host string, path string, verdict st
 
 def test_the_longest_fitting_rule_wins(table):
     cases = {
-        "HTTP://Blog.Example.NET/en/1?x=/de/": ("blog.example.net", "/en/1", "example.net/en/", "allow"),
+        "HTTP://Blog.Example.NET/en/1?x=/de/": (
+            "blog.example.net", "/en/1", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?q=/en/": ("example.net", "", None, "allow"),
@@ -23,7 +25,9 @@ def test_the_longest_fitting_rule_wins(table):
         "example.com/de/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = table(f"{PAGES}, host int", [(key or None, url, 0) for key, url in enumerate(cases)] * 2)
+    pages = table(
+        f"{PAGES}, host int", [(key or None, url, 0) for key, url in enumerate(cases)] * 2
+    )
     rules = table(RULES, [*jobs.URL_RULES, (None, "/", "block"), ("internet", "/", None)])
     expected = [(key or None, *verdict) for key, verdict in enumerate(cases.values())]
     assert rows_of(judge_urls(pages, rules)) == expected

@@ -36,7 +36,9 @@ def test_words_are_those_of_the_pattern(texts, plain):
 
 
 def test_chunks_and_groups_keep_every_row_in_order():
-    table = pa.table({"key": [n // 7 for n in range(50)], "text": ["x" * n or None for n in range(50)]})
+    table = pa.table(
+        {"key": [n // 7 for n in range(50)], "text": ["x" * n or None for n in range(50)]}
+    )
     parts = list(chunks(table.to_batches(9), limit=100))
     assert pa.Table.from_batches(parts) == table and max(map(len, parts)) == 6
     assert [len(group) for group in groups(table.to_batches(9), "key")] == [7] * 7 + [1]
@@ -57,7 +59,9 @@ def test_words_get_the_pieces_of_a_single_spaced_text():
     assert rows(*vocabulary.encoder.encode_words(split_words(pa.array([text])))) == [expected]
 
 
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"])
+@pytest.mark.parametrize(
+    "name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"]
+)
 def test_only_rare_characters_fall_back_to_bytes(name):
     encoder = Vocabulary.load(name).encoder
     ids, bounds = encoder.encode_texts(pa.array(["plain words", "𐍈𐍈𐍈"]))
