@@ -25,15 +25,19 @@ def path_crossings(points: DataFrame, borders: DataFrame) -> DataFrame:
     Between two points a storm moves steadily along a straight line in degrees, the shorter way
     around. `is_reported` tells whether one of its points has the state's code.
     """
-    points = materialize(points.select("storm_id", "observed_at", *_AXES, "storm_state_code"), "path")
+    points = materialize(
+        points.select("storm_id", "observed_at", *_AXES, "storm_state_code"), "path"
+    )
     stretches = _stretches_inside(_near_states(_straight_legs(points), borders))
     share = F.col("stretch.end") - F.col("stretch.start")
+    later = (F.col("stretch.start") * F.col("seconds")).alias("later")
     visits = stretches.groupBy("storm_id", "state_code").agg(
-        F.min(F.struct("began", (F.col("stretch.start") * F.col("seconds")).alias("later"))).alias("entry"),
+        F.min(F.struct("began", later)).alias("entry"),
         F.sum(share * F.col("seconds")).alias("inside"),
     )
     storms = points.groupBy("storm_id").agg(
-        clock(F.min("observed_at")).alias("first_seen"), F.collect_set("storm_state_code").alias("codes")
+        clock(F.min("observed_at")).alias("first_seen"),
+        F.collect_set("storm_state_code").alias("codes"),
     )
     entered = F.col("entry.began") - F.col("first_seen") + F.col("entry.later")
     return lookup(visits.where(F.col("inside") >= 1), storms, ["storm_id"]).select(
@@ -68,7 +72,9 @@ def _near_states(legs: DataFrame, borders: DataFrame) -> DataFrame:
 
     def in_cells(rows: DataFrame, side: str, **values: Column) -> DataFrame:
         for axis, degrees in values.items():
-            first, last = (F.floor(end(degrees) / _CELL_DEGREES) for end in (F.array_min, F.array_max))
+            first, last = (
+                F.floor(end(degrees) / _CELL_DEGREES) for end in (F.array_min, F.array_max)
+            )
             cells = F.posexplode(F.sequence(first, last)).alias(f"{side}_{axis}", axis)
             rows = rows.select("*", cells)
         return rows
@@ -83,7 +89,9 @@ def _near_states(legs: DataFrame, borders: DataFrame) -> DataFrame:
         broadcast_if_small(materialize(states, "state_cells")), ["row", "column"]
     )
     # Of the cells that two boxes share, the first is on each axis the first of one of them.
-    return met.where((F.least("leg_row", "state_row") == 0) & (F.least("leg_column", "state_column") == 0))
+    return met.where(
+        (F.least("leg_row", "state_row") == 0) & (F.least("leg_column", "state_column") == 0)
+    )
 
 
 def _stretches_inside(near: DataFrame) -> DataFrame:

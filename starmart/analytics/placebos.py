@@ -1,4 +1,4 @@
-"""Is a storm's effect on its name more than chance? Names that no storm bore tell what chance is."""
+"""Is a storm's effect on its name more than chance? Names without a storm show what chance is."""
 
 from __future__ import annotations
 
@@ -37,7 +37,9 @@ def effect_significance(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     )
     sums = materialize(sums.where(F.col("births_before") > 0), "name_changes")
     tested = materialize(lookup(storms, sums, ["birth_name", "season"], "inner"), "tested_storms")
-    ranks = _ranks(tested.select(*_FIGURES).distinct(), sums.join(storms, "birth_name", "left_anti"))
+    ranks = _ranks(
+        tested.select(*_FIGURES).distinct(), sums.join(storms, "birth_name", "left_anti")
+    )
 
     count, lower, higher = (F.col(f"{kind}_count") for kind in ("placebo", "lower", "higher"))
     p_value = F.least(2 * (1 + count - F.greatest(lower, higher)) / (1 + count), F.lit(1.0))
@@ -72,11 +74,15 @@ def _ranks(tested: DataFrame, placebos: DataFrame) -> DataFrame:
     )
     entries = materialize(entries.withColumn("change", _exact_change()), "placebo_cells")
     roughly = F.col("change")[0] + F.col("change")[1].cast("double") / 10**13
-    block = F.when(turn == 3, 2**31 - 1).otherwise(F.floor(_BLOCKS_PER_DOUBLING * F.log2(1 + roughly)))
+    block = F.when(turn == 3, 2**31 - 1).otherwise(
+        F.floor(_BLOCKS_PER_DOUBLING * F.log2(1 + roughly))
+    )
     order = ["change", "turn", "births_before"]
     counted = with_earlier(entries, _CELL, block, order, passed=sum_of(F.col("count")))
 
-    below, up_to, everyone = (F.zeroifnull(F.sum(F.when(turn == n, F.col("passed")))) for n in (0, 2, 3))
+    below, up_to, everyone = (
+        F.zeroifnull(F.sum(F.when(turn == n, F.col("passed")))) for n in (0, 2, 3)
+    )
     return (
         counted.where(turn != 1)
         .groupBy(*_FIGURES)

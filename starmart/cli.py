@@ -118,7 +118,9 @@ def _audit(options: argparse.Namespace) -> int:
 
 def _backfill(options: argparse.Namespace) -> int:
     """Add the storms of the track archive to a warehouse, all or nothing, keeping every id."""
-    archive = [read_landed(_spark(), options.data, t) for t in ("track_archive_lines", "state_borders")]
+    archive = [
+        read_landed(_spark(), options.data, t) for t in ("track_archive_lines", "state_borders")
+    ]
     warehouse = Warehouse(_spark(), options.warehouse)
     added = add_storms(warehouse, archive_storm_rows(*archive), options.load)
     print(f"added {options.load}" if added else f"{options.load} was added before")

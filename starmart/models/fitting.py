@@ -34,5 +34,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 def fit_linear(training: DataFrame, label: str, weight: str = "") -> LinearRegressionModel:
     """Fit `label` to `features` by least squares, summing the normal equations in one pass."""
-    regression = LinearRegression(labelCol=label, weightCol=weight, solver="normal", regParam=_RIDGE)
+    regression = LinearRegression(
+        labelCol=label, weightCol=weight, solver="normal", regParam=_RIDGE
+    )
     return regression.fit(training)

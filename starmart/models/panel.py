@@ -35,10 +35,14 @@ def exposure_effects(storms: DataFrame, yearly: DataFrame) -> DataFrame:
     being a distributed sum, so the driver holds only a few numbers per year. An effect that the
     data do not determine is null.
     """
-    raw = [*(F.col("exposure").eqNullSafe(n).cast("int") for n in range(_OUTCOME)), F.col("outcome")]
+    raw = [
+        *(F.col("exposure").eqNullSafe(n).cast("int") for n in range(_OUTCOME)), F.col("outcome")
+    ]
     terms = F.array(*[term - F.avg(term).over(Window.partitionBy("birth_name")) for term in raw])
     panel = materialize(_observations(storms, yearly).withColumn("terms", terms), "panel")
-    spans = panel.groupBy("birth_name").agg(F.sort_array(F.collect_list("birth_year")).alias("years"))
+    spans = panel.groupBy("birth_name").agg(
+        F.sort_array(F.collect_list("birth_year")).alias("years")
+    )
     spans = materialize(spans.groupBy("years").count(), "name_years")
 
     term = F.col("terms")
@@ -55,7 +59,9 @@ def exposure_effects(storms: DataFrame, yearly: DataFrame) -> DataFrame:
         counts += exposed
         products += multiplied
 
-    levels, left = _conjugate_gradients(partial(_demeaned_sums, spans), sums, sizes, products.diagonal())
+    levels, left = _conjugate_gradients(
+        partial(_demeaned_sums, spans), sums, sizes, products.diagonal()
+    )
     effects = _solve(products - sums.T @ levels - levels.T @ left, counts)
     return literal_table(
         storms.sparkSession,
@@ -85,7 +91,9 @@ def _demeaned_sums(spans: DataFrame, levels: np.ndarray) -> np.ndarray:
                 apart = level[years] - (np.bincount(span, level[years]) / lengths)[span]
                 total += np.bincount(years, names * apart, len(total))
         seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"year": seen, "sums": pa.array(list(sums[seen]), pa.list_(pa.float64()))})
+        yield pa.record_batch(
+            {"year": seen, "sums": pa.array(list(sums[seen]), pa.list_(pa.float64()))}
+        )
 
     partial_sums = spans.mapInArrow(add_up, "year long, sums array<double>")
     totals = partial_sums.groupBy("year").agg(*[F.sum(F.col("sums")[i]) for i in _TERMS])
@@ -96,7 +104,10 @@ def _demeaned_sums(spans: DataFrame, levels: np.ndarray) -> np.ndarray:
 
 
 def _conjugate_gradients(
-    apply: Callable[[np.ndarray], np.ndarray], targets: np.ndarray, sizes: np.ndarray, scale: np.ndarray
+    apply: Callable[[np.ndarray], np.ndarray],
+    targets: np.ndarray,
+    sizes: np.ndarray,
+    scale: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Solve `apply(levels) = targets` for each column, and return the levels and what is left."""
     levels, left = np.zeros_like(targets), targets

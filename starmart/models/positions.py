@@ -59,7 +59,7 @@ def forecast_positions(points: DataFrame) -> DataFrame:
 
 
 def _cases(points: DataFrame) -> DataFrame:
-    """Offer each point to the five cases that can use it, so no track is ever sorted or gathered."""
+    """Offer each point to the five cases that can use it, so no track is sorted or gathered."""
     offered = points.withColumn("lead", F.explode(F.lit(list(_FIXES.values()))))
     moment = F.col("observed_at") - F.col("lead") * hours(1)
 

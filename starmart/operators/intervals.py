@@ -27,11 +27,14 @@ def join_containing(
     Both sides are read several times, so pass stored tables.
     """
     top_level = widest_level(intervals, low, high)
-    located, covers = in_cells(points, point, top_level), covering_cells(intervals, low, high, top_level)
+    located = in_cells(points, point, top_level)
+    covers = covering_cells(intervals, low, high, top_level)
     return fan_out_join(located, covers, [*keys, *CELL]).drop(*CELL)
 
 
-def range_lookup(rows: DataFrame, value: Column, ranges: DataFrame, low: str, high: str) -> DataFrame:
+def range_lookup(
+    rows: DataFrame, value: Column, ranges: DataFrame, low: str, high: str
+) -> DataFrame:
     """Attach the other columns of the range whose inclusive bounds hold the whole number `value`.
 
     A null bound is open, and a row in no range gets nulls. Where ranges overlap, the one that

@@ -38,7 +38,7 @@ def edges_of(vertices: Column) -> Column:
 
 
 def encloses(edges: Column, y: Column, x: Column) -> Column:
-    """Tell whether a ray east from latitude `y` and longitude `x` crosses an odd number of edges."""
+    """Tell whether a ray east from latitude `y`, longitude `x` crosses an odd number of edges."""
 
     def is_crossed(edge: Column) -> Column:
         y1, x1 = edge["start"]["latitude"], edge["start"]["longitude"]

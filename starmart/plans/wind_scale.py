@@ -25,28 +25,32 @@ WIND_SCALE = (
         83,
         95,
         "83-95",
-        "Near-total power loss is expected with outages that could last from several days to weeks.",
+        "Near-total power loss is expected with outages that could last from several days to "
+        "weeks.",
     ),
     (
         3,
         96,
         112,
         "96-112",
-        "Electricity and water will be unavailable for several days to weeks after the storm passes.",
+        "Electricity and water will be unavailable for several days to weeks after the storm "
+        "passes.",
     ),
     (
         4,
         113,
         136,
         "113-136",
-        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or "
+        "months.",
     ),
     (
         5,
         137,
         None,
         "137+",
-        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or months.",
+        "Catastrophic damage will occur; most of the area will be uninhabitable for weeks or "
+        "months.",
     ),
 )
 

@@ -102,7 +102,9 @@ def _headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Find each file's first line that is not blank, which is the one that the CSV reader skips."""
     lines = _files(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
     numbered = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")
+        F.col("_metadata.file_path").alias("file"),
+        "value",
+        F.monotonically_increasing_id().alias("at"),
     )
     return numbered.groupBy("file").agg(F.min_by("value", "at").alias("header"))
 

@@ -27,7 +27,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def last_changed(spark: SparkSession, path: str) -> int:
     """Return when a file, or the newest entry of a folder, was written, in milliseconds."""
     file_system, location = _locate(spark, path)
-    return max((entry.getModificationTime() for entry in file_system.listStatus(location)), default=0)
+    return max(
+        (entry.getModificationTime() for entry in file_system.listStatus(location)), default=0
+    )
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -141,7 +141,8 @@ class KeyedTable:
         return f"{self.path}/_commits/{commit.folder}-{commit.next_id}"
 
     def _committed(self) -> list[_Commit]:
-        names = (name.split("-") for name in folders.list_names(self.spark, f"{self.path}/_commits"))
+        markers = folders.list_names(self.spark, f"{self.path}/_commits")
+        names = (marker.split("-") for marker in markers)
         return [_Commit(int(version), kind, *map(int, rest)) for version, kind, *rest in names]
 
     def _live(self) -> list[_Commit]:
@@ -157,7 +158,8 @@ class KeyedTable:
         snapshot, *changes = self._live()
         if not changes or len(changes) % self._compact_after:
             return False
-        return len(changes) >= MAX_UNFOLDED_COMMITS or 2 * self._size(*changes) >= self._size(snapshot)
+        too_many = len(changes) >= MAX_UNFOLDED_COMMITS
+        return too_many or 2 * self._size(*changes) >= self._size(snapshot)
 
     def _remove_own_before(self, version: int) -> None:
         while self._written and self._written[0].version < version:
@@ -170,9 +172,11 @@ class KeyedTable:
         return F.pmod(F.xxhash64(first_key), F.lit(buckets))
 
     def _touched(self, among: DataFrame, commits: Sequence[_Commit]) -> set[int]:
-        """Find the keys' buckets in the finest division. Counts are powers of two, so it tells all."""
+        """Find the keys' buckets in the finest division, which fixes them in all others."""
         finest = max((commit.buckets for commit in commits), default=1)
-        return {0} if finest == 1 else set(among.agg(F.collect_set(self._bucket(finest))).first()[0])
+        if finest == 1:
+            return {0}
+        return set(among.agg(F.collect_set(self._bucket(finest))).first()[0])
 
     def _scan(self, commits: Sequence[_Commit], touched: set[int] | None = None) -> DataFrame:
         paths = []

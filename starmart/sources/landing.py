@@ -58,7 +58,8 @@ def read_derived(spark: SparkSession, data_dir: str, table: str, source: str) ->
     if not folders.is_folder(spark, path):
         return None
     done = folders.list_names(spark, f"{path}/_SUCCESS")
-    if not done or folders.last_changed(spark, f"{path}/_SUCCESS") < landed_at(spark, data_dir, source):
+    source_time = landed_at(spark, data_dir, source)
+    if not done or folders.last_changed(spark, f"{path}/_SUCCESS") < source_time:
         raise RuntimeError(f"{path} is incomplete or older than {source}; run {table} again")
     return spark.read.parquet(path)
 

@@ -55,7 +55,7 @@ def read_state_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def name_file_options(spark: SparkSession, path: str) -> dict[str, object]:
-    """Return the reader options that find all that a file or pattern names, or a folder's name files."""
+    """Return reader options that take all a file or pattern names, or a folder's name files."""
     chosen = {"pathGlobFilter": _NAME_FILES} if folders.is_folder(spark, path) else {}
     return {"recursiveFileLookup": True, **chosen}
 
@@ -113,7 +113,7 @@ def write_name_files(lines: DataFrame, path: str, by: str = "source_file") -> No
 
 
 def write_storm_csv(tracks: DataFrame, path: str, by: str | None = None) -> None:
-    """Write storm rows as CSV with the header that deliveries have, in a folder per value of `by`."""
+    """Write storm rows as CSV with the usual header, in a folder per value of `by`."""
     write_csv(tracks.withColumnsRenamed(STORM_HEADER), path, header=True, by=[by] if by else [])
 
 

@@ -120,7 +120,7 @@ class StormNamesakes(StoredStream):
         self, lines: DataFrame, storm_files: DataFrame, states: DataFrame
     ) -> list[StreamingQuery]:
         """Follow a stream of name lines and a stream of storm CSV files."""
-        births = valid_births(lines, states).select(F.col("birth_name").alias("storm_name"), "births")
+        births = valid_births(lines, states).selectExpr("birth_name AS storm_name", "births")
         arrivals = births.unionByName(storm_files, allowMissingColumns=True)
         return [self._each_batch(arrivals, self._pair)]
 
@@ -131,7 +131,8 @@ class StormNamesakes(StoredStream):
     def _pair(self, arrivals: DataFrame, batch_id: int) -> None:
         arrived = materialize(name_counts(arrivals, ["storm_name", "path"]), "arrivals")
         names = arrived.where(F.col("path").isNull()).drop("path")
-        earlier = self._sides.read(among=names.select("storm_name")).where(F.col("storm_id").isNull())
+        sides = self._sides.read(among=names.select("storm_name"))
+        earlier = sides.where(F.col("storm_id").isNull())
         observations = storms_by_name_dim(storm_rows(arrived.dropna(subset=["path"])))
         changed = (
             earlier.unionByName(names, allowMissingColumns=True)

@@ -39,7 +39,9 @@ def storm_file_stream(spark: SparkSession, inbox: str) -> DataFrame:
 
 def storm_rows(files: DataFrame) -> DataFrame:
     """Read the files of one batch of a `storm_file_stream` by their headers."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    paths = [
+        re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in files.select("path").collect()
+    ]
     if not paths:
         return literal_table(files.sparkSession, [], LANDED_SCHEMAS["storm_tracks"])
     return raw_files.read_storm_csv(files.sparkSession, paths)

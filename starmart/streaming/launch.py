@@ -66,7 +66,11 @@ def _own_session(spark: SparkSession, partitions: int) -> SparkSession:
 def _lookups(stream: StoredStream, data_dir: str) -> dict[str, DataFrame]:
     def storms() -> DataFrame:
         summary = named(storm_summary(base_points(stream.spark, data_dir)))
-        return materialize(summary.select("storm_id", "storm_name", "season", "peak_category"), "storms")
+        return materialize(
+            summary.select("storm_id", "storm_name", "season", "peak_category"), "storms"
+        )
 
-    readers = {"storms": storms, "states": lambda: read_landed(stream.spark, data_dir, "state_list")}
+    readers = {
+        "storms": storms, "states": lambda: read_landed(stream.spark, data_dir, "state_list")
+    }
     return {name: readers[name]() for name in stream.LOOKUPS}

@@ -70,11 +70,14 @@ def test_the_effect_of_one_storm(run):
         2003: {("Cy", "AA"): 5},
     }
     tables = {
-        "name_lines": [line(n, year, c, s) for year in births for (n, s), c in births[year].items()],
+        "name_lines": [
+            line(n, year, c, s) for year in births for (n, s), c in births[year].items()
+        ],
         "storm_tracks": [track(0, state="AA"), track(6, state="AA")],
     }
     assert_same_rows(
-        run("storm_event_study", **tables), [(1, -1, 1, 1.0, 20), (1, 1, 1, 0.5, 10), (1, 2, 1, 0.0, 0)]
+        run("storm_event_study", **tables),
+        [(1, -1, 1, 1.0, 20), (1, 1, 1, 0.5, 10), (1, 2, 1, 0.0, 0)],
     )
     storm = ("KV012001", "anna")
     assert_same_rows(run("storm_hit_state_contrast", **tables), [(*storm, 10, 2, 10, 8, 0.25)])
@@ -91,7 +94,9 @@ def test_placebos_have_half_to_twice_the_births_and_equal_changes_tie(run):
         "Bo": (9, 1),
         **{f"Up{n}": (9, 4 + n) for n in range(7)},
     }
-    lines = [line(name, year, n) for name in changes for year, n in zip((1998, 2004), changes[name])]
+    lines = [
+        line(name, year, n) for name in changes for year, n in zip((1998, 2004), changes[name])
+    ]
     tracks = [track(), track(id="KV011950", name="BO")]
     found = run("storm_effect_significance", name_lines=lines, storm_tracks=tracks)
     assert_same_rows(found, [("KV012001", "anna", 2001, 9, 3, 9, 1, 7, 0.6)])
@@ -187,7 +192,9 @@ def test_analyses_read_base_tables_that_are_stored_beside_the_landed_ones(spark,
         JOBS[base](spark, data_dir, data_dir)
     from_stored = JOBS["storm_name_effect"](spark, data_dir)
     assert rows_of(from_stored) == from_raw
-    assert not any(file.endswith(("lines.parquet", "tracks.parquet")) for file in from_stored.inputFiles())
+    assert not any(
+        file.endswith(("lines.parquet", "tracks.parquet")) for file in from_stored.inputFiles()
+    )
 
     JOBS["archive_track_points"](spark, data_dir, data_dir)
     assert rows_of(JOBS["storm_summary"](spark, data_dir).select("season")) == [(1920,), (2001,)]

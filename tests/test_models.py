@@ -206,7 +206,8 @@ def test_position_forecasts_beat_repeating_the_last_day(spark, medium_dir):
                2 * now.latitude - before.latitude, 2 * now.longitude - before.longitude
         FROM defined now JOIN defined before USING (storm_id) JOIN defined later USING (storm_id)
         WHERE before.observed_at = now.observed_at - INTERVAL 1 DAY
-          AND later.observed_at = now.observed_at + INTERVAL 1 DAY AND now.storm_id[5:8]::INT % 5 = 0
+          AND later.observed_at = now.observed_at + INTERVAL 1 DAY
+          AND now.storm_id[5:8]::INT % 5 = 0
         ORDER BY ALL"""
     repeated = defined_rows(medium_dir, "storm_track_points", query)
     forecasts = rows_of(jobs.storm_position_forecast(spark, medium_dir))

@@ -87,7 +87,9 @@ def test_points_meet_exactly_the_intervals_that_contain_them(table):
 
 @pytest.mark.parametrize("count", [5, 1000])
 def test_any_number_of_ranges_classifies_alike(table, count):
-    bands = [(10 * n if n else None, 10 * n + 7 if n < count - 1 else None, n) for n in range(count)]
+    bands = [
+        (10 * n if n else None, 10 * n + 7 if n < count - 1 else None, n) for n in range(count)
+    ]
     values = [None, -(10**9), 10**9, 12, *range(0, 10 * count, 3)]
 
     def band(value):

@@ -106,7 +106,10 @@ def test_storm_files_of_any_layout_arrive_and_leave_no_scratch(spark, open_strea
     stream = open_stream(deliveries.SeverityDimension)
     scratch = workspace.scratch_folder(spark, "unused").rpartition("/")[0]
     before = folders.list_names(spark, scratch)
-    files = {"a [1].csv": ' storm_name , storm_id\n "BO, JR" , B\n', "b.csv": "storm_id,storm_name\nA,Cy\n"}
+    files = {
+        "a [1].csv": ' storm_name , storm_id\n "BO, JR" , B\n',
+        "b.csv": "storm_id,storm_name\nA,Cy\n",
+    }
     for name, content in files.items():
         (arrivals / name).write_text(content)
         stream.start(inbox.storm_file_stream(spark, str(arrivals)))[0].awaitTermination()

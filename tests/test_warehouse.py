@@ -54,7 +54,9 @@ def assert_is_main_fact(fact, data_dir):
 def assert_is_whole(warehouse, data_dir):
     for table in set(TABLE_SCHEMAS) & set(defined_names()):
         assert_matches_sql(warehouse.read(table), data_dir, definition(table))
-    assert [(*band[:4], band[4].split()[0]) for band in rows_of(warehouse.read("wind_scale_ref"))] == [
+    assert [
+        (*band[:4], band[4].split()[0]) for band in rows_of(warehouse.read("wind_scale_ref"))
+    ] == [
         (1, 64, 82, "64-82", "Power"),
         (2, 83, 95, "83-95", "Near-total"),
         (3, 96, 112, "96-112", "Electricity"),
