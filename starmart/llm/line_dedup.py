@@ -52,17 +52,17 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, keep_emptied: bool = True
     """Return `docs` with only the kept lines in `text`, and all other columns as they are.
 
     A text that loses nothing, or has no bitmap, is not touched, so null stays null. One that loses
-    every line becomes empty, or without `keep_emptied` takes its row with it.
+    every line becomes empty. Without `keep_emptied`, a row goes if its losses leave only blanks.
     """
     keep = unused_name(docs, "keep")
     changes = bitmaps.where(F.col("n_dropped") > 0).select("doc_id", F.col("keep").alias(keep))
     text = F.when(F.col(keep).isNull(), F.col("text")).otherwise(
         kept_text(F.col("text"), F.col(keep))
     )
-    changed = join_by_id(docs, changes, "left")
+    changed = join_by_id(docs, changes, "left").withColumn("text", text)
     if not keep_emptied:
-        changed = changed.where(F.col(keep).isNull() | (F.size(keep) > 0))
-    return changed.withColumn("text", text).drop(keep)
+        changed = changed.where(F.col(keep).isNull() | F.col("text").rlike(r"\S"))
+    return changed.drop(keep)
 
 
 def kept_text(text: Column, keep: Column) -> Column:

@@ -28,7 +28,7 @@ def test_every_stage_takes_effect(spark, table, tmp_path, passage):
         100: None,
         101: "",
         102: "это совсем другой язык " * 10,
-        103: texts[0],
+        103: f"{texts[0]}\n \n",
         104: f"{texts[1]}\n{(own := prose(rng, 50))}",
         105: f"{texts[2]} the end",
         106: f"{prose(rng, 100)} {passage}",
