@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that an earlier document holds, and bring `n_chars` up to date.
 
-    A document that loses all its lines goes. Null and empty texts stay as they are.
+    A document that loses all but blank lines goes. Null and empty texts stay as they are.
     """
     docs = one_per_id(docs)
     cut = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs), keep_emptied=False)
