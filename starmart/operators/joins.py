@@ -11,6 +11,7 @@ from starmart.workspace import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 ROWS_PER_SALT = 20_000
+_SALTS_PER_TASK = 4
 
 
 def is_small(table: DataFrame) -> bool:
@@ -41,16 +42,17 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
 
     A small table is broadcast. Otherwise the keys are counted first. A frequent key's rows are
     then spread over several tasks, by input partition so that copies part too, and its `table`
-    row is sent to each of them.
+    row is sent to each of them. A key is frequent only beyond a quarter of a task's fair share, so
+    the list of such keys, which is broadcast, has at most four per task.
     """
     if is_small(table):
         return lookup(rows, F.broadcast(table), keys)
+    tasks = shuffle_partitions(rows.sparkSession)
+    per_salt = max(ROWS_PER_SALT, rows.count() // (_SALTS_PER_TASK * tasks))
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias("_rows"))
-    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT)
-    hot_keys = broadcast_if_small(materialize(frequent, "hot_keys"))
-    wanted = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1))
-    salts = F.least(wanted, F.lit(shuffle_partitions(rows.sparkSession)))
+    hot_keys = F.broadcast(materialize(counts.where(F.col("_rows") > per_salt), "hot_keys"))
+    salts = F.least(F.coalesce(F.ceil(F.col("_rows") / per_salt), F.lit(1)), F.lit(tasks))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         measured = side.join(hot_keys, key_hash == F.col("_key_hash"), "left")
