@@ -39,7 +39,10 @@ def plain_counts(text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.sampled_from(ODD_TEXTS), min_size=1))
+TEXTS = st.lists(st.sampled_from(PIECES)).map("".join) | st.sampled_from(ODD_TEXTS)
+
+
+@given(st.lists(TEXTS, min_size=1))
 def test_base_counts_match_brute_force(texts):
     array = pa.array(texts, pa.string())
     assert list(zip(*base_counts(array, split_words(array)).values())) == list(

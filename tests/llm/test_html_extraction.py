@@ -103,7 +103,10 @@ def test_a_page_alone_or_among_its_copies(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <dt> <dd> x y".split())), min_size=1))
+MARKUP = "<p> </p> <div> </div> <li> <h1> <dt> <dd> x y".split()
+
+
+@given(st.lists(st.lists(st.sampled_from(MARKUP)), min_size=1))
 def test_matching_any_pages_keeps_all_their_text(soups):
     pages = ["".join(soup) for soup in soups]
     for page in pages:
@@ -124,7 +127,10 @@ def test_a_wrapper_stays_bounded_when_no_two_pages_are_alike():
 
 def test_hosts_are_inferred_apart_and_every_row_gets_a_text(table):
     rng = random.Random(3)
-    made = [(n, f"http://Host{n % 5}/{n}", *make_page(rng, LAYOUTS[n % 5], 1 + n % 9)) for n in range(90)]
+    made = [
+        (n, f"http://Host{n % 5}/{n}", *make_page(rng, LAYOUTS[n % 5], 1 + n % 9))
+        for n in range(90)
+    ]
     made += [made[0], (None, None, "<p>no host", "no host"), (91, "http://host1/", None, "")]
     pages = table(f"{PAGES}, wrapper string", made).repartition(6)
     wrappers = infer_wrappers(pages)

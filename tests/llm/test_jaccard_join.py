@@ -22,7 +22,7 @@ def shingles(text):
 
 def all_links(sets):
     pairs = itertools.combinations(sorted(key for key in sets if sets[key]), 2)
-    return [(a, b) for a, b in pairs if 180 * len(sets[a] & sets[b]) >= 80 * (len(sets[a]) + len(sets[b]))]
+    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
 
 
 def components(keys, links):

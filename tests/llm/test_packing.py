@@ -10,7 +10,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from starmart.llm import jobs
-from starmart.llm.packing import Limits, dialogue_examples, document_examples, dot_product_bins, pack
+from starmart.llm.packing import (
+    Limits,
+    dialogue_examples,
+    document_examples,
+    dot_product_bins,
+    pack,
+)
 from starmart.llm.tables import read_table
 from starmart.llm.vocabularies import Vocabulary
 from tests.llm.support import DOCS, ODD_TEXTS, prose
