@@ -53,8 +53,12 @@ def test_ids_of_the_dimensions_and_the_storm_fact_follow_their_keys(run):
 def test_of_rows_for_one_time_the_greatest_becomes_the_point(run):
     tracks = [
         *(track(0, wind=wind, pressure=mbar) for wind, mbar in [(-99, 1010), (9, 1000), (10, 900)]),
-        *(track(6, pressure=mbar, name=name) for mbar, name in [(-999, "Z"), (950, "B"), (950, "a")]),
-        *(track(12, state=state, latitude=y) for state, y in [("ZZ", "30N"), ("AA", "9S"), ("AA", "5S")]),
+        track(6, pressure=-999, name="Z"),
+        track(6, pressure=950, name="B"),
+        track(6, pressure=950, name="a"),
+        track(12, state="ZZ", latitude="30N"),
+        track(12, state="AA", latitude="9S"),
+        track(12, state="AA", latitude="5S"),
     ]
     assert [row[1:] for row in rows_of(run("storm_track_points", storm_tracks=tracks))] == [
         (at(0), "anna", "HU", 20.0, -70.0, 10, 900, None, None),
