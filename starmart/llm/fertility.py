@@ -59,16 +59,17 @@ def measure(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     A null or blank text has counts of zero and null measures. `lang` may be null or absent. Null
     and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(list(vocabularies))
+    shared = [vocabulary.broadcast(docs.sparkSession) for vocabulary in vocabularies]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = [vocabulary.encoder for vocabulary in shared.value]
+        encoders = [worker_encoder() for worker_encoder in shared]
+        fallbacks = [encoder.fallback_ids() for encoder in encoders]
         for chunk in chunks(batches):
             words = split_words(chunk["text"])
             counts = base_counts(chunk["text"], words)
             each = [
-                _fertility(*encoder.encode_words(words), encoder.fallback_ids, counts["word_chars"])
-                for encoder in encoders
+                _fertility(*encoder.encode_words(words), fallback, counts["word_chars"])
+                for encoder, fallback in zip(encoders, fallbacks)
             ]
             means = [pa.array(values, mask=words.counts == 0) for values in np.mean(each, axis=0)]
             keys = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "script": main_scripts(words)}

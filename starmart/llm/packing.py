@@ -50,10 +50,10 @@ def document_examples(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> D
 
     A null or empty text gives `end_id` alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    worker_encoder = vocabulary.broadcast(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.encoder
+        encoder = worker_encoder()
         for chunk in chunks(batches):
             ids = to_binaries(*_ended(encoder, chunk["text"], end_id))
             mask = pa.nulls(len(chunk), pa.binary())
@@ -70,10 +70,10 @@ def dialogue_examples(
     Every turn ends with `end_id`, and only the turns of `trained_role` bear loss. Null or no turns
     give an example without tokens.
     """
-    shared = dialogues.sparkSession.sparkContext.broadcast(vocabulary)
+    worker_encoder = vocabulary.broadcast(dialogues.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.encoder
+        encoder = worker_encoder()
         for batch in batches:
             turns = batch["turns"].flatten()
             ids, turn_bounds = _ended(encoder, pc.struct_field(turns, "text"), end_id)

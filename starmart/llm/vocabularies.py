@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+from pyspark.sql import SparkSession
 
 from starmart.llm.batches import bounds_of, from_binaries, to_binaries
 from starmart.llm.words import Words, split_words
@@ -47,14 +48,23 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.suffix, path.read_bytes())
 
-    @functools.cached_property
     def encoder(self) -> Encoder:
-        """The opened tokenizer. That of a broadcast vocabulary lasts through a worker's tasks."""
+        """Open the tokenizer."""
         kinds = {".json": _JsonEncoder, ".model": _PieceEncoder, ".tiktoken": _RankEncoder}
         return kinds[self.kind](self.content)
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self.kind, self.content)
+    def broadcast(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """Return a function that gives a task its worker's encoder, with the words it remembers."""
+        # Only built-in types are sent this way, since workers need not have this package.
+        shared = spark.sparkContext.broadcast({"file": (self.kind, self.content)})
+
+        def worker_encoder() -> Encoder:
+            held = shared.value
+            if "encoder" not in held:
+                held["encoder"] = Vocabulary(*held["file"]).encoder()
+            return held["encoder"]
+
+        return worker_encoder
 
 
 class WordCache:
@@ -105,9 +115,8 @@ class Encoder:
         ids, bounds = from_binaries(encoded.take(words.codes), "<u4")
         return ids, bounds[words.bounds]
 
-    @property
     def fallback_ids(self) -> np.ndarray:
-        """Marks the ids that stand for raw bytes, because a character has no token of its own."""
+        """Mark the ids that stand for raw bytes, because a character has no token of its own."""
         raise NotImplementedError
 
     def _encode(self, texts: list[str]) -> Ragged:
@@ -135,7 +144,6 @@ class _JsonEncoder(Encoder):
         if getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._try_stems()
 
-    @functools.cached_property
     def fallback_ids(self) -> np.ndarray:
         ids = [[index] for index in range(self._tokenizer.get_vocab_size())]
         return np.array(["�" in text for text in self._tokenizer.decode_batch(ids)])
@@ -192,7 +200,6 @@ class _PieceEncoder(Encoder):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         super().__init__()
 
-    @functools.cached_property
     def fallback_ids(self) -> np.ndarray:
         return np.array(self._model.is_byte(list(range(self._model.get_piece_size()))))
 
@@ -216,7 +223,6 @@ class _RankEncoder(Encoder):
         self._token_bytes = np.diff(from_binaries(self._tokens)[1])
         super().__init__()
 
-    @functools.cached_property
     def fallback_ids(self) -> np.ndarray:
         return np.array(["�" in text for text in _decoded(self._tokens)])
 

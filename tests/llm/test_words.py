@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 
 import numpy as np
@@ -47,7 +48,7 @@ def test_chunks_and_groups_keep_every_row_in_order():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_texts_get_just_the_ids_of_the_tokenizer(name):
     vocabulary = Vocabulary.load(name)
-    tokenizer, encoder = Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder
+    tokenizer, encoder = Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder()
     for texts in (ODD_TEXTS[:6], ODD_TEXTS, [None], ["Word " * 700 + "x" * 3000]):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert rows(*encoder.encode_texts(pa.array(texts, pa.string()))) == expected
@@ -56,23 +57,23 @@ def test_texts_get_just_the_ids_of_the_tokenizer(name):
 def test_words_get_the_pieces_of_a_single_spaced_text():
     vocabulary, text = Vocabulary.load("piece_bpe_32k.model"), "The 3 cafés, 𐍈 and 漢字."
     expected = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content).encode(text)
-    assert rows(*vocabulary.encoder.encode_words(split_words(pa.array([text])))) == [expected]
+    assert rows(*vocabulary.encoder().encode_words(split_words(pa.array([text])))) == [expected]
 
 
 @pytest.mark.parametrize(
     "name", ["piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"]
 )
 def test_only_rare_characters_fall_back_to_bytes(name):
-    encoder = Vocabulary.load(name).encoder
+    encoder = Vocabulary.load(name).encoder()
     ids, bounds = encoder.encode_texts(pa.array(["plain words", "𐍈𐍈𐍈"]))
-    plain, rare = rows(encoder.fallback_ids[ids], bounds)
+    plain, rare = rows(encoder.fallback_ids()[ids], bounds)
     assert not any(plain) and np.mean(rare) > 0.9
 
 
 @pytest.fixture(scope="module")
 def word_ends():
     vocabulary = Vocabulary.load("word_bpe_49k.json")
-    return Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder
+    return Tokenizer.from_buffer(vocabulary.content), vocabulary.encoder()
 
 
 PIECES = [*"aZsßÉÿ×Σİ9 \n\xa0\u0301\x01.,;:!?)\"'<|", "'re", "<|endoftext|>", "</w>"]
@@ -97,6 +98,19 @@ def test_a_full_word_cache_starts_afresh(monkeypatch):
 
 def test_words_of_a_rank_file_do_not_depend_on_their_neighbours():
     for text in ("It's 3.14, café 😀 ok", "odd\xa0 \xa0space"):
-        encoder = Vocabulary.load("byte_bpe_50k.tiktoken").encoder
+        encoder = Vocabulary.load("byte_bpe_50k.tiktoken").encoder()
         alone, _ = encoder.encode_texts(pa.array([f" {word}" for word in text.split(" ")]))
         assert encoder.encode_words(split_words(pa.array([text])))[0].tolist() == alone.tolist()
+
+
+def test_a_broadcast_vocabulary_opens_once_and_needs_no_package_on_workers(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def watched(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    worker_encoder = Vocabulary.load("piece_bpe_32k.model").broadcast(spark)
+    assert worker_encoder() is worker_encoder()
+    assert b"starmart" not in sent[0]
