@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import CHUNK_BYTES, chunks, owners, ranges, to_lists
+from starmart.llm.batches import (
+    CHUNK_BYTES,
+    chunks,
+    from_binaries,
+    owners,
+    ranges,
+    to_binaries,
+    to_lists,
+)
 from starmart.llm.fm_index import FMIndex
 from starmart.llm.tables import one_per_id, stored
 from starmart.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words, windows
@@ -134,12 +142,23 @@ def _search_shard(
 
     in_docs, in_items = _distinct_pairs(phrase, doc), _distinct_pairs(same_as, item_of[found])
     listed = np.searchsorted(in_items[0], np.arange(len(rows) + 1))
-    n_items = np.diff(listed)[in_docs[0]]
-    items = in_items[1][ranges(listed[in_docs[0]], n_items)]
-    hits = _distinct_pairs(np.repeat(in_docs[1], n_items), items)
+    hits = _held_items(in_docs, to_binaries(in_items[1], listed))
     return _merged_spans(words, positions, positions + lengths[phrase]), hits
 
 
+def _held_items(in_docs: np.ndarray, items_of_phrase: pa.Array) -> np.ndarray:
+    """Turn pairs of a phrase and a document into sorted pairs of a document and an item.
+
+    The phrases of a prompt that many items share all have the same list of items. A document takes
+    each distinct list once, so the work does not multiply by the length of the prompt.
+    """
+    lists = items_of_phrase.dictionary_encode()
+    items, bounds = from_binaries(lists.dictionary, "i8")
+    docs, taken = _distinct_pairs(in_docs[1], lists.indices.to_numpy()[in_docs[0]])
+    n_items = np.diff(bounds)[taken]
+    return _distinct_pairs(np.repeat(docs, n_items), items[ranges(bounds[taken], n_items)])
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.stack(np.divmod(np.unique((left.ravel() << 32) | right), 1 << 32))
 

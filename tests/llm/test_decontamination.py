@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.llm import jobs
+from starmart.llm import decontamination, jobs
+from starmart.llm.batches import owners
 from starmart.llm.decontamination import find_passages, is_contaminated, without_spans
 from starmart.llm.fm_index import FMIndex, suffix_array
+from starmart.llm.words import split_words, windows
 from tests.llm.support import DOCS, ODD_TEXTS, assert_matches_definition, by_id, prose
 
 ITEMS = "item_id long, text string"
@@ -85,6 +89,21 @@ def test_spans_are_cut_out_and_a_twentieth_contaminates(table):
     assert (rows[0][3], rows[3][3]) == ("é:  é .", None)
 
 
+def test_a_long_prompt_that_all_items_share_takes_little_memory():
+    prompt = " ".join(f"w{n}" for n in range(100))
+    items = split_words(pa.array([f"{prompt} question{n}" for n in range(1000)]))
+    docs = split_words(pa.array([f"page{n} {prompt}" for n in range(200)]))
+    starts, lengths, bounds = windows(items.bounds, 13)
+    tracemalloc.start()
+    try:
+        _, hits = decontamination._search_shard(docs, items, starts, lengths, owners(bounds))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(hits, np.indices((200, 1000)).reshape(2, -1))
+    assert peak < 50 << 20
+
+
 def test_empty_tables_and_null_ids(table):
     docs = table(DOCS, [(1, "some words"), (None, "some words")])
     assert [tuple(row) for row in find_passages(docs, table(ITEMS, [])).collect()] == [
