@@ -17,7 +17,7 @@ from starmart.llm.main_text import main_text
 from starmart.llm.tables import stored
 from starmart.llm.url_filter import host_of
 from starmart.llm.wrappers import Term, generalize, match, parse
-from starmart.operators.joins import lookup
+from starmart.operators.joins import salted_lookup
 
 # A wrapper with more terms loses its rarest ones. Pages that have those are judged, in those
 # parts, by what they show themselves, so no page and no text is lost to this bound.
@@ -61,6 +61,9 @@ def extract(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Null or empty HTML gives an empty text, and broken HTML is read as far as it goes. A page whose
     host has no wrapper, as with a null URL, is its own wrapper. Null and repeated ids are carried
     along, other columns are ignored, and an empty table gives no rows.
+
+    `wrappers` is a stored table. If it is too large to broadcast, the pages of a large host are
+    spread over several tasks, and its wrapper is sent to each.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +84,7 @@ def extract(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     hosted = pages.select(
         F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host")
     )
-    wrapped = lookup(hosted, wrappers, ["host"]).drop("host")
+    wrapped = salted_lookup(hosted, wrappers, ["host"]).drop("host")
     return wrapped.mapInArrow(read, "page_id long, url string, text string")
 
 

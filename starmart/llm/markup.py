@@ -58,6 +58,9 @@ _FURNITURE_WORDS = set(
     "widget".split()
 )
 
+# Within running text, only these mark furniture: a word may well be styled as a `comment`.
+_ADVERT_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "sponsored"}
+
 
 class Block(NamedTuple):
     """A run of text between block tags, decoded and with single spaces."""
@@ -81,7 +84,7 @@ def tokens(page: str) -> Iterator[str | Block | None]:
             pieces.append(" ")
         elif tag == "a":
             in_link = not closes and "href" in attributes.lower()
-        elif tag and (tag not in _INLINE or depth_of[tag] or _hides_text(tag, attributes)):
+        elif tag and (tag not in _INLINE or depth_of[tag] or _is_aside(tag, attributes)):
             if block := " ".join(_decoded("".join(pieces)).split()):
                 yield Block(number, block, min(link_chars, len(block)))
             pieces, link_chars = [], 0
@@ -126,8 +129,17 @@ def _is_hidden(values: dict[str, str]) -> bool:
     return invisible or "hidden" in values or values.get("aria-hidden") == "true"
 
 
-def _hides_text(tag: str, attributes: str) -> bool:
-    return tag not in ("img", "wbr") and bool(attributes) and _is_hidden(_attributes(attributes))
+def _is_aside(tag: str, attributes: str) -> bool:
+    """Tell whether an inline element holds text that is invisible or an advert."""
+    if not attributes or tag in ("img", "wbr"):
+        return False
+    values = _attributes(attributes)
+    return _is_hidden(values) or not _ADVERT_WORDS.isdisjoint(_name_words(values, "class"))
+
+
+def _name_words(values: dict[str, str], *keys: str) -> set[str]:
+    names = " ".join(values.get(key, "") for key in keys)
+    return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
 def _opening(tag: str, attributes: str) -> str:
@@ -135,10 +147,11 @@ def _opening(tag: str, attributes: str) -> str:
     if not attributes:
         return FURNITURE * (tag in _FURNITURE_TAGS) + tag
     values = _attributes(attributes)
-    # A heading's id is usually made of its words, and says nothing about its role.
-    keys = ("class", "role") if tag[1:].isdigit() else ("class", "id", "role")
-    names = " ".join(values.get(key, "") for key in keys)
-    words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
+    if tag[1:].isdigit():
+        # A heading's id is usually made of its words, and `header` says just that it is one.
+        words = _name_words(values, "class", "role") - {"header"}
+    else:
+        words = _name_words(values, "class", "id", "role")
     named_so = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     furniture = named_so or _is_hidden(values)
-    return FURNITURE * furniture + " ".join([tag, *words])
+    return FURNITURE * furniture + " ".join([tag, *sorted(words)])

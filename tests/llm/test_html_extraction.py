@@ -15,8 +15,10 @@ from starmart.llm.html_extraction import extract, infer_wrappers
 from starmart.llm.main_text import main_text
 from starmart.llm.tables import read_table
 from starmart.llm.wrappers import Term, generalize, match, parse
+from starmart.operators import joins
 from tests.llm.support import by_id, prose
-from tests.support import rows_of
+from tests.support import NO_BROADCAST, NO_COALESCING, largest_task_share, rows_of
+from tests.support import settings as settings_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -102,6 +104,14 @@ def test_a_page_alone_or_among_its_copies(page, text):
     assert main_text(parse(page)) == text_with(page, wrapper_of(*[page] * 4)) == text
 
 
+def test_headings_and_styled_words_stay_but_an_advert_within_a_paragraph_goes():
+    page = (
+        "<article><h1>Title</h1><p>one <span class='inline-ad'>buy <b>now</b></span> two</p>"
+        "<h2 class=section-header>Part</h2><p>th<span class=comment>re</span>e</p></article>"
+    )
+    assert main_text(parse(page)) == "Title one two Part three"
+
+
 MARKUP = "<p> </p> <div> </div> <li> <h1> <dt> <dd> x y".split()
 
 
@@ -139,6 +149,17 @@ def test_hosts_are_inferred_apart_and_every_row_gets_a_text(table):
     assert rows_of(extract(pages, wrappers)) == rows_of(pages.drop("html"))
 
 
+def test_a_large_host_is_spread_when_wrappers_are_not_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = [(n, f"http://large/{n}", f"text {n}") for n in range(400)]
+    pages = table(PAGES, rows).repartition(8)
+    with settings_of(spark, NO_BROADCAST | NO_COALESCING):
+        texts = extract(pages, infer_wrappers(pages))
+        assert largest_task_share(texts) <= 0.5
+        assert rows_of(texts) == rows
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert extract(table(PAGES, []), infer_wrappers(table(PAGES, []))).collect() == []
 
