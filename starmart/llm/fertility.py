@@ -20,7 +20,7 @@ from starmart.llm.tables import stored
 from starmart.llm.text_statistics import base_counts, main_scripts
 from starmart.llm.vocabularies import Vocabulary
 from starmart.llm.words import split_words
-from starmart.operators.joins import lookup
+from starmart.operators.joins import salted_lookup
 
 ENTROPY_WINDOW = 128
 
@@ -124,7 +124,9 @@ def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
     `MEASURES`. Bands include their bounds, and widen for short texts.
     """
     by_script = bands.where(F.col("lang").isNull()).select("script", F.col("bands").alias("wider"))
-    banded = lookup(lookup(measured, bands, ["script", "lang"]), by_script, ["script"])
+    banded = salted_lookup(measured, bands, ["script", "lang"])
+    # Scripts are named from Unicode's character names, so there are a few hundred at most.
+    banded = banded.join(F.broadcast(by_script), "script", "left")
     widening = F.sqrt(1 + F.try_divide(F.lit(_NOISY_WORDS), "n_words"))
 
     def objection(name: str) -> Column:
