@@ -70,14 +70,16 @@ def count_tokens(
         documents_before=sum_of(F.size("ends").cast("long")),
         end_before=max_of(F.array_max("ends")),
     )
-    ended = stitched.select("*", F.posexplode("ends").alias("index", "end"))
-    start = F.coalesce(F.get("ends", F.col("index") - 1), "end_before", F.lit(-1)) + 1
+    previous = F.array_prepend("ends", F.coalesce("end_before", F.lit(-1).cast("long")))
+    spans = F.arrays_zip(F.slice(previous, 1, F.size("ends")).alias("previous"), "ends")
+    ended = stitched.select("*", F.posexplode(spans).alias("index", "span"))
+    start, end = F.col("span.previous") + 1, F.col("span.ends")
     return ended.select(
         "file",
         (F.coalesce("documents_before", F.lit(0)) + F.col("index")).alias("document"),
         start.alias("start"),
-        (F.col("end") - start).alias("n_tokens"),
-        (F.col("end") < F.col("size")).alias("terminated"),
+        (end - start).alias("n_tokens"),
+        (end < F.col("size")).alias("terminated"),
     )
 
 
