@@ -32,6 +32,18 @@ class SimilarPairs(NamedTuple):
     membership: DataFrame  # doc_id, n_shingles, representative: the first with the same set
     pairs: DataFrame  # a, b: linked representatives
 
+    def link_counts(self) -> DataFrame:
+        """Add to the membership `n_links`: how many other documents link to each, copies included.
+
+        Classes are counted by their sizes, so no pair of copies is ever made.
+        """
+        key = ["representative"]
+        sizes = stored(self.membership.groupBy(*key).count(), "class_sizes")
+        both_ways = self.pairs.selectExpr("stack(2, a, b, b, a) AS (partner, representative)")
+        linked = lookup(both_ways, sizes, key).select("partner", "count")
+        totals = sizes.union(linked).groupBy(*key).agg((F.sum("count") - 1).alias("n_links"))
+        return lookup(self.membership, totals, key)
+
 
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, region_load: int = REGION_LOAD

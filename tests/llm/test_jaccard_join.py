@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -75,6 +76,13 @@ def test_every_link_between_different_sets_is_listed(table, corpus):
     assert rows_of(pairs) == all_links({key: shingles(corpus[key]) for key in first.values()})
 
 
+def test_links_are_counted_per_document(table, corpus):
+    links = all_links({key: shingles(text) for key, text in corpus.items()})
+    expected = Counter(itertools.chain.from_iterable(links))
+    counted = similar_pairs(table(DOCS, corpus.items())).link_counts().select("doc_id", "n_links")
+    assert rows_of(counted) == [(key, expected[key]) for key in sorted(corpus)]
+
+
 def test_pivots_cut_a_region_of_distinct_clusters_and_lose_no_link(table, monkeypatch):
     rng = random.Random(6)
     starts = [1000 * rng.randrange(12) + rng.randrange(12) for _ in range(400)]
