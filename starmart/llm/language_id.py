@@ -60,7 +60,7 @@ class LanguageModel:
                 pa.array([*names, UNDETERMINED]).take(np.where(known, best, len(names))),
                 score * known,
                 pa.array(lowest, mask=~known),
-                beyond | ~known,
+                beyond | ~ngrams.has_letter,
             ],
             ["lang_pred", "score", "cross_entropy", "rejected"],
         )
@@ -77,7 +77,7 @@ def train(
     A language tolerates `spreads` robust standard deviations above the median cross-entropy of its
     calibration texts, at least `least_bits` per character, and more for short texts. One with too
     few texts to calibrate rejects none. Repeated rows count each time. Without any labelled
-    letter, the model calls every text undetermined.
+    letter, the model calls every text undetermined, and rejects only those without a letter.
     """
     labelled = labelled.select("text", "lang").dropna()
     labelled = labelled.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0)

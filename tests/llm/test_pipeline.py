@@ -54,6 +54,12 @@ def test_every_stage_takes_effect(spark, table, tmp_path, passage):
     assert {piece.doc_id for piece in pieces} == by_id(docs).keys()
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark, table, tmp_path):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None)]
+    docs = table("doc_id long, text string, lang string", rows)
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))) == rows[:1]
+
+
 def test_no_documents_give_no_sequences(spark, table, tmp_path, passage):
     table(SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
