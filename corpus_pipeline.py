@@ -22,7 +22,7 @@ from starmart.workspace import scratch_folder, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop those that fit none of their languages.
 
-    Null texts and texts without a letter go too. With no labelled text at all, nothing stays.
+    Null texts and texts without a letter go too. With no labelled text at all, only those go.
     """
     return docs.where(~language_id.identify(F.col("text"), language_id.train(docs))["rejected"])
 
