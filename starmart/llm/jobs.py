@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
+    conversations,
     decontamination,
     fertility,
     html_extraction,
@@ -28,6 +29,7 @@ END_OF_DOCUMENT = 2
 
 # In plain documents every token bears loss, so that limit is the length of a sequence.
 SEQUENCE_LIMITS = packing.Limits(tokens=4096, segments=256, loss_tokens=4096)
+INSTRUCTION_LIMITS = packing.Limits(tokens=4096, segments=32, loss_tokens=3584)
 
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
@@ -66,6 +68,16 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, with_ids: bool = Tru
     )
 
 
+def packed_conversations(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all conversations into padded sequences in which only the assistant bears loss."""
+    vocabulary, limits = Vocabulary.load(TRAINING_VOCABULARY, tokenizer_dir), INSTRUCTION_LIMITS
+    turns = read_table(spark, sf_dir, "conversations")
+    pieces = conversations.conversation_pieces(turns, vocabulary, END_OF_DOCUMENT, limits)
+    return packing.padded_sequences(packing.place(pieces, limits), limits, END_OF_DOCUMENT)
+
+
 def document_quality(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -45,21 +45,27 @@ class Limits:
             raise ValueError("every limit must be at least 1")
 
 
-def document_examples(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
-    """Make an example of each row `doc_id, text`: its ids and then `end_id`, all bearing loss.
-
-    A null or empty text gives `end_id` alone.
-    """
-    worker_encoder = vocabulary.broadcast(docs.sparkSession)
+def with_ids(rows: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
+    """Replace `text` by a last column `ids`: its token ids, none if it is null, and `end_id`."""
+    worker_encoder = vocabulary.broadcast(rows.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder()
         for chunk in chunks(batches):
             ids = to_binaries(*_ended(encoder, chunk["text"], end_id))
-            mask = pa.nulls(len(chunk), pa.binary())
-            yield pa.record_batch({"example_id": chunk["doc_id"], "ids": ids, "loss_mask": mask})
+            yield chunk.drop_columns("text").append_column("ids", ids)
+
+    rows = rows.drop("ids")
+    return rows.mapInArrow(encode, rows.drop("text").schema.add("ids", "binary"))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, _EXAMPLES)
+
+def document_examples(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
+    """Make an example of each row `doc_id, text`: its ids and then `end_id`, all bearing loss.
+
+    A null or empty text gives `end_id` alone.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("example_id"), "text")
+    return with_ids(texts, vocabulary, end_id).withColumn("loss_mask", F.lit(None).cast("binary"))
 
 
 def dialogue_examples(
@@ -106,13 +112,12 @@ def cut(examples: DataFrame, limits: Limits) -> DataFrame:
         return F.coalesce(F.octet_length(ones), tokens).cast("long")
 
     tokens = (F.length("ids") / 4).cast("long")
-    whole = F.when(bearing_loss(tokens) <= limits.loss_tokens, limits.tokens)
     sized = examples.where(tokens > 0).select(
         F.col("example_id").cast("long"),
         "ids",
         "loss_mask",
         tokens.alias("example_tokens"),
-        whole.otherwise(min(limits.tokens, limits.loss_tokens)).alias("step"),
+        piece_length(bearing_loss(tokens), limits).alias("step"),
     )
     start, step, tokens = F.col("start"), F.col("step"), F.col("example_tokens")
     starts = F.sequence(F.lit(0), tokens - 1, step)
@@ -127,6 +132,12 @@ def cut(examples: DataFrame, limits: Limits) -> DataFrame:
     return pieces.select("example_id", "start", "length", tokens, loss, "ids", "loss_mask")
 
 
+def piece_length(loss_tokens: Column, limits: Limits) -> Column:
+    """Return a length at which every piece of an example with so many `loss_tokens` fits."""
+    whole = F.when(loss_tokens <= limits.loss_tokens, limits.tokens)
+    return whole.otherwise(min(limits.tokens, limits.loss_tokens))
+
+
 def place(pieces: DataFrame, limits: Limits, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces whose `length` and `loss_tokens` are within limits.
 
@@ -156,6 +167,38 @@ def place(pieces: DataFrame, limits: Limits, pool_pieces: int = POOL_PIECES) ->
     return drawn.repartition(draw).sortWithinPartitions(draw).drop(draw).mapInArrow(fill, schema)
 
 
+def padded_sequences(placed: DataFrame, limits: Limits, pad_id: int) -> DataFrame:
+    """Join placed pieces into the rows that a trainer reads, each of `limits.tokens` tokens.
+
+    Returns `sequence_id, ids, loss_mask, segment_ends`. Padding follows the last segment and bears
+    no loss. A piece whose mask is null or absent bears loss throughout.
+    """
+    mask = uniform_mask(F.lit(True), F.col("length"))
+    if "loss_mask" in placed.columns:
+        mask = F.coalesce("loss_mask", mask)
+
+    def padded(name: str, filler: bytes) -> Column:
+        size = len(filler) * limits.tokens
+        return F.rpad(concatenated(name, "offset"), size, F.lit(filler)).alias(name)
+
+    sequences = placed.withColumn("loss_mask", mask).groupBy("sequence_id")
+    return sequences.agg(
+        padded("ids", pad_id.to_bytes(4, "little")),
+        padded("loss_mask", b"\0"),
+        F.sort_array(F.collect_list(F.col("offset") + F.col("length"))).alias("segment_ends"),
+    )
+
+
+def uniform_mask(bears_loss: Column, length: Column) -> Column:
+    """Return the loss mask of `length` tokens that all bear loss, or all do not."""
+    return F.repeat(F.char(bears_loss.cast("int")), length.cast("int")).cast("binary")
+
+
+def concatenated(name: str, order: str) -> Column:
+    """Join a group's byte strings in the column `name`, sorted by the column `order`."""
+    return F.expr(f"listagg(`{name}`) WITHIN GROUP (ORDER BY `{order}`)")
+
+
 def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     """Pack items, the columns of `demands`, into bins. Each item must fit an empty bin.
 

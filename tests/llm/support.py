@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from starmart.definitions import definition
+from starmart.llm.jobs import TRAINING_VOCABULARY
+from starmart.llm.vocabularies import Vocabulary
 from tests.support import assert_same_rows
 
 DOCS = "doc_id long, text string"
@@ -39,6 +44,13 @@ def prose(rng: random.Random, n_words: int, lang: str = "aa") -> str:
     return " ".join(words)
 
 
+def token_ids(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """Encode whole texts with the training tokenizer itself, and end each with id 2."""
+    tokenizer = Tokenizer.from_buffer(Vocabulary.load(TRAINING_VOCABULARY).content)
+    found = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+    return [np.array([*encoding.ids, 2], "<u4") for encoding in found]
+
+
 def by_id(table: DataFrame) -> dict:
     """Collect a table by its first column, which must be unique."""
     rows = table.collect()

@@ -7,7 +7,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-from tokenizers import Tokenizer
 
 from starmart.llm import jobs
 from starmart.llm.packing import (
@@ -16,21 +15,16 @@ from starmart.llm.packing import (
     document_examples,
     dot_product_bins,
     pack,
+    padded_sequences,
 )
 from starmart.llm.tables import read_table
 from starmart.llm.vocabularies import Vocabulary
-from tests.llm.support import DOCS, ODD_TEXTS, prose
+from tests.llm.support import DOCS, ODD_TEXTS, prose, token_ids
 from tests.support import rows_of
 
 EXAMPLES = "example_id long, ids binary, loss_mask binary"
 
 
-def token_ids(texts):
-    tokenizer = Tokenizer.from_buffer(Vocabulary.load(jobs.TRAINING_VOCABULARY).content)
-    found = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
-    return [np.array([*encoding.ids, 2], "<u4") for encoding in found]
-
-
 def sequences_of(pieces):
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -98,6 +92,26 @@ def test_only_the_trained_role_bears_loss(table):
     assert rows_of(examples) == [(1, ids, bytes([0, 0, 0, 1, 1, 0, 0])), (2, b"", b"")]
 
 
+def test_pieces_are_joined_in_order_and_padded(table):
+    def ids(*values):
+        return np.array(values, "<u4").tobytes()
+
+    placed = table(
+        "sequence_id long, offset long, length long, ids binary, loss_mask binary",
+        [
+            (0, 2, 1, ids(7), None),
+            (0, 0, 2, ids(255, 0), b"\0\1"),
+            (1, 0, 4, ids(1, 2, 3, 4), None),
+        ],
+    )
+    assert rows_of(padded_sequences(placed, Limits(4, 2, 4), pad_id=300)) == [
+        (0, ids(255, 0, 7, 300), b"\0\1\1\0", [2, 3]),
+        (1, ids(1, 2, 3, 4), b"\1\1\1\1", [4]),
+    ]
+    unmasked = padded_sequences(placed.drop("loss_mask"), Limits(4, 2, 4), pad_id=300)
+    assert rows_of(unmasked.select("loss_mask")) == [(b"\1\1\1\0",), (b"\1\1\1\1",)]
+
+
 def test_the_job_digests_every_piece_and_pads_little(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").collect()
     ids = dict(zip([doc.doc_id for doc in docs], token_ids(doc.text for doc in docs)))
