@@ -8,12 +8,15 @@ found too, and a long reader comment is not mistaken for one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 from starmart.llm.markup import FURNITURE, Block
-from starmart.llm.wrappers import GROUP, Term, block_hash
+from starmart.llm.wrappers import GROUP, TEXT, Term, block_hash
 
-_PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote"}
 _PROSE = _PARAGRAPHS | {"ul", "ol", "dl", "li", "dt", "dd"}
+_EXHIBITS = {"figure", "table"}
 _FRAMES = {"div", "form", "section", "article", "main"}
 
 # Text is part of the template if so many pages, all that have its slot, agree on it. Articles may
@@ -56,17 +59,34 @@ def _prose(term: Term) -> float:
 
 
 def _is_furniture(term: Term, page: Term) -> bool:
-    """A frame around the article may be named after what else it holds, like `with-sidebar`."""
+    """A frame around the article may be a form, or named after what else it holds."""
     if not term.symbol.startswith(FURNITURE):
         return False
-    if _tag(term)[1:] not in _FRAMES or not _holds(term, "h1", "main"):
+    if _tag(term)[1:] not in _FRAMES:
         return True
-    return not _holds(term, "main") and 2 * _prose(term) < _prose(page)
+    held = set(map(_tag, term.walk()))
+    if "main" in held or (_wraps(term, page) and held & _HEADINGS):
+        return False
+    return "h1" not in held or 2 * _prose(term) < _prose(page)
+
+
+def _wraps(term: Term, page: Term) -> bool:
+    """Tell whether all of the page's text lies within `term`."""
+    while page is not term and len(page.children) == 1:
+        (page,) = page.children
+    return page is term
 
 
 def _is_record(term: Term) -> bool:
-    """Reader comments and teasers are repeated containers with several fields."""
-    return term.repeated and len(term.children) > 1 and _tag(term) in ("div", "article", "li")
+    """Reader comments and teasers are repeated containers with several fields.
+
+    So are an article's sections, but those open with a second-level heading that is no link.
+    """
+    if not term.repeated or len(term.children) < 2:
+        return False
+    first = term.children[0]
+    is_section = _tag(first) == "h2" and first.opening.endswith(TEXT)
+    return _tag(term) in ("article", "li") or (_tag(term) == "div" and not is_section)
 
 
 def _varying(slot: Term, parent: Term) -> list[Block]:
@@ -107,17 +127,33 @@ def _flows(term: Term) -> bool:
 
 
 def _region(path: list[Term]) -> list[Term]:
-    """Widen the best container to the article around it, or to its like-named siblings."""
+    """Widen the best container to the article around it, or to the siblings that belong to it."""
     for term in reversed(path):
         if _tag(term).lstrip(FURNITURE) == "article":
             return [term]
     for depth, term in enumerate(path):
         if term.repeated and not _holds(term, "h1"):
             return [path[depth - 1]]
-    if len(path) == 1 or path[-1].symbol in ("div", "td"):
-        return path[-1:]
-    siblings = [term for term in path[-2].children if term.symbol == path[-1].symbol]
-    return siblings if path[-1] in siblings else path[-1:]
+    body = path[-1]
+    if len(path) == 1 or body not in (siblings := path[-2].children):
+        return [body]
+    alike = [term for term in siblings if term.symbol == body.symbol]
+    region = [body] if body.symbol in ("div", "td") else alike
+    return region + [term for term in _lead_and_exhibits(body, siblings) if term not in region]
+
+
+def _lead_and_exhibits(body: Term, siblings: list[Term]) -> list[Term]:
+    """Find the prose between the main heading and `body`, and the tables and figures after it."""
+    tags, at = list(map(_tag, siblings)), siblings.index(body)
+    if "h1" not in tags[:at]:
+        return []
+    lead = [term for term in siblings[tags.index("h1") + 1 : at] if _tag(term) in _PROSE]
+    exhibits = takewhile(lambda term: _tag(term) in _EXHIBITS, siblings[at + 1 :])
+    return [term for term in (*lead, *exhibits) if not _is_mostly_links(term) and _varies(term)]
+
+
+def _varies(term: Term) -> bool:
+    return any(_varying(slot, term) for slot in term.walk())
 
 
 def _slots(parent: Term, page: Term, path: list[Term]) -> Iterator[tuple[Term, Term]]:
@@ -129,7 +165,8 @@ def _slots(parent: Term, page: Term, path: list[Term]) -> Iterator[tuple[Term, T
             yield from _slots(term, page, path)
         elif _is_furniture(term, page):
             if parent is not page:
-                for heading in (inner for inner in term.walk() if _tag(inner) == "h1"):
+                kept = ("h1", "h2") if _tag(term) == f"{FURNITURE}header" else ("h1",)
+                for heading in (inner for inner in term.walk() if _tag(inner) in kept):
                     yield from _slots(heading, page, path)
         elif not (_is_record(term) and _tag(term) != "li") and not _is_mostly_links(term):
             yield from _slots(term, page, path)

@@ -50,16 +50,25 @@ _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form header label menu nav object select svg "
     "video".split()
 )
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+_FURNITURE_WORDS = (
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disqus footer gdpr header masthead menu modal nav navigation "
+    "newsletter notice pager pagination popup promo related replies reply search share sharing "
+    "sidebar social sponsor subscribe toolbar widget".split()
 )
 
 # Within running text, only these mark furniture: a word may well be styled as a `comment`.
-_ADVERT_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "sponsored"}
+_ADVERT_WORDS = "ad ads adsbygoogle advert advertisement advertising adverts sponsored".split()
+
+# Such a word may be run together with a place and a shape, as in `topnav` and `sharebar`.
+_FURNITURE_NAME = re.compile(
+    "(?:bottom|global|left|main|page|right|side|site|top)?"
+    f"(?:{'|'.join(_FURNITURE_WORDS + _ADVERT_WORDS)})"
+    "(?:area|bar|block|box|container|form|links|list|slot|unit|wrap|wrapper)?"
+)
+
+# Classes like `has-comments` and `tag-social` tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[-_A-Z]\S*")
 
 
 class Block(NamedTuple):
@@ -98,7 +107,7 @@ def tokens(page: str) -> Iterator[str | Block | None]:
                 while open_tags and open_tags[-1] in ended:
                     depth_of[open_tags.pop()] -= 1
                     yield CLOSE
-                if not attributes.endswith("/"):
+                if not _closes_itself(attributes):
                     open_tags.append(tag)
                     depth_of[tag] += 1
                     yield _opening(tag, attributes)
@@ -116,6 +125,11 @@ def _decoded(text: str) -> str:
         return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A last slash ends the element, unless it belongs to a value without quotes."""
+    return attributes[-2:].lstrip() in ("/", '"/', "'/")
+
+
 def _depth_within(open_tags: list[str], tag: str) -> int:
     return next(depth for depth, name in enumerate(reversed(open_tags), 1) if name == tag)
 
@@ -134,11 +148,11 @@ def _is_aside(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("img", "wbr"):
         return False
     values = _attributes(attributes)
-    return _is_hidden(values) or not _ADVERT_WORDS.isdisjoint(_name_words(values, "class"))
+    return _is_hidden(values) or not _name_words(values, "class").isdisjoint(_ADVERT_WORDS)
 
 
 def _name_words(values: dict[str, str], *keys: str) -> set[str]:
-    names = " ".join(values.get(key, "") for key in keys)
+    names = _QUALIFIER.sub("", " ".join(values.get(key, "") for key in keys))
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
@@ -147,11 +161,13 @@ def _opening(tag: str, attributes: str) -> str:
     if not attributes:
         return FURNITURE * (tag in _FURNITURE_TAGS) + tag
     values = _attributes(attributes)
+    if values.get("role") in ("article", "main"):
+        tag = values.pop("role")
     if tag[1:].isdigit():
         # A heading's id is usually made of its words, and `header` says just that it is one.
         words = _name_words(values, "class", "role") - {"header"}
     else:
         words = _name_words(values, "class", "id", "role")
-    named_so = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    named_so = tag in _FURNITURE_TAGS or any(map(_FURNITURE_NAME.fullmatch, words))
     furniture = named_so or _is_hidden(values)
     return FURNITURE * furniture + " ".join([tag, *sorted(words)])

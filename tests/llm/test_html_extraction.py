@@ -38,6 +38,21 @@ LAYOUTS = [
     "<div>{comments}</div><div>{notice}</div>",
 ]
 
+# Layouts whose names mislead, or tell the parts in less common ways.
+ODD_LAYOUTS = [
+    "<article class='post has-comments tag-social'><h1>{title}</h1>{body}</article>"
+    "<div class=comments>{comments}</div><footer>{notice}</footer>",
+    "<nav>{menu}</nav><div class=content--with-sidebar><h2>{title}</h2>{body}</div>",
+    "<form><div class=menu>{menu}</div><div><h2>{title}</h2>{body}</div><footer>{notice}</form>",
+    "<div role=main><h1>{title}</h1>{body}</div><div class=z><p>{ad} {ad} {ad} {ad} {ad} {ad} {ad}"
+    " {ad} {ad} {ad} {ad} {ad} {ad} {ad} {ad}</div>",
+    "<div id=topnav>{menu}</div><div><h1>{title}</h1>{body}<div class=adbox>{ad}</div>"
+    "<ins class=adsbygoogle>{ad}</ins><div class=commentlist><p>{ad}</div></div>",
+    "<nav>{menu}</nav><article><header><h2><a href=/>{title}</a></h2></header>{body}</article>",
+    "<div class=ad data-to=/x/>{ad}</div><div class=menu /><div><h1>{title}</h1>{body}</div>",
+    "<h1>{title}</h1><p class=q>{notice}</p><div class=e>{body}</div><table><tr><td>{menu}</table>",
+]
+
 
 def make_page(rng, layout, n_blocks):
     shapes = ["<p>{}</p>"] * 5 + ["<p>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>"]
@@ -78,7 +93,7 @@ def test_mismatches_become_slots_and_optional_and_repeated_groups():
     )
 
 
-@pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+@pytest.mark.parametrize("layout", LAYOUTS + ODD_LAYOUTS, ids=range(len(LAYOUTS + ODD_LAYOUTS)))
 def test_the_article_is_found_in_every_page_of_a_host(layout):
     rng = random.Random(1)
     pages = dict(make_page(rng, layout, 1 + n % 12) for n in range(40))
@@ -112,6 +127,29 @@ def test_headings_and_styled_words_stay_but_an_advert_within_a_paragraph_goes():
     assert main_text(parse(page)) == "Title one two Part three"
 
 
+def test_sections_stay_but_teasers_go():
+    section = "<div class=part><h2>{}</h2><p>{}</p></div>"
+    teaser = "<div class=more><h2><a href=/>Other</a></h2><p>read this too</p></div>"
+    page = (
+        "<article><h1>Title</h1><p>a rather long introduction</p>"
+        f"{section.format('A', 'one')}{section.format('B', 'two')}{teaser * 2}</article>"
+    )
+    assert main_text(parse(page)) == "Title a rather long introduction A one B two"
+
+
+def test_the_lead_and_a_table_beside_the_body_stay():
+    page = (
+        "<main><h1>Title</h1><p class=lead>the lead</p><div class=body><p>the rather long body</p>"
+        "</div><table><tr><td>a<td>b</table><div>elsewhere</div></main>"
+    )
+    assert main_text(parse(page)) == "Title the lead the rather long body a b"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    page = "<nav><a href=/>Home</a></nav><div class=comments><h2>Comments</h2><p>first</div>"
+    assert main_text(parse(page)) == main_text(parse("<form><p>Sign in</form>")) == ""
+
+
 MARKUP = "<p> </p> <div> </div> <li> <h1> <dt> <dd> x y".split()
 
 
