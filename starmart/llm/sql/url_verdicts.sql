@@ -2,7 +2,7 @@ WITH rules (host, path, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
         ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ), urls AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS row_no, page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -11,4 +11,4 @@ WITH rules (host, path, verdict) AS (
 SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
 FROM urls u LEFT JOIN rules r
     ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY page_id, u.host, u.path ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1

@@ -23,12 +23,15 @@ from starmart.workspace import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 20
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_AROUND_HOST = r"^.*@|\.?(:[0-9]*)?$"
 
 # The byte 0xFF is not in UTF-8, so it sorts after everything that can follow a prefix.
 _PAST_ALL = b"\xff"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", as_fetched: bool = False
+) -> DataFrame:
     """Judge `pages(page_id, url)` by `rules(host, path, verdict)`.
 
     Returns `page_id, host, path, rule, verdict`. The host follows the first `://`, up to `/`, `?`
@@ -36,21 +39,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fits wins. Of equally long ones that with the longer host does, and then `block` over `allow`.
     If none fits, `rule` is null and the verdict is `default`.
 
-    A null URL, or one without `://`, has an empty host and path. Rows equal in id, host and path
-    give one result, and a null id is an id like any other. Rules without a host or a verdict are
-    ignored, and a null path is empty. Other columns are ignored, and no pages give no rows.
+    With `as_fetched`, a URL is read as a client would: the host loses its user, port and final dot,
+    and an empty path is `/`. So `http://me@example.net.:80` cannot slip past a rule for `net/`.
+
+    A null URL, or one without `://`, has an empty host and path. Every row gets its own result,
+    also if it is repeated or has a null id. Rules without a host or a verdict are ignored, and a
+    null path is empty. Other columns are ignored, and no pages give no rows.
     """
     intervals = stored(_intervals(rules), "url_rules")
     depths = [row[0] for row in intervals.select("depth").dropna().distinct().collect()]
-    probes = stored(_probes(pages, depths), "url_keys")
+    probes = stored(_probes(_parsed(pages, as_fetched), depths), "url_keys")
     entries = probes.unionByName(intervals.drop("depth"), allowMissingColumns=True)
 
     best = "struct<rank: long, rule: string, verdict: string>"
     swept = _in_sorted_ranges(entries).mapInArrow(
-        _sweep, f"page_id long, host string, path string, best {best}"
+        _sweep, f"row long, page_id long, host string, path string, best {best}"
     )
     return (
-        swept.groupBy("page_id", "host", "path")
+        swept.groupBy("row", "page_id", "host", "path")
         .agg(F.max("best").alias("best"))
         .select(
             "page_id",
@@ -92,13 +98,23 @@ def _intervals(rules: DataFrame) -> DataFrame:
     )
 
 
-def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
-    """Key each URL by its host, and by its parent domains of the depths that path rules have."""
-    parsed = pages.select(
+def _parsed(pages: DataFrame, as_fetched: bool) -> DataFrame:
+    """Split the URLs. `row` tells repeated rows apart, and is fixed once the result is stored."""
+    host = host_of(F.col("url"))
+    path = F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 2)
+    if as_fetched:
+        path = F.when((host != "") & (path == ""), "/").otherwise(path)
+        host = F.regexp_replace(host, _AROUND_HOST, "")
+    return pages.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col("page_id").cast("long"),
-        host_of(F.col("url")).alias("host"),
-        F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, 2).alias("path"),
+        host.alias("host"),
+        path.alias("path"),
     )
+
+
+def _probes(parsed: DataFrame, depths: list[int]) -> DataFrame:
+    """Key each URL by its host, and by its parent domains of the depths that path rules have."""
     labels = F.col("labels")
     parents = F.filter(F.lit(depths).cast("array<int>"), lambda depth: depth < F.size(labels))
     keys = F.transform(
@@ -112,11 +128,11 @@ def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
 def _in_sorted_ranges(entries: DataFrame) -> DataFrame:
     """Sort into ranges of about equal size, and copy each rule to all ranges that it reaches into.
 
-    A hash of the page breaks ties between keys, so one URL may span many ranges. The driver gets
+    A hash of the row breaks ties between keys, so one URL may span many ranges. The driver gets
     only a sample of about `_SAMPLES_PER_RANGE` keys per range.
     """
     n_ranges = shuffle_partitions(entries.sparkSession)
-    entries = entries.withColumn("tie", F.xxhash64("page_id", "key"))
+    entries = entries.withColumn("tie", F.xxhash64("row", "key"))
     step = max(1, entries.count() // (n_ranges * _SAMPLES_PER_RANGE))
     sample = entries.where(F.pmod("tie", F.lit(step)) == 0).select("key", "tie").distinct()
     sample = sorted((bytes(key), tie) for key, tie in sample.collect())
@@ -159,5 +175,5 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 rank = (len(host + path) << 32) + len(host)
                 stack.append((key, path, (rank, host + path, verdict)))
-        urls = batch.filter(batch["verdict"].is_null()).select(["page_id", "host", "path"])
+        urls = batch.filter(batch["verdict"].is_null()).select(["row", "page_id", "host", "path"])
         yield urls.append_column("best", pa.array(best, kind))

@@ -7,7 +7,7 @@ import random
 from starmart.llm import jobs, url_filter
 from starmart.llm.url_filter import judge_urls
 from tests.llm.support import assert_matches_definition, by_id
-from tests.support import largest_task_share, rows_of
+from tests.support import NO_COALESCING, in_order, largest_task_share, rows_of, settings
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 
@@ -30,7 +30,24 @@ def test_the_longest_fitting_rule_wins(table):
     )
     rules = table(RULES, [*jobs.URL_RULES, (None, "/", "block"), ("internet", "/", None)])
     expected = [(key or None, *verdict) for key, verdict in enumerate(cases.values())]
-    assert rows_of(judge_urls(pages, rules)) == expected
+    assert rows_of(judge_urls(pages, rules)) == in_order(expected * 2)
+
+
+def test_a_user_a_port_or_a_final_dot_does_not_hide_a_fetched_host(table):
+    # The user and password are made up for the test.
+    hosts = ["me:pw@Bad.net", "bad.net:8080", "bad.net.", "example.net@bad.net.:", "bad.net?q"]
+    pages = table(PAGES, [(1, f"http://{host}") for host in hosts] + [(0, None)])
+    judged = judge_urls(pages, table(RULES, jobs.URL_RULES), as_fetched=True)
+    blocked = [(1, "bad.net", "/", "net/", "block")] * len(hosts)
+    assert rows_of(judged) == [(0, "", "", None, "allow"), *blocked]
+
+
+def test_copies_of_one_row_are_all_judged_by_many_tasks(spark, table):
+    pages = table(PAGES, [(None, "http://a.example.net/en/")] * 2000)
+    with settings(spark, NO_COALESCING):
+        judged = judge_urls(pages, table(RULES, jobs.URL_RULES))
+        assert largest_task_share(judged) < 0.25
+    assert rows_of(judged.groupBy("rule").count()) == [("example.net/en/", 2000)]
 
 
 def test_many_nested_rules_and_a_hot_url_match_brute_force(table, monkeypatch):
