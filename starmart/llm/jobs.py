@@ -142,16 +142,17 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deal the documents into 24 shards of nearly equal bytes; `slot` is the place in the shard.
 
-    Run again with the same `output_dir`, it edits the stored slot map instead of starting anew.
+    A document's id decides its virtual slot, or its text if it has no id. Run again with the same
+    `output_dir`, the job edits the stored slot map instead of starting anew.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     sizes = read_table(spark, sf_dir, "documents").select(
         "doc_id", (F.length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32")
     )
-    sizes = stored(sizes, "document_sizes")
-    loads = sharding.slot_loads(sizes, "doc_id", "size")
+    keyed = stored(sizes, "document_sizes").withColumn("key", F.coalesce("doc_id", "text_crc32"))
+    loads = sharding.slot_loads(keyed, "key", "size")
     slot_map = sharding.SlotMap(spark, table_folder(spark, "slot_map", output_dir))
-    return sharding.place(sizes, "doc_id", loads, slot_map.rebalance(loads, SHARDS)).select(
+    return sharding.place(keyed, "key", loads, slot_map.rebalance(loads, SHARDS)).select(
         *sizes.columns,
         F.lit("bytes").alias("law"),
         "shard",

@@ -15,12 +15,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import column, unused_name
+from starmart.llm.tables import column, stored, unused_name
+from starmart.operators.sequences import sum_of, with_earlier
 from starmart.sources import folders
 from starmart.sources.literal import literal_table
 
 VIRTUAL_SLOTS = 16_384
 
+# A slot is numbered by many tasks if it has so many records, and so many times the average.
+CROWDED_RECORDS, CROWDED_FACTOR = 20_000, 8
+
 
 @dataclass(frozen=True)
 class SlotLoads:
@@ -29,6 +33,11 @@ class SlotLoads:
     records: np.ndarray
     sizes: np.ndarray
 
+    def crowded_slots(self) -> list[int]:
+        """List the slots that have too many records for one task."""
+        limit = max(CROWDED_RECORDS, CROWDED_FACTOR * self.records.mean())
+        return np.flatnonzero(self.records > limit).tolist()
+
 
 class SlotMap:
     """The versions of a slot-to-shard map, in a folder that takes one writer at a time.
@@ -84,9 +93,9 @@ def place(records: DataFrame, key: str, loads: SlotLoads, shard_of: np.ndarray)
     Positions run from 0 without gaps in each shard, by slot and then by key. Each slot is numbered
     apart and shifted by the records of the slots before it, so no task handles a whole shard.
 
-    Every row is placed. Rows with the same key, null included, share a slot and take consecutive
-    positions, so the key should be an id and not something that many records have in common.
-    Columns that already have one of the three names are replaced.
+    Every row is placed. Rows with the same key, null included, share a slot, so a key that many
+    records have makes a large shard. Such a crowded slot is numbered by many tasks, in the order of
+    the input's partitions. Columns that already have one of the three names are replaced.
     """
     filled = dict.fromkeys(shard_of, 0)
     slots = []
@@ -97,12 +106,13 @@ def place(records: DataFrame, key: str, loads: SlotLoads, shard_of: np.ndarray)
     layout = literal_table(
         records.sparkSession, slots, f"virtual_slot int, shard int, {first} long"
     )
-    within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(column(key)))
+    slotted = records.drop("shard", "position").withColumn(
+        "virtual_slot", _virtual_slot(key, len(shard_of))
+    )
     return (
-        records.drop("shard", "position")
-        .withColumn("virtual_slot", _virtual_slot(key, len(shard_of)))
+        _numbered_in_slots(slotted, key, loads.crowded_slots())
         .join(F.broadcast(layout), "virtual_slot")
-        .withColumn("position", F.col(first) + within - 1)
+        .withColumn("position", F.col(first) + F.col("position"))
         .drop(first)
     )
 
@@ -116,6 +126,26 @@ def _virtual_slot(key: str, slots: int) -> Column:
     return F.pmod(F.xxhash64(column(key)), F.lit(slots)).cast("int")
 
 
+def _numbered_in_slots(slotted: DataFrame, key: str, crowded: list[int]) -> DataFrame:
+    """Add each record's `position` within its slot, from 0."""
+    in_crowd = F.col("virtual_slot").isin(crowded)
+    by_key = Window.partitionBy("virtual_slot").orderBy(column(key))
+    numbered = slotted.where(~in_crowd).withColumn("position", F.row_number().over(by_key) - 1)
+    if not crowded:
+        return numbered
+    # Only its partition and its place there tell a row from its copies. Storing fixes both.
+    crowd = slotted.where(in_crowd).select(
+        "virtual_slot",
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+        F.struct("*").alias("record"),
+    )
+    counted = with_earlier(
+        stored(crowd, "crowd"), ["virtual_slot"], F.col("part"), ["row"], before=sum_of(F.lit(1))
+    )
+    return numbered.union(counted.select("record.*", F.zeroifnull("before")))
+
+
 def _balance(earlier: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarray:
     """Give slots without a shard to the lightest ones, largest first, and then even out.
 

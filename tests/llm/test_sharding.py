@@ -8,11 +8,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starmart.llm import jobs
+from starmart.llm import jobs, sharding
 from starmart.llm.sharding import SlotLoads, SlotMap, place, slot_loads, write_shards
 from starmart.llm.tables import read_table
 from tests.llm.support import by_id
-from tests.support import rows_of
+from tests.support import NO_COALESCING, largest_task_share, rows_of, settings
 
 
 def assert_gapless(places):
@@ -72,3 +72,23 @@ def test_null_and_repeated_keys_are_all_placed_and_written(spark, table, tmp_pat
         records.drop("shard")
     )
     assert_gapless(written.select("shard", "position").collect())
+
+
+def test_a_key_with_most_of_the_rows_is_numbered_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "CROWDED_RECORDS", 100)
+    records = spark.range(0, 6000, numPartitions=24).selectExpr(
+        "if(id % 3 = 0, id, NULL) AS id", "10 AS bytes", "'x' AS record", "7 AS `part.no`"
+    )
+    loads = slot_loads(records, "id", "bytes", slots=256)
+    with settings(spark, NO_COALESCING):
+        placed = place(records, "id", loads, SlotMap(spark, str(tmp_path)).rebalance(loads, 3))
+        assert largest_task_share(placed.where("position >= 0")) < 0.35
+    assert rows_of(placed.drop("virtual_slot", "shard", "position")) == rows_of(records)
+    assert_gapless(placed.select("shard", "position").collect())
+
+
+def test_documents_without_ids_are_spread_by_their_texts(spark, tmp_path):
+    docs = spark.range(2400).selectExpr("bigint(NULL) AS doc_id", "string(1000 + id) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = dict(jobs.document_shards(spark, str(tmp_path)).groupBy("shard").count().collect())
+    assert counts == dict.fromkeys(range(24), 100)
