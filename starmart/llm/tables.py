@@ -19,10 +19,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Store `rows` in the shared folder, and free the shuffle files that it took to make them.
 
     Spark otherwise keeps those until it next collects garbage, so a job of several steps would
-    need local disk for all of them at once.
+    need local disk for all of them at once. Only a call that turns the cleanup on turns it off
+    again, so calls that overlap leave the session as they found it.
     """
     conf = rows.sparkSession.conf
     earlier = conf.get(_SHUFFLE_CLEANUP)
+    if earlier == "true":
+        return materialize(rows, label)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, label)
