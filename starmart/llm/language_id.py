@@ -76,8 +76,9 @@ def train(
 
     A language tolerates `spreads` robust standard deviations above the median cross-entropy of its
     calibration texts, at least `least_bits` per character, and more for short texts. One with too
-    few texts to calibrate rejects none. Repeated rows count each time. Without any labelled
-    letter, the model calls every text undetermined, and rejects only those without a letter.
+    few texts to calibrate takes the widest limit of the others, with twice the tolerance; if none
+    can be calibrated, only texts without a letter are rejected. Repeated rows count each time.
+    Without any labelled letter, the model calls every text undetermined.
     """
     labelled = labelled.select("text", "lang").dropna()
     labelled = labelled.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0)
@@ -96,7 +97,10 @@ def train(
         lang: (median, max(least_bits, spreads * (high - low) / 1.35))
         for lang, (low, median, high) in quartiles.dropna().collect()
     }
-    return LanguageModel(_estimate(counts, "count"), limits)
+    models = _estimate(counts, "count")
+    # A model of few texts is the least surprised by noise, so without a limit it would admit all.
+    usual, excess = max(limits.values(), key=sum, default=(0, math.inf))
+    return LanguageModel(models, dict.fromkeys(models, (usual, 2 * excess)) | limits)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

@@ -63,6 +63,19 @@ def test_unseen_texts_are_named_and_noise_is_rejected(labelled, bound):
         assert row["rejected"] and row["lang_pred"] in SYLLABLES
 
 
+def test_a_language_with_one_label_does_not_admit_all_noise(table, labelled):
+    rng = random.Random(10)
+    words = "και το να της είναι από για που με την δεν στο".split()
+    seen, unseen = (" ".join(rng.choices(words, k=60)) for _ in range(2))
+    model = train(labelled.select("text", "lang").union(table(LABELLED, [(seen, "rare")])))
+    found = model.predict(pa.array([seen, unseen, "привет мир " * 9])).to_pylist()
+    assert [(row["lang_pred"], row["rejected"]) for row in found] == [
+        ("rare", False),
+        ("rare", False),
+        ("rare", True),
+    ]
+
+
 def test_texts_without_letters_and_models_without_languages(table, labelled):
     texts = table("text string", [(text,) for text in [*ODD_TEXTS, "12 ́ !? 😀", "𐍈"]])
     for model, names in ((train(labelled), SYLLABLES), (train(table(LABELLED, [])), ["und"])):
