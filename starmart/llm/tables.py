@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.workspace import materialize
+from starmart.sources import folders
+from starmart.workspace import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,6 +38,28 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def stored_once(spark: SparkSession, folder: str, derive: Callable[[], DataFrame]) -> DataFrame:
+    """Return the table kept in `folder`, deriving it only if no earlier attempt finished.
+
+    Each attempt has files of its own, which count once its marker exists. What `derive` stores
+    along the way is removed as soon as the table is written.
+    """
+    finished = folders.list_names(spark, f"{folder}/finished")
+    attempt = finished[0] if finished else uuid.uuid4().hex
+    if not finished:
+        with scratch_scope(spark):
+            derive().write.parquet(f"{folder}/{attempt}")
+        folders.put_marker(spark, f"{folder}/finished/{attempt}")
+    return spark.read.parquet(f"{folder}/{attempt}")
+
+
+def version_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Name the state of input tables by their paths, sizes and times of writing."""
+    paths = [f"{data_dir}/{table}.parquet" for table in tables]
+    states = [(folders.size_in_bytes(spark, at), folders.last_changed(spark, at)) for at in paths]
+    return xxhash.xxh3_64_hexdigest(repr((paths, states)).encode())
+
+
 def column(name: str) -> Column:
     """Refer to a column by its exact name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
