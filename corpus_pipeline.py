@@ -9,14 +9,16 @@ document. An empty table stays empty, and further columns are carried along what
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, jaccard_join, jobs, language_id, line_dedup
-from starmart.llm.tables import join_by_id, one_per_id, read_table, stored
+from starmart.llm.tables import join_by_id, one_per_id, read_table, stored, stored_once, version_of
 from starmart.llm.vocabularies import Vocabulary
 from starmart.operators.joins import broadcast_if_small
-from starmart.workspace import scratch_folder, scratch_scope
+from starmart.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,16 +74,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder.
 
-    What a stage stores along the way is removed as soon as its result is written.
+    With `output_dir` the results stay there instead, and a run that stopped goes on after its last
+    finished stage. If the documents or the benchmark have changed since, all stages run anew.
     """
     docs = read_table(spark, sf_dir, "documents")
+    if output_dir:
+        folder = f"{output_dir}/{version_of(spark, sf_dir, 'documents', 'benchmark')}"
+    else:
+        folder = scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            kept = stage(spark, docs, sf_dir)
-            kept.write.parquet(path)
-        docs = spark.read.schema(kept.schema).parquet(path)
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
