@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from starmart.llm.tables import one_per_id, stored
-from tests.llm.support import by_id, prose
+from tests.llm.support import DOCS, by_id, prose
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, keep string, component_id int"
@@ -65,6 +65,32 @@ def test_no_documents_give_no_sequences(spark, table, tmp_path, passage):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_run_goes_on_after_its_finished_stages_unless_the_input_changed(
+    spark, table, tmp_path, passage, monkeypatch
+):
+    begun = []
+
+    def stage(name):
+        def append_name(spark, docs, data_dir):
+            begun.append(name)
+            suffix = "raise_error('made-up outage')" if begun == ["a", "b"] else repr(name)
+            return docs.selectExpr("doc_id", f"concat(text, {suffix}) AS text")
+
+        return name, append_name
+
+    def run(*new_rows):
+        if new_rows:
+            table(DOCS, new_rows).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b")])
+    with pytest.raises(Exception, match="made-up outage"):
+        run((1, "x"))
+    assert run() == run() == [(1, "xab")]
+    assert begun == ["a", "b", "b"]
+    assert run((2, "y")) == [(1, "xab"), (2, "yab")]
+
+
 def test_rows_that_share_an_id_are_one_document(table):
     docs = table(
         "doc_id long, text string, row int",
