@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from starmart import workspace
 from starmart.definitions import definition
+from starmart.operators import joins
 from starmart.sources import folders, keyed_table
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.landing import LANDED_SCHEMAS, read_landed
 from starmart.sources.raw_files import write_storm_csv
 from starmart.streaming import deliveries, inbox, jobs, updates
 from tests.landed import STATES, at, line, track, update
-from tests.support import assert_matches_sql, rows_of
+from tests.support import NO_BROADCAST, assert_matches_sql, rows_of, settings
 
 
 @pytest.fixture
@@ -61,6 +62,28 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, table, open_stre
     assert dedupe.customMetrics["numDroppedDuplicateRows"] < 100
 
 
+def test_a_hot_name_is_matched_by_many_tasks(spark, table, open_stream, arrivals, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    for file in range(8):
+        lines = (f"AA,F,2001,Anna,{births}\n" for births in range(5, 2005))
+        (arrivals / f"{file}.TXT").write_text("".join(lines))
+    storms = table(
+        "storm_id string, storm_name string, season int, peak_category int",
+        [("KV012001", "anna", 2001, 1)],
+    )
+    stream = open_stream(deliveries.NamesakeLines)
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, NO_BROADCAST | small_tasks):
+        arriving = inbox.name_line_stream(spark, str(arrivals))
+        (query,) = stream.start(arriving, storms, table(LANDED_SCHEMAS["state_list"], STATES))
+        query.awaitTermination()
+    per_task = dict(stream.read().groupBy("_metadata.file_name").count().collect()).values()
+    assert sum(per_task) == 16_000 and max(per_task) <= 8_000
+
+
 def test_the_status_follows_corrections_and_withdrawals(open_stream, deliver):
     stream = open_stream(updates.StormStatus)
 
