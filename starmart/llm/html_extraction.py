@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks
-from starmart.llm.main_text import main_text
+from starmart.llm.main_text import main_text, mark_articles
 from starmart.llm.tables import stored
 from starmart.llm.url_filter import host_of
 from starmart.llm.wrappers import Term, generalize, match, parse
@@ -36,7 +36,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fold((host, parse(html)) for host, html in _rows(batches, "host", "html"))
+        rows = _rows(batches, "host", "html")
+        return _fold((host, mark_articles(parse(html))) for host, html in rows)
 
     def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fold((host, Term.loads(text)) for host, text in _rows(batches, "host", "wrapper"))

@@ -7,11 +7,12 @@ found too, and a long reader comment is not mistaken for one.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import takewhile
 
 from starmart.llm.markup import FURNITURE, Block
-from starmart.llm.wrappers import GROUP, TEXT, Term, block_hash
+from starmart.llm.wrappers import ENOUGH_ARTICLES, GROUP, TEXT, Term, block_hash
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote"}
@@ -19,17 +20,20 @@ _PROSE = _PARAGRAPHS | {"ul", "ol", "dl", "li", "dt", "dd"}
 _EXHIBITS = {"figure", "table"}
 _FRAMES = {"div", "form", "section", "article", "main"}
 
-# Text is part of the template if so many pages, all that have its slot, agree on it. Articles may
-# well begin or end alike, so plain paragraphs and headings need more evidence.
-_TEMPLATE_PAGES, _TEMPLATE_PAGES_FOR_PARAGRAPHS = 3, 20
+# Text is part of the template if so many different articles, all that have its slot, agree on it.
+# Articles may well begin or end alike, so plain paragraphs and headings need more evidence.
+_TEMPLATE_ARTICLES, _TEMPLATE_ARTICLES_FOR_PARAGRAPHS = 3, ENOUGH_ARTICLES
 
 # Template text counts a little, since all of a host's pages may be copies of one article.
 _TEMPLATE_WEIGHT = 0.05
 
+# Where no title ever changes, a longer run of fixed blocks is a copied article, and counts in full.
+_NOTICE_BLOCKS = 8
+
 
 def main_text(page: Term) -> str:
     """Join the article's blocks by single spaces. `page` may have been matched with a wrapper."""
-    _, path = max(_candidates([page], 1), key=lambda candidate: candidate[0])
+    _, path = max(_candidates([page], 1, _titles_vary(page)), key=lambda candidate: candidate[0])
     slots = [found for term in _region(path) for found in _slots(term, page, path)]
     blocks = [block for slot, _ in slots for block in slot.blocks]
     varying = [block for slot, parent in slots for block in _varying(slot, parent)]
@@ -37,10 +41,49 @@ def main_text(page: Term) -> str:
     if 2 * _length(varying) >= _length(blocks):
         blocks = varying
     if blocks and not any(_tag(parent) == "h1" for _, parent in slots):
-        blocks += _title(page, before=min(blocks).number)
+        body = max((slot for slot, _ in slots), key=lambda slot: slot.pages)
+        blocks += _title(page, body, before=min(blocks).number)
     return " ".join(block.text for block in sorted(blocks))
 
 
+def mark_articles(page: Term) -> Term:
+    """Note in each slot of a single page which article it is part of, so that copies count once.
+
+    Without a wrapper, the best container may be a long notice. So each slot takes the digest of
+    the best container whose region includes it, which is the article if the slot is extracted.
+    """
+    marked, best = set(), None
+    for _, path in sorted(_candidates([page], 1, True), key=lambda candidate: -candidate[0]):
+        if path[-1] in marked:
+            continue
+        digest = _digest(path[-1], page)
+        best = digest if best is None else best
+        waiting = [(term, digest) for term in _region(path)]
+        while waiting:
+            term, article = waiting.pop()
+            if term not in marked:
+                marked.add(term)
+                # A main heading may stand apart from the article that it names.
+                article += best if _tag(term) == "h1" else 0
+                term.articles = [] if term.children else [article]
+                waiting += [(child, article) for child in term.children]
+    return page
+
+
+def _digest(container: Term, page: Term) -> int:
+    """Copies agree in their headings and in most of their text, if not in a date or a counter."""
+    texts = [block.text for slot in _parts(container, page) for block in slot.blocks]
+    headings = (term for term in container.children if _tag(term) in _HEADINGS)
+    telling = [block.text for term in headings for slot in term.walk() for block in slot.blocks]
+    missing = sum(map(len, texts)) / 2
+    for text in sorted(texts, key=len, reverse=True):
+        if missing < 0:
+            break
+        telling.append(text)
+        missing -= len(text)
+    return zlib.crc32("\n".join(telling).encode())
+
+
 def _tag(term: Term) -> str:
     return term.symbol.partition(" ")[0]
 
@@ -90,13 +133,21 @@ def _is_record(term: Term) -> bool:
 
 
 def _varying(slot: Term, parent: Term) -> list[Block]:
-    needed = _TEMPLATE_PAGES_FOR_PARAGRAPHS if parent.symbol in _PARAGRAPHS else _TEMPLATE_PAGES
-    if slot.pages < needed or not slot.fixed:
+    is_plain = parent.symbol in _PARAGRAPHS
+    needed = _TEMPLATE_ARTICLES_FOR_PARAGRAPHS if is_plain else _TEMPLATE_ARTICLES
+    if len(slot.articles) < needed or not slot.fixed:
         return slot.blocks
-    return [block for block in slot.blocks if block_hash(block) not in slot.fixed]
+    fixed = set(slot.fixed)
+    return [block for block in slot.blocks if block_hash(block) not in fixed]
+
 
+def _titles_vary(page: Term) -> bool:
+    return any(not slot.fixed for slot in _heading_slots(page, "h1", "h2"))
 
-def _candidates(path: list[Term], bonus: float) -> Iterator[tuple[float, list[Term]]]:
+
+def _candidates(
+    path: list[Term], bonus: float, titles_vary: bool
+) -> Iterator[tuple[float, list[Term]]]:
     """Score the container at the end of `path` and those in it, by their own text per visit."""
     container = path[-1]
     if _tag(container) in ("article", "main") and not container.repeated:
@@ -104,11 +155,12 @@ def _candidates(path: list[Term], bonus: float) -> Iterator[tuple[float, list[Te
     usual, own = container.model or container, 0.0
     for slot in _parts(usual, path[0]):
         is_template = slot.pages > 1 and len(slot.fixed) * slot.pages >= slot.visits
+        is_template = is_template and (titles_vary or len(slot.fixed) <= _NOTICE_BLOCKS)
         own += (slot.chars - slot.link_chars) * (_TEMPLATE_WEIGHT if is_template else 1)
     yield bonus * own / usual.visits, path
     for term in _parts(container, path[0]):
         if term.children:
-            yield from _candidates([*path, term], bonus)
+            yield from _candidates([*path, term], bonus, titles_vary)
 
 
 def _parts(container: Term, page: Term) -> Iterator[Term]:
@@ -176,14 +228,25 @@ def _is_mostly_links(term: Term) -> bool:
     return sum((2 * inner.link_chars - inner.chars) / inner.pages for inner in term.walk()) > 0
 
 
-def _title(page: Term, before: int) -> list[Block]:
-    """Find the last main heading before the article that is not furniture or the site's name."""
-    titles, waiting = [], [page]
+def _heading_slots(page: Term, *tags: str) -> Iterator[Term]:
+    """Yield the slots of the headings with these tags, outside the furniture."""
+    waiting = [page]
     while waiting:
         term = waiting.pop()
-        if _tag(term) == "h1":
-            slots = (slot for slot in term.walk() if slot.pages == 1 or not slot.fixed)
-            titles += [block for slot in slots for block in slot.blocks if not block.link_chars]
+        if _tag(term) in tags:
+            yield from (slot for slot in term.walk() if not slot.children)
         elif not _is_furniture(term, page):
             waiting += term.children
+
+
+def _names_the_site(heading: Term, body: Term) -> bool:
+    """Tell whether a heading stays the same over different articles."""
+    above_others = heading.pages >= body.pages and len(body.articles) > 1
+    return bool(heading.fixed) and (len(heading.articles) > 1 or above_others)
+
+
+def _title(page: Term, body: Term, before: int) -> list[Block]:
+    """Find the last main heading before the article that is not furniture or the site's name."""
+    slots = (slot for slot in _heading_slots(page, "h1") if not _names_the_site(slot, body))
+    titles = [block for slot in slots for block in slot.blocks if not block.link_chars]
     return sorted(title for title in titles if title.number < before)[-1:]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -20,8 +21,8 @@ TEXT, LINKS, GROUP, PAGE = "#text", "#links", "#group", "#page"
 _MAX_DEPTH = 60
 _LONGEST_GROUP = 4
 
-# So many of a slot's first and last blocks are compared from page to page.
-_COMPARED_BLOCKS = 4
+# So many different articles prove any text to be template, so a slot need not name more of them.
+ENOUGH_ARTICLES = 20
 
 
 class Term:
@@ -37,6 +38,7 @@ class Term:
         "chars",
         "link_chars",
         "fixed",  # for a slot, the hashes of the blocks that all those pages had
+        "articles",  # for a slot, the digests of the different articles on those pages
         "children",
         "blocks",  # for a slot of a single page, its text
         "model",  # for a term of a single page, the wrapper's term that it matched
@@ -53,6 +55,7 @@ class Term:
         self.pages = self.visits = 1
         self.chars, self.link_chars = (len(block.text), block.link_chars) if block else (0, 0)
         self.fixed: list[int] | None = None
+        self.articles: list[int] = []
         self.children, self.blocks = children, [block] if block else []
         self.model: Term | None = None
 
@@ -73,8 +76,7 @@ class Term:
     def fixed_hashes(self) -> list[int]:
         """Return `fixed`, which for a single page is worked out only when it is needed."""
         if self.fixed is None:
-            ends = {*self.blocks[:_COMPARED_BLOCKS], *self.blocks[-_COMPARED_BLOCKS:]}
-            self.fixed = sorted(map(block_hash, ends))
+            self.fixed = sorted(map(block_hash, self.blocks))
         return self.fixed
 
     def dumps(self) -> str:
@@ -105,7 +107,11 @@ def block_hash(block: Block) -> int:
 
 
 def parse(page: str) -> Term:
-    """Make the expression of a single page, with its repeats already folded."""
+    """Make the expression of a single page, with its repeats already folded.
+
+    The whole page counts as the article until `main_text.mark_articles` narrows that down.
+    """
+    articles = [zlib.crc32(page.encode())]
     open_elements: list[tuple[str, list[Term]]] = [(PAGE, [])]
     flattened = 0
     for token in tokens(page):
@@ -117,7 +123,9 @@ def parse(page: str) -> Term:
                 _append(open_elements[-1][1], Term(symbol, children))
         elif isinstance(token, Block):
             symbol = LINKS if 2 * token.link_chars > len(token.text) else TEXT
-            _append(open_elements[-1][1], Term(symbol, [], token))
+            slot = Term(symbol, [], token)
+            slot.articles = articles
+            _append(open_elements[-1][1], slot)
         elif len(open_elements) > _MAX_DEPTH:
             flattened += 1
         else:
@@ -136,8 +144,8 @@ def generalize(wrapper: Term, sample: Term, same_page: bool = False) -> None:
         wrapper.link_chars += sample.link_chars
         if same_page:
             wrapper.blocks += sample.blocks
-        elif wrapper.fixed_hashes():
-            wrapper.fixed = [known for known in wrapper.fixed if known in sample.fixed_hashes()]
+        else:
+            _compare(wrapper, sample)
         return
     merged = []
     for ours, theirs in _align(wrapper, sample):
@@ -154,7 +162,7 @@ def match(page: Term, wrapper: Term) -> None:
     page.model = wrapper
     page.repeated |= wrapper.repeated
     page.pages, page.visits, page.fixed = wrapper.pages, wrapper.visits, wrapper.fixed
-    page.chars, page.link_chars = wrapper.chars, wrapper.link_chars
+    page.chars, page.link_chars, page.articles = wrapper.chars, wrapper.link_chars, wrapper.articles
     if page.children:
         pairs = [(ours, theirs) for ours, theirs in _align(page, wrapper) if ours]
         page.children = [ours for ours, _ in pairs]
@@ -163,6 +171,15 @@ def match(page: Term, wrapper: Term) -> None:
                 match(ours, theirs)
 
 
+def _compare(slot: Term, other: Term) -> None:
+    """Keep in `slot` the blocks that other pages have there too, and add those pages' articles."""
+    if slot.fixed_hashes() and slot.fixed != other.fixed_hashes():
+        slot.fixed = sorted((Counter(slot.fixed) & Counter(other.fixed)).elements())
+    # Where no block is fixed, it only matters whether there was more than one article.
+    enough = ENOUGH_ARTICLES if slot.fixed else 2
+    slot.articles = sorted({*slot.articles, *other.articles})[:enough]
+
+
 def _append(terms: list[Term], term: Term) -> None:
     """Add a term, and fold the last terms into those just before them if they repeat these."""
     if terms and terms[-1].opening == term.opening:

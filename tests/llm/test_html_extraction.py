@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -187,6 +188,69 @@ def test_hosts_are_inferred_apart_and_every_row_gets_a_text(table):
     assert rows_of(extract(pages, wrappers)) == rows_of(pages.drop("html"))
 
 
+def wrong_pages(table, hosts, tasks=3):
+    """Count, for hosts given as lists of (page, text), the pages that yield another text."""
+    made = [(host, *page) for host, pages in hosts.items() for page in pages]
+    pages = table(PAGES, [(n, f"http://{row[0]}/{n}", row[1]) for n, row in enumerate(made)])
+    pages = pages.repartition(tasks).sortWithinPartitions("page_id")
+    found = extract(pages, infer_wrappers(pages)).collect()
+    assert len(found) == len(made)
+    return dict(Counter(made[n][0] for n, _, text in found if text != made[n][2]))
+
+
+def test_copies_of_a_long_article_keep_their_title_and_both_ends(table):
+    rng = random.Random(4)
+    title, blocks = prose(rng, 4), [prose(rng, 30) for _ in range(30)]
+
+    def copies(count, layout, shape="<p>{}</p>"):
+        body = "".join(map(shape.format, blocks))
+        pages = [layout.format(title, body, n=n, ad=prose(rng, 90)) for n in range(count)]
+        return [(page, " ".join([title, *blocks])) for page in pages]
+
+    hosts = {
+        "mirror": copies(25, "<article><h1>{}</h1>{}</article>"),
+        "styled": copies(3, "<article><h1>{}</h1>{}</article>", "<p class=text>{}</p>"),
+        "title-apart": copies(25, "<div><h1>{}</h1></div><div class=e>{}</div><div>visit {n}"),
+        "new-adverts": copies(25, "<div class=e><h1>{}</h1>{}</div><div class=z>{ad}</div>"),
+    }
+    assert wrong_pages(table, hosts) == {}
+
+
+def test_copies_count_once_as_evidence_of_a_template(table):
+    rng = random.Random(5)
+    articles = [(prose(rng, 4), prose(rng, 80)) for _ in range(9)]
+    layout = (
+        "<div class=e><h1>{}</h1><p>{}</p><p>read {n} times</p>{extra}"
+        "<div class=r>Tell your friends</div></div><div class=z>visit {n}</div>"
+    )
+
+    def host(extra):
+        made = [(article, "", "") for article in articles[1:]] + [(articles[0], extra, " a b")] * 3
+        return [
+            (layout.format(*article, n=n, extra=more), f"{' '.join(article)} read {n} times{text}")
+            for n, (article, more, text) in enumerate(made)
+        ]
+
+    hosts = {"list": host("<ul><li>a<li>b</ul>"), "table": host("<table><tr><td>a<td>b</table>")}
+    assert wrong_pages(table, hosts) == {}
+
+
+def test_template_text_goes_wherever_it_stands_among_different_articles(table):
+    rng = random.Random(6)
+    hosts = {
+        f"layout{at}": [make_page(rng, layout, 1 + n % 12) for n in range(40)]
+        for at, layout in enumerate(LAYOUTS + ODD_LAYOUTS)
+    }
+    named = "<div><h1>Site</h1></div><div class=w><p>{notice}</div><div class=e><p>{title}{body}"
+    hosts["site-name"] = [make_page(rng, named, 2) for _ in range(25)]
+    hosts["short"] = [make_page(rng, LAYOUTS[2], 3) for _ in range(25)]
+    hosts["middle"] = [
+        ("<p>" + "<p>".join([*blocks[:6], "Read on below", *blocks[6:]]), " ".join(blocks))
+        for blocks in ([prose(rng, 20) for _ in range(12)] for _ in range(25))
+    ]
+    assert wrong_pages(table, hosts) == {}
+
+
 def test_a_large_host_is_spread_when_wrappers_are_not_broadcast(spark, table, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
