@@ -7,22 +7,27 @@ the pages: each task folds its own pages into partial wrappers, and only those a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks
-from starmart.llm.main_text import main_text, mark_articles
+from starmart.llm.main_text import main_text, mark_articles, summary_slot
 from starmart.llm.tables import stored
 from starmart.llm.url_filter import host_of
 from starmart.llm.wrappers import Term, generalize, match, parse
 from starmart.operators.joins import salted_lookup
 
-# A wrapper with more terms loses its rarest ones. Pages that have those are judged, in those
-# parts, by what they show themselves, so no page and no text is lost to this bound.
+# A finished wrapper with more terms sheds those that a single page had, since that page shows all
+# that is known of them. Terms that two pages share always stay, however many there are.
 MAX_TERMS = 600
 
+# A partial wrapper is passed on whole, and begun anew, once it has `MAX_TERMS` more terms than so
+# many samples like the last. That keeps the work for a sample in proportion to its size.
+_HELD_SAMPLES = 8
+
 _HELD_HOSTS = 256
 _MERGE_GROUPS = 64
 _WRAPPERS = "host string, wrapper string"
@@ -37,18 +42,19 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches, "host", "html")
-        return _fold((host, mark_articles(parse(html))) for host, html in rows)
+        return _fold(((host, mark_articles(parse(html))) for host, html in rows), final=False)
 
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fold((host, Term.loads(text)) for host, text in _rows(batches, "host", "wrapper"))
+    def from_wrappers(batches: Iterator[pa.RecordBatch], final: bool) -> Iterator[pa.RecordBatch]:
+        rows = _rows(batches, "host", "wrapper")
+        return _fold(((host, Term.loads(text)) for host, text in rows), final)
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html")
     usable = hosted.where((F.col("host") != "") & (F.col("html") != ""))
     wrappers = usable.mapInArrow(from_pages, _WRAPPERS)
     group = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_GROUPS))
-    for keys in (["host", group], ["host"]):
+    for keys, final in ((["host", group], False), (["host"], True)):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = together.mapInArrow(from_wrappers, _WRAPPERS)
+        wrappers = together.mapInArrow(partial(from_wrappers, final=final), _WRAPPERS)
     return stored(wrappers, "wrappers")
 
 
@@ -96,41 +102,43 @@ def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[list[str]]
             yield [(value.as_py() or b"").decode(errors="replace") for value in row]
 
 
-def _fold(samples: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-    """Generalize each host's samples into one wrapper, holding a bounded number at a time."""
+def _fold(samples: Iterable[tuple[str, Term]], final: bool = True) -> Iterator[pa.RecordBatch]:
+    """Generalize each host's samples into wrappers, holding a bounded number of hosts at a time.
+
+    A `final` fold gets all samples of a host in a row, and makes one wrapper of them. Any other
+    keeps every term, since one that is rare so far may be common on the pages it has not seen.
+    """
     held: dict[str, Term] = {}
 
-    def flush() -> pa.RecordBatch:
-        texts = [_pruned(wrapper).dumps() for wrapper in held.values()]
-        batch = pa.record_batch({"host": list(held), "wrapper": texts})
-        held.clear()
-        return batch
+    def flush(*hosts: str) -> pa.RecordBatch:
+        texts = [(_pruned(whole) if final else whole).dumps() for whole in map(held.pop, hosts)]
+        return pa.record_batch({"host": list(hosts), "wrapper": texts})
 
     for host, sample in samples:
+        terms = list(sample.walk())
+        for term in terms:
+            if term.blocks:
+                term.fixed_hashes()
+                term.blocks = []
         if host in held:
             generalize(held[host], sample)
-            _pruned(held[host])
+            if not final and len(list(held[host].walk())) > MAX_TERMS + _HELD_SAMPLES * len(terms):
+                yield flush(host)
             continue
         if len(held) == _HELD_HOSTS:
-            yield flush()
-        held[host] = _pruned(sample)
+            yield flush(*held)
+        held[host] = sample
     if held:
-        yield flush()
+        yield flush(*held)
 
 
 def _pruned(wrapper: Term) -> Term:
-    """Forget the wrapper's texts, and its rarest terms if it has too many."""
+    """If the wrapper is large, sum up in one slot per element the terms that only one page had."""
     terms = list(wrapper.walk())
-    for term in terms:
-        if term.blocks:
-            term.fixed_hashes()
-            term.blocks = []
     if len(terms) > MAX_TERMS:
-        # No term is on more pages than its parent, which also comes first, so parents stay.
-        kept = set(sorted(terms, key=lambda term: -term.pages)[:MAX_TERMS])
-        for term in reversed(terms):
-            if term.children:
-                term.children = [child for child in term.children if child in kept]
-                if not term.children:
-                    kept.discard(term)
+        for term in terms:
+            rare = [child for child in term.children if child.pages == 1]
+            if rare and term.pages > 1:
+                shared = [child for child in term.children if child.pages > 1]
+                term.children = [*shared, summary_slot(rare, wrapper)]
     return wrapper

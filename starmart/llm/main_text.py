@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from itertools import takewhile
 
 from starmart.llm.markup import FURNITURE, Block
-from starmart.llm.wrappers import ENOUGH_ARTICLES, GROUP, TEXT, Term, block_hash
+from starmart.llm.wrappers import ENOUGH_ARTICLES, GROUP, PAGE, RARE, TEXT, Term, block_hash
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote"}
@@ -70,6 +70,14 @@ def mark_articles(page: Term) -> Term:
     return page
 
 
+def summary_slot(terms: list[Term], wrapper: Term) -> Term:
+    """Make a slot that matches nothing, but adds as much to its container's score as `terms`."""
+    slot = Term(RARE, [])
+    slot.optional = True
+    slot.chars = sum(part.chars - part.link_chars for part in _parts(Term(PAGE, terms), wrapper))
+    return slot
+
+
 def _digest(container: Term, page: Term) -> int:
     """Copies agree in their headings and in most of their text, if not in a date or a counter."""
     texts = [block.text for slot in _parts(container, page) for block in slot.blocks]

@@ -15,7 +15,7 @@ from difflib import SequenceMatcher
 
 from starmart.llm.markup import CLOSE, Block, tokens
 
-TEXT, LINKS, GROUP, PAGE = "#text", "#links", "#group", "#page"
+TEXT, LINKS, GROUP, PAGE, RARE = "#text", "#links", "#group", "#page", "#rare"
 
 # Elements nested deeper than this are flattened into their parent; their text stays.
 _MAX_DEPTH = 60
@@ -208,7 +208,22 @@ def _align(left: Term, right: Term) -> list[tuple[Term | None, Term | None]]:
     ours, theirs = left.children, right.children
     if [term.opening for term in ours] == [term.opening for term in theirs]:
         return list(zip(ours, theirs))
-    return list(_pairs(_regrouped(ours, theirs), _regrouped(theirs, ours), ("opening", "symbol")))
+    pairs = _pairs(_regrouped(ours, theirs), _regrouped(theirs, ours), ("opening", "symbol"))
+    return _reunited(list(pairs))
+
+
+def _reunited(
+    pairs: list[tuple[Term | None, Term | None]],
+) -> list[tuple[Term | None, Term | None]]:
+    """Also pair optional terms out of order: a host's templates stand as their pages arrived."""
+    single = {ours.opening: ours for ours, theirs in pairs if not theirs}
+    partners = {}
+    for ours, theirs in pairs:
+        if not ours and (alike := single.get(theirs.opening)):
+            if alike.optional or theirs.optional:
+                partners.setdefault(alike, theirs)
+    moved = set(partners.values())
+    return [(ours, partners.get(ours, theirs)) for ours, theirs in pairs if theirs not in moved]
 
 
 def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:

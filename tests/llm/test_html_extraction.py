@@ -251,6 +251,37 @@ def test_template_text_goes_wherever_it_stands_among_different_articles(table):
     assert wrong_pages(table, hosts) == {}
 
 
+def class_name(number):
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+@pytest.mark.parametrize(("layouts", "uses"), [(300, 2), (210, 13), (1500, 1)])
+def test_a_template_is_learnt_after_many_others(table, layouts, uses):
+    rng = random.Random(7)
+    early = [
+        (f"<div class={class_name(n // uses)}><p>text {n}</div>", f"text {n}")
+        for n in range(layouts * uses)
+    ]
+    late = [make_page(rng, LAYOUTS[2], 3) for _ in range(12)]
+    assert wrong_pages(table, {"host": early + late}, tasks=1) == {}
+
+
+def test_all_templates_of_a_host_are_learnt_in_whatever_order_they_come(table):
+    rng = random.Random(8)
+    layouts = [f"<div class={class_name(n)}>{LAYOUTS[2]}" for n in range(100)]
+    pages = [make_page(rng, layout, 8) for layout in layouts * 5]
+    rng.shuffle(pages)
+    assert wrong_pages(table, {"host": pages}) == {}
+
+
+def test_paragraphs_that_no_other_page_has_count_in_a_shared_container(table):
+    rng = random.Random(9)
+    layout = "<div class=e><p class={}>{}</div><div class=z>visit {}</div>"
+    texts = [prose(rng, 30) for _ in range(400)]
+    pages = [(layout.format(class_name(max(n, 1)), text, n), text) for n, text in enumerate(texts)]
+    assert wrong_pages(table, {"host": pages}) == {}
+
+
 def test_a_large_host_is_spread_when_wrappers_are_not_broadcast(spark, table, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
