@@ -17,8 +17,8 @@ from starmart.llm.batches import bounds_of, row_sums, scramble
 from starmart.llm.words import ASCII_NON_ALPHANUMERICS, code_points, map_characters, split_words
 
 ORDER = 4
+SYMBOL_BITS = 16
 
-_SYMBOL_BITS = 16
 _ASCII_NON_LETTERS = ASCII_NON_ALPHANUMERICS + b"0123456789"
 
 
@@ -32,30 +32,55 @@ class HashArray:
         self._default = default
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self._hashes):
+            return np.full(len(keys), self._default, np.float32)
         hashes = scramble(keys)
         at = np.searchsorted(self._hashes, hashes).clip(max=len(self._hashes) - 1)
         return np.where(self._hashes[at] == hashes, self._values[at], self._default)
 
 
+@dataclass(frozen=True)
+class AllCounts:
+    """What a model that keeps only some n-grams has to know about all of them."""
+
+    once: int  # how many were seen once,
+    twice: int  # and twice
+    totals: np.ndarray  # for each kept one, the count of all that share its context
+    endings: np.ndarray  # all without their first symbol,
+    continuations: np.ndarray  # and how many have each ending
+
+
 class KneserNey:
-    """One language's model, estimated from the counts of one or more distinct n-grams."""
+    """One language's model, estimated from the counts of distinct n-grams.
+
+    With `whole`, these are only the n-grams to keep. The others' share of each context goes to the
+    shorter n-grams, which are estimated as if none had been left out.
+    """
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(
+        self, ngrams: np.ndarray, counts: np.ndarray, whole: AllCounts | None = None
+    ) -> None:
         self._orders = []
         for order in range(ORDER, 0, -1):
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.3, 0.9)
             contexts, context_of = np.unique(_context(ngrams), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            shares = HashArray(ngrams, (counts - discount) / totals[context_of], default=0)
-            spare = HashArray(contexts, discount * np.bincount(context_of) / totals, default=1)
+            kept = np.bincount(context_of, counts)
+            if whole is None or order < ORDER:
+                once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+                # A shorter n-gram counts the different symbols that it was seen after.
+                shorter = np.unique(_last(ngrams, order - 1), return_counts=True)
+                whole = AllCounts(once, twice, kept[context_of], *shorter)
+            discount = np.clip((whole.once + 1) / (whole.once + 2 * whole.twice + 2), 0.3, 0.9)
+            totals = np.zeros(len(contexts))
+            totals[context_of] = whole.totals
+            freed = discount * np.bincount(context_of) + (totals - kept)
+            shares = HashArray(ngrams, (counts - discount) / whole.totals, default=0)
+            spare = HashArray(contexts, freed / totals, default=1)
             self._orders.insert(0, (order, shares, spare))
-            # A shorter n-gram counts the different symbols that it was seen after.
-            ngrams, counts = np.unique(_last(ngrams, order - 1), return_counts=True)
+            ngrams, counts = whole.endings, whole.continuations
 
     def bits(self, ngrams: np.ndarray) -> np.ndarray:
         """Return the information in each n-gram's last symbol, given the others."""
-        probabilities = np.full(len(ngrams), 2.0**-_SYMBOL_BITS)
+        probabilities = np.full(len(ngrams), 2.0**-SYMBOL_BITS)
         for order, shares, spare in self._orders:
             endings = _last(ngrams, order)
             probabilities = shares[endings] + spare[_context(endings)] * probabilities
@@ -89,7 +114,7 @@ def text_ngrams(texts: pa.Array) -> TextNgrams:
     symbols = map_characters(points, _symbol, np.uint64)
     ngrams = symbols.copy()
     for _ in range(ORDER - 1):
-        ngrams[1:] = symbols[1:] | (ngrams[:-1] << np.uint64(_SYMBOL_BITS)) * (symbols[:-1] != 0)
+        ngrams[1:] = symbols[1:] | (ngrams[:-1] << np.uint64(SYMBOL_BITS)) * (symbols[:-1] != 0)
     counted = ngrams != 0
     encoded = pa.array(ngrams[counted]).dictionary_encode()
     spelled = encoded.indices.to_numpy(), bounds_of(row_sums(counted, bounds))
@@ -103,12 +128,12 @@ def _symbol(character: str) -> int:
     if unicodedata.category(character)[0] not in "LM":
         return 0
     point = ord(character.lower()[0])
-    return point if point >> _SYMBOL_BITS == 0 else 0xD800 + point % 2048
+    return point if point >> SYMBOL_BITS == 0 else 0xD800 + point % 2048
 
 
 def _last(ngrams: np.ndarray, count: int) -> np.ndarray:
-    return ngrams & np.uint64((1 << _SYMBOL_BITS * count) - 1)
+    return ngrams & np.uint64((1 << SYMBOL_BITS * count) - 1)
 
 
 def _context(ngrams: np.ndarray) -> np.ndarray:
-    return ngrams >> np.uint64(_SYMBOL_BITS)
+    return ngrams >> np.uint64(SYMBOL_BITS)

@@ -14,11 +14,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks, ranges
-from starmart.llm.kneser_ney import KneserNey, text_ngrams
+from starmart.llm.kneser_ney import ORDER, SYMBOL_BITS, AllCounts, KneserNey, text_ngrams
 from starmart.llm.tables import stored
 
 UNDETERMINED = "und"
@@ -71,8 +71,9 @@ def train(
 ) -> LanguageModel:
     """Learn from all rows of `labelled(text, lang)` in which neither is null.
 
-    N-grams are counted over every text. Each language then keeps its most frequent ones, within an
-    equal share of `max_ngrams`, which bounds what is collected and sent to the tasks.
+    N-grams are counted over every text, and all counts go into the discounts, the context totals
+    and the shorter n-grams. Of the longest, each language keeps its most frequent within an equal
+    share of `max_ngrams`. The others back off to the shorter ones, which are all kept.
 
     A language tolerates `spreads` robust standard deviations above the median cross-entropy of its
     calibration texts, at least `least_bits` per character, and more for short texts. One with too
@@ -87,9 +88,10 @@ def train(
         F.sum("count").alias("count"),
         F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("count"))).alias("fitting"),
     )
-    counts = _most_frequent(stored(counts, "ngram_counts"), max_ngrams)
+    counts = stored(counts, "ngram_counts")
+    frequent = _most_frequent(counts, max_ngrams)
 
-    trial = LanguageModel(_estimate(counts, "fitting"))
+    trial = LanguageModel(_estimate(counts, "fitting", frequent))
     tried = labelled.where("calibrates").withColumn("found", identify(F.col("text"), trial))
     entropy = F.when(F.col("found.lang_pred") == F.col("lang"), F.round("found.cross_entropy", 2))
     quartiles = tried.groupBy("lang").agg(F.percentile(entropy, [0.25, 0.5, 0.75]).alias("bits"))
@@ -97,7 +99,7 @@ def train(
         lang: (median, max(least_bits, spreads * (high - low) / 1.35))
         for lang, (low, median, high) in quartiles.dropna().collect()
     }
-    models = _estimate(counts, "count")
+    models = _estimate(counts, "count", frequent)
     # A model of few texts is the least surprised by noise, so without a limit it would admit all.
     usual, excess = max(limits.values(), key=sum, default=(0, math.inf))
     return LanguageModel(models, dict.fromkeys(models, (usual, 2 * excess)) | limits)
@@ -154,8 +156,8 @@ def _count_chunk(chunk: pa.RecordBatch) -> pa.Table:
     return pa.table([*columns, counts], [*_COUNT_KEYS, "count"])
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> pa.Table:
-    """Collect each language's most frequent n-grams, cut off by a histogram instead of a sort.
+def _most_frequent(counts: DataFrame, max_ngrams: int) -> Column:
+    """Mark each language's most frequent n-grams, cut off by a histogram instead of a sort.
 
     A level is a quarter of a doubling in count. Within it, a hash ranks the n-grams in 16 steps,
     so that a great many equal counts are not kept or lost all together.
@@ -169,13 +171,33 @@ def _most_frequent(counts: DataFrame, max_ngrams: int) -> pa.Table:
         levels, sizes = np.array(sorted(bars, reverse=True)).T
         fitting = np.count_nonzero(np.cumsum(sizes) <= max_ngrams // len(histograms))
         lowest += [F.lit(lang), F.lit(int(levels[max(fitting, 1) - 1]))]
-    kept = level >= F.create_map(*lowest)[F.col("lang")] if lowest else F.lit(False)
-    return counts.where(kept).toArrow()
-
-
-def _estimate(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    seen = counts.select(["lang", "ngram", column]).to_pandas().query(f"{column} > 0")
-    return {
-        lang: KneserNey(rows["ngram"].to_numpy().view(np.uint64), rows[column].to_numpy())
-        for lang, rows in seen.groupby("lang")
-    }
+    return level >= F.create_map(*lowest)[F.col("lang")] if lowest else F.lit(False)
+
+
+def _estimate(counts: DataFrame, column: str, keeps: Column) -> dict[str, KneserNey]:
+    """Sum up all counts in `column`, and only then leave out the n-grams that fail `keeps`."""
+    count = F.col(column)
+    seen = counts.where(count > 0)
+    rarest = seen.groupBy("lang").agg(F.count_if(count == 1), F.count_if(count == 2))
+    context = Window.partitionBy("lang", F.shiftrightunsigned("ngram", SYMBOL_BITS))
+    totalled = seen.withColumn("total", F.sum(count).over(context))
+    ending = F.col("ngram").bitwiseAND((1 << SYMBOL_BITS * (ORDER - 1)) - 1)
+
+    longest = _by_language(totalled.where(keeps).select("lang", "ngram", count, "total"))
+    shorter = _by_language(seen.groupBy("lang", ending.alias("ngram")).count())
+    models = {}
+    for lang, once, twice in sorted(rarest.collect()):
+        ngrams, times, totals = longest[lang]
+        models[lang] = KneserNey(ngrams, times, AllCounts(once, twice, totals, *shorter[lang]))
+    return models
+
+
+def _by_language(rows: DataFrame) -> dict[str, list[np.ndarray]]:
+    """Collect `rows(lang, ngram, ...)` as arrays, which are empty for a language without rows."""
+    frame = rows.toArrow().to_pandas(strings_to_categorical=True)
+    ngrams, *others = (frame[name].to_numpy() for name in rows.columns[1:])
+    columns = [ngrams.view(np.uint64), *others]
+    arrays = defaultdict(lambda: [values[:0] for values in columns])
+    for lang, at in frame.groupby("lang", observed=True).indices.items():
+        arrays[lang] = [values[at] for values in columns]
+    return arrays

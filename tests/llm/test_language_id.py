@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import jobs
+from starmart.llm import jobs, language_id
 from starmart.llm.kneser_ney import KneserNey, text_ngrams
 from starmart.llm.language_id import identify, train
 from starmart.llm.tables import read_table
@@ -63,6 +63,33 @@ def test_unseen_texts_are_named_and_noise_is_rejected(labelled, bound):
         assert row["rejected"] and row["lang_pred"] in SYLLABLES
 
 
+def test_pruned_ngrams_back_off_to_what_all_counts_say(table):
+    rng = random.Random(11)
+    rare = ["".join(rng.choices("αβγδεζηθ語", k=6)) for _ in range(40)]
+    texts = table(LABELLED, [("abcd 語語語語 " * 50 + f"abc{word}", "aa") for word in rare])
+    whole, pruned = (train(texts, **bound).models["aa"] for bound in ({}, {"max_ngrams": 10}))
+
+    def chances(model, context):
+        return np.exp2(-model.bits(np.arange(2**16, dtype=np.uint64) + packed(context + "\0")))
+
+    for unseen in ("zzz", "zzα", "zbc", "z語語"):
+        np.testing.assert_allclose(chances(pruned, unseen), chances(whole, unseen), rtol=1e-5)
+    for context, last in (("abc", "d"), ("語語語", "語")):
+        kept, expected = chances(pruned, context), chances(whole, context)
+        assert kept.sum() == pytest.approx(1)
+        assert kept[ord(last)] == pytest.approx(expected[ord(last)], abs=0.005)
+    assert chances(pruned, "abc")[ord("α")] != chances(whole, "abc")[ord("α")]
+
+
+def test_a_language_whose_frequent_ngrams_all_calibrate_still_has_a_model(table):
+    texts = table(LABELLED, [("abcd " * size, "aa") for size in range(50, 90)])
+    others = table(LABELLED, [("xyz" + " " * size, "aa") for size in range(9)])
+    calibrates = F.pmod(F.xxhash64("text"), F.lit(language_id._FOLDS)) == 0
+    model = train(texts.where(calibrates).union(others.where(~calibrates)), max_ngrams=5)
+    seen, unseen = model.predict(pa.array(["xyz", "qrs"])).field("cross_entropy").to_pylist()
+    assert seen < unseen
+
+
 def test_a_language_with_one_label_does_not_admit_all_noise(table, labelled):
     rng = random.Random(10)
     words = "και το να της είναι από για που με την δεν στο".split()
