@@ -19,7 +19,11 @@ def _with_ids(names: DataFrame, column: str) -> DataFrame:
 
 
 def near_matches(storms: DataFrame, births: DataFrame) -> DataFrame:
-    """Pair each storm name with all baby names exactly one edit away."""
+    """Pair each storm name with all baby names exactly one edit away.
+
+    The joins are merged on the executors. Left to itself, Spark takes the patterns to be as small
+    as the compressed names that they come from, and broadcasts them, two rows for every letter.
+    """
     uses = named(storms).groupBy("storm_name").agg(F.count("*").alias("storm_count"))
     storm_names, baby_names = run_together(
         storms.sparkSession,
@@ -30,11 +34,11 @@ def near_matches(storms: DataFrame, births: DataFrame) -> DataFrame:
     offered = edit_patterns(baby_names, "birth_name", "birth_name_id")
     return (
         keep_candidates(offered, wanted, PATTERN)
-        .join(wanted, PATTERN)
+        .join(wanted.hint("merge"), PATTERN)
         .select("storm_name_id", "birth_name_id")
         .distinct()
-        .join(storm_names, "storm_name_id")
-        .join(baby_names, "birth_name_id")
+        .join(storm_names.hint("merge"), "storm_name_id")
+        .join(baby_names.hint("merge"), "birth_name_id")
         .where(F.col("storm_name") != F.col("birth_name"))
         .select("storm_name", "birth_name", "storm_count", "births")
     )

@@ -6,8 +6,11 @@ from collections import defaultdict
 from itertools import combinations, pairwise, product
 from random import Random
 
+from starmart.analytics.spelling import near_matches
+from starmart.operators import joins
 from starmart.operators.components import connected_components
 from starmart.operators.edits import edit_patterns
+from tests.support import final_plan, rows_of
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -48,3 +51,12 @@ def test_components_span_long_chains_and_large_stars(table):
     for node, component in connected_components(table("a bigint, b bigint", links)).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, (chain, star, couple)))
+
+
+def test_near_matches_send_neither_patterns_nor_names_to_one_machine(table, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    storms = table("storm_name string", [("anna",), ("anna",), ("bo",), (None,)])
+    babies = [("ana", 5), ("ana", 6), ("anna", 7), ("ob", 8), ("jo", 9)]
+    matches = near_matches(storms, table("birth_name string, births bigint", babies))
+    assert "BroadcastExchange" not in final_plan(matches)
+    assert rows_of(matches) == [("anna", "ana", 2, 11), ("bo", "jo", 1, 9)]
