@@ -102,7 +102,9 @@ def _sources(options: argparse.Namespace) -> RawFiles:
 def _build(options: argparse.Namespace) -> int:
     """Build the eight warehouse tables from raw files."""
     run = resume_warehouse if options.resume else build_warehouse
-    report = run(_sources(options), Warehouse(_spark(), options.warehouse, options.format))
+    sources, spark = _sources(options), _spark()
+    as_built = Warehouse(spark, options.warehouse).ledger.file_format()
+    report = run(sources, Warehouse(spark, options.warehouse, options.format or as_built or "csv"))
     print(f"published {len(report.published)} tables in {report.seconds:.1f} s")
     return 0
 

@@ -18,7 +18,7 @@ from starmart.sources.literal import literal_table
 from starmart.sources.parquet import store
 from starmart.workspace import run_together
 
-FILE_FORMATS = ("csv", "parquet")
+FILE_FORMATS = ("csv", "csv.gz", "parquet")
 
 # CSV files have no header, so these columns, in this order, are what their readers rely on.
 TABLE_SCHEMAS = {
@@ -78,7 +78,8 @@ class UnfinishedBuild(RuntimeError):
 class Warehouse:
     """The tables published below one folder, as headerless CSV or, smaller and faster, Parquet.
 
-    Unless `file_format` is given, it is that of the folder's latest build, or else CSV.
+    Unless `file_format` is given, it is that of the folder's latest build, or else compressed CSV:
+    the main fact repeats each record in all of its pairs, and as plain text dwarfs the sources.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str | None = None) -> None:
@@ -87,7 +88,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.ledger = Ledger(spark, f"{folder}/_ledger")
-        self.file_format = file_format or self.ledger.file_format() or "csv"
+        self.file_format = file_format or self.ledger.file_format() or "csv.gz"
 
     def publish(self, table: str, rows: DataFrame) -> None:
         """Replace a table's files with `rows`. Columns beyond the declared ones are recorded."""
@@ -112,8 +113,10 @@ class Warehouse:
 
     def write_files(self, rows: DataFrame, path: str) -> None:
         """Replace the contents of `path` with `rows` in the warehouse's format."""
-        write = write_csv if self.file_format == "csv" else store
-        write(rows, path)
+        if self.file_format == "parquet":
+            store(rows, path)
+        else:
+            write_csv(rows, path, gzip=self.file_format == "csv.gz")
 
     def read(self, table: str) -> DataFrame:
         """Read one table; see `snapshot`."""
@@ -214,7 +217,7 @@ class Ledger:
 
     def _latest(self) -> tuple[int, list[tuple[int, str]]]:
         """Return the latest build's number, 0 if there is none, and its (run, event) records."""
-        records = [name.split(".") for name in folders.list_names(self._spark, self._folder)]
+        records = [name.split(".", 2) for name in folders.list_names(self._spark, self._folder)]
         latest = max((int(build) for build, _, _ in records), default=0)
         return latest, [(int(run), event) for build, run, event in records if int(build) == latest]
 

@@ -31,13 +31,18 @@ _READ_OPTIONS = {**_DIALECT, "nullValue": "\n<null>\n", "enforceSchema": False}
 # the text reader it leaves out each file's header.
 _WHOLE_LINES = {"sep": "\r\r", "quote": "\r", "escape": "\r", "header": True}
 
+# One task reads a compressed file whole, so a writer starts a new file after so many rows.
+GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 500_000}
+
 _QUOTED = r' *+"(?:[^"]++|"")*+" *+'
 
 
-def write_csv(rows: DataFrame, path: str, header: bool = False, by: Sequence[str] = ()) -> None:
-    """Replace the contents of `path` with `rows`, one file per task and value of `by`."""
+def write_csv(
+    rows: DataFrame, path: str, header: bool = False, by: Sequence[str] = (), gzip: bool = False
+) -> None:
+    """Replace the contents of `path` with `rows`, in files apart by task and value of `by`."""
     writer = rows.write.mode("overwrite").partitionBy(*by)
-    writer.options(header=header, **_WRITE_OPTIONS).csv(path)
+    writer.options(header=header, **_WRITE_OPTIONS, **(GZIP_OPTIONS if gzip else {})).csv(path)
 
 
 def read_csv(
