@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import gzip
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starmart.quality.jobs import warehouse_integrity_audit
-from starmart.sources import csv
+from starmart.sources import csv, raw_files
 from tests.landed import line, track
 from tests.support import rows_of
 
@@ -39,3 +40,10 @@ def test_one_task_divides_a_large_compressed_table_into_files(spark, tmp_path):
     csv.write_csv(spark.range(0, 500_001, numPartitions=1), str(tmp_path), gzip=True)
     assert len(list(tmp_path.glob("*.csv.gz"))) == 2
     assert csv.read_csv(spark, str(tmp_path), "id bigint").count() == 500_001
+
+
+@pytest.mark.parametrize(("source", "headers"), [("name_lines", 0), ("storm_tracks", 1)])
+def test_sources_are_staged_compressed(spark, land, source, headers):
+    data_dir = land(name_lines=[line("Anna", 2001, 5)] * 500, storm_tracks=[track()] * 500)
+    staged = Path(urlparse(raw_files.stage(spark, data_dir, source)).path)
+    assert len(compressed_lines(staged)) == 500 + headers
