@@ -12,7 +12,7 @@ from starmart.operators.aggregates import first_rows
 from starmart.operators.gram import gram_matrices
 from starmart.operators.joins import broadcast_if_small, lookup
 from starmart.plans.states import state_ref, with_state_name
-from starmart.quality.names import births_by
+from starmart.quality.names import births_by, births_per_key
 from starmart.workspace import materialize
 
 TOP_PLACES = 5
@@ -74,7 +74,7 @@ def national_trends(births: DataFrame) -> DataFrame:
 def top_names(births: DataFrame, states: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """List the most given names per state, year and gender, with their share of all births."""
     group = ["birth_state_code", "birth_year", "gender"]
-    counts = births_by(births, *group, "birth_name")
+    counts = births_per_key(births)
     totals = births_by(counts, *group).withColumnRenamed("births", "group_births")
     top = first_rows(counts, group, [F.desc("births"), "birth_name"], places, "place")
     return with_state_name(lookup(top, totals, group), "birth_state_code", states).select(
@@ -121,7 +121,7 @@ def lifecycles(births: DataFrame) -> DataFrame:
 def diversity(births: DataFrame) -> DataFrame:
     """Measure how varied naming is per state and year; `effective_names` is e to the entropy."""
     group = ["birth_state_code", "birth_year"]
-    levels = _popularity_levels(births_by(births, *group, "birth_name"), group)
+    levels = _popularity_levels(births_per_key(births, [*group, "birth_name"]), group)
     share = F.col("births") / F.col("group_births")
     short_of_half = F.col("group_births") / 2 - F.col("births_above")
     needed = F.col("names_above") + F.ceil(short_of_half / F.col("births"))

@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import dense_key
+from starmart.workspace import materialize, shuffle_partitions
+
+ROWS_PER_TASK = 500_000
+_DRAWS_PER_TASK = 500
+
+
+def aggregate_fine_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Do `rows.groupBy(*keys).agg(*measures)` where there are almost as many keys as rows.
+
+    Spark aggregates before the shuffle, so a task holds every key of its input, and that saves
+    nothing here. These rows are shuffled first instead, to a task for every `ROWS_PER_TASK`. Only
+    a key that would fill a task by itself is still reduced before the shuffle.
+
+    A first pass estimates the number of rows and finds those keys, at most one per task, from a
+    sample. That decides only where rows are aggregated: the result is exact whatever is drawn.
+    """
+    share, key_hash = _DRAWS_PER_TASK / ROWS_PER_TASK, F.xxhash64(*keys)
+    drawn = rows.select(key_hash.alias("key_hash")).sample(share, seed=0)
+    sizes = materialize(drawn.groupBy("key_hash").count(), "key_sizes")
+    frequent = F.when(F.col("count") > _DRAWS_PER_TASK, F.col("key_hash"))
+    draws, hot_keys = sizes.agg(F.zeroifnull(F.sum("count")), F.collect_list(frequent)).first()
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(draws / _DRAWS_PER_TASK))
+
+    is_hot = key_hash.isin(hot_keys)
+    rare = rows.where(~is_hot).repartition(tasks, *keys).groupBy(*keys).agg(*measures)
+    return rare.union(rows.where(is_hot).groupBy(*keys).agg(*measures)) if hot_keys else rare
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
