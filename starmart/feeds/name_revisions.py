@@ -10,7 +10,7 @@ from starmart.functions.time import HOUR, clock
 from starmart.operators.aggregates import greatest_row
 from starmart.operators.sequences import Running, last_of, sum_of, with_earlier
 from starmart.plans.states import with_state_name
-from starmart.quality.names import COUNT_KEY, births_by, count_fault, key_fault
+from starmart.quality.names import COUNT_KEY, births_by, births_per_key, count_fault, key_fault
 from starmart.sources import folders
 from starmart.sources.parquet import store_divided
 from starmart.workspace import materialize
@@ -115,7 +115,7 @@ def revision_impact(births: DataFrame, usable: DataFrame) -> DataFrame:
     before = F.col("births")
     after = F.when(F.col("revision_id").isNull(), before).otherwise(F.col("revised"))
     return (
-        births_by(births, *COUNT_KEY)
+        births_per_key(births)
         .join(decided, list(COUNT_KEY), "full")
         .groupBy("birth_year")
         .agg(
@@ -138,7 +138,7 @@ def count_history(births: DataFrame, usable: DataFrame) -> DataFrame:
     deciding = greatest_row(usable, [*COUNT_KEY, "issued_at"], ["revision_id"])
     revised = materialize(deciding.drop("revision_id"), "deciding_revisions")
     keys = revised.select(*COUNT_KEY).distinct()
-    counts = materialize(births_by(births, *COUNT_KEY), "name_counts")
+    counts = materialize(births_per_key(births), "name_counts")
     originals = counts.where(F.col("birth_year").isin(_years_of(revised)))
     ends = keys.join(originals, list(COUNT_KEY), "left").withColumn(
         "stage", F.explode(F.lit([_ORIGINAL, _PRESENT]))

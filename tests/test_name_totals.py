@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.feeds import name_revisions
 from starmart.operators import aggregates
 from starmart.quality.names import name_counts
+from tests.landed import at
 from tests.support import largest_task_share, planned, rows_of
 
 KEYS = 20_000
@@ -27,6 +29,19 @@ def births(spark, monkeypatch):
     )
 
 
+@pytest.fixture
+def written_plans(births, monkeypatch):
+    """The plans of all tables that a test writes."""
+    plans, writer_of = [], type(births).write.fget
+
+    def writer(rows):
+        plans.append(planned(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(type(births), "write", property(writer))
+    return plans
+
+
 def summing_tasks(plan: str) -> int:
     """Count the tasks that lines are dealt to before anything is summed."""
     dealt = re.search(r"partial_sum.*\n.*Exchange hashpartitioning\(.*, (\d+)\)", plan)
@@ -45,3 +60,11 @@ def test_a_hot_key_is_still_reduced_before_the_shuffle(births):
     counts = aggregates.aggregate_fine_keys(rows, ["key"], F.count("*").alias("rows"))
     assert re.search(r"partial_count.*\n(?!.*Exchange)", planned(counts))
     assert rows_of(counts) == [(None, KEYS - 10), *[(f"n{n}", 1) for n in range(10)]]
+
+
+def test_the_history_spreads_its_original_counts(births, table, written_plans):
+    change = table("births bigint, issued_at timestamp_ntz, revision_id bigint", [(9, at(0), 1)])
+    usable = births.where("birth_name = 'n0'").drop("births").crossJoin(change)
+    history = name_revisions.count_history(births, usable)
+    assert max(map(summing_tasks, written_plans)) >= 19
+    assert rows_of(history.groupBy("version", "births").count()) == [(1, 5, KEYS), (2, 9, 1)]
