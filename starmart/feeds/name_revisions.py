@@ -10,7 +10,7 @@ from starmart.functions.time import HOUR, clock
 from starmart.operators.aggregates import greatest_row
 from starmart.operators.sequences import Running, last_of, sum_of, with_earlier
 from starmart.plans.states import with_state_name
-from starmart.quality.names import COUNT_KEY, births_by, births_per_key, count_fault, key_fault
+from starmart.quality.names import COUNT_KEY, births_per_key, count_fault, key_fault
 from starmart.sources import folders
 from starmart.sources.parquet import store_divided
 from starmart.workspace import materialize
@@ -65,7 +65,7 @@ class NameCountTable:
 
     def load(self, births: DataFrame) -> None:
         """Start over from valid births, summed per key."""
-        never_revised = births_by(births, *COUNT_KEY).select(
+        never_revised = births_per_key(births).select(
             *COUNT_KEY,
             "births",
             F.lit(None).cast("timestamp_ntz").alias("issued_at"),

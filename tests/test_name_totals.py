@@ -68,3 +68,10 @@ def test_the_history_spreads_its_original_counts(births, table, written_plans):
     history = name_revisions.count_history(births, usable)
     assert max(map(summing_tasks, written_plans)) >= 19
     assert rows_of(history.groupBy("version", "births").count()) == [(1, 5, KEYS), (2, 9, 1)]
+
+
+def test_a_load_spreads_its_counts(spark, births, written_plans, tmp_path):
+    stored = name_revisions.NameCountTable(spark, str(tmp_path))
+    stored.load(births)
+    assert max(map(summing_tasks, written_plans)) >= 19
+    assert rows_of(stored.read().groupBy("births").count()) == [(5, KEYS)]
