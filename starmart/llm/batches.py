@@ -14,10 +14,21 @@ CHUNK_BYTES = 4 << 20
 ROW_BYTES = 16
 
 
+def release_memory() -> None:
+    """Hand the pages that Arrow and NumPy have freed back to the operating system.
+
+    Each allocator otherwise keeps its own, and Spark reuses a Python worker for later tasks, so
+    the peaks of different steps would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches that end with the row by which `column` reaches `limit` bytes."""
+    release_memory()
     held, room = [], limit
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -33,6 +44,7 @@ def chunks(
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

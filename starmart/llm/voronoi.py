@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import from_lists, groups, owners, row_sums, to_lists
+from starmart.llm.batches import from_lists, groups, owners, release_memory, row_sums, to_lists
 from starmart.llm.tables import stored
 from starmart.operators.joins import lookup
 from starmart.workspace import shuffle_partitions
@@ -85,6 +85,7 @@ def join_regions(members: DataFrame, search: Search) -> DataFrame:
         members = stored(cells.select(*members.columns), "members")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for region in groups(batches, "region"):
             for a, b in _join(region["doc_id"].to_numpy(), region["shingles"], search):
                 if len(a):
@@ -125,16 +126,15 @@ def _place(crowd: DataFrame, depth: int, search: Search) -> DataFrame:
     )
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in batches for run in groups([batch.sort_by("region")], "region"))
-        for run in runs:
-            overlaps, size_sums = _compare(run["shingles"], run["pivots"][0].values)
+        for run, own_pivots in itertools.chain.from_iterable(map(_by_region, batches)):
+            overlaps, size_sums = _compare(run["shingles"], own_pivots)
             distances = 1 - overlaps / (size_sums - overlaps)
             rows, cells = np.nonzero(voronoi_cells(distances, search.window))
             cells = to_lists(cells, np.searchsorted(rows, np.arange(len(run) + 1)))
             core = search.links(overlaps, size_sums)[:, 0] & (not search.every_link)
             added = {"cells": cells, "core": core, "far": distances[:, 0] > search.window}
-            kept = run.drop_columns("pivots")
-            yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | added)
+            yield pa.record_batch(dict(zip(run.column_names, run.columns)) | added)
+        release_memory()
 
     schema = ", ".join(map(" ".join, crowd.dtypes))
     return lookup(crowd, pivots, ["region"], "inner").mapInArrow(
@@ -142,6 +142,13 @@ def _place(crowd: DataFrame, depth: int, search: Search) -> DataFrame:
     )
 
 
+def _by_region(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Yield each region's rows and its pivots. Every row repeats those, so they are not copied."""
+    numbered = batch.drop_columns("pivots").append_column("row", pa.array(np.arange(len(batch))))
+    for run in groups([numbered.sort_by("region")], "region"):
+        yield run.drop_columns("row"), batch["pivots"][run["row"][0].as_py()].values
+
+
 def _plan(placed: DataFrame, search: Search) -> DataFrame:
     """Tell per region whether to `cut` it into its cells, and else into how many blocks."""
     home = F.col("cell") == F.array_max("cells")
