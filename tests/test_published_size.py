@@ -8,8 +8,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starmart.plans.backfill import add_storms
+from starmart.plans.build import build_warehouse
+from starmart.plans.warehouse import Warehouse
 from starmart.quality.jobs import warehouse_integrity_audit
 from starmart.sources import csv, raw_files
+from starmart.sources.landing import LANDED_SCHEMAS
 from tests.landed import line, track
 from tests.support import rows_of
 
@@ -47,3 +51,12 @@ def test_sources_are_staged_compressed(spark, land, source, headers):
     data_dir = land(name_lines=[line("Anna", 2001, 5)] * 500, storm_tracks=[track()] * 500)
     staged = Path(urlparse(raw_files.stage(spark, data_dir, source)).path)
     assert len(compressed_lines(staged)) == 500 + headers
+
+
+def test_a_backfill_adds_compressed_files(spark, table, namesakes_dir, tmp_path):
+    build_warehouse(raw_files.stage_all(spark, namesakes_dir), Warehouse(spark, str(tmp_path)))
+    older = table(LANDED_SCHEMAS["storm_tracks"], [track(id="AB011920", date="1920-01-01")])
+    reopened = Warehouse(spark, str(tmp_path))
+    assert add_storms(reopened, older, "older")
+    assert len(compressed_lines(tmp_path / MAIN_FACT / "_extensions")) == 500
+    assert reopened.read(MAIN_FACT).count() == 1500
