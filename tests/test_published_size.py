@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starmart.plans.backfill import add_storms
-from starmart.plans.build import build_warehouse
+from starmart.plans.build import build_warehouse, resume_warehouse
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.jobs import warehouse_integrity_audit
 from starmart.sources import csv, raw_files
@@ -60,3 +60,11 @@ def test_a_backfill_adds_compressed_files(spark, table, namesakes_dir, tmp_path)
     assert add_storms(reopened, older, "older")
     assert len(compressed_lines(tmp_path / MAIN_FACT / "_extensions")) == 500
     assert reopened.read(MAIN_FACT).count() == 1500
+
+
+def test_a_resumed_build_goes_on_compressed(spark, namesakes_dir, tmp_path):
+    begun = Warehouse(spark, str(tmp_path))
+    begun.ledger.start_run(begun.file_format, new_build=True)
+    resume_warehouse(raw_files.stage_all(spark, namesakes_dir), Warehouse(spark, str(tmp_path)))
+    assert begun.ledger.finished()[MAIN_FACT] == 2
+    assert len(compressed_lines(tmp_path / MAIN_FACT)) == 1000
