@@ -10,6 +10,7 @@ import pytest
 
 from starmart.plans.backfill import add_storms
 from starmart.plans.build import build_warehouse, resume_warehouse
+from starmart.plans.jobs import storms_baby_names_fact
 from starmart.plans.warehouse import Warehouse
 from starmart.quality.jobs import warehouse_integrity_audit
 from starmart.sources import csv, raw_files
@@ -68,3 +69,13 @@ def test_a_resumed_build_goes_on_compressed(spark, namesakes_dir, tmp_path):
     resume_warehouse(raw_files.stage_all(spark, namesakes_dir), Warehouse(spark, str(tmp_path)))
     assert begun.ledger.finished()[MAIN_FACT] == 2
     assert len(compressed_lines(tmp_path / MAIN_FACT)) == 1000
+
+
+def test_the_compressed_main_fact_is_headerless_csv(spark, namesakes_dir, tmp_path):
+    storms_baby_names_fact(spark, namesakes_dir, str(tmp_path))
+    pairs = [row.partition(",")[2] for row in compressed_lines(tmp_path / MAIN_FACT)]
+    assert sorted(pairs) == sorted(
+        f"{n},{record},KV012001,anna,2001,1,{state},2001,anna,{n},AA,F"
+        for n in range(500)
+        for record, state in enumerate(["", "AA"])
+    )
