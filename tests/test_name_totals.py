@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.feeds import name_revisions
 from starmart.operators import aggregates
 from starmart.quality.names import name_counts
+from starmart.workspace import materialize
 from tests.landed import at
 from tests.support import largest_task_share, planned, rows_of
 
@@ -20,13 +21,15 @@ KEYS = 20_000
 def births(spark, monkeypatch):
     """One line for each key, and enough of them for twenty tasks."""
     monkeypatch.setattr(aggregates, "ROWS_PER_TASK", KEYS // 20)
-    return spark.range(0, KEYS, numPartitions=2).selectExpr(
+    lines = spark.range(0, KEYS, numPartitions=2).selectExpr(
         "'AA' AS birth_state_code",
         "'F' AS gender",
         "2001 AS birth_year",
         "concat('n', id) AS birth_name",
         "5L AS births",
     )
+    # Stored, since Spark would drop constant columns from the key.
+    return materialize(lines, "births")
 
 
 @pytest.fixture
