@@ -13,7 +13,7 @@ from starmart.sources.landing import landed_bytes, read_landed
 from starmart.streaming import deliveries, updates
 from starmart.streaming.inbox import STREAMS, backfill
 from starmart.streaming.stored import StoredStream
-from starmart.workspace import materialize, shuffle_partitions, table_folder
+from starmart.workspace import materialize, session_with, shuffle_partitions, table_folder
 
 INPUT_BYTES_PER_PARTITION = 256 * 1024**2
 
@@ -48,21 +48,12 @@ def backfilled(
     needed = landed_bytes(spark, data_dir, kind.SOURCES) // INPUT_BYTES_PER_PARTITION
     partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
     folder = table_folder(spark, kind.TABLE, output_dir)
-    stream = kind(_own_session(spark, partitions), folder)
+    stream = kind(session_with(spark, {"spark.sql.shuffle.partitions": partitions}), folder)
     start = partial(stream.start, **_lookups(stream, data_dir))
     backfill(stream.spark, data_dir, kind.SOURCES, folder, start)
     return kind(spark, folder).read()
 
 
-def _own_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """Copy the session with another partition count, so that no other query picks that up."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
-
-
 def _lookups(stream: StoredStream, data_dir: str) -> dict[str, DataFrame]:
     def storms() -> DataFrame:
         summary = named(storm_summary(base_points(stream.spark, data_dir)))
