@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import by_index
-from starmart.workspace import materialize
+from starmart.workspace import materialize, shuffle_partitions
 
+ROWS_PER_RANGE = 2_000_000
 
-def dense_key(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+
+def dense_key(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 0, large: bool = False
+) -> DataFrame:
     """Put a column `name` first that numbers the rows from `start`, ascending by `order`.
 
     Nulls come first, and rows that tie take consecutive ids. If `order` tells apart all rows that
@@ -21,10 +26,16 @@ def dense_key(rows: DataFrame, order: Sequence[str], name: str, start: int = 0)
     sampled range bounds. Adding the sizes of the earlier ranges then gives the id, so only one
     row per range is collected. The input partition serves as a last sort key: it spreads a large
     group of equal rows over several ranges and, unlike a random salt, is the same on a retry.
+
+    A `large` table, which should be a stored one, is counted first. It gets more ranges than the
+    session has shuffle partitions if a task would otherwise sort over `ROWS_PER_RANGE` rows.
     """
+    needed = math.ceil(rows.count() / ROWS_PER_RANGE) if large else 0
+    # Without a stated count, adaptive execution may merge small ranges.
+    tasks = [needed] if needed > shuffle_partitions(rows.sparkSession) else []
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*tasks, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,

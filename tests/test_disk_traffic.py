@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from starmart.operators import keys
+from starmart.plans.names import baby_names_fact
 from starmart.sources import raw_files
+from starmart.sources.landing import read_landed
 from tests.landed import line
 from tests.support import rows_of
 
@@ -25,3 +29,12 @@ def test_lines_are_staged_by_state_without_a_sort_of_them_all(spark, land, state
     assert "WriteFiles" in plan and "Sort" not in plan
     assert rows_of(spark.read.text(path).select("source_file", "value")) == sorted(lines)
     assert spark.conf.getAll == earlier
+
+
+@pytest.mark.parametrize("count", [2000, 4000])
+def test_more_lines_are_sorted_by_more_tasks_not_larger_ones(spark, land, monkeypatch, count):
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 100)
+    data_dir = land(name_lines=[line("Anna", 2001, n) for n in reversed(range(count))])
+    fact = baby_names_fact(read_landed(spark, data_dir, "name_lines"))
+    assert max(pq.read_metadata(file).num_rows for file in fact.inputFiles()) < 200
+    assert rows_of(fact) == [(n, 2001, n, "AA", "F", "anna") for n in range(count)]
