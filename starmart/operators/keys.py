@@ -28,7 +28,8 @@ def dense_key(
     group of equal rows over several ranges and, unlike a random salt, is the same on a retry.
 
     A `large` table, which should be a stored one, is counted first. It gets more ranges than the
-    session has shuffle partitions if a task would otherwise sort over `ROWS_PER_RANGE` rows.
+    session has shuffle partitions if a task would otherwise sort over `ROWS_PER_RANGE` rows, and
+    its ranges are stored in compact files.
     """
     needed = math.ceil(rows.count() / ROWS_PER_RANGE) if large else 0
     # Without a stated count, adaptive execution may merge small ranges.
@@ -43,6 +44,7 @@ def dense_key(
             F.monotonically_increasing_id().alias("_position"),
         ),
         name,
+        compact=large,
     )
     ranges = ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
     shifts = {}

@@ -76,7 +76,8 @@ def _matchable(
 ) -> tuple[DataFrame, DataFrame]:
     """Leave out the rows with null keys, and store the left rows that have a partner."""
     right = right.dropna(subset=list(keys))
-    return materialize(keep_listed(left, distinct_keys(right, keys)), "matching_rows"), right
+    matching = keep_listed(left, distinct_keys(right, keys))
+    return materialize(matching, "matching_rows", compact=True), right
 
 
 def _plan_cuts(

@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.operators import keys
+from starmart.plans.jobs import storms_baby_names_fact
 from starmart.plans.names import baby_names_fact
-from starmart.sources import raw_files
+from starmart.sources import folders, raw_files
 from starmart.sources.landing import read_landed
-from tests.landed import line
+from starmart.workspace import scratch_folder, scratch_scope
+from tests.landed import line, track
 from tests.support import rows_of
 
 
@@ -38,3 +40,15 @@ def test_more_lines_are_sorted_by_more_tasks_not_larger_ones(spark, land, monkey
     fact = baby_names_fact(read_landed(spark, data_dir, "name_lines"))
     assert max(pq.read_metadata(file).num_rows for file in fact.inputFiles()) < 200
     assert rows_of(fact) == [(n, 2001, n, "AA", "F", "anna") for n in range(count)]
+
+
+def test_the_tables_on_the_way_to_the_main_fact_take_few_bytes_per_line(spark, land, tmp_path):
+    lines = [line(f"Anna{n % 2}", 1925 + n // 1000, 5 + n % 37) for n in range(100_000)]
+    data_dir = land(name_lines=lines, storm_tracks=[track(name="ANNA0")])
+    with scratch_scope(spark):
+        fact = storms_baby_names_fact(spark, data_dir, str(tmp_path))
+        scope = scratch_folder(spark, "any").rpartition("/")[0]
+        assert folders.size_in_bytes(spark, scope) < 2 * len(lines)
+    assert [row[0] for row in rows_of(fact.select("baby_name_id"))] == [
+        n for n in range(len(lines)) if n % 1000 < 500
+    ]
